@@ -1,0 +1,49 @@
+"""A stream's memory of past orders, kept in Parquet by the day on which they were placed.
+
+Patterns in order time are local: a new order, however late it arrives, interacts only with orders
+placed near it. Each batch therefore reads a few days of the log, and executors hold no state.
+"""
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+
+from orderlake.functions.times import floor_time, interval
+from orderlake.orders.bronze import bronze_orders
+from orderlake.orders.silver import valid_orders
+from orderlake.schemas import record
+from orderlake.sources.lake import PartitionedTable, partitions_of
+
+
+def timed_orders(messages: DataFrame, *columns: str) -> DataFrame:
+    """``order_id``, ``order_ts`` and ``columns`` of the valid messages that have a time."""
+    orders = valid_orders(bronze_orders(messages)).where(F.isnotnull("order_ts"))
+    return orders.select("order_id", "order_ts", *columns)
+
+
+class EventLog:
+    """Rows shaped like those of ``stream``. A replay logs rows twice, so readers count distinct."""
+
+    def __init__(self, stream: DataFrame, path: str):
+        schema = record(stream.schema, day=DateType())
+        self._table = PartitionedTable(stream.sparkSession, path, schema, "day")
+
+    def add(self, events: DataFrame) -> None:
+        """Remember a batch of events."""
+        self._table.append(events.withColumn("day", F.col("order_ts").cast("date")))
+
+    def on_days(self, rows: DataFrame, day: Column | str) -> DataFrame:
+        """The logged events, with their ``day``, of the dates that occur in ``rows``."""
+        return self._table.read(partitions_of(rows, day))
+
+    def near(self, events: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
+        """At least the logged events that lie within ``reach`` of an event with the same keys."""
+        period = floor_time(F.col("order_ts"), reach)
+        adjacent = F.array(period - interval(reach), period, period + interval(reach))
+        wanted = events.select(*keys, F.explode(adjacent).alias("period"))
+        logged = self.on_days(wanted, F.col("period").cast("date")).withColumn("period", period)
+        nearby = logged.join(wanted.distinct().hint("rebalance"), [*keys, "period"], "left_semi")
+        return nearby.select(*events.columns)
