@@ -38,7 +38,9 @@ FROM checkouts JOIN product_catalog USING (product_id)"""
 
 EARLIEST_COPIES = earliest_copies(VALID_BRONZE)
 
-SALES = f"SELECT * FROM silver_orders WHERE {IS_SALE}"
+SALES = f"""
+SELECT order_id, quantity, unit_price, total_amount, order_ts, customer_id, product_id, order_date
+FROM silver_orders WHERE {IS_SALE}"""
 
 CUSTOMER_MEMBERS = "SELECT DISTINCT customer_id FROM silver_orders"
 

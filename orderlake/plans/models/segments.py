@@ -41,8 +41,9 @@ def segment_customers(silver: DataFrame, segments: int = 5, seed: int = 0) -> Da
         return (F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
 
     points = customers.withColumn("features", array_to_vector(F.array(*map(standardised, traits))))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, solver="row", maxIter=100, tol=0.01)
+    return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
