@@ -42,6 +42,7 @@ _STREAMS = {
     "velocity": alerts.watch_order_velocity,
     "double-submits": alerts.watch_double_submits,
     "feed-health": monitor.monitor_feed,
+    "dead-letters": dead_letters.route_messages,
 }
 
 Option = Callable[[ArgumentParser], object]
@@ -289,13 +290,6 @@ def _hourly_sales(spark, args):
     return totals.maintain_hourly_sales(spark, _topic(args), args.output, _run(args), catalogue)
 
 
-@_command("route", _stream_options, _path("--accepted"), _path("--dead-letters"))
-def _route(spark, args):
-    """Split the topic into usable orders and dead letters."""
-    folders = args.accepted, args.dead_letters
-    return dead_letters.route_messages(spark, _topic(args), *folders, _run(args))
-
-
 @_command(
     "query",
     _option("name", choices=sorted(find_queries()), metavar="NAME", help="one of %(choices)s"),

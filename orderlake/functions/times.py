@@ -44,7 +44,7 @@ def utc_wall_time(instant: Column) -> Column:
 
 def from_epoch_micros(micros: Column) -> Column:
     """The time that lies a number of microseconds after 1970-01-01."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+    return F.expr(_EPOCH) + micros * interval(_MICROSECOND)
 
 
 def interval(length: timedelta) -> Column:

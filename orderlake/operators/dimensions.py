@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.keys import KEYS_PER_HASH, key_block, surrogate_key
 from orderlake.operators.frames import join_on
+from orderlake.operators.inspection import layer_counts
 
-# The most members that ``derive_key`` sends to every executor.
+# The most members that ``derive_keys`` sends to every executor.
 _BROADCAST_MEMBERS = 100_000
 
 
@@ -50,34 +51,46 @@ def build_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def missing_members(rows: DataFrame, dimension: Dimension, table: DataFrame) -> DataFrame:
-    """The members that ``table`` lacks for ``rows``, under keys that it does not use."""
-    identity = list(dimension.identity)
-    members = join_on(distinct_members(rows, dimension), table, identity, "left_anti")
-    key = F.col(dimension.key)
-    taken = table.groupBy(key_block(key).alias("_block")).agg(
-        F.max(key - key_block(key) + 1).alias("_taken")
+    """The members that ``table`` lacks for ``rows``, under keys that it does not use.
+
+    The table is first cut down to what the rows concern. When these are few, as in a micro-batch,
+    Spark sends them to the table's files and the table itself is not shuffled.
+    """
+    identity, key = list(dimension.identity), F.col(dimension.key)
+    wanted = distinct_members(rows, dimension).withColumn("_block", surrogate_key(*identity))
+    known = join_on(table, wanted, identity, "left_semi")
+    taken = (
+        table.withColumn("_block", key_block(key))
+        .join(wanted, "_block", "left_semi")
+        .groupBy("_block")
+        .agg(F.max(key - F.col("_block") + 1).alias("_taken"))
     )
-    placed = members.withColumn("_block", surrogate_key(*identity)).join(taken, "_block", "left")
+    placed = join_on(wanted, known, identity, "left_anti").join(taken, "_block", "left")
     return _assign_keys(placed.fillna({"_taken": 0}), dimension)
 
 
-def derive_key(rows: DataFrame, dimension: Dimension, table: DataFrame) -> DataFrame:
-    """Add each row's key in a ``table`` whose keys were all assigned by this module.
+def derive_keys(
+    rows: DataFrame, dimensions: Sequence[Dimension], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add each row's keys in the named ``tables``, whose keys were all assigned by this module.
 
-    The key is computed from the row, so the rows are not shuffled. Only members that share their
+    A key is computed from the row, so the rows are not shuffled. Only members that share their
     hash with another, about one in a dimension of a billion, have to be looked up.
     """
-    key = F.col(dimension.key)
-    computed = surrogate_key(*dimension.sources)
-    displaced = table.where(key != key_block(key))
-    size = displaced.count()
-    if size == 0:
-        return rows.withColumn(dimension.key, computed)
-    exceptions = _keys_by_source(displaced, dimension)
-    if size <= _BROADCAST_MEMBERS:
-        exceptions = F.broadcast(exceptions)
-    keyed = join_on(rows, exceptions, dimension.sources, "left")
-    return keyed.withColumn(dimension.key, F.coalesce(key, computed))
+    displaced = {
+        d.name: tables[d.name].where(F.col(d.key) != key_block(F.col(d.key))) for d in dimensions
+    }
+    sizes = dict(layer_counts(displaced).collect())
+    for dimension in dimensions:
+        key = surrogate_key(*dimension.sources)
+        if size := sizes[dimension.name]:
+            exceptions = _keys_by_source(displaced[dimension.name], dimension)
+            if size <= _BROADCAST_MEMBERS:
+                exceptions = F.broadcast(exceptions)
+            rows = join_on(rows, exceptions, dimension.sources, "left")
+            key = F.coalesce(dimension.key, key)
+        rows = rows.withColumn(dimension.key, key)
+    return rows
 
 
 def lookup_key(rows: DataFrame, dimension: Dimension, table: DataFrame) -> DataFrame:

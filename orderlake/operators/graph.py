@@ -1,4 +1,6 @@
-"""Graph algorithms as repeated joins. Every iteration is stored, so lineage stays short."""
+"""Graph algorithms as repeated joins. Their state is stored as they go, so lineage stays short."""
+
+import math
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -7,28 +9,30 @@ from pyspark.sql import functions as F
 from orderlake import scratch
 from orderlake.functions.counts import ceil_div
 from orderlake.functions.keys import draw
+from orderlake.operators.frames import stack_rows
 from orderlake.session import shuffle_partitions
 
 # The outgoing edges of a node are spread over lanes of about this many.
 EDGES_PER_LANE = 10_000
-_STEPS_PER_CHECK = 5
+_MIN_EDGES_PER_TASK = 50_000
+_STEPS_PER_CHECK = 3
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by its smallest node, and that one's ``size``.
 
     ``nodes`` has one column of distinct values and ``links`` two, in either direction. The graph is
-    contracted in an expected logarithmic number of steps however long its chains are (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    contracted in an expected logarithmic number of steps however long its chains are (Łącki,
+    Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
     merges = []
-    links, remaining = _distinct_links(links.toDF("a", "b"))
+    links, remaining = _both_ways(links.toDF("a", "b"))
     while remaining or not merges:
         leaders = _choose_leaders(links, seed=len(merges))
         merges.append(leaders)
         for end in "ab":
             links = links.join(leaders.toDF(end, f"leader_{end}"), end)
-        links, remaining = _distinct_links(links.select("leader_a", "leader_b").toDF("a", "b"))
+        links, remaining = _both_ways(links.select("leader_a", "leader_b").toDF("a", "b"))
 
     roots = merges.pop()
     for leaders in reversed(merges):
@@ -55,85 +59,86 @@ def page_rank(
     ``nodes`` has one column of distinct values; ``edges`` has one row per ``source`` and ``target``
     with a ``weight``. A walk jumps uniformly from a node that has no outgoing edge.
     """
-    vertices, transitions = _transitions(nodes.toDF("node"), edges)
-    node_count, leaving = vertices.agg(F.count("*"), F.count("lanes")).first()
-    state = vertices.withColumn("score", F.lit(1.0))
+    edges, edge_count = scratch.materialize_counted(edges, "edges")
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("outgoing"), ceil_div(F.count("*"), EDGES_PER_LANE).alias("lanes")
+    )
+    vertices = nodes.toDF("node").join(outgoing, "node", "left").withColumn("score", F.lit(1.0))
+    state, mass = scratch.materialize_measured(vertices, "vertices", **_mass())
+    node_count = mass["total"]
     if not node_count:
-        return state.drop("lanes")
-    total = node_count
-    transitions.persist(StorageLevel.MEMORY_AND_DISK)
+        return state.select("node", "score")
+
+    transitions = _transitions(state, edges, edge_count).persist(StorageLevel.MEMORY_AND_DISK)
+    change = F.max(F.abs(F.col("score") - F.col("previous")))
     try:
         while True:
             # Any positive jump leads to a multiple of PageRank; this one keeps the total steady.
-            jump = (total - damping * leaving) / node_count
-            for _ in range(_STEPS_PER_CHECK - 1):
-                state = _walk(state, vertices, transitions, damping, jump)
-            before = scratch.materialize(state, "scores")
-            baseline = before.withColumnRenamed("score", "previous")
-            state, measured = scratch.materialize_measured(
-                _walk(before, baseline, transitions, damping, jump),
-                "scores",
-                total=F.sum("score"),
-                leaving=F.sum(F.when(F.isnotnull("lanes"), F.col("score")).otherwise(0.0)),
-                change=F.max(F.abs(F.col("score") - F.col("previous"))),
-            )
-            total, leaving = measured["total"], measured["leaving"]
+            jump = (mass["total"] - damping * mass["leaving"]) / node_count
+            for _ in range(_STEPS_PER_CHECK):
+                state = _walk(state, transitions, damping, jump)
+            state, mass = scratch.materialize_measured(state, "scores", change=change, **_mass())
             # No score is off by more than change / jump of its limit, and neither is the total.
-            error = measured["change"] / jump
+            error = mass["change"] / jump
             if 2 * error <= tolerance * (1 - error):
-                break
+                return state.select("node", (F.col("score") / mass["total"]).alias("score"))
     finally:
         transitions.unpersist()
-    return state.select("node", (F.col("score") / total).alias("score"))
 
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    proper = links.where(F.col("a") != F.col("b"))
-    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return scratch.materialize_counted(ordered.distinct(), "links")
+def _both_ways(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links between different nodes, stored once in each direction, and their number."""
+    a, b = F.col("a"), F.col("b")
+    directed = links.where(a != b).select(stack_rows([{"a": a, "b": b}, {"a": b, "b": a}]))
+    return scratch.materialize_counted(directed.distinct(), "links")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the first among itself and its neighbours in a shuffled order."""
+    """For each linked node, the first of the nodes within two links of it in a shuffled order."""
 
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
-    offers = links.select(
-        F.least(ranked("a"), ranked("b")).alias("offer"), F.explode(F.array("a", "b")).alias("node")
-    )
-    leaders = offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    nearest = links.groupBy("b").agg(F.min(F.least(ranked("a"), ranked("b"))).alias("offer"))
+    # With a shuffle of its own on either side, the join lets Spark split the links of a hub.
+    offers = links.join(nearest.hint("rebalance", "b"), "b")
+    leaders = offers.groupBy(F.col("a").alias("node")).agg(F.min("offer")["node"].alias("leader"))
     return scratch.materialize(leaders, "leaders")
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes with their number of ``lanes``, and edges with their ``lane`` and ``share`` of weight.
+def _mass() -> dict[str, Column]:
+    """The sum of all scores, and of those that have an edge to leave by."""
+    leaving = F.when(F.isnotnull("lanes"), F.col("score")).otherwise(0.0)
+    return {"total": F.sum("score"), "leaving": F.sum(leaving)}
+
+
+def _transitions(vertices: DataFrame, edges: DataFrame, edge_count: int) -> DataFrame:
+    """The edges of each ``node`` and ``lane``, with their ``target`` and ``share`` of its weight.
 
-    The edges are partitioned and sorted once, so that a step shuffles only the scores.
+    Every node also has an edge to itself without a share, which keeps it in the walk when nothing
+    leads to it. The edges are partitioned and sorted once, so that a step shuffles only the scores.
     """
-    edges = scratch.materialize(edges.withColumnRenamed("source", "node"), "edges")
-    outgoing = edges.groupBy("node").agg(
-        F.sum("weight").alias("outgoing"), ceil_div(F.count("*"), EDGES_PER_LANE).alias("lanes")
-    )
-    vertices = scratch.materialize(nodes.join(outgoing, "node", "left"), "vertices")
-    transitions = edges.join(vertices, "node").select(
-        "node",
+    sources = vertices.select(F.col("node").alias("source"), "outgoing", "lanes")
+    targets = vertices.select(F.col("node").alias("target"), F.col("lanes").alias("target_lanes"))
+    links = edges.join(sources, "source").select(
+        F.col("source").alias("node"),
         draw(F.col("lanes"), "target").alias("lane"),
         "target",
         (F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    laid_out = transitions.repartition(shuffle_partitions(edges.sparkSession), "node", "lane")
-    return vertices.select("node", "lanes"), laid_out.sortWithinPartitions("node", "lane")
-
-
-def _walk(
-    state: DataFrame, vertices: DataFrame, transitions: DataFrame, damping: float, jump: float
-) -> DataFrame:
-    """The columns of ``vertices`` with the ``score`` one step after ``state``."""
-    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    sent = transitions.join(state.select("node", "score", lane), ["node", "lane"]).select(
-        F.col("target").alias("node"), (damping * F.col("share") * F.col("score")).alias("score")
+    loops = targets.withColumns({"node": F.col("target"), "lane": F.lit(0)})
+    transitions = links.join(targets, "target").unionByName(loops, allowMissingColumns=True)
+    worthwhile = max(math.ceil(edge_count / _MIN_EDGES_PER_TASK), 2)
+    tasks = min(worthwhile, shuffle_partitions(edges.sparkSession))
+    return transitions.repartition(tasks, "node", "lane").sortWithinPartitions("node", "lane")
+
+
+def _walk(state: DataFrame, transitions: DataFrame, damping: float, jump: float) -> DataFrame:
+    """Each ``node`` with its ``lanes``, its ``previous`` score and its ``score`` one step later."""
+    lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)).alias("lane")
+    sent = transitions.join(state.select("node", "score", lane).hint("merge"), ["node", "lane"])
+    score, share = F.col("score"), F.col("share")
+    return sent.groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes")).agg(
+        F.max(F.when(share.isNull(), score)).alias("previous"),
+        F.sum(F.coalesce(damping * share * score, F.lit(jump))).alias("score"),
     )
-    arrivals = vertices.withColumn("score", F.lit(jump)).unionByName(sent, allowMissingColumns=True)
-    kept = [F.max(name).alias(name) for name in vertices.columns if name != "node"]
-    return arrivals.groupBy("node").agg(*kept, F.sum("score").alias("score"))

@@ -3,7 +3,7 @@
 A star is a mapping of the four table names to DataFrames, with the dimensions first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from orderlake import schemas, scratch
 from orderlake.functions.calendar import calendar_attributes
 from orderlake.operators.constraints import TableSpec, conform_types
-from orderlake.operators.dimensions import Dimension, build_dimension, derive_key, lookup_attributes
+from orderlake.operators.dimensions import (
+    Dimension,
+    build_dimension,
+    derive_keys,
+    lookup_attributes,
+)
 from orderlake.session import concurrently
 
 Star = Mapping[str, DataFrame]
@@ -71,10 +76,8 @@ def typed_sales(silver: DataFrame) -> DataFrame:
 
 def fact_sales(silver: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """One fact per sale, keyed into stored ``dimensions`` that hold all of its members."""
-    sales = silver.where(is_sale())
-    for dimension in DIMENSIONS:
-        sales = derive_key(sales, dimension, dimensions[dimension.name])
-    return sales.select(*FACT_SPEC.schema.names)
+    keyed = derive_keys(silver.where(is_sale()), DIMENSIONS, dimensions)
+    return keyed.select(*FACT_SPEC.schema.names)
 
 
 def build_star(silver: DataFrame) -> Star:
@@ -114,6 +117,6 @@ def as_orders(facts: DataFrame, star: Star, *more: str) -> DataFrame:
     return described.select(*facts.columns, "customer_id", "product_id", order_date, *more)
 
 
-def _by_dimension(star: Star, columns) -> list[tuple[Dimension, list[str]]]:
+def _by_dimension(star: Star, columns: Sequence[str]) -> list[tuple[Dimension, list[str]]]:
     held = [(d, [name for name in columns if name in star[d.name].columns]) for d in DIMENSIONS]
     return [(dimension, names) for dimension, names in held if names]

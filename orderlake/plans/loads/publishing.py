@@ -11,14 +11,14 @@ from orderlake.orders.bronze import bronze_orders
 from orderlake.orders.checkout import generate_checkouts, order_messages, price_checkouts
 from orderlake.schemas import ORDER
 from orderlake.sources.tables import read_table
-from orderlake.sources.topic import FolderTopic, Topic, publish_messages
+from orderlake.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
 
 def publish_checkouts(checkouts: DataFrame, catalogue: DataFrame, topic: Topic) -> int:
     """Price checkouts from the catalogue, publish them and return how many were delivered."""
-    delivered = publish_messages(order_messages(price_checkouts(checkouts, catalogue)), topic)
+    delivered = topic.write(order_messages(price_checkouts(checkouts, catalogue)))
     log.info("delivered %d order messages", delivered)
     return delivered
 

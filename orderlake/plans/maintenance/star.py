@@ -39,7 +39,7 @@ def upsert_sales(store: ParquetStar, silver: DataFrame) -> DataFrame:
     money = {name: F.col(name).try_cast(store.money) for name in ("unit_price", "total_amount")}
     incoming = silver.where(is_sale()).withColumns({**money, PERIOD: store.period_start()})
     matched = facts.read().join(incoming, "order_id", "left_semi").distinct()
-    stored = as_orders(matched, store.read()).select("order_id", *SALE_VALUES, PERIOD)
+    stored = as_orders(matched, store.read_dimensions()).select("order_id", *SALE_VALUES, PERIOD)
     changes = scratch.materialize(find_changes(stored, incoming, ["order_id"]), "changes")
 
     store.add_all_members(changes)
@@ -47,7 +47,7 @@ def upsert_sales(store: ParquetStar, silver: DataFrame) -> DataFrame:
     for dimension in DIMENSIONS:
         members = smallest_keys(store.read_table(dimension.name), dimension)
         keyed = lookup_key(keyed, dimension, members)
-    facts.apply(scratch.materialize(keyed, "keyed-changes"), ["order_id"])
+    facts.apply(changes, ["order_id"], keyed)
     return changes
 
 

@@ -13,7 +13,7 @@ from orderlake.operators.ordered import exact_percentiles, value_frequencies
 from orderlake.orders.bronze import bronze_orders
 from orderlake.orders.silver import with_typed_time
 from orderlake.schemas import ORDER
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import order_topic, read_table
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def lateness(messages: DataFrame) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that senders really use, beside the fixed order schema."""
-    return field_usage(read_table(spark, data_dir, "order_messages"))
+    return field_usage(order_topic(data_dir).read_all(spark))
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late orders reach the topic, which tells how long old dates keep changing."""
-    return lateness(read_table(spark, data_dir, "order_messages"))
+    return lateness(order_topic(data_dir).read_all(spark))
 
 
 def _offset_gaps(messages: DataFrame) -> DataFrame:

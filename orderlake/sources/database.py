@@ -1,5 +1,7 @@
 """Tables in a relational database, reached over JDBC."""
 
+import logging
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -10,9 +12,15 @@ from pyspark.sql.types import DoubleType
 from orderlake.functions.money import is_finite
 from orderlake.session import is_local
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.orderlake.jdbc."
 
 _EMBEDDED_URL = "jdbc:derby:memory:orderlake;create=true"
+_LOAD_ATTEMPTS = 3
+
+# Tables are loaded one at a time, so that ``connections`` holds for the application as a whole.
+_loading = threading.Lock()
 
 
 class IncompleteLoad(RuntimeError):
@@ -64,8 +72,8 @@ class Database:
         """Replace a table by ``rows`` and return its row count as the database sees it.
 
         NaN and infinity, which not every database can hold, are stored as null. Each task commits
-        by itself, so a task that runs again after its commit would add its rows twice; comparing
-        the counts turns that into a failure that a retry repairs.
+        by itself, so one whose executor is lost after the commit adds its rows twice. The counts
+        show this, and the table is then loaded again.
         """
         doubles = [f.name for f in rows.schema if isinstance(f.dataType, DoubleType)]
         storable = rows.withColumns({n: F.when(is_finite(F.col(n)), F.col(n)) for n in doubles})
@@ -75,11 +83,15 @@ class Database:
         if column_types:
             declared = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
             writer = writer.option("createTableColumnTypes", declared)
-        writer.save(format="jdbc", mode="overwrite", **self.options())
-        stored, sent = self.count(rows.sparkSession, table), rows.count()
-        if stored != sent:
-            raise IncompleteLoad(f"{table} holds {stored} rows after {sent} were sent")
-        return stored
+        sent = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            with _loading:
+                writer.save(format="jdbc", mode="overwrite", **self.options())
+                stored = self.count(rows.sparkSession, table)
+            if stored == sent:
+                return stored
+            log.warning("%s holds %d rows after %d were sent", table, stored, sent)
+        raise IncompleteLoad(f"{table} holds {stored} rows after {sent} were sent")
 
     def count(self, spark: SparkSession, table: str) -> int:
         """Let the database count a table's rows."""

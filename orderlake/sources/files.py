@@ -1,12 +1,12 @@
 """Small file operations on any Hadoop location: local, HDFS or an object store."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -16,12 +16,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    """The bytes of the one file at the location; zero if a folder or nothing lies there."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getFileStatus(path).getLen() if filesystem.isFile(path) else 0
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; empty if the folder is missing."""
     filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    entries = (status.getPath().getName() for status in filesystem.listStatus(path))
+    # The listing crosses from the JVM as one text, rather than by a call for every entry.
+    statuses = filesystem.listStatus(path)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    entries = (line.rpartition("/")[2] for line in listing.splitlines())
     return sorted(name for name in entries if not name.startswith(("_", ".")))
 
 
@@ -42,3 +52,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     filesystem, path = resolve(spark, source)
     if not filesystem.rename(path, resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

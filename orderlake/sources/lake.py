@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from orderlake import scratch
 from orderlake.operators.changes import STORED, find_changes
-from orderlake.operators.frames import empty_frame, join_on
+from orderlake.operators.frames import empty_frame
 from orderlake.operators.inspection import counted
 from orderlake.schemas import SILVER
 from orderlake.sources import files
@@ -48,23 +48,26 @@ def replace_layer(rows: DataFrame, path: str, *partition_by: str, rebalance: boo
 
 
 def partition_name(value: Column) -> Column:
-    """A date or integer as it is spelled in the name of its partition's folder."""
+    """A date as it is spelled in the name of its partition's folder."""
     return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 
 
 def partitions_of(rows: DataFrame, value: Column | str) -> list[str]:
-    """The names of the distinct partition values in ``rows``; ``value`` may be a generator."""
-    values = rows.select(value).toDF("value")
-    return sorted(values.agg(F.collect_set(partition_name(F.col("value")))).first()[0])
+    """The names of the distinct partition values in ``rows``; ``value`` may be a generator.
+
+    Tables are partitioned by date, so the calendar bounds this list.
+    """
+    values = rows.select(value).toDF("value").distinct()
+    return sorted(name for (name,) in values.select(partition_name(F.col("value"))).collect())
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A layer that one writer changes in place, a partition at a time.
 
-    It is partitioned by a date or integer column. Replacing a partition is not atomic, so the new
-    content goes to a journal inside the folder first. A writer that finds an unfinished journal
-    applies it before anything else, and a stop at any point therefore loses no row.
+    It is partitioned by a date column. Replacing a partition is not atomic, so the new content goes
+    to a journal inside the folder first. A writer that finds an unfinished journal applies it
+    before anything else, and a stop at any point therefore loses no row.
     """
 
     spark: SparkSession
@@ -80,6 +83,10 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def read_touched(self, rows: DataFrame, value: Column | str) -> DataFrame:
+        """The stored rows of the partitions that ``value`` names for any of ``rows``."""
+        return self.read(partitions_of(rows, value) if self._folders(None) else ())
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         self._writer(rows).parquet(self.path, mode="append")
@@ -88,6 +95,10 @@ class PartitionedTable:
         """Make ``rows``, which may read this table, the whole content of the named partitions."""
         if not partitions:
             return
+        if not self._folders(partitions):
+            # No stored row is at stake, so there is nothing that a journal could save.
+            self.append(rows)
+            return
         scope = self.spark.range(1).select(F.explode(F.lit(list(partitions))).alias("_scope"))
         entries = rows.select(*self.schema.names).unionByName(scope, allowMissingColumns=True)
         entries.write.parquet(self._journal, mode="overwrite")
@@ -109,16 +120,16 @@ class PartitionedTable:
             replace_layer(empty_frame(self.spark, self.schema), folder, self.partition_by)
         files.mark(self.spark, applied)
 
-    def apply(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store materialized ``find_changes`` output.
+    def apply(self, changes: DataFrame, keys: Sequence[str], rows: DataFrame | None = None) -> None:
+        """Store materialized ``find_changes`` output, or in its place ``rows`` made from it.
 
         Only partitions that hold a replaced row are rewritten; the others just gain files.
         """
         replacing = changes.where(F.col(STORED).isNotNull())
         stale = partitions_of(replacing, F.col(STORED)[self.partition_by])
-        rows = changes.select(*self.schema.names)
-        in_stale = partition_name(F.col(self.partition_by)).isin(stale)
-        kept = join_on(self.read(stale), replacing.select(*keys), keys, "left_anti")
+        rows = (changes if rows is None else rows).select(*self.schema.names)
+        in_stale = self._is_in(stale)
+        kept = self.read(stale).join(replacing, list(keys), "left_anti")
         self.rewrite(stale, kept.unionByName(rows.where(in_stale)))
         self.append(rows.where(~in_stale))
 
@@ -135,12 +146,19 @@ class PartitionedTable:
     def _journal(self) -> str:
         return f"{self.path}/_journal/rewrite"
 
+    def _is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of the named partitions, in a form that scans can prune by."""
+        value = F.col(self.partition_by)
+        dates = [F.lit(name).cast("date") for name in partitions if name != _NULL_PARTITION]
+        listed = value.isNotNull() & value.isin(dates)
+        return listed | value.isNull() if _NULL_PARTITION in partitions else listed
+
     def _folders(self, partitions: Collection[str] | None) -> list[str]:
+        stored = files.names(self.spark, self.path)
         if partitions is None:
-            wanted = [self.path]
-        else:
-            wanted = [f"{self.path}/{self.partition_by}={name}" for name in partitions]
-        return [folder for folder in wanted if files.exists(self.spark, folder)]
+            return [self.path] if stored else []
+        wanted = {f"{self.partition_by}={name}" for name in partitions}
+        return [f"{self.path}/{name}" for name in stored if name in wanted]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)

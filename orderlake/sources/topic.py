@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.keys import draw
 from orderlake.functions.times import utc_wall_time
+from orderlake.operators.inspection import counted
 from orderlake.schemas import MESSAGE
 from orderlake.sources import files
 from orderlake.sources.inbox import file_stream_reader
 
 ORDER_TOPIC = "orders"
 
+# Decoding this many bytes of stored messages is worth a task of its own.
+_BYTES_PER_DECODER = 1024 * 1024
+
 
 class Topic(Protocol):
     """A log of keyed binary messages."""
@@ -22,8 +26,11 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """A stream of all messages from the earliest on, with the ``MESSAGE`` schema."""
 
-    def write(self, messages: DataFrame) -> None:
-        """Append rows of binary ``msg_key`` and ``msg_value``."""
+    def write(self, messages: DataFrame) -> int:
+        """Append rows of binary ``msg_key`` and ``msg_value`` and return their number.
+
+        An undelivered message fails the write.
+        """
 
 
 @dataclass(frozen=True)
@@ -49,9 +56,10 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options()))
 
-    def write(self, messages: DataFrame) -> None:
+    def write(self, messages: DataFrame) -> int:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format="kafka", **self.write_options())
+        return records.count()
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
@@ -72,13 +80,13 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The file source takes a single file only when a pattern matches it.
         parent, slash, leaf = self.path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{leaf}}}")
+        return self._spread(reader.parquet(f"{parent}{slash}{{{leaf}}}"))
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a batch."""
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return self._spread(self._scan(spark))
 
-    def write(self, messages: DataFrame) -> None:
+    def write(self, messages: DataFrame) -> int:
         first_offset = self._next_offset(messages.sparkSession)
         placed = messages.withColumns(
             {
@@ -88,12 +96,32 @@ class FolderTopic:
                 "msg_ts": utc_wall_time(F.current_timestamp()),
             }
         )
-        placed.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+        placed, written = counted(placed.select(*MESSAGE.names))
+        placed.write.parquet(self.path, mode="append")
+        return written()
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE).parquet(self.path)
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Deal out the messages of a lone file whose few row groups would leave cores idle.
+
+        Decoding a message costs several times as much as shuffling it.
+        """
+        spark = messages.sparkSession
+        worthwhile = files.file_size(spark, self.path) // _BYTES_PER_DECODER
+        decoders = min(worthwhile, spark.sparkContext.defaultParallelism)
+        if decoders <= 2:
+            return messages
+        readers = self._scan(spark).select(F.spark_partition_id()).distinct().count()
+        if decoders <= 2 * readers:
+            return messages
+        return messages.repartition(decoders, "msg_partition", "msg_offset")
 
     def _next_offset(self, spark: SparkSession) -> int:
         if not files.exists(spark, self.path):
             return 0
-        return self.read_all(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+        return self._scan(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -101,9 +129,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     arrival = utc_wall_time(F.col("timestamp"))
     columns = records.select("key", "value", "topic", "partition", "offset", arrival)
     return columns.toDF(*MESSAGE.names)
-
-
-def publish_messages(messages: DataFrame, topic: Topic) -> int:
-    """Write messages to a topic and return their number. An undelivered one fails the write."""
-    topic.write(messages)
-    return messages.count()

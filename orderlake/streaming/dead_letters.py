@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from orderlake import scratch
 from orderlake.operators.rules import Rules, first_fault
 from orderlake.orders.bronze import bronze_orders, is_decoded
 from orderlake.orders.silver import order_rules
 from orderlake.schemas import BRONZE, MESSAGE, record
-from orderlake.sources.lake import replace_layer, scan_if_present
+from orderlake.sources.lake import scan_layer
 from orderlake.sources.tables import order_topic
 from orderlake.sources.topic import Topic
-from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
+from orderlake.streaming.runner import Run, land_stream, one_off_run
 
 DEAD_LETTER = record(MESSAGE, reason=StringType())
 
+_ACCEPTED, _DEAD = "accepted", "dead_letter"
+
 
 def message_rules() -> Rules:
     """What a usable message has, from its bytes to the order in it."""
@@ -27,39 +29,41 @@ def message_rules() -> Rules:
     }
 
 
-def route_messages(
-    spark: SparkSession, topic: Topic, accepted_path: str, dead_letter_path: str, run: Run
-) -> StreamingQuery:
+def route_messages(spark: SparkSession, topic: Topic, path: str, run: Run) -> StreamingQuery:
     """Send each message to one of two folders: decoded if usable, else raw and with the reason.
 
-    Each micro-batch owns a ``batch`` partition in both folders, which a replay replaces.
+    The folders are ``route=accepted`` and ``route=dead_letter`` under ``path``. They share one
+    commit log, so a batch appears in both or in neither.
     """
     judged = bronze_orders(topic.read(spark), keep=MESSAGE.names).withColumn(
         "reason", first_fault(message_rules())
     )
     is_dead = F.isnotnull("reason")
+    raw_bytes = {name: F.when(is_dead, F.col(name)) for name in ("msg_key", "msg_value")}
+    routed = judged.withColumns({**raw_bytes, "route": F.when(is_dead, _DEAD).otherwise(_ACCEPTED)})
+    return land_stream(routed, path, "route", run)
 
-    def route(batch: Batch) -> None:
-        dead = batch.rows.where(is_dead).select(*DEAD_LETTER.names)
-        replace_layer(dead.hint("rebalance"), f"{dead_letter_path}/batch={batch.number}")
-        accepted = batch.rows.where(~is_dead).select(*BRONZE.names)
-        replace_layer(accepted, f"{accepted_path}/batch={batch.number}", "order_date")
 
-    without_spent_bytes = judged.withColumn("msg_value", F.when(is_dead, F.col("msg_value")))
-    return for_each_batch(without_spent_bytes, route, run)
+def read_accepted(spark: SparkSession, path: str) -> DataFrame:
+    """The usable messages that ``route_messages`` has committed, as bronze rows."""
+    return _read_route(spark, path, _ACCEPTED, BRONZE)
 
 
-def read_dead_letters(spark: SparkSession, dead_letter_path: str) -> DataFrame:
-    """The dead letters with their original key, value and position."""
-    return scan_if_present(spark, dead_letter_path, DEAD_LETTER)
+def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
+    """The committed dead letters with their original key, value and position."""
+    return _read_route(spark, path, _DEAD, DEAD_LETTER)
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the whole topic and list the dead letters by position, reason and size."""
-    accepted, dead = scratch.new_folder(spark, "accepted"), scratch.new_folder(spark, "dead")
-    stream = route_messages(spark, order_topic(data_dir), accepted, dead, one_off_run(spark))
-    stream.awaitTermination()
+    path = scratch.new_folder(spark, "routed")
+    route_messages(spark, order_topic(data_dir), path, one_off_run(spark)).awaitTermination()
     size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
-    return read_dead_letters(spark, dead).select(
+    return read_dead_letters(spark, path).select(
         "msg_partition", "msg_offset", "msg_ts", "reason", size.alias("value_bytes")
     )
+
+
+def _read_route(spark: SparkSession, path: str, route: str, schema: StructType) -> DataFrame:
+    routed = scan_layer(spark, path, record(schema, route=StringType()))
+    return routed.where(F.col("route") == route).drop("route")

@@ -15,7 +15,7 @@ from orderlake.functions.times import floor_time, interval
 from orderlake.orders.bronze import bronze_orders
 from orderlake.orders.silver import valid_orders
 from orderlake.schemas import record
-from orderlake.sources.lake import PartitionedTable, partitions_of
+from orderlake.sources.lake import PartitionedTable
 
 
 def timed_orders(messages: DataFrame, *columns: str) -> DataFrame:
@@ -37,7 +37,7 @@ class EventLog:
 
     def on_days(self, rows: DataFrame, day: Column | str) -> DataFrame:
         """The logged events, with their ``day``, of the dates that occur in ``rows``."""
-        return self._table.read(partitions_of(rows, day))
+        return self._table.read_touched(rows, day)
 
     def near(self, events: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
         """At least the logged events that lie within ``reach`` of an event with the same keys."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import scratch
-from orderlake.operators.dimensions import derive_key
+from orderlake.operators.dimensions import derive_keys
 from orderlake.orders.star import DIMENSIONS, FACT, as_orders, is_sale
 from orderlake.schemas import SILVER
 from orderlake.sources.lake import silver_table
@@ -42,9 +42,8 @@ def maintain_star(spark: SparkSession, topic: Topic, path: str, run: Run) -> Str
 
     def store(batch: Batch) -> None:
         star.add_all_members(batch.rows)
-        facts = batch.rows.withColumn(PERIOD, star.period_start())
-        for dimension in DIMENSIONS:
-            facts = derive_key(facts, dimension, star.read_table(dimension.name))
+        dated = batch.rows.withColumn(PERIOD, star.period_start())
+        facts = derive_keys(dated, DIMENSIONS, star.read_dimensions())
         store_winners(star.fact_table(), facts, batch.maybe_replayed)
 
     return for_each_batch(winning_messages(orders, F.max, star.period_start()), store, run)

@@ -4,32 +4,22 @@ Every batch books its orders in a ledger and adds them to the stored totals. Whe
 of a booked order turns up, the old entry is booked again with the opposite sign.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from orderlake import scratch
-from orderlake.functions.calendar import month_start
-from orderlake.functions.keys import draw
 from orderlake.functions.money import amount, sum_money
 from orderlake.functions.times import floor_time
 from orderlake.operators.dedup import top_per_group
 from orderlake.orders.catalogue import with_catalogue
 from orderlake.schemas import MONEY_TOTAL, record
-from orderlake.sources.lake import (
-    PartitionedTable,
-    partition_name,
-    partitions_of,
-    replace_layer,
-    scan_if_present,
-    scan_layer,
-)
 from orderlake.sources.tables import order_topic, read_table
 from orderlake.sources.topic import Topic
+from orderlake.streaming.folded import FoldedTable
 from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
 from orderlake.streaming.winners import ARRIVAL, valid_messages, winning_messages
 
@@ -38,57 +28,51 @@ _MEASURES = {"orders": LongType(), "units": LongType(), "revenue": MONEY_TOTAL}
 HOURLY_SALES = record(hour_start=TimestampNTZType(), category=StringType(), **_MEASURES)
 CUSTOMER_TOTALS = record(customer_id=StringType(), **_MEASURES, last_order_ts=TimestampNTZType())
 
-# The customer table is partitioned by a hash of the id; this is fixed for the life of a table.
-_CUSTOMER_BUCKETS = 16
+# A ``restated`` latest order time overrules the times of all earlier batches.
+_CUSTOMER_CHANGE = record(CUSTOMER_TOTALS, restated=BooleanType(), batch=LongType())
 
 
 def maintain_hourly_sales(
     spark: SparkSession, topic: Topic, path: str, run: Run, catalogue: DataFrame
 ) -> StreamingQuery:
     """Keep orders, units and revenue per product category and UTC hour of order time."""
-    table = _totals_table(spark, path, record(HOURLY_SALES, part=DateType()))
-    orders = _measured(topic.read(spark), "product_id")
+    hour = floor_time(F.col("order_ts"), timedelta(hours=1))
 
     def update(batch: Batch) -> None:
         entries = _book(path, with_catalogue(batch.rows, catalogue, "category"), batch.number)
-        timed = entries.where(F.isnotnull("order_ts")).withColumns(
-            {
-                "hour_start": floor_time(F.col("order_ts"), timedelta(hours=1)),
-                "part": month_start(F.col("order_ts").cast("date")),
-            }
-        )
-        table.rewrite(*_add_up(table, timed, ["hour_start", "category"], batch.number))
+        timed = entries.where(F.isnotnull("order_ts")).withColumn("hour_start", hour)
+        _hourly_table(spark, path).add(batch.number, _add_up_hours(timed))
 
-    return for_each_batch(winning_messages(orders, F.min), update, run)
+    return for_each_batch(_first_messages(topic.read(spark), "product_id"), update, run)
 
 
 def maintain_customer_totals(
     spark: SparkSession, topic: Topic, path: str, run: Run
 ) -> StreamingQuery:
     """Keep each customer's orders, units, revenue and latest order time."""
-    table = _totals_table(spark, path, record(CUSTOMER_TOTALS, part=LongType()))
-    orders = _measured(topic.read(spark), "customer_id")
 
     def update(batch: Batch) -> None:
         entries = _book(path, batch.rows, batch.number)
-        placed = entries.withColumns(
-            {"last_order_ts": F.col("order_ts"), "part": draw(_CUSTOMER_BUCKETS, "customer_id")}
+        changes = entries.groupBy("customer_id", "batch").agg(
+            *_sums(), F.max("order_ts").alias("last_order_ts"), F.lit(False).alias("restated")
         )
-        latest = F.max("last_order_ts").alias("last_order_ts")
-        partitions, totals = _add_up(table, placed, ["customer_id"], batch.number, latest)
-        table.rewrite(partitions, _restate_last_order(totals, entries, path))
+        if not entries.where(F.col("orders") < 0).isEmpty():
+            ledger = _ledger(path, entries).read(batch.number)
+            changes = _restate_last_order(changes, entries, ledger)
+        _customer_table(spark, path).add(batch.number, changes)
 
-    return for_each_batch(winning_messages(orders, F.min), update, run)
+    return for_each_batch(_first_messages(topic.read(spark), "customer_id"), update, run)
 
 
 def read_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``maintain_hourly_sales`` keeps."""
-    return scan_if_present(spark, f"{path}/totals", HOURLY_SALES)
+    return _hourly_table(spark, path).read().where(F.col("orders") > 0)
 
 
 def read_customer_totals(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``maintain_customer_totals`` keeps."""
-    return scan_if_present(spark, f"{path}/totals", CUSTOMER_TOTALS)
+    customers = _customer_table(spark, path).read()
+    return customers.where(F.col("orders") > 0).select(*CUSTOMER_TOTALS.names)
 
 
 def stream_hourly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +90,9 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_customer_totals(spark, path)
 
 
-def _measured(messages: DataFrame, group: str) -> DataFrame:
-    """Valid orders cut down to what the totals need, which keeps the state small."""
-    return valid_messages(messages).select(
+def _first_messages(messages: DataFrame, group: str) -> DataFrame:
+    """Each order's first valid message, cut down to what the totals need to keep the state small."""
+    orders = valid_messages(messages).select(
         *ARRIVAL,
         "order_id",
         "order_ts",
@@ -116,15 +100,39 @@ def _measured(messages: DataFrame, group: str) -> DataFrame:
         F.col("quantity").alias("units"),
         amount(F.col("total_amount")).alias("revenue"),
     )
+    return winning_messages(orders, F.min)
+
+
+def _hourly_table(spark: SparkSession, path: str) -> FoldedTable:
+    return FoldedTable(spark, f"{path}/totals", HOURLY_SALES, _add_up_hours)
+
+
+def _customer_table(spark: SparkSession, path: str) -> FoldedTable:
+    return FoldedTable(spark, f"{path}/totals", _CUSTOMER_CHANGE, _add_up_customers)
+
+
+def _ledger(path: str, entries: DataFrame) -> FoldedTable:
+    """The ledger of rows like ``entries``. Folding only gathers it in fewer files."""
+    return FoldedTable(entries.sparkSession, f"{path}/ledger", entries.schema, lambda rows: rows)
+
 
+def _sums() -> list[Column]:
+    counts = [F.sum(name).alias(name) for name in ("orders", "units")]
+    return [*counts, sum_money("revenue").alias("revenue")]
 
-def _totals_table(spark: SparkSession, path: str, schema: StructType) -> PartitionedTable:
-    return PartitionedTable(spark, f"{path}/totals", record(schema, batch=LongType()), "part")
 
+def _add_up_hours(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("hour_start", "category").agg(*_sums())
 
-def _ledger(path: str, like: DataFrame) -> DataFrame:
-    schema = record(like.schema, batch=LongType())
-    return scan_layer(like.sparkSession, f"{path}/ledger", schema)
+
+def _add_up_customers(changes: DataFrame) -> DataFrame:
+    """Combine changes, of which a customer has at most one per stored folder."""
+    batch = F.col("batch")
+    restatement = F.when(F.col("restated"), batch).otherwise(0)
+    still_holds = batch >= F.max(restatement).over(Window.partitionBy("customer_id"))
+    current = changes.withColumn("last_order_ts", F.when(still_holds, F.col("last_order_ts")))
+    latest = (F.max(name).alias(name) for name in ("last_order_ts", "restated", "batch"))
+    return current.groupBy("customer_id").agg(*_sums(), *latest)
 
 
 def _book(path: str, winners: DataFrame, number: int) -> DataFrame:
@@ -132,58 +140,35 @@ def _book(path: str, winners: DataFrame, number: int) -> DataFrame:
 
     The ledger is read only if something is superseded, and only back to when it was first seen.
     """
-    entries = winners.drop("supersedes", "first_seen").withColumn("orders", F.lit(1))
+    batch = F.lit(number).cast("long")
+    entries = winners.drop("supersedes", "first_seen")
+    entries = entries.withColumns({"orders": F.lit(1), "batch": batch})
+    ledger = _ledger(path, entries)
     superseding = winners.where("supersedes")
-    since = superseding.agg(F.unix_micros(F.min("first_seen"))).first()[0]
-    if since is not None:
-        earlier = _ledger(path, entries).where(
-            (F.col("batch") < number)
-            & (F.col("batch_time") >= F.timestamp_micros(F.lit(since)))
-            & (F.col("orders") == 1)
-        )
-        booked = earlier.join(superseding, "order_id", "left_semi")
-        standing = top_per_group(booked, ["order_id"], [F.desc("batch")], 1)
-        reversals = standing.withColumns({name: -F.col(name) for name in _MEASURES})
-        entries = entries.unionByName(reversals.select(*entries.columns))
-    folder = f"{path}/ledger/batch={number}"
-    replace_layer(entries, folder)
-    return scan_layer(entries.sparkSession, folder, entries.schema)
-
-
-def _add_up(
-    table: PartitionedTable, entries: DataFrame, keys: Sequence[str], number: int, *more: Column
-) -> tuple[list[str], DataFrame]:
-    """The partitions that still lack a batch's entries, and their content with the entries added.
-
-    Rows carry the number of the last batch in their partition, so a replay adds nothing twice.
-    """
-    table.recover()
-    touched = partitions_of(entries, "part")
-    done = partitions_of(table.read(touched).where(F.col("batch") == number), "part")
-    pending = sorted(set(touched) - set(done))
-    new = entries.where(partition_name(F.col("part")).isin(pending))
-    combined = table.read(pending).unionByName(new, allowMissingColumns=True)
-    totals = combined.groupBy("part", *keys).agg(
-        F.sum("orders").alias("orders"),
-        F.sum("units").alias("units"),
-        sum_money("revenue").alias("revenue"),
-        F.lit(number).cast("long").alias("batch"),
-        *more,
-    )
-    return pending, totals.where(F.col("orders") > 0)
-
-
-def _restate_last_order(totals: DataFrame, entries: DataFrame, path: str) -> DataFrame:
-    """Take the latest time from the ledger for customers who lost an order; no sum can undo it."""
-    losers = entries.where(F.col("orders") < 0).select("customer_id")
-    if losers.isEmpty():
-        return totals
-    theirs = _ledger(path, entries).join(losers, "customer_id", "left_semi")
-    by_time = theirs.groupBy("customer_id", "order_ts").agg(F.sum("orders").alias("standing"))
-    restated = (
-        by_time.where(F.col("standing") > 0)
-        .groupBy("customer_id")
-        .agg(F.max("order_ts").alias("restated_ts"), F.lit(True).alias("restated"))
-    )
-    latest = F.when(F.col("restated"), F.col("restated_ts")).otherwise(F.col("last_order_ts"))
-    return totals.join(restated, "customer_id", "left").withColumn("last_order_ts", latest)
+    if not superseding.isEmpty():
+        since = F.lit(superseding.agg(F.unix_micros(F.min("first_seen"))).first()[0])
+        recent = ledger.read(number - 1).where(F.col("batch_time") >= F.timestamp_micros(since))
+        booked = recent.where(F.col("orders") == 1).join(superseding, "order_id", "left_semi")
+        standing = top_per_group(booked, ["order_id"], [F.desc("batch")], 1).drop("place")
+        reversed_measures = {name: -F.col(name) for name in _MEASURES}
+        entries = entries.unionByName(standing.withColumns({**reversed_measures, "batch": batch}))
+    return ledger.add(number, entries).where(F.col("batch") == number)
+
+
+def _restate_last_order(changes: DataFrame, entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Take the latest time from the ledger for customers who lost a time; no sum can undo it."""
+
+    def net_orders(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "order_ts").agg(F.sum("orders").alias("net"))
+
+    losers = net_orders(entries).where(F.col("net") < 0).select("customer_id").distinct()
+    losers, how_many = scratch.materialize_counted(losers, "losers")
+    if not how_many:
+        return changes
+    standing_ts = F.when(F.col("net") > 0, F.col("order_ts"))
+    theirs = net_orders(ledger.join(losers, "customer_id", "left_semi")).groupBy("customer_id")
+    latest = theirs.agg(F.max(standing_ts).alias("standing_ts"), F.lit(True).alias("lost"))
+    lost = F.isnotnull("lost")
+    last_order_ts = F.when(lost, F.col("standing_ts")).otherwise(F.col("last_order_ts"))
+    compared = changes.join(latest, "customer_id", "left")
+    return compared.withColumns({"last_order_ts": last_order_ts, "restated": lost})

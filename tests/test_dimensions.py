@@ -43,7 +43,7 @@ def test_nan_and_signed_zero_prices_find_their_member(spark):
     table = dimensions.build_dimension(rows, price)
     expected = sorted(values(table, "price_key") * 2)
     assert len(expected) == 4
-    assert values(dimensions.derive_key(rows, price, table), "price_key") == expected
+    assert values(dimensions.derive_keys(rows, [price], {price.name: table}), "price_key") == expected
     assert values(dimensions.lookup_key(rows, price, table), "price_key") == expected
 
 
@@ -52,7 +52,7 @@ def test_members_that_share_a_hash_get_their_own_keys(spark, colliding_hash):
     table = dimensions.build_dimension(rows, COLOUR)
     expected = [(0, None), (1, ""), (48, "red"), (49, "tan"), (64, "blue")]
     assert values(table, "colour_key", "name") == expected
-    keyed = dimensions.derive_key(rows, COLOUR, table)
+    keyed = dimensions.derive_keys(rows, [COLOUR], {COLOUR.name: table})
     assert values(keyed, "colour_key", "colour") == sorted([*expected, (48, "red")])
 
 

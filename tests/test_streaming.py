@@ -4,16 +4,28 @@ import os
 import shutil
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.orders.star import FACT, as_orders
 from orderlake.schemas import BRONZE, MESSAGE, SILVER
 from orderlake.sources import files
-from orderlake.sources.lake import scan_layer, silver_table
+from orderlake.sources.lake import silver_table
 from orderlake.sources.tables import read_table
 from orderlake.sources.topic import FolderTopic
-from orderlake.streaming import alerts, dead_letters, ingest, layers, monitor, sessions, totals
+from orderlake.streaming import (
+    alerts,
+    dead_letters,
+    folded,
+    ingest,
+    layers,
+    monitor,
+    sessions,
+    totals,
+)
 from orderlake.streaming import equivalent_sql as sql
 from orderlake.streaming.runner import Run
 from tests.dirty_tables import dirty_tables
@@ -51,9 +63,17 @@ class Feed:
     def drain(self, job, *more):
         job(self.spark, self.topic, self.output, self.run, *more).awaitTermination()
 
+    def forget_commit(self, batch):
+        """Leave a file sink as if it had stopped between writing a batch and committing it."""
+        for log in (Path(self.output, "_spark_metadata"), Path(self.run.checkpoint, "commits")):
+            for name in (str(batch), f".{batch}.crc"):
+                (log / name).unlink()
+
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, tmp_path, monkeypatch):
+    # Tables then fold their changes within the few batches of a test.
+    monkeypatch.setattr(folded, "FOLD_EVERY", 3)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield Feed(spark, tmp_path)
 
@@ -67,10 +87,6 @@ def read_sales(spark, path):
     return as_orders(star[FACT], star).select(*SILVER.names)
 
 
-def route(spark, topic, path, run):
-    return dead_letters.route_messages(spark, topic, f"{path}/accepted", f"{path}/dead", run)
-
-
 @pytest.mark.parametrize(
     "job, read, expected",
     [
@@ -158,13 +174,15 @@ def test_history_joins_a_live_stream_once_even_if_its_delivery_is_cut_short(spar
 def test_each_message_reaches_one_folder_and_dead_letters_keep_their_bytes(spark, feed):
     # The corrupted bytes are made up for the test.
     feed.send(message(0, landed("a")), message(1, b"\xff\x00", msg_key=b"\xfe"))
-    run_with_stops(lambda: feed.drain(route), feed.output)
+    feed.drain(dead_letters.route_messages)
+    feed.forget_commit(0)
     feed.send(message(2, landed("a")), message(3, None))
-    feed.drain(route)
+    feed.drain(dead_letters.route_messages)
 
-    accepted = scan_layer(spark, f"{feed.output}/accepted", BRONZE)
+    assert len(data_files(Path(feed.output, "route=dead_letter"))) == 3
+    accepted = dead_letters.read_accepted(spark, feed.output)
     assert values(accepted) == [tuple(landed("a").values())] * 2
-    dead = dead_letters.read_dead_letters(spark, f"{feed.output}/dead")
+    dead = dead_letters.read_dead_letters(spark, feed.output)
     assert values(dead, "msg_offset", "msg_key", "msg_value", "reason") == [
         (1, b"\xfe", b"\xff\x00", "undecodable"),
         (3, b"key", None, "no_value"),
@@ -214,6 +232,23 @@ def test_an_earlier_message_takes_an_order_away_from_a_customer(spark, feed):
     ]
 
 
+def test_a_folded_table_counts_each_batch_once_and_is_read_from_few_folders(spark, feed):
+    def add_up(changes):
+        return changes.groupBy("key").agg(F.sum("total").alias("total"))
+
+    schema = StructType.fromDDL("key string, total long")
+    table = folded.FoldedTable(spark, feed.output, schema, add_up)
+    assert table.read().isEmpty()
+    # Batch 5 brings no rows, and batches 2 and 9 are replayed.
+    for number in (0, 1, 2, 2, 3, 4, 6, 7, 8, 9, 9):
+        table.add(number, frame(spark, schema, [("k", 2**number)]))
+    write_rows(Path(feed.output, f"{10:010d}", "unfinished.parquet"), schema, [("k", 1)])
+
+    assert values(table.read()) == [("k", 0b1111011111)]
+    assert values(table.read(through=6)) == [("k", 0b1011111)]
+    assert {int(Path(name).parent.name) for name in table.read().inputFiles()} == {8, 9}
+
+
 def test_a_late_order_bridges_two_sessions_across_midnight(spark, feed):
     evening, half_hour = july(1, 23, 40), timedelta(minutes=30)
     feed.send(message(0, landed("a", evening)), message(1, landed("a", evening + 2 * half_hour)))
