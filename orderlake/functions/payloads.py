@@ -37,13 +37,18 @@ def encode_json(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def json_fields(text: Column) -> Column:
-    """The top-level ``(key, value)`` entries of a JSON object, in order, repeated names too."""
-    return F.map_entries(decode_json(text, MapType(StringType(), VariantType())))
+def json_shape(text: Column) -> Column:
+    """The ``name`` and ``kind`` of each top-level field of a JSON object, repeated names too."""
 
+    def describe(entry: Column) -> Column:
+        kind = F.substring_index(F.schema_of_variant(entry["value"]), "<", 1)
+        return F.struct(entry["key"].alias("name"), kind.alias("kind"))
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
+    fields = decode_json(text, MapType(StringType(), VariantType()))
+    return F.transform(F.map_entries(fields), describe)
+
+
+def json_type(kind: Column) -> Column:
+    """A field's ``kind`` as a JSON type: string, number, boolean, null, object or array."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     return F.coalesce(F.try_element_at(names, kind), F.lit("number"))

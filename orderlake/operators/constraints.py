@@ -45,11 +45,8 @@ class TableSpec:
 
     def too_large(self) -> dict[str, Column]:
         """For each decimal column, whether its value is one that the type cannot hold."""
-        decimals = {c.name: c.dataType for c in self.schema if isinstance(c.dataType, DecimalType)}
-        return {
-            name: F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull()
-            for name, kind in decimals.items()
-        }
+        decimals = (column for column in self.schema if isinstance(column.dataType, DecimalType))
+        return {column.name: _overflows(F.col(column.name), column.dataType) for column in decimals}
 
 
 Check = Callable[[Tables, Sequence[TableSpec]], DataFrame]
@@ -143,6 +140,12 @@ def enforce(
         raise ConstraintViolation(sorted(findings))
 
 
+def _overflows(number: Column, kind: DecimalType) -> Column:
+    """Whether a number does not fit a decimal type. Only those near the limit need a trial cast."""
+    far_inside = F.abs(number) < 10 ** (kind.precision - kind.scale - 1)
+    return number.isNotNull() & ~far_inside & number.try_cast(kind).isNull()
+
+
 def _count_faults(tables: Tables, faults: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Count the rows that meet each condition, in one pass over each table."""
     return union_all(

@@ -15,7 +15,9 @@ from orderlake.session import shuffle_partitions
 # The outgoing edges of a node are spread over lanes of about this many.
 EDGES_PER_LANE = 10_000
 _MIN_EDGES_PER_TASK = 50_000
-_STEPS_PER_CHECK = 3
+# The most scores that a step sends to every executor; more of them are shuffled to their edges.
+BROADCAST_SCORES = 100_000
+_STEPS_PER_CHECK = 4
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -70,13 +72,16 @@ def page_rank(
         return state.select("node", "score")
 
     transitions = _transitions(state, edges, edge_count).persist(StorageLevel.MEMORY_AND_DISK)
+    few_scores = node_count + edge_count / EDGES_PER_LANE <= BROADCAST_SCORES
     change = F.max(F.abs(F.col("score") - F.col("previous")))
     try:
         while True:
             # Any positive jump leads to a multiple of PageRank; this one keeps the total steady.
             jump = (mass["total"] - damping * mass["leaving"]) / node_count
             for _ in range(_STEPS_PER_CHECK):
-                state = _walk(state, transitions, damping, jump)
+                scores = _by_lane(state)
+                scores = F.broadcast(scores) if few_scores else scores
+                state = _walk(scores, transitions, damping, jump)
             state, mass = scratch.materialize_measured(state, "scores", change=change, **_mass())
             # No score is off by more than change / jump of its limit, and neither is the total.
             error = mass["change"] / jump
@@ -133,10 +138,15 @@ def _transitions(vertices: DataFrame, edges: DataFrame, edge_count: int) -> Data
     return transitions.repartition(tasks, "node", "lane").sortWithinPartitions("node", "lane")
 
 
-def _walk(state: DataFrame, transitions: DataFrame, damping: float, jump: float) -> DataFrame:
+def _by_lane(state: DataFrame) -> DataFrame:
+    """Each node's ``score``, once for every ``lane`` that it has."""
+    lanes = F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)
+    return state.select("node", "score", F.explode(lanes).alias("lane"))
+
+
+def _walk(scores: DataFrame, transitions: DataFrame, damping: float, jump: float) -> DataFrame:
     """Each ``node`` with its ``lanes``, its ``previous`` score and its ``score`` one step later."""
-    lane = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1)).alias("lane")
-    sent = transitions.join(state.select("node", "score", lane).hint("merge"), ["node", "lane"])
+    sent = transitions.join(scores, ["node", "lane"])
     score, share = F.col("score"), F.col("share")
     return sent.groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes")).agg(
         F.max(F.when(share.isNull(), score)).alias("previous"),

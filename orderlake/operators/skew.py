@@ -4,9 +4,10 @@ These operators read their input several times, so it should be a stored table o
 one. Sampling only decides which way a group is processed; every row is always processed.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import scratch
@@ -19,16 +20,16 @@ SLICE = "_slice"
 
 # A group is hot if it holds more than one slice's share of the rows, and more than this many.
 MIN_HOT_ROWS = 1_000
+# Slices are made no smaller than this, since each is a task and a file.
+MIN_SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 200
 
 
 def separate_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary groups, and the rows of hot groups."""
-    groups = _hot_groups(rows, keys)
-    if groups is None:
-        return rows, empty_frame(rows.sparkSession, rows.schema)
-    return join_on(rows, groups, keys, "left_anti"), join_on(rows, groups, keys, "left_semi")
+    ordinary, hot, _ = _separate(rows, keys)
+    return ordinary, hot
 
 
 def slice_hot_groups(
@@ -40,13 +41,12 @@ def slice_hot_groups(
     all rows form one hot group. The sliced rows are stored, because range boundaries come from a
     sample and would move if they were computed again.
     """
-    spark = rows.sparkSession
-    nothing = empty_frame(spark, rows.schema)
-    ordinary, hot = separate_hot_groups(rows, keys) if keys else (nothing, rows)
+    ordinary, hot, hot_rows = _separate(rows, keys)
     ordinary = ordinary.withColumn(SLICE, F.lit(-1))
-    if hot.isEmpty():
-        return ordinary, nothing.withColumn(SLICE, F.lit(0))
-    ranged = hot.repartitionByRange(_slice_count(rows), *keys, *order)
+    if not hot_rows:
+        return ordinary, hot.withColumn(SLICE, F.lit(0))
+    slices = min(_slice_count(rows), math.ceil(hot_rows / MIN_SLICE_ROWS) + 1)
+    ranged = hot.repartitionByRange(slices, *keys, *order)
     return ordinary, scratch.materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
@@ -63,7 +63,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 256
     # A fixed number of partitions keeps Spark from merging them for the small size of their input.
     partitions = shuffle_partitions(left.sparkSession)
 
-    def dealt(side: DataFrame, tile) -> DataFrame:
+    def dealt(side: DataFrame, tile: Column) -> DataFrame:
         tiled = side.join(tile_counts, key, "left").select(*side.columns, tile.alias("_tile"))
         return tiled.repartition(partitions, key, "_tile")
 
@@ -96,14 +96,25 @@ def _slice_count(rows: DataFrame) -> int:
     return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the hot groups, ready to broadcast: there is at most about one per slice."""
-    total = rows.count()
+def _separate(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, float]:
+    """The ordinary rows, the hot rows and about how many of those there are.
+
+    There is at most about one hot group per slice, so their keys can be broadcast.
+    """
+    total, nothing = rows.count(), empty_frame(rows.sparkSession, rows.schema)
+    if not keys:
+        return nothing, rows, total
     limit = max(total / _slice_count(rows), MIN_HOT_ROWS)
     if total <= limit:
-        return None
-    fraction = _SAMPLED_ROWS_PER_SLICE / limit
-    sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    hot = sampled.where(F.col("count") > _SAMPLED_ROWS_PER_SLICE).select(*keys)
-    groups, size = scratch.materialize_counted(hot, "hot-groups")
-    return F.broadcast(groups) if size else None
+        return rows, nothing, 0
+    fraction = min(_SAMPLED_ROWS_PER_SLICE / limit, 1.0)
+    sampled = rows.select(*keys).sample(fraction=fraction, seed=0)
+    sizes = sampled.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+    hot, measured = scratch.materialize_measured(
+        sizes.where(F.col("_rows") > limit), "hot-groups", hot_rows=F.sum("_rows")
+    )
+    if not measured["hot_rows"]:
+        return rows, nothing, 0
+    groups = F.broadcast(hot.select(*keys))
+    ordinary = join_on(rows, groups, keys, "left_anti")
+    return ordinary, join_on(rows, groups, keys, "left_semi"), measured["hot_rows"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.counts import sum_or_zero
-from orderlake.functions.payloads import json_fields, json_type, payload_text
+from orderlake.functions.payloads import json_shape, json_type, payload_text
 from orderlake.functions.times import in_micros, micros_between
 from orderlake.operators.frames import flatten_record, stack_rows
 from orderlake.operators.ordered import exact_percentiles, value_frequencies
@@ -20,20 +20,24 @@ def field_usage(messages: DataFrame) -> DataFrame:
     """Each top-level field name and JSON type in use, with its messages and when it was seen.
 
     Messages that are not one JSON object are skipped. Of a repeated name, the last value counts.
+    Senders repeat a few shapes, so messages are counted by shape before it is taken apart.
     """
-    entries = json_fields(payload_text(F.col("msg_value")))
-    parsed = flatten_record(messages, F.struct(F.reverse(entries).alias("fields")), ["msg_ts"])
-    fields = parsed.select("msg_ts", F.col("fields.key").alias("names"), "fields").select(
-        "msg_ts", "names", F.posexplode("fields").alias("position", "field")
+    shape = json_shape(payload_text(F.col("msg_value"))).alias("shape")
+    shapes = (
+        messages.select(shape, "msg_ts")
+        .groupBy("shape")
+        .agg(F.count("*").alias("n"), F.min("msg_ts").alias("first"), F.max("msg_ts").alias("last"))
+        .withColumn("shape", F.reverse("shape"))
     )
-    name = F.col("field.key")
-    last_of_name = fields.where(F.array_position("names", name) == F.col("position") + 1)
+    fields = shapes.select("*", F.posexplode("shape").alias("position", "field"))
+    name = F.col("field.name")
+    last_of_name = fields.where(F.array_position("shape.name", name) == F.col("position") + 1)
     usage = last_of_name.groupBy(
-        name.alias("field_name"), json_type(F.col("field.value")).alias("json_type")
+        name.alias("field_name"), json_type(F.col("field.kind")).alias("json_type")
     ).agg(
-        F.count("*").alias("messages"),
-        F.min("msg_ts").alias("first_seen"),
-        F.max("msg_ts").alias("last_seen"),
+        F.sum("n").alias("messages"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
     )
     return usage.withColumn("in_schema", F.col("field_name").isin(ORDER.names))
 

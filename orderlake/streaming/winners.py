@@ -9,9 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.calendar import days_between
+from orderlake.operators.frames import named
 from orderlake.orders.bronze import bronze_orders
 from orderlake.orders.silver import valid_orders
-from orderlake.sources.lake import PartitionedTable, partition_name, partitions_of
+from orderlake.sources.lake import PartitionedTable, partitions_of
 
 # The order in which messages count as having arrived.
 ARRIVAL = ("msg_ts", "msg_partition", "msg_offset")
@@ -28,24 +30,29 @@ def winning_messages(
     """A row whenever an order gets a new winner: ``F.min`` picks the first, ``F.max`` the last.
 
     ``batch_time`` is the time of the current micro-batch and ``first_seen`` that of the batch which
-    first brought the order; ``supersedes`` is true where they differ. Given a ``partition`` value,
-    ``partitions`` names every partition in which some winner of the order may have been stored.
+    first brought the order; ``supersedes`` is true where they differ. Given a ``partition`` date,
+    ``first_date``, ``last_date`` and ``undated`` tell where an earlier winner may have been stored.
 
-    Being an aggregation, this reduces an order's copies within each task before the shuffle.
+    Being an aggregation, this reduces an order's copies within each task before the shuffle, and
+    an order's state has the same size however many copies it has.
     """
     fields = [name for name in orders.columns if name not in (*ARRIVAL, "order_id")]
     # In a stream this is the time logged for the micro-batch, and a replay sees the same value.
     batch_time = F.current_timestamp()
     remembered = {"first_seen": F.min("batch_time")}
     if partition is not None:
-        remembered["partitions"] = F.collect_set(partition_name(partition))
+        remembered |= {
+            "first_date": F.min(partition),
+            "last_date": F.max(partition),
+            "undated": F.bool_or(partition.isNull()),
+        }
     state = (
         orders.withColumn("batch_time", batch_time)
         .groupBy("order_id")
         .agg(
             pick(F.struct(*ARRIVAL, "batch_time", *fields)).alias("winner"),
             (F.min("batch_time") != F.max("batch_time")).alias("supersedes"),
-            *(value.alias(name) for name, value in remembered.items()),
+            *named(remembered),
         )
     )
     changed = state.where(F.col("winner.batch_time") == batch_time)
@@ -53,14 +60,21 @@ def winning_messages(
 
 
 def store_winners(table: PartitionedTable, winners: DataFrame, maybe_replayed: bool) -> None:
-    """Keep one row per order in ``table``, given a batch of winners with their ``partitions``.
+    """Keep one row per order in ``table``, given a batch of winners with their range of dates.
 
     New orders are appended without reading the table. Only winners that supersede another, or that
     a failed attempt may have stored, are compared with the partitions that could hold them.
     """
     may_be_stored = F.col("supersedes") | F.lit(maybe_replayed)
     known = winners.where(may_be_stored)
-    if partitions := partitions_of(known, F.explode("partitions")):
-        table.upsert(known, ["order_id"], partitions)
+    if not known.isEmpty():
+        table.upsert(known, ["order_id"], _possible_partitions(known))
     if not maybe_replayed:
         table.append(winners.where(~may_be_stored))
+
+
+def _possible_partitions(winners: DataFrame) -> list[str]:
+    ranges = winners.select("first_date", "last_date", "undated").distinct()
+    dates = ranges.select(days_between(F.col("first_date"), F.col("last_date")).alias("date"))
+    no_date = ranges.where("undated").select(F.lit(None).alias("date"))
+    return partitions_of(dates.union(no_date), "date")

@@ -16,6 +16,12 @@ from orderlake.operators.sessions import summarise_sessions
 from tests.support import NOON, frame, values
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    """Cut the few thousand rows of a test into as many slices as a large table would get."""
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 1)
+
+
 @pytest.fixture(scope="module")
 def skewed():
     """Rows of key, position and value, a third under one key and a quarter under the null key."""
@@ -170,7 +176,9 @@ def test_connected_components_of_a_chain_a_star_and_strays(spark):
     assert values(found) == [(node, group[0], len(group)) for group in groups for node in group]
 
 
-def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "shuffled"])
+def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch, limit):
+    monkeypatch.setattr(graph, "BROADCAST_SCORES", limit)
     monkeypatch.setattr(graph, "EDGES_PER_LANE", 4)
     rng, size = random.Random(5), 60
     weights = {(0, node): 1 for node in range(1, 40)} | {(50, 51): 2, (51, 50): 1, (3, 50): 1}
