@@ -20,13 +20,21 @@ from orderlake.plans.loads.silver import rebuild_silver
 from orderlake.plans.loads.typed import gated_load
 from orderlake.plans.loads.versioned import load_version
 from orderlake.plans.maintenance.compaction import TARGET_FILE_BYTES, compact_layer
+from orderlake.plans.maintenance.incremental import follow_bronze
+from orderlake.plans.maintenance.salvage import republish
 from orderlake.plans.maintenance.silver import backfill_dates, merge_bronze
 from orderlake.plans.maintenance.star import upsert_sales
 from orderlake.queries import find_queries
 from orderlake.session import build_session, object_store_settings
 from orderlake.sources.database import Database
 from orderlake.sources.lake import replace_layer, scan_layer, silver_table
-from orderlake.sources.stars import CatalogStar, DatabaseStar, ParquetStar, StarTarget, VersionedStar
+from orderlake.sources.stars import (
+    CatalogStar,
+    DatabaseStar,
+    ParquetStar,
+    StarTarget,
+    VersionedStar,
+)
 from orderlake.sources.topic import ORDER_TOPIC, FolderTopic, KafkaTopic, Topic
 from orderlake.streaming import alerts, dead_letters, ingest, layers, monitor, sessions, totals
 from orderlake.streaming.runner import DEFAULT_INTERVAL, Run
@@ -149,7 +157,7 @@ def _target(spark: SparkSession, args: Namespace) -> StarTarget:
 
 
 _BRONZE, _SILVER, _CATALOGUE = _path("--bronze"), _path("--silver"), _path("--catalogue")
-_OUTPUT = _path("--output")
+_OUTPUT, _STAR, _NAME = _path("--output"), _path("--star"), _option("--name", required=True)
 
 
 @_command("publish", _path("--checkouts"), _CATALOGUE, _topic_options)
@@ -175,7 +183,7 @@ def _ingest(spark, args):
     return ingest.land_orders(spark, _topic(args), args.bronze, _run(args))
 
 
-@_command("add-history", _path("--history"), _path("--checkpoint"), _option("--name", required=True))
+@_command("add-history", _path("--history"), _path("--checkpoint"), _NAME)
 def _add_history(spark, args):
     """Hand older bronze rows to the ingest stream with this checkpoint, once per name."""
     ingest.backfill_history(ingest.read_bronze(spark, args.history), args.checkpoint, args.name)
@@ -213,7 +221,14 @@ def _refresh(spark, args):
     return refresh(spark, args.bronze, args.silver, _target(spark, args), retry)
 
 
-@_command("replay", _topic_options, _path("--lake", "folder for bronze and silver"), _target_options)
+@_command("advance", _BRONZE, _SILVER, _STAR, _path("--checkpoint", "remembers what was taken"))
+def _advance(spark, args):
+    """Carry what has landed since the last run into silver and the star, without a rebuild."""
+    silver, star = silver_table(spark, args.silver), ParquetStar(spark, args.star)
+    return follow_bronze(args.bronze, silver, star, Run(args.checkpoint))
+
+
+@_command("replay", _topic_options, _path("--lake", "holds bronze and silver"), _target_options)
 def _replay(spark, args):
     """Run the topic through bronze and silver into the star."""
     return replay(spark, _topic(args), args.lake, _target(spark, args))
@@ -236,7 +251,7 @@ def _gated_load(spark, args):
     return gated_load(scan_layer(spark, args.silver, schemas.SILVER), target, args.quarantine)
 
 
-@_command("load-version", _SILVER, _path("--star"), _option("--name", required=True))
+@_command("load-version", _SILVER, _STAR, _NAME)
 def _load_version(spark, args):
     """Run or resume a named load whose four tables appear to readers together."""
     silver = scan_layer(spark, args.silver, schemas.SILVER)
@@ -263,7 +278,7 @@ def _restate(spark, args):
     backfill_dates(silver_table(spark, args.silver), bronze, args.first, args.last)
 
 
-@_command("upsert", _SILVER, _path("--star"))
+@_command("upsert", _SILVER, _STAR)
 def _upsert(spark, args):
     """Upsert silver orders into a stored star."""
     silver = scan_layer(spark, args.silver, schemas.SILVER)
@@ -290,6 +305,13 @@ def _hourly_sales(spark, args):
     return totals.maintain_hourly_sales(spark, _topic(args), args.output, _run(args), catalogue)
 
 
+@_command("salvage", _path("--routed", "output of the dead-letters stream"), _topic_options)
+def _salvage(spark, args):
+    """Publish the dead letters whose orders can be recovered, as well-formed messages."""
+    dead = dead_letters.read_dead_letters(spark, args.routed)
+    return {"delivered": republish(dead, _topic(args))}
+
+
 @_command(
     "query",
     _option("name", choices=sorted(find_queries()), metavar="NAME", help="one of %(choices)s"),

@@ -21,9 +21,10 @@ def event_time(text: Column) -> Column:
     A full date is required, since a plain cast would complete a bare time with today's date.
     """
     text = F.trim(text)
-    zoneless = text.rlike(rf"^{_DATE}(?:[T ][\d:.]++)?\z")
+    # Nearly all text is in UTC already, and reading it without its zone takes half the time.
+    in_utc = text.rlike(rf"^{_DATE}(?:[T ][\d:.]++(?:\+00:00)?)?\z")
     dated = text.rlike(rf"^{_DATE}[T ]")
-    return F.when(zoneless, text.try_cast("timestamp_ntz")).when(
+    return F.when(in_utc, F.substring_index(text, "+", 1).try_cast("timestamp_ntz")).when(
         dated, utc_wall_time(text.try_cast("timestamp"))
     )
 

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import scratch
+from orderlake.functions.bitmaps import bit_in_word, word_number
 from orderlake.operators.frames import union_all
 from orderlake.operators.inspection import counted
-from orderlake.operators.skew import tiled_join
+from orderlake.operators.ordered import running
+from orderlake.operators.skew import lookup, tiled_join
 
 # A basket of more items than this is large.
 SMALL_BASKET_ITEMS = 32
@@ -36,7 +38,7 @@ class Baskets:
             members.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")), "members"
         )
         sizes, total = counted(self._members.groupBy("basket").count())
-        large = sizes.where(F.col("count") > SMALL_BASKET_ITEMS).select("basket")
+        large = sizes.where(F.col("count") > SMALL_BASKET_ITEMS)
         self._large, self._large_count = scratch.materialize_counted(large, "large-baskets")
         self.count = total()
         self.items = scratch.materialize(_tally(self._members, "item"), "items")
@@ -45,6 +47,7 @@ class Baskets:
         """Sorted arrays of 2 to ``max_size`` ``items`` with the ``baskets`` that contain them."""
         small, large = self._split(min_baskets)
         prefixes = _start(small)
+        bitmaps = self._bitmaps(large) if large is not None and max_size > 2 else None
         found: list[DataFrame] = []
         for size in range(2, max_size + 1):
             prefixes = _grow(prefixes)
@@ -54,7 +57,7 @@ class Baskets:
                     counts = scratch.materialize(counts, "small-basket-pairs")
                     more = _pairs_in_large(large, counts.select("items"), min_baskets)
                 else:
-                    more = _sets_in_large(large, _extensions(found[-1], size), size)
+                    more = _sets_in_large(bitmaps, _extensions(found[-1], size), size)
                 together = counts.unionByName(more).groupBy("items")
                 counts = together.agg(F.sum("baskets").alias("baskets"))
             frequent, how_many = scratch.materialize_counted(
@@ -77,13 +80,23 @@ class Baskets:
     def _split(self, min_baskets: int) -> tuple[DataFrame, DataFrame | None]:
         """The frequent items: of small baskets as arrays, and of large ones, if any, as rows."""
         frequent = self.items.where(F.col("baskets") >= min_baskets)
-        members, large = self._members.join(frequent, "item", "left_semi"), None
+        members = lookup(self._members, frequent, ["item"], "left_semi", spread_by="basket")
+        large = None
         if self._large_count:
-            large = scratch.materialize(members.join(self._large, "basket", "left_semi"), "large")
-            members = members.join(self._large, "basket", "left_anti")
+            sized = lookup(members, self._large, ["basket"], spread_by="item", like=self._members)
+            large = scratch.materialize(sized.where(F.isnotnull("count")).drop("count"), "large")
+            members = sized.where(F.isnull("count"))
         arrays = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
         return scratch.materialize(arrays.where(F.size("rest") > 1).select("rest"), "small"), large
 
+    def _bitmaps(self, members: DataFrame) -> DataFrame:
+        """The large baskets of each ``item``, packed as the ``bits`` of numbered ``word``s."""
+        numbered = running(self._large, [], ["basket"], sums={"number": F.lit(1)})
+        placed = lookup(members, numbered, ["basket"], spread_by="item")
+        number = F.col("number")
+        words = placed.groupBy("item", word_number(number).alias("word"))
+        return scratch.materialize(words.agg(F.bit_or(bit_in_word(number)).alias("bits")), "bits")
+
 
 def _tally(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("baskets"))
@@ -99,7 +112,7 @@ def _start(rows: DataFrame) -> DataFrame:
 
 
 def _grow(rows: DataFrame) -> DataFrame:
-    """Extend each combination ``items`` by each element of ``rest``, the elements that follow it."""
+    """Extend each combination ``items`` by each of the elements that follow it, its ``rest``."""
     picked = rows.select("*", F.posexplode("rest").alias("_position", "_next"))
     longer = {
         "items": F.array_append("items", F.col("_next")),
@@ -162,10 +175,13 @@ def _extensions(frequent: DataFrame, size: int) -> DataFrame:
     return candidates
 
 
-def _sets_in_large(members: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    """Count candidate sets by probing the baskets of their first item for the others."""
-    holding = tiled_join(candidates.withColumn("item", F.col("items")[0]), members, "item")
+def _sets_in_large(bitmaps: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+    """Count candidate sets by intersecting their items' bitmaps, 64 baskets at a time."""
+    firsts = candidates.withColumn("item", F.col("items")[0])
+    holding = tiled_join(firsts, bitmaps, "item").withColumnRenamed("bits", "shared")
     for position in range(1, size):
         probes = holding.withColumn("item", F.col("items")[position])
-        holding = probes.join(members, ["basket", "item"], "left_semi")
-    return _tally(holding, "items")
+        shared = F.col("shared").bitwiseAND(F.col("bits"))
+        met = probes.join(bitmaps, ["word", "item"]).where(shared != 0)
+        holding = met.select("items", "word", shared.alias("shared"))
+    return holding.groupBy("items").agg(F.sum(F.bit_count("shared")).alias("baskets"))

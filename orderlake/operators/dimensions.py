@@ -1,8 +1,4 @@
-"""Dimension tables and the surrogate keys that tie facts to them.
-
-Lookups leave the join strategy to Spark: a small dimension is broadcast, and a large one is joined
-through a shuffle of both sides, the shape in which adaptive execution can split a hot key.
-"""
+"""Dimension tables and the surrogate keys that tie facts to them."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.keys import KEYS_PER_HASH, key_block, surrogate_key
 from orderlake.operators.frames import join_on
 from orderlake.operators.inspection import layer_counts
+from orderlake.operators.skew import lookup
 
 # The most members that ``derive_keys`` sends to every executor.
 _BROADCAST_MEMBERS = 100_000
@@ -93,9 +90,19 @@ def derive_keys(
     return rows
 
 
-def lookup_key(rows: DataFrame, dimension: Dimension, table: DataFrame) -> DataFrame:
-    """Add each row's key from a ``table`` of one row per member; rows without one are dropped."""
-    return join_on(rows, _keys_by_source(table, dimension), dimension.sources)
+def lookup_keys(
+    rows: DataFrame, dimensions: Sequence[Dimension], tables: Mapping[str, DataFrame], row_id: str
+) -> DataFrame:
+    """Add each row's keys by joining the named ``tables``, whoever assigned their keys.
+
+    A member under several keys gives the smallest, and rows without a member are dropped. The
+    column ``row_id`` tells rows apart, so that those of a hot member can be spread out.
+    """
+    keyed = rows
+    for dimension in dimensions:
+        keys = _keys_by_source(smallest_keys(tables[dimension.name], dimension), dimension)
+        keyed = lookup(keyed, keys, dimension.sources, "inner", spread_by=row_id, like=rows)
+    return keyed
 
 
 def smallest_keys(table: DataFrame, dimension: Dimension) -> DataFrame:
@@ -103,16 +110,6 @@ def smallest_keys(table: DataFrame, dimension: Dimension) -> DataFrame:
     return table.groupBy(*dimension.identity).agg(F.min(dimension.key).alias(dimension.key))
 
 
-def lookup_attributes(
-    rows: DataFrame, dimension: Dimension, table: DataFrame, columns: Sequence[str]
-) -> DataFrame:
-    """Add a dimension's ``columns`` by key; null where the key finds no member.
-
-    Repeated dimension rows count once, so no row is multiplied.
-    """
-    return rows.join(table.select(dimension.key, *columns).distinct(), dimension.key, "left")
-
-
 def _keys_by_source(table: DataFrame, dimension: Dimension) -> DataFrame:
     return table.select(dimension.key, *dimension.identity).toDF(dimension.key, *dimension.sources)
 

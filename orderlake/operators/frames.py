@@ -41,7 +41,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join in which null matches null. The key columns are those of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())

@@ -10,6 +10,7 @@ from orderlake import scratch
 from orderlake.functions.counts import ceil_div
 from orderlake.functions.keys import draw
 from orderlake.operators.frames import stack_rows
+from orderlake.operators.skew import lookup
 from orderlake.session import shuffle_partitions
 
 # The outgoing edges of a node are spread over lanes of about this many.
@@ -32,9 +33,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while remaining or not merges:
         leaders = _choose_leaders(links, seed=len(merges))
         merges.append(leaders)
-        for end in "ab":
-            links = links.join(leaders.toDF(end, f"leader_{end}"), end)
-        links, remaining = _both_ways(links.select("leader_a", "leader_b").toDF("a", "b"))
+        moved = links
+        for end, other_end in ("ab", "ba"):
+            of_end = leaders.toDF(end, f"leader_{end}")
+            moved = lookup(moved, of_end, [end], spread_by=other_end, like=links)
+        links, remaining = _both_ways(moved.select("leader_a", "leader_b").toDF("a", "b"))
 
     roots = merges.pop()
     for leaders in reversed(merges):
@@ -44,7 +47,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    linked = roots.join(scratch.materialize(components, "components"), "leader")
+    components = scratch.materialize(components, "components")
+    linked = lookup(roots, components, ["leader"], spread_by="node")
     labelled = nodes.toDF("node").join(linked, "node", "left")
     return labelled.select(
         "node",
@@ -105,8 +109,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
     nearest = links.groupBy("b").agg(F.min(F.least(ranked("a"), ranked("b"))).alias("offer"))
-    # With a shuffle of its own on either side, the join lets Spark split the links of a hub.
-    offers = links.join(nearest.hint("rebalance", "b"), "b")
+    offers = lookup(links, nearest, ["b"], spread_by="a")
     leaders = offers.groupBy(F.col("a").alias("node")).agg(F.min("offer")["node"].alias("leader"))
     return scratch.materialize(leaders, "leaders")
 

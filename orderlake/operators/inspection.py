@@ -43,7 +43,7 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.agg(*(F.count(name).alias(name) for name in rows.columns)).select(
             stack_rows(
-                {"table_name": table, "column_name": name, "ordinal": at, "filled_rows": F.col(name)}
+                dict(table_name=table, column_name=name, ordinal=at, filled_rows=F.col(name))
                 for at, name in enumerate(rows.columns, 1)
             )
         )

@@ -54,10 +54,15 @@ def running(
     return hot.unionByName(ordinary, allowMissingColumns=True).select(*rows.columns, *results)
 
 
-def value_frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How many rows (``frequency``) of each group hold each non-null value, as a stored table."""
-    known = rows.where(F.isnotnull(value))
-    counts = known.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
+def value_frequencies(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """How many rows (``frequency``) of each group hold each non-null value, as a stored table.
+
+    A ``weight`` column tells how many rows each one stands for.
+    """
+    frequency = F.sum(weight) if weight else F.count("*")
+    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(frequency.alias("frequency"))
     return scratch.materialize(counts, "frequencies")
 
 

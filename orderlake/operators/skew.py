@@ -22,8 +22,39 @@ SLICE = "_slice"
 MIN_HOT_ROWS = 1_000
 # Slices are made no smaller than this, since each is a task and a file.
 MIN_SLICE_ROWS = 10_000
-_SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 200
+# Lanes fall into partitions by hash, so they are cut finer than slices to even out.
+_LANES_PER_SLICE = 4
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has few rows per key. Null matches null.
+
+    A table under the session's broadcast threshold is left for Spark to broadcast. Beyond it, the
+    rows of a hot key are dealt into lanes by a hash of the column ``spread_by``, and only that
+    key's table rows are copied to every lane. Where ``rows`` is costly to compute, hot keys are
+    looked for in ``like``, a stored table with about the same keys.
+    """
+    hot = None if _fits_broadcast(table) else _hot_groups(rows if like is None else like, keys)[0]
+    if hot is None:
+        return join_on(rows, table, keys, how)
+    lanes = F.coalesce(F.ceil(F.col("_slices") * _LANES_PER_SLICE), F.lit(1))
+
+    def dealt(side: DataFrame, lane: Column) -> DataFrame:
+        return join_on(side, hot, keys, "left").select(*side.columns, lane.alias("_lane"))
+
+    in_one_lane = dealt(rows, draw(lanes, spread_by))
+    in_every_lane = dealt(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return join_on(in_one_lane, in_every_lane, [*keys, "_lane"], how).drop("_lane")
 
 
 def separate_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +66,7 @@ def separate_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
 def slice_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Like ``separate_hot_groups``, with each hot group cut into runs that are consecutive in order.
+    """Like ``separate_hot_groups``, with each hot group cut into consecutive runs of ``order``.
 
     ``SLICE`` rises along ``order`` within a hot group and is -1 in ordinary groups. Without keys,
     all rows form one hot group. The sliced rows are stored, because range boundaries come from a
@@ -93,28 +124,40 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float) -> Data
 
 
 def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
-def _separate(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, float]:
-    """The ordinary rows, the hot rows and about how many of those there are.
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of a table's size is within the broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, float]:
+    """The hot groups, if any, with their sizes in ``_slices``, and about how many rows they hold.
 
-    There is at most about one hot group per slice, so their keys can be broadcast.
+    There is at most about one hot group per slice however large the input is, so they are marked
+    for broadcast.
     """
-    total, nothing = rows.count(), empty_frame(rows.sparkSession, rows.schema)
-    if not keys:
-        return nothing, rows, total
+    total = rows.count()
     limit = max(total / _slice_count(rows), MIN_HOT_ROWS)
     if total <= limit:
-        return rows, nothing, 0
+        return None, 0
     fraction = min(_SAMPLED_ROWS_PER_SLICE / limit, 1.0)
     sampled = rows.select(*keys).sample(fraction=fraction, seed=0)
-    sizes = sampled.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+    sizes = sampled.groupBy(*keys).agg((F.count("*") / (fraction * limit)).alias("_slices"))
     hot, measured = scratch.materialize_measured(
-        sizes.where(F.col("_rows") > limit), "hot-groups", hot_rows=F.sum("_rows")
+        sizes.where(F.col("_slices") > 1), "hot-groups", slices=F.sum("_slices")
     )
-    if not measured["hot_rows"]:
+    return (F.broadcast(hot), measured["slices"] * limit) if measured["slices"] else (None, 0)
+
+
+def _separate(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, float]:
+    """The ordinary rows, the hot rows and about how many of those there are."""
+    nothing = empty_frame(rows.sparkSession, rows.schema)
+    if not keys:
+        return nothing, rows, rows.count()
+    hot, hot_rows = _hot_groups(rows, keys)
+    if hot is None:
         return rows, nothing, 0
-    groups = F.broadcast(hot.select(*keys))
-    ordinary = join_on(rows, groups, keys, "left_anti")
-    return ordinary, join_on(rows, groups, keys, "left_semi"), measured["hot_rows"]
+    return join_on(rows, hot, keys, "left_anti"), join_on(rows, hot, keys, "left_semi"), hot_rows

@@ -5,16 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.skew import lookup
+
 
 def with_catalogue(rows: DataFrame, catalogue: DataFrame, *columns: str) -> DataFrame:
-    """Add catalogue ``columns`` by exact ``product_id``; null for a product that is not listed."""
+    """Add catalogue ``columns`` to a few rows per ``product_id``; null if it is not listed."""
     return rows.join(catalogue.select("product_id", *columns), "product_id", "left")
 
 
+def categorise(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the ``category`` to single orders, of which a best seller may have any number."""
+    categories = catalogue.select("product_id", "category")
+    return lookup(orders, categories, ["product_id"], spread_by="order_id")
+
+
 def daily_category_orders(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The number of ``orders`` per category and date, where both are known."""
-    categorised = with_catalogue(silver, catalogue, "category")
-    known = categorised.dropna(subset=["category", "order_date"])
+    known = categorise(silver, catalogue).dropna(subset=["category", "order_date"])
     return known.groupBy("category", "order_date").agg(F.count("*").alias("orders"))
 
 

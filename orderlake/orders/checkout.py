@@ -10,6 +10,7 @@ from orderlake.functions.money import order_total
 from orderlake.functions.payloads import encode_json
 from orderlake.functions.times import format_event_time, in_micros
 from orderlake.operators.ordered import running
+from orderlake.operators.skew import lookup
 from orderlake.schemas import CHECKOUT, ORDER
 
 _MAX_QUANTITY = 5
@@ -17,7 +18,8 @@ _MAX_QUANTITY = 5
 
 def price_checkouts(checkouts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The wire fields of every checkout whose product is listed, at its list price."""
-    return checkouts.join(catalogue, "product_id").select(
+    prices = catalogue.select("product_id", "price")
+    return lookup(checkouts, prices, ["product_id"], "inner", spread_by="order_id").select(
         "order_id",
         format_customer_id(F.col("customer_no")).alias("customer_id"),
         "product_id",

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import event_time
 from orderlake.operators.dedup import deduplicate, preference
 from orderlake.operators.rules import Rules, apply_rules
+from orderlake.orders.bronze import bronze_orders
+
+# The order in which messages count as having arrived.
+ARRIVAL = ("msg_ts", "msg_partition", "msg_offset")
 
 # Of an order's copies, the least by these columns is kept. They cover the whole row, so the choice
 # never depends on the order of the input.
@@ -40,6 +44,11 @@ def valid_orders(bronze: DataFrame) -> DataFrame:
     return with_typed_time(apply_rules(bronze, order_rules()))
 
 
+def valid_messages(messages: DataFrame) -> DataFrame:
+    """The valid orders of a batch or stream of messages: ``ARRIVAL`` and the columns of silver."""
+    return valid_orders(bronze_orders(messages, keep=ARRIVAL))
+
+
 def silver_orders(bronze: DataFrame) -> DataFrame:
     """The earliest valid copy of every order, over all dates.
 

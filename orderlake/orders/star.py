@@ -9,14 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas, scratch
-from orderlake.functions.calendar import calendar_attributes
+from orderlake.functions.calendar import calendar_attributes, month_start
 from orderlake.operators.constraints import TableSpec, conform_types
-from orderlake.operators.dimensions import (
-    Dimension,
-    build_dimension,
-    derive_keys,
-    lookup_attributes,
-)
+from orderlake.operators.dimensions import Dimension, build_dimension, derive_keys
+from orderlake.operators.skew import lookup
 from orderlake.session import concurrently
 
 Star = Mapping[str, DataFrame]
@@ -90,11 +86,17 @@ def build_star(silver: DataFrame) -> Star:
     return dimensions | {FACT: fact_sales(silver, dimensions)}
 
 
-def describe(rows: DataFrame, star: Star, *columns: str) -> DataFrame:
-    """Add dimension ``columns`` to rows that hold the keys, joining only the dimensions needed."""
+def members(star: Star, dimension: Dimension, *columns: str) -> DataFrame:
+    """A dimension's key and ``columns``. Repeated rows count once, so a join multiplies nothing."""
+    return star[dimension.name].select(dimension.key, *columns).distinct()
+
+
+def describe(facts: DataFrame, star: Star, *columns: str) -> DataFrame:
+    """Add dimension ``columns`` to some of a star's facts; null where a key finds no member."""
     for dimension, wanted in _by_dimension(star, columns):
-        rows = lookup_attributes(rows, dimension, star[dimension.name], wanted)
-    return rows
+        table = members(star, dimension, *wanted)
+        facts = lookup(facts, table, [dimension.key], spread_by="order_id", like=star[FACT])
+    return facts
 
 
 def sales(star: Star, *columns: str) -> DataFrame:
@@ -110,6 +112,25 @@ def sales(star: Star, *columns: str) -> DataFrame:
     return describe(facts, star, *foreign).select(*columns)
 
 
+def member_sales(star: Star, attribute: str, *groups: str) -> DataFrame:
+    """Sums of ``orders``, ``priced`` orders, ``units`` and ``revenue`` that can be summed further.
+
+    There is a row for each key of the dimension that has ``attribute``, and for each of ``groups``:
+    fact columns, calendar columns or ``month_start``. Facts are summed before that dimension is
+    joined, so the join sees a few rows per key however many orders a key has.
+    """
+    ((dimension, _),) = _by_dimension(star, [attribute])
+    dated = {**star, DATE.name: star[DATE.name].withColumn("month_start", month_start("date"))}
+    facts = sales(dated, *dict.fromkeys([dimension.key, *groups, "quantity", "total_amount"]))
+    sums = facts.groupBy(dimension.key, *groups).agg(
+        F.count("*").alias("orders"),
+        F.count("total_amount").alias("priced"),
+        F.sum("quantity").alias("units"),
+        F.sum("total_amount").alias("revenue"),
+    )
+    return sums.join(members(star, dimension, attribute), dimension.key, "left")
+
+
 def as_orders(facts: DataFrame, star: Star, *more: str) -> DataFrame:
     """Look up each fact's ``customer_id``, ``product_id``, ``order_date`` and ``more`` columns."""
     described = describe(facts, star, "customer_id", "product_id", "date", *more)

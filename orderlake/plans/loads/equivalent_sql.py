@@ -1,4 +1,4 @@
-"""What the load queries return, as DuckDB SQL. Surrogate keys are left out: their values are free."""
+"""What the load queries return, as DuckDB SQL. Surrogate keys, being arbitrary, are left out."""
 
 from orderlake.orders.equivalent_sql import (
     IS_SALE,

@@ -2,6 +2,7 @@
 
 from orderlake.orders.equivalent_sql import (
     COPY_ORDER,
+    IS_SALE,
     ORDER_COLUMNS,
     TYPED_SALES,
     VALID_BRONZE,
@@ -26,6 +27,8 @@ SELECT {ORDER_COLUMNS},
 FROM (SELECT *, false AS is_new FROM silver_orders UNION ALL SELECT *, true FROM ({VALID_BRONZE}))
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {COPY_ORDER}, is_new) = 1"""
 
+MERGED_SALES = f"SELECT {ORDER_COLUMNS} FROM ({MERGED_SILVER}) WHERE {IS_SALE}"
+
 RESTATED_VOLUME = f"""
 WITH untouched AS (SELECT * FROM silver_orders WHERE ({_IN_RESTATED_WEEK}) IS NOT TRUE)
 SELECT order_date, count(*) AS row_count, CAST(sum(quantity) AS BIGINT) AS units
@@ -44,7 +47,8 @@ UPSERTED_SALES = f"""
 WITH stored AS (
     SELECT order_id, {_SALE} FROM (SELECT *, cal_date AS order_date FROM ({WAREHOUSE_SALES}))
 ), changed AS (SELECT order_id, {_SALE} FROM ({TYPED_SALES}) EXCEPT SELECT * FROM stored)
-SELECT *, if(order_id IN (SELECT order_id FROM stored), 'updated', 'inserted') AS action FROM changed
+SELECT *, if(order_id IN (SELECT order_id FROM stored), 'updated', 'inserted') AS action
+FROM changed
 UNION ALL SELECT *, 'unchanged' FROM stored WHERE order_id NOT IN (SELECT order_id FROM changed)"""
 
 REPAIRED_FACTS = f"""

@@ -18,7 +18,8 @@ def merge_bronze(silver: PartitionedTable, bronze: DataFrame) -> DataFrame:
     The result is that of a rebuild from all rows ever merged, and merging again changes nothing.
     """
     silver.recover()
-    changes = find_changes(silver.read(), silver_orders(bronze), ["order_id"], is_earlier_copy)
+    stored = silver.read(silver.partitions_holding(bronze, ["order_id"]))
+    changes = find_changes(stored, silver_orders(bronze), ["order_id"], is_earlier_copy)
     changes = scratch.materialize(changes, "changes")
     silver.apply(changes, ["order_id"])
     return changes
@@ -34,15 +35,22 @@ def backfill_dates(silver: PartitionedTable, bronze: DataFrame, first: date, las
         raise ValueError(f"the range ends on {last}, before it begins on {first}")
     silver.recover()
     in_range = F.col("order_date").between(first, last)
-    elsewhere = silver.read().where(~in_range | F.isnull("order_date"))
-    restated = silver_orders(bronze).where(in_range).join(elsewhere, "order_id", "left_anti")
+    dated = scratch.materialize(silver_orders(bronze).where(in_range), "restated")
     days = [str(first + timedelta(days=offset)) for offset in range((last - first).days + 1)]
-    silver.rewrite(days, restated)
+    elsewhere = silver.read(set(silver.partitions_holding(dated, ["order_id"])) - set(days))
+    silver.rewrite(days, dated.join(elsewhere, "order_id", "left_anti"))
+
+
+def working_copy(silver: DataFrame) -> PartitionedTable:
+    """Silver rows stored by date in scratch space, for a job that must not change its input."""
+    path = scratch.new_folder(silver.sparkSession, "silver")
+    replace_layer(silver, path, "order_date")
+    return silver_table(silver.sparkSession, path)
 
 
 def merge_bronze_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the bronze table into a copy of silver; return it with each order's ``action``."""
-    silver = _working_copy(spark, data_dir)
+    silver = working_copy(read_table(spark, data_dir, "silver_orders"))
     changes = merge_bronze(silver, read_table(spark, data_dir, "bronze_orders"))
     return with_action(silver.read(), changes, ["order_id"], replaced="replaced", untouched="kept")
 
@@ -54,13 +62,7 @@ def backfill_silver_dates(
     last: date = date(2026, 5, 3),
 ) -> DataFrame:
     """Restate a range of dates in a copy of silver, and return its rows and units per date."""
-    silver = _working_copy(spark, data_dir)
+    silver = working_copy(read_table(spark, data_dir, "silver_orders"))
     backfill_dates(silver, read_table(spark, data_dir, "bronze_orders"), first, last)
     by_date = silver.read().groupBy("order_date")
     return by_date.agg(F.count("*").alias("row_count"), F.sum("quantity").alias("units"))
-
-
-def _working_copy(spark: SparkSession, data_dir: str) -> PartitionedTable:
-    path = scratch.new_folder(spark, "silver")
-    replace_layer(read_table(spark, data_dir, "silver_orders"), path, "order_date")
-    return silver_table(spark, path)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from orderlake import scratch
 from orderlake.operators.changes import find_changes, with_action
 from orderlake.operators.constraints import check_references, check_unique, enforce
-from orderlake.operators.dimensions import Dimension, lookup_key, smallest_keys
+from orderlake.operators.dimensions import Dimension, lookup_keys, smallest_keys
 from orderlake.operators.frames import all_of, join_on
+from orderlake.operators.skew import lookup
 from orderlake.orders.star import CUSTOMER, DIMENSIONS, FACT, SPECS, Star, as_orders, is_sale
 from orderlake.schemas import MONEY
 from orderlake.session import concurrently
-from orderlake.sources.stars import PERIOD, ParquetStar, publish_star
+from orderlake.sources.stars import PERIOD, ParquetStar
 from orderlake.sources.tables import read_table, read_warehouse
 
 UNKNOWN_KEY = -1
@@ -38,15 +39,13 @@ def upsert_sales(store: ParquetStar, silver: DataFrame) -> DataFrame:
     facts.recover()
     money = {name: F.col(name).try_cast(store.money) for name in ("unit_price", "total_amount")}
     incoming = silver.where(is_sale()).withColumns({**money, PERIOD: store.period_start()})
-    matched = facts.read().join(incoming, "order_id", "left_semi").distinct()
-    stored = as_orders(matched, store.read_dimensions()).select("order_id", *SALE_VALUES, PERIOD)
+    concerned = {**store.read_dimensions(), FACT: facts.read_matching(incoming, ["order_id"])}
+    described = as_orders(concerned[FACT].distinct(), concerned)
+    stored = described.select("order_id", *SALE_VALUES, PERIOD)
     changes = scratch.materialize(find_changes(stored, incoming, ["order_id"]), "changes")
 
     store.add_all_members(changes)
-    keyed = changes
-    for dimension in DIMENSIONS:
-        members = smallest_keys(store.read_table(dimension.name), dimension)
-        keyed = lookup_key(keyed, dimension, members)
+    keyed = lookup_keys(changes, DIMENSIONS, store.read_dimensions(), "order_id")
     facts.apply(changes, ["order_id"], keyed)
     return changes
 
@@ -64,9 +63,10 @@ def repair_star(star: Star, target: ParquetStar) -> dict[str, int]:
         unknown = target.spark.range(UNKNOWN_KEY, UNKNOWN_KEY + 1).toDF(key)
         members = redirect.where(F.col(key) == kept_key).drop("kept_key")
         repaired[dimension.name] = members.unionByName(unknown, allowMissingColumns=True)
-        fact = fact.join(redirect.select(key, kept_key), key, "left")
+        keys = redirect.select(key, kept_key)
+        fact = lookup(fact, keys, [key], spread_by="order_id", like=star[FACT])
         fact = fact.withColumn(key, F.coalesce(kept_key, F.lit(UNKNOWN_KEY))).drop("kept_key")
-    counts = publish_star({**repaired, FACT: fact}, target)
+    counts = target.publish({**repaired, FACT: fact})
     enforce(target.read(), SPECS, [check_unique, check_references])
     return counts
 
@@ -87,7 +87,7 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert silver into a copy of the warehouse; return its sales with each one's ``action``."""
     store = ParquetStar(spark, scratch.new_folder(spark, "star"), MONEY)
     warehouse = read_warehouse(spark, data_dir)
-    publish_star({**warehouse, FACT: warehouse[FACT].distinct()}, store)
+    store.publish({**warehouse, FACT: warehouse[FACT].distinct()})
     changes = upsert_sales(store, read_table(spark, data_dir, "silver_orders"))
     star = store.read()
     sales = as_orders(star[FACT], star).select("order_id", *SALE_VALUES)

@@ -3,7 +3,8 @@
 from orderlake.orders.equivalent_sql import CATEGORISED_ORDERS, components
 
 _CLAIMS = """
-SELECT DISTINCT order_id, customer_id FROM bronze_orders WHERE order_id <> '' AND customer_id <> ''"""
+SELECT DISTINCT order_id, customer_id FROM bronze_orders
+WHERE order_id <> '' AND customer_id <> ''"""
 
 LINKED_CUSTOMERS = components(
     "SELECT DISTINCT customer_id AS node FROM bronze_orders WHERE customer_id <> ''",

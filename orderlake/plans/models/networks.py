@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake import scratch
 from orderlake.operators.graph import connected_components, page_rank
 from orderlake.operators.ordered import running
+from orderlake.operators.skew import lookup
 from orderlake.sources.tables import read_table
 
 
@@ -20,7 +21,9 @@ def linked_customers(bronze: DataFrame) -> DataFrame:
         F.min("customer_id").alias("smallest"), F.max("customer_id").alias("largest")
     )
     shared = scratch.materialize(extremes.where(F.col("smallest") < F.col("largest")), "shared")
-    links = claims.join(shared, "order_id").select("smallest", "customer_id")
+    links = lookup(
+        claims.distinct(), shared, ["order_id"], "inner", spread_by="customer_id", like=claims
+    ).select("smallest", "customer_id")
     groups = connected_components(named.select("customer_id").distinct(), links)
     return groups.toDF("customer_id", "group_id", "group_size")
 

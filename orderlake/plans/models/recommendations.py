@@ -13,6 +13,7 @@ from orderlake import scratch
 from orderlake.operators.dedup import top_per_group
 from orderlake.operators.frames import stack_rows
 from orderlake.operators.ordered import running
+from orderlake.operators.skew import lookup
 from orderlake.plans.models.networks import next_purchases
 from orderlake.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def recommend(history: DataFrame, places: int = 10, neighbours: int = 20) -> Dat
     buyers = scratch.materialize(buyers, "buyers")
     model = _neighbours(history, buyers, neighbours)
 
-    votes = owned.join(model, "product_id").groupBy(
+    votes = lookup(owned, model, ["product_id"], "inner", spread_by="customer_id").groupBy(
         "customer_id", F.col("neighbour").alias("product_id")
     )
     scores = votes.agg(F.sum(F.sqrt("count") * F.col("similarity")).alias("score"))
@@ -80,13 +81,15 @@ def _popular_offers(
     """
     by_popularity = buyers.select("product_id", (-F.col("buyers")).alias("descending"))
     chart = running(by_popularity, [], ["descending", "product_id"], sums={"rank": F.lit(1)})
+    chart = scratch.materialize(chart.select("rank", "product_id"), "chart")
     depths = owned.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
     short = depths.join(personal.where(F.col("place") == places), "customer_id", "left_anti")
     first, depth = F.col("first"), F.col("depth")
     starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_CHUNK))
     chunks = short.withColumn("first", F.explode(starts)).repartition("customer_id", "first")
     ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, depth)))
-    offers = chunks.withColumn("rank", ranks).join(chart, "rank")
+    wanted = scratch.materialize(chunks.select("customer_id", ranks.alias("rank")), "ranks")
+    offers = lookup(wanted, chart, ["rank"], "inner", spread_by="customer_id")
     return offers.select(*_OWNERSHIP, (-F.col("rank")).cast("double").alias("score"))
 
 

@@ -50,7 +50,7 @@ def repeat_purchase_model(
 
 
 def _snapshots(active_days: DataFrame, horizon: int) -> DataFrame:
-    """Each customer's ``features`` as of day 0 and earlier days, and the ``label`` that followed."""
+    """Each customer's ``features`` as of day 0 and earlier days, and the ensuing ``label``."""
     moments = [-horizon * back for back in range(_TRAINING_SNAPSHOTS + 1)]
     ago = F.col("as_of") - F.col("day")
     past = F.when(ago > 0, ago)

@@ -2,6 +2,7 @@
 
 from orderlake.orders.equivalent_sql import (
     COPY_ORDER,
+    DECODED_MESSAGES,
     EVENT_TIME,
     IS_SALE,
     IS_VALID,
@@ -9,6 +10,7 @@ from orderlake.orders.equivalent_sql import (
     ORDER_COLUMNS,
     TIMED_MESSAGES,
     TYPED_SALES,
+    VALID_MESSAGES,
     WAREHOUSE_SALES,
     money,
     total,
@@ -184,3 +186,43 @@ FROM (
     SELECT msg_ts::DATE AS arrival_date, epoch_us(msg_ts) - epoch_us(order_ts) AS delay
     FROM ({TIMED_MESSAGES})
 ) WHERE delay IS NOT NULL GROUP BY arrival_date"""
+
+KEY_ROUTING = f"""
+WITH homes AS (
+    SELECT msg_key, msg_partition AS home FROM order_messages GROUP BY msg_key, msg_partition
+    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY count(*) DESC, msg_partition) = 1
+)
+SELECT msg_partition, count(*) AS messages, count(*) FILTER (msg_key IS NULL) AS unkeyed,
+       count(*) FILTER (msg_key <> encode(customer_id)) AS mismatched,
+       count(*) FILTER (msg_partition <> home) AS strays
+FROM order_messages JOIN ({DECODED_MESSAGES}) USING (msg_partition, msg_offset)
+LEFT JOIN homes USING (msg_key) GROUP BY msg_partition"""
+
+SILENCES = f"""
+WITH pauses AS (
+    SELECT lag(msg_ts) OVER (ORDER BY msg_ts) AS silence_start, msg_ts AS silence_end
+    FROM order_messages QUALIFY silence_end - silence_start > INTERVAL 1 HOUR
+)
+SELECT silence_start, silence_end, count(msg_ts) AS held_back
+FROM pauses LEFT JOIN ({TIMED_MESSAGES})
+    ON order_ts BETWEEN silence_start AND silence_end AND msg_ts >= silence_end
+GROUP BY ALL"""
+
+_CHANGED = ", ".join(f"if({n} IS DISTINCT FROM lag({n}) OVER sent, '{n}', NULL)" for n in _COMPARED)
+
+AMENDMENTS = f"""
+SELECT order_id, msg_ts, msg_partition, msg_offset, concat_ws(',', {_CHANGED}) AS changed,
+       CAST(amount - lag(amount) OVER sent AS DECIMAL(38, 2)) AS revenue_change
+FROM (SELECT *, coalesce({money("total_amount")}, 0) AS amount FROM ({VALID_MESSAGES}))
+WINDOW sent AS (PARTITION BY order_id ORDER BY msg_ts, msg_partition, msg_offset)
+QUALIFY row_number() OVER sent > 1 AND changed <> ''"""
+
+CATALOGUE_MISSES = f"""
+SELECT *, (SELECT min(product_id) FROM product_catalog
+           WHERE upper(trim(product_id, ' ')) = upper(trim(sold.product_id, ' '))) AS listed_as
+FROM (
+    SELECT product_id, count(*) AS orders, {total(money("total_amount"))} AS revenue,
+           max(order_date) AS last_date
+    FROM silver_orders ANTI JOIN product_catalog USING (product_id)
+    WHERE product_id IS NOT NULL GROUP BY product_id
+) sold"""

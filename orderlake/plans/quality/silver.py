@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import is_finite
+from orderlake.functions.money import amount, is_finite, sum_money
 from orderlake.sources.tables import read_table
 
 # A little more than rounding to cents can explain.
@@ -25,7 +25,7 @@ def wrong_totals(silver: DataFrame) -> DataFrame:
 
 
 def date_drift(silver: DataFrame) -> DataFrame:
-    """Per date, how many orders have a UTC date before, on or after the one they are filed under."""
+    """Per date, how many of the orders filed under it have an earlier, equal or later UTC date."""
     days_off = F.datediff(F.col("order_ts").cast("date"), "order_date")
     return silver.groupBy("order_date").agg(
         F.count("*").alias("orders"),
@@ -36,6 +36,23 @@ def date_drift(silver: DataFrame) -> DataFrame:
     )
 
 
+def catalogue_misses(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The product ids that have orders but no catalogue entry, with what they sold and when.
+
+    ``listed_as`` is a listed id that differs only in case or outer spaces. It tells a misspelling
+    from a product that is retired or was never listed.
+    """
+    sold = silver.groupBy("product_id").agg(
+        F.count("*").alias("orders"),
+        sum_money(amount(F.col("total_amount"))).alias("revenue"),
+        F.max("order_date").alias("last_date"),
+    )
+    unlisted = sold.where(F.isnotnull("product_id")).join(catalogue, "product_id", "left_anti")
+    spelling = F.upper(F.trim("product_id")).alias("spelling")
+    listed = catalogue.groupBy(spelling).agg(F.min("product_id").alias("listed_as"))
+    return unlisted.select("*", spelling).join(listed, "spelling", "left").drop("spelling")
+
+
 def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders whose total is not price times quantity."""
     return wrong_totals(read_table(spark, data_dir, "silver_orders"))
@@ -44,3 +61,9 @@ def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far silver's dates, which senders write in local time, stray from UTC."""
     return date_drift(read_table(spark, data_dir, "silver_orders"))
+
+
+def unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products in silver that the catalogue lacks, and that so fall out of every category."""
+    catalogue = read_table(spark, data_dir, "product_catalog")
+    return catalogue_misses(read_table(spark, data_dir, "silver_orders"), catalogue)

@@ -1,17 +1,13 @@
-"""Audits of the topic: what senders write, what is missing and how late it comes."""
+"""Audits of the topic: what senders write, where it goes and what is missing."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.bitmaps import bit_in_word, word_number
 from orderlake.functions.counts import sum_or_zero
 from orderlake.functions.payloads import json_shape, json_type, payload_text
-from orderlake.functions.times import in_micros, micros_between
-from orderlake.operators.frames import flatten_record, stack_rows
-from orderlake.operators.ordered import exact_percentiles, value_frequencies
+from orderlake.operators.frames import stack_rows
 from orderlake.orders.bronze import bronze_orders
-from orderlake.orders.silver import with_typed_time
 from orderlake.schemas import ORDER
 from orderlake.sources.tables import order_topic, read_table
 
@@ -71,29 +67,26 @@ def partition_health(messages: DataFrame) -> DataFrame:
     )
 
 
-def lateness(messages: DataFrame) -> DataFrame:
-    """Per day of arrival, how long after their order time messages came, with exact percentiles."""
-    orders = with_typed_time(bronze_orders(messages, keep=["msg_ts"]))
-    measured = F.struct(
-        F.col("msg_ts").cast("date").alias("arrival_date"),
-        micros_between(F.col("order_ts"), F.col("msg_ts")).alias("delay"),
-    )
-    delays = value_frequencies(flatten_record(orders, measured), ["arrival_date"], "delay")
-    delay = F.col("delay")
-    bands = {
-        "early": delay < 0,
-        "over_hour": delay > in_micros(timedelta(hours=1)),
-        "over_day": delay > in_micros(timedelta(days=1)),
-    }
-    counts = delays.groupBy("arrival_date").agg(
-        F.sum("frequency").alias("messages"),
-        *(sum_or_zero(F.when(band, F.col("frequency"))).alias(name) for name, band in bands.items()),
-        F.max(delay).alias("max_micros"),
+def key_routing(messages: DataFrame) -> DataFrame:
+    """Per partition, the messages that can overtake earlier orders of the same customer.
+
+    A topic keeps order only within a partition, so a message should be keyed by its customer and a
+    key should stay in one partition. ``unkeyed`` messages have no key, ``mismatched`` ones name
+    another customer, and ``strays`` lie outside the partition that has most of their key.
+    """
+    key, count = F.col("msg_key"), F.col("messages")
+    orders = bronze_orders(messages, keep=["msg_key", "msg_partition"])
+    by_key = orders.groupBy(key, "msg_partition").agg(
+        F.count("*").alias("messages"),
+        F.count_if(key != F.col("customer_id").cast("binary")).alias("mismatched"),
     )
-    percents = {"p50_micros": 50, "p99_micros": 99}
-    percentiles = exact_percentiles(delays, ["arrival_date"], "delay", percents)
-    return counts.join(percentiles, "arrival_date").select(
-        "arrival_date", "messages", *bands, *percents, "max_micros"
+    place = F.row_number().over(Window.partitionBy(key).orderBy(count.desc(), "msg_partition"))
+    placed = by_key.withColumn("is_stray", key.isNotNull() & (place > 1))
+    return placed.groupBy("msg_partition").agg(
+        F.sum(count).alias("messages"),
+        sum_or_zero(F.when(key.isNull(), count)).alias("unkeyed"),
+        F.sum("mismatched").alias("mismatched"),
+        sum_or_zero(F.when(F.col("is_stray"), count)).alias("strays"),
     )
 
 
@@ -107,9 +100,9 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_health(read_table(spark, data_dir, "order_messages"))
 
 
-def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late orders reach the topic, which tells how long old dates keep changing."""
-    return lateness(order_topic(data_dir).read_all(spark))
+def audit_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the topic's keys keep each customer's orders in sequence."""
+    return key_routing(order_topic(data_dir).read_all(spark))
 
 
 def _offset_gaps(messages: DataFrame) -> DataFrame:
@@ -119,9 +112,8 @@ def _offset_gaps(messages: DataFrame) -> DataFrame:
     a present one, and there is one gap fewer than there are runs.
     """
     offset, word, bits = F.col("msg_offset"), F.col("word"), F.col("bits")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.bitwiseAND(63).cast("int"))
-    words = messages.groupBy("msg_partition", F.shiftright(offset, 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
+    words = messages.groupBy("msg_partition", word_number(offset).alias("word")).agg(
+        F.bit_or(bit_in_word(offset)).alias("bits")
     )
     marks = [
         {"word": word, "present": bits, "follows": F.shiftleft(bits, 1)},

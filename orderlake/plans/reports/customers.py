@@ -7,7 +7,7 @@ from orderlake import scratch
 from orderlake.functions.money import sum_money
 from orderlake.operators.frames import stack_rows
 from orderlake.operators.ordered import exact_percentiles, value_frequencies
-from orderlake.orders.star import CUSTOMER, Star, sales
+from orderlake.orders.star import CUSTOMER, Star, members, sales
 from orderlake.schemas import MONEY_TOTAL
 from orderlake.sources.tables import read_warehouse
 
@@ -17,8 +17,8 @@ _QUINTILES = {f"p{percent}": percent for percent in (20, 40, 60, 80)}
 def lifetime_value(star: Star) -> DataFrame:
     """Orders, spend, breadth and first and last date of every customer, those without sales too."""
     facts = sales(star, "customer_id", "product_id", "date", "total_amount")
-    members = star[CUSTOMER.name].select("customer_id")
-    rows = facts.withColumn("sale", F.lit(True)).unionByName(members, allowMissingColumns=True)
+    everyone = star[CUSTOMER.name].select("customer_id")
+    rows = facts.withColumn("sale", F.lit(True)).unionByName(everyone, allowMissingColumns=True)
     by_customer = rows.where(F.isnotnull("customer_id")).groupBy("customer_id")
     return by_customer.agg(
         F.count("sale").alias("orders"),
@@ -36,17 +36,8 @@ def rfm_scores(star: Star) -> DataFrame:
     A score is one more than the number of quintile boundaries that the buyer strictly beats, so
     equal values score equally and the buyers need no global ranking.
     """
-    facts = sales(star, "customer_id", "date", "total_amount")
     buyers, measured = scratch.materialize_measured(
-        facts.dropna(subset=["customer_id", "date"])
-        .groupBy("customer_id")
-        .agg(
-            F.unix_date(F.max("date")).alias("last_day"),
-            F.count("*").alias("orders"),
-            sum_money("total_amount").alias("revenue"),
-        ),
-        "buyers",
-        today=F.max("last_day"),
+        _buyers(star), "buyers", today=F.max("last_day")
     )
     scored = {"r_score": "last_day", "f_score": "orders", "m_score": "revenue"}
     values = buyers.select(
@@ -77,3 +68,22 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's buyers scored for campaign targeting."""
     return rfm_scores(read_warehouse(spark, data_dir))
+
+
+def _buyers(star: Star) -> DataFrame:
+    """Each customer's dated orders and revenue, and the number of their ``last_day``."""
+    facts = sales(star, CUSTOMER.key, "date", "total_amount").where(F.isnotnull("date"))
+    by_key = facts.groupBy(CUSTOMER.key).agg(
+        F.max("date").alias("date"),
+        F.count("*").alias("orders"),
+        F.sum("total_amount").alias("revenue"),
+    )
+    return (
+        by_key.join(members(star, CUSTOMER, "customer_id").dropna(), CUSTOMER.key)
+        .groupBy("customer_id")
+        .agg(
+            F.unix_date(F.max("date")).alias("last_day"),
+            F.sum("orders").alias("orders"),
+            sum_money("revenue").alias("revenue"),
+        )
+    )

@@ -107,7 +107,8 @@ FROM ({WAREHOUSE_SALES}) WHERE product_id IS NOT NULL AND total_amount IS NOT NU
 GROUP BY product_id"""
 
 PRICE_VERSIONS = f"""
-SELECT product_id, (row_number() OVER days)::INT AS version_no, unit_price, order_date AS valid_from,
+SELECT product_id, (row_number() OVER days)::INT AS version_no, unit_price,
+       order_date AS valid_from,
        lead(order_date) OVER days AS valid_to
 FROM (
     SELECT * FROM ({_DAY_PRICES})
@@ -127,7 +128,8 @@ ELASTICITIES = f"""
 WITH prices AS (
     SELECT category, product_id, date_trunc('week', order_date) AS week, unit_price, count(*) AS n
     FROM ({CATEGORISED_ORDERS})
-    WHERE category IS NOT NULL AND order_date IS NOT NULL AND isfinite(unit_price) AND unit_price > 0
+    WHERE category IS NOT NULL AND order_date IS NOT NULL
+      AND isfinite(unit_price) AND unit_price > 0
     GROUP BY ALL
 ), weeks AS (
     SELECT category, product_id, ln(sum(n)) AS y, last(unit_price ORDER BY n, unit_price) AS price
@@ -166,7 +168,8 @@ WITH orders AS (
            min({_ORDER_MONTH}) OVER (PARTITION BY customer_id) AS cohort_month
     FROM silver_orders WHERE order_date IS NOT NULL
 ), sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM orders GROUP BY 1)
-SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS months_since, cohort_size,
+SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS months_since,
+       cohort_size,
        count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
        {total("amount")} AS revenue
 FROM orders JOIN sizes USING (cohort_month) GROUP BY 1, 2, 3"""
@@ -243,3 +246,24 @@ EXACT_BUYERS = f"""
 SELECT category, month_start, count(*) AS orders, count(DISTINCT customer_id) AS buyers
 FROM (SELECT *, {_ORDER_MONTH} AS month_start FROM ({CATEGORISED_ORDERS}))
 WHERE order_date IS NOT NULL GROUP BY category, ROLLUP (month_start)"""
+
+REVENUE_EFFECTS = f"""
+WITH monthly AS (
+    SELECT category, product_id, {_SALES_MONTH} AS month_start, {_REVENUE} AS revenue,
+           {whole_sum("quantity")} AS units
+    FROM ({WAREHOUSE_SALES}) WHERE cal_date IS NOT NULL GROUP BY ALL
+), earlier AS (
+    SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM monthly
+)
+SELECT coalesce(b.category, a.category) AS category,
+       coalesce(b.month_start, a.month_start) AS month_start,
+       {total("a.revenue")} AS previous_revenue,
+       coalesce(sum((b.units - a.units) / nullif(a.units, 0) * a.revenue::DOUBLE), 0)
+           ::VARCHAR::DECIMAL(38, 2) AS volume,
+       {total("b.revenue - a.revenue")} - volume AS price,
+       {total("if(a.revenue IS NULL, b.revenue, 0)")} AS entered,
+       {total("if(b.revenue IS NULL, -a.revenue, 0)")} AS exited,
+       {total("b.revenue")} AS revenue
+FROM earlier a FULL JOIN monthly b
+    ON a.product_id IS NOT DISTINCT FROM b.product_id AND a.month_start = b.month_start
+GROUP BY 1, 2"""

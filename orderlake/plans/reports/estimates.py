@@ -8,7 +8,7 @@ from orderlake import scratch
 from orderlake.functions.calendar import month_start
 from orderlake.functions.money import is_finite
 from orderlake.operators.sampling import stratified_sample
-from orderlake.orders.catalogue import with_catalogue
+from orderlake.orders.catalogue import categorise
 from orderlake.schemas import record
 from orderlake.sources.lake import replace_layer, scan_layer
 from orderlake.sources.tables import read_table
@@ -26,7 +26,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def buyer_sketches(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per category and date, the exact number of orders and a mergeable sketch of the buyers."""
-    orders = with_catalogue(silver.where(F.isnotnull("order_date")), catalogue, "category")
+    orders = categorise(silver, catalogue).where(F.isnotnull("order_date"))
     # The sketch would ignore an empty string, which is a customer id like any other.
     buyers = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS)
     by_day = orders.groupBy("category", "order_date")
@@ -48,7 +48,8 @@ def order_value_quantiles(silver: DataFrame) -> DataFrame:
     orders = silver.where(F.isnotnull("order_date") & is_finite(F.col("total_amount")))
     values = F.percentile_approx("total_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return orders.groupBy(month_start("order_date").alias("month_start")).agg(
-        F.count("*").alias("orders"), *(values[at].alias(name) for at, name in enumerate(_QUANTILES))
+        F.count("*").alias("orders"),
+        *(values[at].alias(name) for at, name in enumerate(_QUANTILES)),
     )
 
 
@@ -70,6 +71,6 @@ def stratified_order_sample(
 ) -> DataFrame:
     """A repeatable audit sample from every product category, with weights to scale it back up."""
     silver = read_table(spark, data_dir, "silver_orders")
-    orders = with_catalogue(silver, read_table(spark, data_dir, "product_catalog"), "category")
+    orders = categorise(silver, read_table(spark, data_dir, "product_catalog"))
     narrow = orders.select("order_id", "category", "total_amount")
     return stratified_sample(narrow, ["category"], "order_id", one_in, seed)

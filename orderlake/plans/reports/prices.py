@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import is_finite
-from orderlake.operators.frames import join_on
+from orderlake.operators.skew import lookup
 from orderlake.orders.catalogue import usual_prices, with_catalogue
 from orderlake.orders.star import is_sale
 from orderlake.sources.tables import read_table
@@ -41,7 +41,8 @@ def off_price(silver: DataFrame, factor: float = 2.0) -> DataFrame:
         F.lag("usual_price").over(days).alias("reference_price"),
     )
     paid, last = F.col("unit_price"), F.col("reference_price")
-    compared = join_on(orders, last_prices.where(last > 0), _PRODUCT_DAY)
+    references = last_prices.where(last > 0)
+    compared = lookup(orders, references, _PRODUCT_DAY, "inner", spread_by="order_id")
     strays = compared.where((paid <= last / factor) | (paid >= last * factor))
     return strays.select("order_id", "product_id", paid, "reference_date", last)
 

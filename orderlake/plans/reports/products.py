@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import scratch
-from orderlake.functions.calendar import month_start
 from orderlake.functions.counts import sum_or_zero
 from orderlake.functions.money import sum_money
 from orderlake.operators.dedup import top_per_group
 from orderlake.operators.ordered import exact_percentiles, running, value_frequencies
 from orderlake.orders.catalogue import with_catalogue
-from orderlake.orders.star import Star, sales
+from orderlake.orders.star import Star, member_sales
 from orderlake.schemas import MONEY_TOTAL
 from orderlake.sources.tables import read_table, read_warehouse
 
@@ -20,11 +19,11 @@ _CLASS_LIMITS = {"A": 80, "B": 95}
 
 def best_sellers(star: Star, catalogue: DataFrame, places: int = 5) -> DataFrame:
     """The products with the most revenue in each month and category, across all their prices."""
-    facts = sales(star, "date", "product_id", "quantity", "total_amount")
     monthly = (
-        facts.dropna(subset=["date", "product_id"])
-        .groupBy(month_start("date").alias("month_start"), "product_id")
-        .agg(sum_money("total_amount").alias("revenue"), sum_or_zero("quantity").alias("units"))
+        member_sales(star, "product_id", "month_start")
+        .dropna(subset=["month_start", "product_id"])
+        .groupBy("month_start", "product_id")
+        .agg(sum_money("revenue").alias("revenue"), sum_or_zero("units").alias("units"))
     )
     groups = ["month_start", "category"]
     order = [F.desc("revenue"), "product_id"]
@@ -34,9 +33,9 @@ def best_sellers(star: Star, catalogue: DataFrame, places: int = 5) -> DataFrame
 
 def abc_classes(star: Star) -> DataFrame:
     """Products with revenue in descending order of it, classed A, B or C by cumulative share."""
-    facts = sales(star, "product_id", "total_amount").where(F.isnotnull("product_id"))
+    sums = member_sales(star, "product_id").where(F.isnotnull("product_id"))
     revenue = F.col("revenue")
-    earners = facts.groupBy("product_id").agg(sum_money("total_amount").alias("revenue"))
+    earners = sums.groupBy("product_id").agg(sum_money(revenue).alias("revenue"))
     earners, measured = scratch.materialize_measured(
         earners.where(revenue > 0), "product-revenue", total=sum_money(revenue)
     )
@@ -57,8 +56,8 @@ def abc_classes(star: Star) -> DataFrame:
 
 def order_values(star: Star) -> DataFrame:
     """Each product's number of priced orders and the exact median and 95th percentile of them."""
-    facts = sales(star, "product_id", "total_amount").where(F.isnotnull("product_id"))
-    totals = value_frequencies(facts, ["product_id"], "total_amount")
+    sums = member_sales(star, "product_id", "total_amount").where(F.isnotnull("product_id"))
+    totals = value_frequencies(sums, ["product_id"], "total_amount", weight="orders")
     report = exact_percentiles(totals, ["product_id"], "total_amount", {"p50": 50, "p95": 95})
     return report.withColumnRenamed("row_count", "orders")
 

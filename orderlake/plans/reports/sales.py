@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import scratch
-from orderlake.functions.calendar import days_between, month_number, month_start
+from orderlake.functions.calendar import days_between, month_number
 from orderlake.functions.counts import sum_or_zero
 from orderlake.functions.money import sum_money
 from orderlake.operators.frames import named
 from orderlake.orders.catalogue import with_catalogue
-from orderlake.orders.star import Star, describe, sales
+from orderlake.orders.star import PRODUCT, Star, member_sales, sales
 from orderlake.sources.lake import replace_layer, scan_layer
 from orderlake.sources.tables import WAREHOUSE_COLUMNS, read_table, read_warehouse
 
@@ -38,12 +38,6 @@ def calendar_rollup(star: Star) -> DataFrame:
     Facts are reduced to one row per month and customer before they are copied to the four grains.
     """
     periods = ["year", "quarter", "month"]
-    facts = sales(star, *periods, "customer_key", "quantity", "total_amount")
-    monthly = facts.groupBy(*periods, "customer_key").agg(
-        F.count("*").alias("orders"),
-        F.sum("quantity").alias("units"),
-        F.sum("total_amount").alias("revenue"),
-    )
     grains = F.lit(["month", "quarter", "year", "total"])
     measures = {
         "orders": F.sum("orders"),
@@ -51,20 +45,14 @@ def calendar_rollup(star: Star) -> DataFrame:
         "revenue": sum_money("revenue"),
         "customers": F.count_distinct("customer_id"),
     }
-    rolled = describe(monthly, star, "customer_id").rollup(*periods)
+    rolled = member_sales(star, "customer_id", *periods).rollup(*periods)
     report = rolled.agg(grains[F.bit_count(F.grouping_id())].alias("grain"), *named(measures))
     return report.select("grain", *periods, *measures).withColumnsRenamed(WAREHOUSE_COLUMNS)
 
 
 def weekend_cube(star: Star, catalogue: DataFrame) -> DataFrame:
     """Orders, revenue and mean order value by category and weekend, with all subtotals."""
-    facts = sales(star, "product_id", "is_weekend", "total_amount")
-    cells = with_catalogue(facts, catalogue, "category").groupBy("category", "is_weekend")
-    totals = cells.agg(
-        F.count("*").alias("orders"),
-        F.count("total_amount").alias("priced"),
-        F.sum("total_amount").alias("revenue"),
-    )
+    totals = with_catalogue(member_sales(star, "product_id", "is_weekend"), catalogue, "category")
     flags = {
         "all_categories": F.grouping("category") == 1,
         "all_days": F.grouping("is_weekend") == 1,
@@ -106,11 +94,11 @@ def daily_trend(star: Star) -> DataFrame:
 
 def category_growth(star: Star, catalogue: DataFrame) -> DataFrame:
     """Monthly revenue per category, as a ratio to the month before and to a year earlier."""
-    facts = sales(star, "date", "product_id", "total_amount").where(F.isnotnull("date"))
+    sums = member_sales(star, "product_id", "month_start").where(F.isnotnull("month_start"))
     monthly = (
-        with_catalogue(facts, catalogue, "category")
-        .groupBy("category", month_start("date").alias("month_start"))
-        .agg(sum_money("total_amount").alias("revenue"))
+        with_catalogue(sums, catalogue, "category")
+        .groupBy("category", "month_start")
+        .agg(sum_money("revenue").alias("revenue"))
     )
     months = Window.partitionBy("category").orderBy(month_number("month_start"))
     revenue = F.col("revenue").cast("double")
@@ -124,10 +112,10 @@ def category_growth(star: Star, catalogue: DataFrame) -> DataFrame:
 
 def export_sales(star: Star, catalogue: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by one flat row per sale, partitioned by year and month; return its scan."""
-    listed = ("product_name", "category")
-    facts = sales(star, *(name for name in _WIDE_COLUMNS if name not in listed))
-    wide = with_catalogue(facts, catalogue, *listed).select(*_WIDE_COLUMNS)
-    wide = wide.withColumnsRenamed(WAREHOUSE_COLUMNS)
+    # The catalogue is joined to the dimension, which spares the facts a join of their own.
+    products = with_catalogue(star[PRODUCT.name], catalogue, "product_name", "category")
+    named_star = {**star, PRODUCT.name: scratch.materialize(products, "products")}
+    wide = sales(named_star, *_WIDE_COLUMNS).withColumnsRenamed(WAREHOUSE_COLUMNS)
     replace_layer(wide, path, "cal_year", "cal_month")
     return scan_layer(wide.sparkSession, path, wide.schema)
 

@@ -15,6 +15,10 @@ R = TypeVar("R")
 _STARTUP_SETTINGS = {
     # Recording the Python call site of every expression costs more than planning small queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat their plans. These two let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
 }
 
 _DEFAULTS = {
@@ -34,7 +38,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session. The library's defaults yield to ``settings`` and to the cluster's own."""
+    """Start a session. ``settings`` overrule all of the library's defaults.
+
+    Except for the few that are needed at start-up, the defaults also yield to the cluster's own.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -1,15 +1,17 @@
 """Tables in a relational database, reached over JDBC."""
 
 import logging
-import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from orderlake.functions.money import is_finite
+from orderlake.operators.constraints import TableSpec
 from orderlake.session import is_local
 
 log = logging.getLogger(__name__)
@@ -19,9 +21,6 @@ SETTING_PREFIX = "spark.orderlake.jdbc."
 _EMBEDDED_URL = "jdbc:derby:memory:orderlake;create=true"
 _LOAD_ATTEMPTS = 3
 
-# Tables are loaded one at a time, so that ``connections`` holds for the application as a whole.
-_loading = threading.Lock()
-
 
 class IncompleteLoad(RuntimeError):
     """A table does not hold as many rows as were sent to it."""
@@ -67,33 +66,101 @@ class Database:
         return {name: value for name, value in given.items() if value is not None}
 
     def replace(
-        self, table: str, rows: DataFrame, column_types: Mapping[str, str] | None = None
-    ) -> int:
-        """Replace a table by ``rows`` and return its row count as the database sees it.
+        self, tables: Mapping[str, DataFrame], specs: Sequence[TableSpec] = ()
+    ) -> dict[str, int]:
+        """Replace the named tables together, and return their row counts as the database has them.
 
-        NaN and infinity, which not every database can hold, are stored as null. Each task commits
-        by itself, so one whose executor is lost after the commit adds its rows twice. The counts
-        show this, and the table is then loaded again.
+        The new tables are loaded beside the old ones and swapped in by one transaction, so a failed
+        load leaves readers what they had. A table must come after those that it refers to. With a
+        spec it gets the declared text lengths and constraints, and without one it takes any row.
+        """
+        spark = next(iter(tables.values())).sparkSession
+        declared = {spec.name: spec for spec in specs}
+        for table, rows in tables.items():
+            self._load(_staged(table), rows, declared.get(table))
+        with self._transaction(spark) as connection:
+            old = [table for table in tables if _exists(connection, table)]
+            statements = [
+                *(f"ALTER TABLE {_staged(s.name)} {rule}" for s in specs for rule in _own_rules(s)),
+                *(f"DROP TABLE {table}" for table in reversed(old)),
+                *(self._rename(_staged(table), table) for table in tables),
+                *(f"ALTER TABLE {s.name} {rule}" for s in specs for rule in _references(s)),
+            ]
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+        return {table: self.count(spark, table) for table in tables}
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """Let the database count a table's rows."""
+        query = f"SELECT COUNT(*) AS row_count FROM {table}"
+        return int(spark.read.load(format="jdbc", query=query, **self.options()).first()[0])
+
+    def _load(self, table: str, rows: DataFrame, spec: TableSpec | None) -> None:
+        """Fill a table anew. NaN and infinity, which not every database can hold, become null.
+
+        Each task commits by itself, so one whose executor is lost after the commit adds its rows
+        twice. The counts show this, and the table is then loaded again.
         """
         doubles = [f.name for f in rows.schema if isinstance(f.dataType, DoubleType)]
         storable = rows.withColumns({n: F.when(is_finite(F.col(n)), F.col(n)) for n in doubles})
         writer = storable.write.options(
             dbtable=table, numPartitions=self.connections, batchsize=self.batch_size
         )
-        if column_types:
-            declared = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
-            writer = writer.option("createTableColumnTypes", declared)
+        if spec and spec.max_length:
+            lengths = (f"`{name}` {spec.column_types()[name]}" for name in spec.max_length)
+            writer = writer.option("createTableColumnTypes", ", ".join(lengths))
         sent = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            with _loading:
-                writer.save(format="jdbc", mode="overwrite", **self.options())
-                stored = self.count(rows.sparkSession, table)
+            writer.save(format="jdbc", mode="overwrite", **self.options())
+            stored = self.count(rows.sparkSession, table)
             if stored == sent:
-                return stored
+                return
             log.warning("%s holds %d rows after %d were sent", table, stored, sent)
         raise IncompleteLoad(f"{table} holds {stored} rows after {sent} were sent")
 
-    def count(self, spark: SparkSession, table: str) -> int:
-        """Let the database count a table's rows."""
-        query = f"SELECT COUNT(*) AS row_count FROM {table}"
-        return int(spark.read.load(format="jdbc", query=query, **self.options()).first()[0])
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC connection whose statements take effect only if the block succeeds."""
+        manager = spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def _rename(self, table: str, name: str) -> str:
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {table} TO {name}"
+        return f"ALTER TABLE {table} RENAME TO {name}"
+
+
+def _staged(table: str) -> str:
+    return f"{table}_loading"
+
+
+def _exists(connection: JavaObject, table: str) -> bool:
+    catalog = connection.getMetaData()
+    name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+    found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+    with closing(found):
+        return found.next()
+
+
+def _own_rules(spec: TableSpec) -> list[str]:
+    """The clauses that declare a table's required columns and keys."""
+    return [
+        *(f'ALTER COLUMN "{name}" SET NOT NULL' for name in (spec.primary_key, *spec.not_null)),
+        f'ADD PRIMARY KEY ("{spec.primary_key}")',
+        *(f'ADD UNIQUE ("{name}")' for name in spec.unique),
+    ]
+
+
+def _references(spec: TableSpec) -> list[str]:
+    """The clauses that declare a table's foreign keys."""
+    return [
+        f'ADD FOREIGN KEY ("{name}") REFERENCES {parent} ("{name}")'
+        for name, parent in spec.foreign_keys.items()
+    ]

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a folder lies at the location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.isDirectory(path)
+
+
 def file_size(spark: SparkSession, location: str) -> int:
     """The bytes of the one file at the location; zero if a folder or nothing lies there."""
     filesystem, path = resolve(spark, location)

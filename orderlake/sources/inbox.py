@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderlake.sources import files
@@ -12,9 +11,21 @@ from orderlake.sources import files
 _NO_AGE_LIMIT = "36500d"
 
 
-def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A reader that takes every file once, however old the file is."""
-    return spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of a Parquet file or folder that takes every file once, however old it is.
+
+    Of a folder that another stream writes, only the committed files are taken.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", _NO_AGE_LIMIT)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files.is_folder(spark, path):
+        return reader.parquet(path)
+    # The file source takes a single file, or a folder still to come, only through a pattern.
+    parent, slash, leaf = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{leaf}}}")
 
 
 @dataclass(frozen=True)
@@ -27,7 +38,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The rows of all deliveries, past and future."""
-        return file_stream_reader(self.spark, self.schema).parquet(self._open())
+        return stream_files(self.spark, self._open(), self.schema)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Deliver ``rows``, or finish or skip the delivery if ``name`` was used before.

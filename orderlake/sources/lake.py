@@ -12,6 +12,7 @@ from orderlake.operators.changes import STORED, find_changes
 from orderlake.operators.frames import empty_frame
 from orderlake.operators.inspection import counted
 from orderlake.schemas import SILVER
+from orderlake.session import default_settings, shuffle_partitions
 from orderlake.sources import files
 
 # The folder name that Spark gives to a null partition value.
@@ -23,7 +24,7 @@ def scan_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     Where a stream writes the layer, only the files in the stream's commit log are read.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return _scan(spark, schema, path)
 
 
 def scan_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -80,13 +81,29 @@ class PartitionedTable:
         folders = self._folders(partitions)
         if not folders:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return _scan(self.spark, self.schema, *folders, basePath=self.path)
 
     def read_touched(self, rows: DataFrame, value: Column | str) -> DataFrame:
         """The stored rows of the partitions that ``value`` names for any of ``rows``."""
         return self.read(partitions_of(rows, value) if self._folders(None) else ())
 
+    def partitions_holding(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """At least the partitions that hold a key of ``rows``.
+
+        Only an 8-byte digest of each stored key is shuffled. A change that concerns a few dates can
+        then read those alone, however long the table's history is.
+        """
+        digest = F.xxhash64(*keys).alias("_digest")
+        stored = self.read().select(self.partition_by, digest)
+        matches = stored.join(rows.select(digest).distinct(), "_digest", "left_semi")
+        return partitions_of(matches, self.partition_by)
+
+    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that have a key of ``rows``, copied to scratch space."""
+        stored = self.read(self.partitions_holding(rows, keys))
+        matching = stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+        return scratch.materialize(matching.select(*self.schema.names), "matching")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
         self._writer(rows).parquet(self.path, mode="append")
@@ -142,12 +159,18 @@ class PartitionedTable:
         else:
             self.append(rows)
 
+    def remove(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Rewrite the partitions that hold a key of ``rows`` without the rows under those keys."""
+        self.recover()
+        stale = self.partitions_holding(rows, keys)
+        self.rewrite(stale, self.read(stale).join(rows, list(keys), "left_anti"))
+
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal/rewrite"
 
     def _is_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of the named partitions, in a form that scans can prune by."""
+        """Whether a row belongs to one of the named partitions, in a form that prunes scans."""
         value = F.col(self.partition_by)
         dates = [F.lit(name).cast("date") for name in partitions if name != _NULL_PARTITION]
         listed = value.isNotNull() & value.isin(dates)
@@ -169,3 +192,11 @@ class PartitionedTable:
 def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The silver layer at ``path``."""
     return PartitionedTable(spark, path, SILVER, "order_date")
+
+
+def _scan(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
+    # Left to itself, Spark starts a task for every date folder that it lists.
+    tasks = str(shuffle_partitions(spark))
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with default_settings(spark, listing):
+        return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)

@@ -12,7 +12,7 @@ from orderlake.functions.times import utc_wall_time
 from orderlake.operators.inspection import counted
 from orderlake.schemas import MESSAGE
 from orderlake.sources import files
-from orderlake.sources.inbox import file_stream_reader
+from orderlake.sources.inbox import stream_files
 
 ORDER_TOPIC = "orders"
 
@@ -75,12 +75,7 @@ class FolderTopic:
     partitions: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = file_stream_reader(spark, MESSAGE)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source takes a single file only when a pattern matches it.
-        parent, slash, leaf = self.path.rstrip("/").rpartition("/")
-        return self._spread(reader.parquet(f"{parent}{slash}{{{leaf}}}"))
+        return self._spread(stream_files(spark, self.path, MESSAGE, self.files_per_batch))
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a batch."""

@@ -29,15 +29,19 @@ def message_rules() -> Rules:
     }
 
 
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Each message with its decoded order and, unless it is usable, the first ``reason`` why."""
+    decoded = bronze_orders(messages, keep=MESSAGE.names)
+    return decoded.withColumn("reason", first_fault(message_rules()))
+
+
 def route_messages(spark: SparkSession, topic: Topic, path: str, run: Run) -> StreamingQuery:
     """Send each message to one of two folders: decoded if usable, else raw and with the reason.
 
     The folders are ``route=accepted`` and ``route=dead_letter`` under ``path``. They share one
     commit log, so a batch appears in both or in neither.
     """
-    judged = bronze_orders(topic.read(spark), keep=MESSAGE.names).withColumn(
-        "reason", first_fault(message_rules())
-    )
+    judged = judge_messages(topic.read(spark))
     is_dead = F.isnotnull("reason")
     raw_bytes = {name: F.when(is_dead, F.col(name)) for name in ("msg_key", "msg_value")}
     routed = judged.withColumns({**raw_bytes, "route": F.when(is_dead, _DEAD).otherwise(_ACCEPTED)})

@@ -26,7 +26,8 @@ LANDED_MESSAGES = f"SELECT {ORDER_COLUMNS} FROM ({DECODED_MESSAGES})"
 LANDED_VOLUME = f"SELECT {_VOLUME} FROM ({LANDED_MESSAGES}) GROUP BY order_date"
 
 VOLUME_WITH_HISTORY = f"""
-SELECT {_VOLUME} FROM ({LANDED_MESSAGES} UNION ALL SELECT * FROM bronze_orders) GROUP BY order_date"""
+SELECT {_VOLUME} FROM ({LANDED_MESSAGES} UNION ALL SELECT * FROM bronze_orders)
+GROUP BY order_date"""
 
 DEAD_LETTERS = f"""
 SELECT msg_partition, msg_offset, msg_ts,

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import scratch
 from orderlake.operators.dimensions import derive_keys
+from orderlake.orders.silver import valid_messages
 from orderlake.orders.star import DIMENSIONS, FACT, as_orders, is_sale
 from orderlake.schemas import SILVER
 from orderlake.sources.lake import silver_table
@@ -13,7 +14,7 @@ from orderlake.sources.stars import PERIOD, ParquetStar
 from orderlake.sources.tables import order_topic
 from orderlake.sources.topic import Topic
 from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
-from orderlake.streaming.winners import store_winners, valid_messages, winning_messages
+from orderlake.streaming.winners import store_winners, winning_messages
 
 
 def maintain_silver(spark: SparkSession, topic: Topic, path: str, run: Run) -> StreamingQuery:

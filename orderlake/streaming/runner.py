@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake import scratch
 from orderlake.session import default_settings
+from orderlake.sources import files
 
 DEFAULT_INTERVAL = "30 seconds"
 
@@ -67,17 +68,15 @@ def for_each_batch(stream: DataFrame, handle: Callable[[Batch], None], run: Run)
     stream's stateful operators again, and its joins get true sizes and adaptive execution.
     """
     spark = stream.sparkSession
-    # Only the first batch after a start can have been attempted before.
-    is_first = True
+    # A batch is logged here before it runs, so no other can have been attempted before this start.
+    attempted = files.names(spark, f"{run.checkpoint}/offsets")
 
     def process(rows: DataFrame, number: int) -> None:
-        nonlocal is_first
         with scratch.temporary(spark):
             folder = scratch.new_folder(spark, "batch")
             rows.write.parquet(folder)
             stored = spark.read.schema(rows.schema).parquet(folder)
             if not stored.isEmpty():
-                handle(Batch(stored, number, maybe_replayed=is_first))
-        is_first = False
+                handle(Batch(stored, number, maybe_replayed=str(number) in attempted))
 
     return run.start(spark, stream.writeStream.outputMode("update").foreachBatch(process))

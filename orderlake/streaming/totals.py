@@ -15,13 +15,14 @@ from orderlake import scratch
 from orderlake.functions.money import amount, sum_money
 from orderlake.functions.times import floor_time
 from orderlake.operators.dedup import top_per_group
-from orderlake.orders.catalogue import with_catalogue
+from orderlake.orders.catalogue import categorise
+from orderlake.orders.silver import ARRIVAL, valid_messages
 from orderlake.schemas import MONEY_TOTAL, record
 from orderlake.sources.tables import order_topic, read_table
 from orderlake.sources.topic import Topic
 from orderlake.streaming.folded import FoldedTable
 from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
-from orderlake.streaming.winners import ARRIVAL, valid_messages, winning_messages
+from orderlake.streaming.winners import winning_messages
 
 _MEASURES = {"orders": LongType(), "units": LongType(), "revenue": MONEY_TOTAL}
 
@@ -39,7 +40,7 @@ def maintain_hourly_sales(
     hour = floor_time(F.col("order_ts"), timedelta(hours=1))
 
     def update(batch: Batch) -> None:
-        entries = _book(path, with_catalogue(batch.rows, catalogue, "category"), batch.number)
+        entries = _book(path, categorise(batch.rows, catalogue), batch.number)
         timed = entries.where(F.isnotnull("order_ts")).withColumn("hour_start", hour)
         _hourly_table(spark, path).add(batch.number, _add_up_hours(timed))
 
@@ -91,7 +92,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _first_messages(messages: DataFrame, group: str) -> DataFrame:
-    """Each order's first valid message, cut down to what the totals need to keep the state small."""
+    """Each order's first valid message. The state keeps only what the totals need."""
     orders = valid_messages(messages).select(
         *ARRIVAL,
         "order_id",

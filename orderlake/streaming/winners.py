@@ -11,18 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import days_between
 from orderlake.operators.frames import named
-from orderlake.orders.bronze import bronze_orders
-from orderlake.orders.silver import valid_orders
+from orderlake.orders.silver import ARRIVAL
 from orderlake.sources.lake import PartitionedTable, partitions_of
 
-# The order in which messages count as having arrived.
-ARRIVAL = ("msg_ts", "msg_partition", "msg_offset")
-
-
-def valid_messages(messages: DataFrame) -> DataFrame:
-    """The valid orders of a message stream: the ``ARRIVAL`` columns and those of silver."""
-    return valid_orders(bronze_orders(messages, keep=ARRIVAL))
-
 
 def winning_messages(
     orders: DataFrame, pick: Callable[[Column], Column], partition: Column | None = None

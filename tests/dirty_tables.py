@@ -23,7 +23,8 @@ MONEY = [*map(Decimal, ["10.00", "10.00", "20.00", "0.00", "-5.00", "1.01"]), No
 DAYS = [date(2025, 3, 8), date(2026, 3, 8), date(2025, 12, 31), date(2026, 5, 1), date(2026, 5, 4)]
 DAYS += [date(2026, 3, 23) + timedelta(weeks=weeks) for weeks in range(6)]
 SECONDS = [0, 0, 30, 60, 60.000001, 900, 1860, 3600, 3660.000002, 5400, 79_000]
-BROKEN_PAYLOADS = [None, b"", b"\xff\xfe", b"{}", b"null", b'[{"order_id": "o1"}]', b'{"order_id": "o']
+BROKEN_PAYLOADS = [None, b"", b"\xff\xfe", b"{}", b"null"]
+BROKEN_PAYLOADS += [b'[{"order_id": "o1"}]', b'{"order_id": "o']
 ODD_PAYLOADS = [
     b'{"order_id": "o1", "customer_id": 7, "quantity": 1, "unit_price": 3, "gift": true}',
     b'{"order_id": "o2", "quantity": "2", "unit_price": "1.5", "tags": [], "box": {"a": null}}',
@@ -39,7 +40,8 @@ def dirty_tables(seed: int = 0) -> dict[str, list]:
         (f"k{n}", *_pick(rng, [7, 12345, None], PRODUCTS, [0, 2, 2**31 - 1, None]), _time(rng))
         for n in range(60)
     ]
-    categories = {"P1": "Garden", "P2": "Garden", "P3": "garden", "P4": None, "🎁": "Toys", "": "Toys"}
+    categories = {"P1": "Garden", "P2": "Garden", "P3": "garden", "P4": None}
+    categories |= {"🎁": "Toys", "": "Toys"}
     return {
         "order_messages": dirty_messages(seed),
         "bronze_orders": _with_repeats(rng, [_bronze_row(rng) for _ in range(700)] + [{}]),
@@ -107,7 +109,8 @@ def _bronze_row(rng: random.Random, order_ids: list[str] = ORDER_IDS) -> dict:
 def _warehouse(rng: random.Random, silver: list[dict]) -> dict[str, list]:
     def keyed(members: list) -> list[tuple]:
         doubled = members + rng.sample(members, 3)
-        return [(key, *member) for key, member in zip(rng.sample(range(900), len(doubled)), doubled)]
+        keys = rng.sample(range(900), len(doubled))
+        return [(key, *member) for key, member in zip(keys, doubled)]
 
     def key_of(table: list[tuple], *identity) -> int | None:
         matching = [row[0] for row in table if row[1 : 1 + len(identity)] == identity]
@@ -115,18 +118,22 @@ def _warehouse(rng: random.Random, silver: list[dict]) -> dict[str, list]:
 
     calendar = [(d, d.day, d.month, (d.month + 2) // 3, d.year, d.weekday() > 4) for d in DAYS[:-1]]
     dates = keyed([(None,) * 6, *calendar])
-    customers = keyed([(None,), ("idle",), *((name,) for name in dict.fromkeys(CUSTOMERS[:-2] + CUSTOMERS[-1:]))])
-    products = keyed([(name, price) for name in dict.fromkeys(PRODUCTS) for price in (None, MONEY[0])])
+    known = dict.fromkeys(CUSTOMERS[:-2] + CUSTOMERS[-1:])
+    customers = keyed([(name,) for name in (None, "idle", *known)])
+    prices = (None, MONEY[0])
+    products = keyed([(name, price) for name in dict.fromkeys(PRODUCTS) for price in prices])
     facts = []
     for row in [_silver_row(rng, order_id) for order_id in ORDER_IDS[:100]] + silver[-250:]:
         price, total = (
-            MONEY[0] if row[name] == 10 else rng.choice(MONEY) for name in ("unit_price", "total_amount")
+            MONEY[0] if row[name] == 10 else rng.choice(MONEY)
+            for name in ("unit_price", "total_amount")
         )
         keys = (
             key_of(dates, row["order_date"]),
             key_of(customers, row["customer_id"]),
             key_of(products, row["product_id"]),
         )
-        facts.append((row["order_id"], *keys, rng.choice([row["quantity"]] * 9 + [None]), price, total, row["order_ts"]))
-    tables = {"dim_customer": customers, "dim_product": products, "dim_date": dates, "fact_sales": facts}
+        quantity = rng.choice([row["quantity"]] * 9 + [None])
+        facts.append((row["order_id"], *keys, quantity, price, total, row["order_ts"]))
+    tables = dict(dim_customer=customers, dim_product=products, dim_date=dates, fact_sales=facts)
     return {f"wh_{name}": _with_repeats(rng, rows) for name, rows in tables.items()}

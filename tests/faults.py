@@ -12,7 +12,7 @@ class SimulatedStop(Exception):
 
 
 def run_with_stops(job: Callable[[], object], folder: str) -> int:
-    """Stop ``job`` after its first write under ``folder``, the next time after its second, and so on.
+    """Stop ``job`` after its first write under ``folder``, then after its second, and so on.
 
     Returns the number of stops it took for one run to get through.
     """

@@ -40,11 +40,11 @@ def test_members_compare_exactly_and_keep_their_keys_when_others_join(spark):
 def test_nan_and_signed_zero_prices_find_their_member(spark):
     price = Dimension("dim_price", "price_key", {"price": "price"})
     rows = frame(spark, "price double", [(0.0,), (-0.0,), (float("nan"),), (-float("nan"),)])
-    table = dimensions.build_dimension(rows, price)
-    expected = sorted(values(table, "price_key") * 2)
+    tables = {price.name: dimensions.build_dimension(rows, price)}
+    expected = sorted(values(tables[price.name], "price_key") * 2)
     assert len(expected) == 4
-    assert values(dimensions.derive_keys(rows, [price], {price.name: table}), "price_key") == expected
-    assert values(dimensions.lookup_key(rows, price, table), "price_key") == expected
+    assert values(dimensions.derive_keys(rows, [price], tables), "price_key") == expected
+    assert values(dimensions.lookup_keys(rows, [price], tables, "price"), "price_key") == expected
 
 
 def test_members_that_share_a_hash_get_their_own_keys(spark, colliding_hash):
@@ -81,7 +81,8 @@ def test_every_kind_of_violation_is_found(spark):
     ]
 
     def tables(shops, visits):
-        return {"shop": frame(spark, shop, shops), "visit": frame(spark, visit.format("double"), visits)}
+        unrounded = visit.format("double")
+        return {"shop": frame(spark, shop, shops), "visit": frame(spark, unrounded, visits)}
 
     constraints.enforce(tables([(1, "🎁🎁"), (2, "")], [(1, 1, 99.994), (2, None, None)]), specs)
     broken = tables(

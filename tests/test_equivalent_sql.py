@@ -2,6 +2,7 @@
 
 import pytest
 
+from orderlake.operators import skew
 from orderlake.plans.loads import equivalent_sql as loads
 from orderlake.plans.maintenance import equivalent_sql as maintenance
 from orderlake.plans.models import equivalent_sql as models
@@ -10,7 +11,7 @@ from orderlake.plans.reports import equivalent_sql as reports
 from orderlake.queries import find_queries
 from orderlake.streaming import equivalent_sql as streaming
 from tests.dirty_tables import dirty_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, settings, write_tables
 
 SQL = {
     "stream_to_bronze": streaming.LANDED_MESSAGES,
@@ -44,6 +45,7 @@ SQL = {
     "upsert_dim_customer": maintenance.UPSERTED_CUSTOMERS,
     "upsert_fact_sales": maintenance.UPSERTED_SALES,
     "repair_warehouse": maintenance.REPAIRED_FACTS,
+    "refresh_incrementally": maintenance.MERGED_SALES,
     "check_bounds": quality.BOUND_VIOLATIONS,
     "check_not_null": quality.NULL_VIOLATIONS,
     "check_unique": quality.UNIQUE_VIOLATIONS,
@@ -56,13 +58,18 @@ SQL = {
     "approx_heavy_keys": quality.HEAVY_KEYS,
     "audit_order_totals": quality.WRONG_TOTALS,
     "audit_order_dates": quality.DATE_DRIFT,
+    "unlisted_products": quality.CATALOGUE_MISSES,
     "payload_schema_drift": quality.FIELD_USAGE,
     "topic_partition_audit": quality.PARTITION_HEALTH,
+    "audit_message_keys": quality.KEY_ROUTING,
     "arrival_lateness": quality.LATENESS,
+    "feed_outages": quality.SILENCES,
+    "order_amendments": quality.AMENDMENTS,
     "sales_calendar_rollup": reports.CALENDAR_ROLLUP,
     "category_weekend_cube": reports.WEEKEND_CUBE,
     "daily_sales_trend": reports.DAILY_TREND,
     "monthly_category_growth": reports.CATEGORY_GROWTH,
+    "revenue_bridge": reports.REVENUE_EFFECTS,
     "export_wide_sales": reports.WIDE_SALES,
     "top_products_by_month": reports.BEST_SELLERS,
     "product_abc_classes": reports.ABC_CLASSES,
@@ -93,6 +100,24 @@ ASSIGN_KEYS = {
     "upsert_dim_customer",
 }
 
+# These queries take another path when a key is hot or a table is too large to broadcast.
+SPREAD_HOT_KEYS = [
+    "publish_orders",
+    "upsert_fact_sales",
+    "repair_warehouse",
+    "feed_outages",
+    "order_amendments",
+    "export_wide_sales",
+    "off_price_orders",
+    "customer_order_sequence",
+    "shopping_sessions",
+    "product_affinity",
+    "linked_customer_ids",
+    "daily_demand_anomalies",
+    "stream_hourly_category_sales",
+    "stream_double_submits",
+]
+
 
 @pytest.fixture(scope="module", params=["given", "dirty", "empty"])
 def data_dir(request, tables, tmp_path_factory):
@@ -108,3 +133,12 @@ def test_query_matches_its_sql(spark, data_dir, name):
     if name in ASSIGN_KEYS:
         rows = rows.drop("customer_key", "product_key", "date_key")
     assert_matches_sql(rows, SQL[name], data_dir)
+
+
+@pytest.mark.parametrize("name", SPREAD_HOT_KEYS)
+def test_query_matches_its_sql_when_hot_keys_are_spread(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "SLICES_PER_PARTITION", 20)
+    data_dir = write_tables(tmp_path, **dirty_tables(seed=2))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(find_queries()[name](spark, data_dir), SQL[name], data_dir)

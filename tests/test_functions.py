@@ -50,7 +50,9 @@ def test_event_time_and_date(evaluate):
         "": (None, None),
         None: (None, None),
     }
-    parsed = evaluate(lambda text: F.struct(times.event_time(text), times.event_date(text)), "string", cases)
+    parsed = evaluate(
+        lambda text: F.struct(times.event_time(text), times.event_date(text)), "string", cases
+    )
     assert dict(zip(cases, map(tuple, parsed))) == cases
 
 
@@ -142,7 +144,8 @@ def test_a_field_of_the_wrong_type_is_null_by_itself(spark):
 
 
 def test_text_fields_take_any_value_and_prices_take_nan(spark):
-    raw = b'{\n "order_id": " \\u00e9 ", "customer_id": 777, "unit_price": NaN, "total_amount": 15}\n'
+    raw = b'{\n "order_id": " \\u00e9 ", "customer_id": 777,'
+    raw += b' "unit_price": NaN, "total_amount": 15}\n'
     (row,) = decode(spark, raw)
     assert math.isnan(row.pop("unit_price"))
     assert row == {"order_id": " é ", "customer_id": "777", "total_amount": 15.0}

@@ -7,11 +7,12 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from orderlake.operators.constraints import ConstraintViolation
 from orderlake.orders.bronze import bronze_orders
 from orderlake.orders.checkout import generate_checkouts
-from orderlake.orders.star import DIMENSIONS, FACT, as_orders
+from orderlake.orders.star import DIMENSIONS, FACT, as_orders, build_star
 from orderlake.plans.loads import gold, publishing, refresh, typed, versioned
 from orderlake.plans.loads.refresh import Retry
 from orderlake.plans.loads.silver import rebuild_silver
@@ -126,7 +127,8 @@ def test_a_database_load_replaces_tables_and_cuts_no_text(spark, tmp_path, datab
     for _ in range(2):
         counts = gold.rebuild_gold(spark, silver_path, DatabaseStar(database))
         assert list(counts.values()) == [1, 2, 1, 1]
-    facts = spark.read.load(format="jdbc", dbtable=FACT, preferTimestampNTZ=True, **database.options())
+    reader = spark.read.options(preferTimestampNTZ=True, **database.options())
+    facts = reader.load(format="jdbc", dbtable=FACT)
     kept = values(facts, "order_id", "unit_price", "total_amount", "order_ts")
     assert kept == [("o" * 300, None, 1e300, NOON)]
 
@@ -134,10 +136,28 @@ def test_a_database_load_replaces_tables_and_cuts_no_text(spark, tmp_path, datab
 def test_a_database_load_fails_if_rows_were_doubled(spark, database, monkeypatch):
     monkeypatch.setattr(Database, "count", lambda *_: 6)
     with pytest.raises(IncompleteLoad, match="holds 6 rows after 3"):
-        database.replace("numbers", spark.range(3))
+        database.replace({"numbers": spark.range(3)})
 
 
-def test_refresh_retries_twice_and_leaves_gold_alone_while_silver_fails(spark, tmp_path, monkeypatch):
+def test_a_failed_database_load_leaves_all_old_tables(spark, database):
+    target = DatabaseStar(database, typed=True)
+    counts = target.publish(build_star(frame(spark, SILVER, [order("old")])))
+    repeated = [order("twice", july(day), customer_id=f"C{day}") for day in (1, 2)]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        target.publish(build_star(frame(spark, SILVER, repeated)))
+    assert {table: database.count(spark, table) for table in counts} == counts
+
+
+def test_a_typed_database_enforces_its_foreign_keys_and_can_still_be_replaced(spark, database):
+    star = build_star(frame(spark, SILVER, [order("a")]))
+    for _ in range(2):
+        assert DatabaseStar(database, typed=True).publish(star)[FACT] == 1
+    dangling = build_star(frame(spark, SILVER, [order("b", customer_id="stranger")]))[FACT]
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        dangling.write.save(format="jdbc", mode="append", dbtable=FACT, **database.options())
+
+
+def test_refresh_retries_twice_and_spares_gold_while_silver_fails(spark, tmp_path, monkeypatch):
     failures = [OSError("storage is away")] * 5
 
     def flaky(*arguments):
@@ -168,8 +188,10 @@ def test_a_gated_load_gives_a_database_the_declared_types(spark, tmp_path, datab
     counts = typed.gated_load(frame(spark, SILVER, rows), DatabaseStar(database, True), quarantine)
     assert list(counts.values()) == [1, 1, 1, 2]
     assert values(spark.read.parquet(quarantine), "order_id", "outcome") == [("c", "missing_value")]
-    query = "SELECT CAST(columndatatype AS VARCHAR(40)) AS t FROM sys.syscolumns WHERE columnname = 'product_id'"
-    assert values(spark.read.load(format="jdbc", query=query, **database.options())) == [("VARCHAR(20)",)]
+    query = """SELECT CAST(columndatatype AS VARCHAR(40)) AS t FROM sys.syscolumns
+        WHERE columnname = 'product_id'"""
+    declared = spark.read.load(format="jdbc", query=query, **database.options())
+    assert values(declared) == [("VARCHAR(20) NOT NULL",)]
 
 
 def test_a_gated_load_writes_nothing_when_a_check_fails(spark, tmp_path):

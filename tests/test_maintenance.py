@@ -6,17 +6,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.orders.star import CUSTOMER, DIMENSIONS, FACT, as_orders, build_star
+from orderlake.orders.silver import silver_orders
+from orderlake.orders.star import CUSTOMER, DIMENSIONS, FACT, as_orders, build_star, is_sale
 from orderlake.plans.maintenance import compaction
+from orderlake.plans.maintenance.incremental import follow_bronze
 from orderlake.plans.maintenance.silver import backfill_dates, merge_bronze
 from orderlake.plans.maintenance.star import repair_star, upsert_dim_customer, upsert_sales
 from orderlake.schemas import BRONZE, MONEY, SILVER
 from orderlake.sources.lake import PartitionedTable, replace_layer, scan_layer, silver_table
-from orderlake.sources.stars import ParquetStar, publish_star
+from orderlake.sources.stars import ParquetStar
 from orderlake.sources.tables import read_table, read_warehouse
+from orderlake.streaming.runner import Run
 from tests.dirty_tables import dirty_tables
 from tests.faults import run_with_stops
-from tests.support import data_files, files_of, frame, july, landed, order, values, write_tables
+from tests.support import (
+    data_files,
+    files_of,
+    frame,
+    july,
+    landed,
+    order,
+    values,
+    write_rows,
+    write_tables,
+)
 
 
 def silver_with(spark, folder, *rows):
@@ -53,7 +66,7 @@ def test_a_merge_moves_rows_between_dates_and_leaves_other_files_alone(spark, tm
 
 
 def test_a_partition_lost_in_the_middle_of_a_rewrite_is_restored(spark, tmp_path):
-    silver = silver_with(spark, tmp_path, order("changed", july(1, 12)), order("bystander", july(1)))
+    silver = silver_with(spark, tmp_path, order("changed", july(1)), order("bystander", july(1)))
     bronze = frame(spark, BRONZE, [landed("changed", july(1, 8))])
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(PartitionedTable, "recover", lambda table: None)
@@ -102,7 +115,8 @@ def test_compaction_merges_small_dates_and_splits_large_ones(spark, tmp_path, fr
     report = compaction.compact_layer(spark, fragmented, target, BRONZE, "order_date", 100_000)
 
     assert data_files(fragmented) == before
-    assert values(scan_layer(spark, target, BRONZE)) == values(scan_layer(spark, fragmented, BRONZE))
+    compacted, original = (scan_layer(spark, path, BRONZE) for path in (target, fragmented))
+    assert values(compacted) == values(original)
     days = [(date(2026, 7, 1), 12_000, 3), (date(2026, 7, 2), 12, 1), (None, 12, 1)]
     assert values(report) == [(d, n, len(files_of(fragmented, d)), after) for d, n, after in days]
     assert [len(files_of(target, day)) for day, *_ in days] == [3, 1, 1]
@@ -137,8 +151,9 @@ def test_new_customers_get_unused_keys_and_a_second_run_adds_nobody(spark, table
 def test_an_upsert_continues_a_rebuilt_star_through_stops(spark, tmp_path):
     store, january = ParquetStar(spark, str(tmp_path)), datetime(2026, 1, 1)
     star = build_star(frame(spark, SILVER, [order("moved", january), order("same", july(1))]))
-    publish_star({**star, FACT: star[FACT].union(star[FACT].where("order_id = 'moved'"))}, store)
-    rows = [order("moved", july(2), unit_price=1.005), order("new", None, order_date=january.date())]
+    store.publish({**star, FACT: star[FACT].union(star[FACT].where("order_id = 'moved'"))})
+    untimed = order("new", None, order_date=january.date())
+    rows = [order("moved", july(2), unit_price=1.005), untimed]
     silver = frame(spark, SILVER, [*rows, order("same", july(1))])
 
     assert run_with_stops(lambda: upsert_sales(store, silver), store.root) >= 3
@@ -150,6 +165,29 @@ def test_an_upsert_continues_a_rebuilt_star_through_stops(spark, tmp_path):
     assert {table: values(stored) for table, stored in store.read().items()} == before
 
 
+def test_increments_end_where_a_full_refresh_would_even_through_stops(spark, tmp_path):
+    bronze, run = tmp_path / "bronze", Run(str(tmp_path / "checkpoint"))
+    silver = silver_table(spark, str(tmp_path / "silver"))
+    store = ParquetStar(spark, str(tmp_path / "star"))
+
+    def advance():
+        follow_bronze(str(bronze), silver, store, run).awaitTermination()
+
+    first = [landed("stays", july(9)), landed("moves", july(5)), landed("withdrawn", july(5))]
+    write_rows(bronze / "first.parquet", BRONZE, first)
+    advance()
+    untouched = files_of(silver.path, date(2026, 7, 9))
+    earlier = [landed("moves", datetime(2026, 6, 1)), landed("withdrawn", july(1), product_id=None)]
+    write_rows(bronze / "second.parquet", BRONZE, [*earlier, landed("new", customer_id="C0002")])
+    assert run_with_stops(advance, store.fact_table().path) >= 2
+
+    rebuilt = silver_orders(scan_layer(spark, str(bronze), BRONZE))
+    assert values(silver.read()) == values(rebuilt)
+    sales = as_orders(store.read_table(FACT), store.read())
+    assert values(sales, *SILVER.names) == values(rebuilt.where(is_sale()))
+    assert files_of(silver.path, date(2026, 7, 9)) == untouched
+
+
 def test_repairing_twice_equals_repairing_once(spark, tmp_path):
     damaged = read_warehouse(spark, write_tables(tmp_path / "tables", **dirty_tables()))
     once, twice = (ParquetStar(spark, str(tmp_path / name), MONEY) for name in ("once", "twice"))

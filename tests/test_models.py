@@ -49,9 +49,11 @@ def fetch(sql, data_dir):
 
 def test_buyer_estimates_are_within_six_percent(spark, data_dir):
     exact = {row[:2]: row[2:] for row in fetch(EXACT_BUYERS, data_dir)}
-    estimated = {row[:2]: row[2:] for row in values(estimates.approx_distinct_buyers(spark, data_dir))}
+    rows = values(estimates.approx_distinct_buyers(spark, data_dir))
+    estimated = {row[:2]: row[2:] for row in rows}
     assert estimated == {
-        group: (orders, pytest.approx(buyers, rel=0.06)) for group, (orders, buyers) in exact.items()
+        group: (orders, pytest.approx(buyers, rel=0.06))
+        for group, (orders, buyers) in exact.items()
     }
 
 
@@ -63,7 +65,8 @@ def test_quantile_estimates_are_totals_near_the_right_position(spark, data_dir):
         totals = months.pop(month)
         assert n == len(totals)
         for q, value in zip((0.5, 0.9, 0.99), found):
-            assert value in totals[max(math.floor((q - 0.002) * n) - 1, 0) : math.ceil((q + 0.002) * n)]
+            first, last = math.floor((q - 0.002) * n), math.ceil((q + 0.002) * n)
+            assert value in totals[max(first - 1, 0) : last]
     assert not months
 
 
@@ -86,7 +89,8 @@ def test_product_rank_matches_the_exact_solution(spark, data_dir):
             weights[index[source], index[target]] += 1
     weights[weights.sum(axis=1) == 0] = 1
     walk = (weights / weights.sum(axis=1, keepdims=True)).T
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * walk, np.full(len(index), 0.15 / len(index)))
+    size = len(index)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
     scores = dict(values(networks.product_rank(spark, data_dir)))
     assert scores == pytest.approx(dict(zip(index, exact)), rel=1e-3)
 
@@ -116,7 +120,8 @@ def test_the_repeat_horizon_is_61_days_and_needs_no_training_data(spark):
         for day in days[name]
     ]
     found = repeat_purchase.repeat_probabilities(frame(spark, SILVER, rows), cutoff.date())
-    assert values(found) == [("first day", 0.5, True), ("last day", 0.5, True), ("too late", 0.5, False)]
+    expected = [("first day", 0.5, True), ("last day", 0.5, True), ("too late", 0.5, False)]
+    assert values(found) == expected
 
 
 def test_the_forecast_beats_a_flat_one_and_ignores_later_orders(spark, large):
@@ -141,7 +146,8 @@ def test_the_forecast_beats_a_flat_one_and_ignores_later_orders(spark, large):
 def test_segments_are_tight_and_all_in_use(spark, tables):
     customers = segments.customer_segments(spark, tables).toPandas()
     traits = customers[["log_orders", "log_quantity", "log_price"]].to_numpy()
-    points, labels = (traits - traits.mean(axis=0)) / traits.std(axis=0), customers.segment.to_numpy()
+    points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
+    labels = customers.segment.to_numpy()
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None, :] - centres) ** 2).sum(axis=2)
@@ -153,18 +159,21 @@ def test_segments_of_identical_customers(spark):
     rows = [order(name, customer_id=name, quantity=2) for name in "ab"]
     rows += [order("free", unit_price=0.0), order("unpriced", unit_price=float("nan"))]
     found = values(segments.segment_customers(frame(spark, SILVER, rows)))
-    assert found == [(name, 0, pytest.approx(math.log(2)), pytest.approx(math.log(10)), 0) for name in "ab"]
+    traits = 0, pytest.approx(math.log(2)), pytest.approx(math.log(10))
+    assert found == [(name, *traits, 0) for name in "ab"]
 
 
 def test_recommendations_are_new_complete_and_better_than_best_sellers(spark, large, data_dir):
-    sql = """SELECT DISTINCT customer_id, product_id, order_date < DATE '2026-03-01' FROM silver_orders
+    sql = """SELECT DISTINCT customer_id, product_id, order_date < DATE '2026-03-01'
+        FROM silver_orders
         WHERE product_id IS NOT NULL AND order_date IS NOT NULL"""
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for customer, product, in_history in fetch(sql, data_dir):
         (owned if in_history else later)[customer].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
-    for customer, place, product in values(recommendations.product_recommendations(spark, data_dir)):
+    recommended = recommendations.product_recommendations(spark, data_dir)
+    for customer, place, product in values(recommended):
         offered[customer].append(product)
         assert place == len(offered[customer]) and product in buyers and customer in owned
 
@@ -199,7 +208,8 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         "no number": ("price", {"unit_price": float("nan")}),
         "at night": ("timing", {"order_ts": july(4, 3)}),
     }
-    rows += [rows[n] | {"order_id": name} | odd for n, (name, (_, odd)) in enumerate(planted.items())]
+    for n, (name, (_, odd)) in enumerate(planted.items()):
+        rows.append(rows[n] | {"order_id": name} | odd)
     rows.append(rows[0] | {"order_id": "sparse", "product_id": None, "order_ts": None})
     scored = anomalies.score_orders(frame(spark, SILVER, rows)).orderBy(F.desc("score")).collect()
     assert len(scored) == len(rows)

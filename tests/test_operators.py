@@ -13,7 +13,7 @@ from orderlake.operators import baskets, graph, skew
 from orderlake.operators.ordered import exact_percentiles, running, value_frequencies
 from orderlake.operators.sampling import stratified_sample
 from orderlake.operators.sessions import summarise_sessions
-from tests.support import NOON, frame, values
+from tests.support import NOON, executed_plan, frame, settings, values
 
 
 @pytest.fixture(autouse=True)
@@ -27,7 +27,10 @@ def skewed():
     """Rows of key, position and value, a third under one key and a quarter under the null key."""
     rng = random.Random(1)
     groups = ["hot"] * 4000 + [None] * 3000 + [f"k{rng.randrange(900)}" for _ in range(5000)]
-    rows = [(key, at, rng.choice([None, 7, 7, rng.randrange(-500, 9000)])) for at, key in enumerate(groups)]
+    rows = [
+        (key, at, rng.choice([None, 7, 7, rng.randrange(-500, 9000)]))
+        for at, key in enumerate(groups)
+    ]
     rng.shuffle(rows)
     return rows
 
@@ -97,8 +100,30 @@ def test_sessions_of_ordinary_and_hot_keys(spark, skewed):
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_in_a_large_table_spreads_hot_keys_over_tasks(spark, skewed, how):
+    labels = {key: f"label of {key}" for key in ["hot", None, *(f"k{n}" for n in range(800))]}
+    rows = frame(spark, "key string, at int, value int", skewed)
+    table = frame(spark, "key string, label string", labels.items())
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = skew.lookup(rows, table, ["key"], how, spread_by="at")
+        found = values(joined.withColumn("task", F.spark_partition_id()), "at", "label", "task")
+    expected = [(at, labels.get(key)) for key, at, _ in skewed if how == "left" or key in labels]
+    assert [(at, label) for at, label, _ in found] == sorted(expected)
+    assert max(Counter(task for *_, task in found).values()) < len(skewed) / 5
+
+
+def test_a_lookup_in_a_small_table_shuffles_nothing(spark, skewed):
+    rows = frame(spark, "key string, at int, value int", skewed)
+    table = frame(spark, "key string, label string", [("hot", "found")])
+    joined = skew.lookup(rows, table, ["key"], spread_by="at")
+    assert "hashpartitioning" not in executed_plan(joined)
+
+
 def test_tiled_join_finds_every_match_once(spark):
-    left = [(key, n) for key, size in {"crowded": 9, "small": 2, "alone": 1}.items() for n in range(size)]
+    sizes = {"crowded": 9, "small": 2, "alone": 1}
+    left = [(key, n) for key, size in sizes.items() for n in range(size)]
     right = [(key, n) for key, size in {"crowded": 50, "small": 3}.items() for n in range(size)]
     sides = frame(spark, "key string, a int", left), frame(spark, "key string, b int", right)
     expected = [(key, a, b) for key, a in left for other, b in right if key == other]
@@ -158,6 +183,14 @@ def test_frequent_sets_over_small_and_large_baskets(spark, monkeypatch, min_bask
     assert mine(spark, contents, min_baskets, max_size) == expected
 
 
+def test_frequent_sets_over_more_large_baskets_than_one_word_holds(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "SMALL_BASKET_ITEMS", 3)
+    rng = random.Random(6)
+    contents = [sorted(rng.sample(range(9), rng.randint(2, 6))) for _ in range(300)]
+    counts = Counter(s for items in contents for size in (2, 3) for s in combinations(items, size))
+    assert mine(spark, contents, 25, 3) == sorted((s, n) for s, n in counts.items() if n >= 25)
+
+
 def test_huge_baskets_are_counted_without_listing_their_pairs(spark):
     everything = list(range(60_000))
     contents = [everything, everything, [1, 2, 3], *([item] for item in everything)]
@@ -171,7 +204,9 @@ def test_connected_components_of_a_chain_a_star_and_strays(spark):
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(800, 999))]
     links += [(1, 2), (2, 1), (1, 2), (3, 3)]
     nodes = [(node,) for node in {0, *(end for link in links for end in link)}]
-    found = graph.connected_components(frame(spark, "n int", nodes), frame(spark, "x int, y int", links))
+    found = graph.connected_components(
+        frame(spark, "n int", nodes), frame(spark, "x int, y int", links)
+    )
     groups = [[0], [1, 2], [3], range(100, 700), range(800, 1000)]
     assert values(found) == [(node, group[0], len(group)) for group in groups for node in group]
 
@@ -191,7 +226,8 @@ def test_page_rank_is_within_tolerance_of_the_exact_solution(spark, monkeypatch,
     exact = np.linalg.solve(np.eye(size) - 0.85 * steps.T, np.full(size, 0.15 / size))
 
     nodes = frame(spark, "n int", [(node,) for node in range(size)])
-    edges = frame(spark, "source int, target int, weight long", [(*e, w) for e, w in weights.items()])
+    weighted = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, "source int, target int, weight long", weighted)
     scores = [score for _, score in values(graph.page_rank(nodes, edges))]
     assert scores == pytest.approx(exact, rel=1e-3)
     assert sum(scores) == pytest.approx(1, abs=1e-12)

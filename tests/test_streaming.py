@@ -101,7 +101,9 @@ def read_sales(spark, path):
     ],
     ids="silver star hourly customers velocity double-submits sessions health".split(),
 )
-def test_batches_out_of_order_and_stops_after_every_write(spark, feed, tmp_path, job, read, expected):
+def test_batches_out_of_order_and_stops_after_every_write(
+    spark, feed, tmp_path, job, read, expected
+):
     rows = dirty_tables(seed=1)
     data_dir, messages = write_tables(tmp_path / "tables", **rows), rows["order_messages"]
     needs_catalogue = job is totals.maintain_hourly_sales
