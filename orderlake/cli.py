@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas, scratch
-from orderlake.operators.inspection import preview_layer
+from orderlake.operators.inspection import counted, preview_layer
 from orderlake.orders.checkout import generate_checkouts
 from orderlake.plans.loads.gold import rebuild_gold
 from orderlake.plans.loads.publishing import publish_checkouts
@@ -27,7 +27,7 @@ from orderlake.plans.maintenance.star import upsert_sales
 from orderlake.queries import find_queries
 from orderlake.session import build_session, object_store_settings
 from orderlake.sources.database import Database
-from orderlake.sources.lake import replace_layer, scan_layer, silver_table
+from orderlake.sources.lake import scan_layer, silver_table
 from orderlake.sources.stars import (
     CatalogStar,
     DatabaseStar,
@@ -316,9 +316,13 @@ def _salvage(spark, args):
     "query",
     _option("name", choices=sorted(find_queries()), metavar="NAME", help="one of %(choices)s"),
     _path("--tables", "folder that holds the tables as <name>.parquet"),
-    _option("--output", metavar="PATH", help="store the result here instead of showing its top"),
+    _option("--output", metavar="PATH", help="a new folder for the whole result"),
 )
 def _query(spark, args):
     """Run an audit, report or model on a folder of tables."""
     rows = find_queries()[args.name](spark, args.tables)
-    return {"rows": replace_layer(rows, args.output)} if args.output else rows
+    if not args.output:
+        return rows
+    rows, written = counted(rows)
+    rows.write.parquet(args.output)
+    return {"rows": written()}

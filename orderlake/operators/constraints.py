@@ -101,11 +101,11 @@ def check_unique(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
 def check_references(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     """Count the rows whose foreign key points to no row, and the distinct ``missing_keys``.
 
-    Keys are counted before the join, so a key held by many rows reaches it only once.
+    Both sides are reduced before the join, so a key held by many rows reaches it only once.
     """
     return union_all(
         _value_counts(tables[spec.name], column)
-        .join(tables[parent], column, "left_anti")
+        .join(tables[parent].select(column).distinct(), column, "left_anti")
         .select(
             *_labels(spec, column),
             sum_or_zero("count").alias("violations"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake import scratch
 from orderlake.functions.keys import KEYS_PER_HASH, key_block, surrogate_key
 from orderlake.operators.frames import join_on
 from orderlake.operators.inspection import layer_counts
@@ -55,12 +56,12 @@ def missing_members(rows: DataFrame, dimension: Dimension, table: DataFrame) ->
     """
     identity, key = list(dimension.identity), F.col(dimension.key)
     wanted = distinct_members(rows, dimension).withColumn("_block", surrogate_key(*identity))
-    known = join_on(table, wanted, identity, "left_semi")
+    wanted = scratch.materialize(wanted, "members")
+    known = join_on(table.select(*identity).distinct(), wanted, identity, "left_semi")
     taken = (
-        table.withColumn("_block", key_block(key))
+        table.groupBy(key_block(key).alias("_block"))
+        .agg(F.max(key - key_block(key) + 1).alias("_taken"))
         .join(wanted, "_block", "left_semi")
-        .groupBy("_block")
-        .agg(F.max(key - F.col("_block") + 1).alias("_taken"))
     )
     placed = join_on(wanted, known, identity, "left_anti").join(taken, "_block", "left")
     return _assign_keys(placed.fillna({"_taken": 0}), dimension)

@@ -128,14 +128,15 @@ def _transitions(vertices: DataFrame, edges: DataFrame, edge_count: int) -> Data
     """
     sources = vertices.select(F.col("node").alias("source"), "outgoing", "lanes")
     targets = vertices.select(F.col("node").alias("target"), F.col("lanes").alias("target_lanes"))
-    links = edges.join(sources, "source").select(
+    links = lookup(edges, sources, ["source"], "inner", spread_by="target").select(
         F.col("source").alias("node"),
         draw(F.col("lanes"), "target").alias("lane"),
         "target",
         (F.col("weight") / F.col("outgoing")).alias("share"),
     )
     loops = targets.withColumns({"node": F.col("target"), "lane": F.lit(0)})
-    transitions = links.join(targets, "target").unionByName(loops, allowMissingColumns=True)
+    links = lookup(links, targets, ["target"], "inner", spread_by="node", like=edges)
+    transitions = links.unionByName(loops, allowMissingColumns=True)
     worthwhile = max(math.ceil(edge_count / _MIN_EDGES_PER_TASK), 2)
     tasks = min(worthwhile, shuffle_partitions(edges.sparkSession))
     return transitions.repartition(tasks, "node", "lane").sortWithinPartitions("node", "lane")

@@ -9,6 +9,7 @@ from orderlake.functions.counts import ceil_div
 from orderlake.functions.keys import draw
 from orderlake.operators.frames import join_on
 from orderlake.operators.ordered import running
+from orderlake.operators.skew import lookup
 from orderlake.sources.lake import scan_layer
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -41,7 +42,7 @@ def compact_layer(
 
     # A row's place in its source file spreads even identical rows, and is the same on a retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    placed = join_on(source.withColumn("place", place), numbered, [partition_by])
+    placed = lookup(source.withColumn("place", place), numbered, [partition_by], spread_by="place")
     file_number = F.col("through") - 1 - draw(F.col("planned"), "place")
     one_task_per_file = placed.repartitionById(totals["files"] or 1, file_number.cast("int"))
     one_task_per_file.select(*schema.names).write.partitionBy(partition_by).parquet(target_path)

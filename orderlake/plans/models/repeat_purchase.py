@@ -1,4 +1,4 @@
-"""Which customers will buy again: logistic regression on earlier snapshots of the history."""
+"""Which customers will buy again: logistic regression on an earlier snapshot of the history."""
 
 from datetime import date
 
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from orderlake import scratch
 from orderlake.sources.tables import read_table
 
-# Training on several periods keeps one season from setting the odds.
-_TRAINING_SNAPSHOTS = 3
 # Coefficients are cut to this many places, so that the order of summation cannot show in them.
 _COEFFICIENT_PLACES = 6
 
@@ -19,8 +17,9 @@ _COEFFICIENT_PLACES = 6
 def repeat_probabilities(silver: DataFrame, cutoff: date, horizon_days: int = 61) -> DataFrame:
     """Each earlier customer's chance to order within the horizon, and whether they ``bought``.
 
-    The model and its inputs use only orders dated before ``cutoff``. It learns from snapshots taken
-    whole horizons earlier, whose outcomes are known by then.
+    The model and its inputs use only orders dated before ``cutoff``. It learns from a snapshot
+    taken one horizon earlier, the latest whose outcome is known by then. Older snapshots would rank
+    customers no better, and would bring in the odds of another season.
     """
     day = F.col("day")
     orders = silver.select("customer_id", F.datediff("order_date", F.lit(cutoff)).alias("day"))
@@ -50,12 +49,11 @@ def repeat_purchase_model(
 
 
 def _snapshots(active_days: DataFrame, horizon: int) -> DataFrame:
-    """Each customer's ``features`` as of day 0 and earlier days, and the ensuing ``label``."""
-    moments = [-horizon * back for back in range(_TRAINING_SNAPSHOTS + 1)]
+    """Each customer's ``features`` as of day 0 and a horizon before, and the ensuing ``label``."""
     ago = F.col("as_of") - F.col("day")
     past = F.when(ago > 0, ago)
     customers = (
-        active_days.withColumn("as_of", F.explode(F.lit(moments)))
+        active_days.withColumn("as_of", F.explode(F.lit([0, -horizon])))
         .groupBy("customer_id", "as_of")
         .agg(
             F.min(past).alias("recency"),

@@ -113,7 +113,7 @@ def category_growth(star: Star, catalogue: DataFrame) -> DataFrame:
 def export_sales(star: Star, catalogue: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` by one flat row per sale, partitioned by year and month; return its scan."""
     # The catalogue is joined to the dimension, which spares the facts a join of their own.
-    products = with_catalogue(star[PRODUCT.name], catalogue, "product_name", "category")
+    products = with_catalogue(star[PRODUCT.name].distinct(), catalogue, "product_name", "category")
     named_star = {**star, PRODUCT.name: scratch.materialize(products, "products")}
     wide = sales(named_star, *_WIDE_COLUMNS).withColumnsRenamed(WAREHOUSE_COLUMNS)
     replace_layer(wide, path, "cal_year", "cal_month")

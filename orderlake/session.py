@@ -24,6 +24,8 @@ _STARTUP_SETTINGS = {
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every shuffled part of a dimension proves this small, facts join it without a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 _LOCAL_DEFAULTS = {

@@ -1,5 +1,6 @@
 """Layers of the lake: partitioned Parquet folders that any Parquet reader can use."""
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -40,6 +41,7 @@ def replace_layer(rows: DataFrame, path: str, *partition_by: str, rebalance: boo
     Rebalancing gathers a small partition in one file and spreads a large one over many tasks. It
     costs a shuffle, which rows that are already grouped by partition can do without.
     """
+    _check_replaceable(rows.sparkSession, path, partition_by)
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     rows, written = counted(rows)
@@ -48,6 +50,16 @@ def replace_layer(rows: DataFrame, path: str, *partition_by: str, rebalance: boo
     return written()
 
 
+def append_files(writer: DataFrameWriter, path: str) -> None:
+    """Add Parquet files to a folder, without those that a killed writer left uncommitted there.
+
+    Hadoop's committer publishes all finished tasks with its attempt number, whichever job they
+    belong to, so every append takes a number of its own.
+    """
+    attempt = secrets.randbelow(2**31)
+    writer.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
+
+
 def partition_name(value: Column) -> Column:
     """A date as it is spelled in the name of its partition's folder."""
     return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
@@ -106,7 +118,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
-        self._writer(rows).parquet(self.path, mode="append")
+        append_files(self._writer(rows), self.path)
 
     def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may read this table, the whole content of the named partitions."""
@@ -194,6 +206,15 @@ def silver_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, SILVER, "order_date")
 
 
+def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Keep a mistyped path from costing a stream's output or anything that is not such a layer."""
+    own = ("part-", *(f"{column}=" for column in partition_by))
+    if foreign := [name for name in files.names(spark, path) if not name.startswith(own)]:
+        raise FileExistsError(f"{path} is not replaced, because it holds {foreign[0]}")
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        raise FileExistsError(f"{path} is not replaced, because a stream writes it")
+
+
 def _scan(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
     # Left to itself, Spark starts a task for every date folder that it lists.
     tasks = str(shuffle_partitions(spark))

@@ -13,6 +13,7 @@ from orderlake.operators.inspection import counted
 from orderlake.schemas import MESSAGE
 from orderlake.sources import files
 from orderlake.sources.inbox import stream_files
+from orderlake.sources.lake import append_files
 
 ORDER_TOPIC = "orders"
 
@@ -92,7 +93,7 @@ class FolderTopic:
             }
         )
         placed, written = counted(placed.select(*MESSAGE.names))
-        placed.write.parquet(self.path, mode="append")
+        append_files(placed.write, self.path)
         return written()
 
     def _scan(self, spark: SparkSession) -> DataFrame:

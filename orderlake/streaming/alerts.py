@@ -16,7 +16,7 @@ from orderlake import scratch
 from orderlake.functions.times import in_micros, micros_between
 from orderlake.operators.ordered import running
 from orderlake.schemas import record
-from orderlake.sources.lake import scan_if_present
+from orderlake.sources.lake import append_files, scan_if_present
 from orderlake.sources.tables import order_topic
 from orderlake.sources.topic import Topic
 from orderlake.streaming.event_log import EventLog, timed_orders
@@ -121,7 +121,7 @@ def _watch(
     def inspect(batch: Batch) -> None:
         earlier = log.near(batch.rows, keys, reach).withColumn("is_new", F.lit(False))
         alerts = detect(batch.rows.withColumn("is_new", F.lit(True)).unionByName(earlier))
-        alerts.hint("rebalance").write.parquet(f"{path}/alerts", mode="append")
+        append_files(alerts.hint("rebalance").write, f"{path}/alerts")
         log.add(batch.rows)
 
     return for_each_batch(orders, inspect, run)

@@ -11,6 +11,7 @@ from orderlake import scratch
 from orderlake.functions.calendar import days_between
 from orderlake.functions.times import interval
 from orderlake.operators.sessions import activity_spans, merge_spans
+from orderlake.operators.skew import lookup
 from orderlake.schemas import record
 from orderlake.sources.lake import PartitionedTable, partitions_of, scan_if_present
 from orderlake.sources.tables import order_topic
@@ -99,7 +100,8 @@ def _count_sessions(spans: DataFrame, log: EventLog) -> DataFrame:
     start, end = F.col("session_start"), F.col("session_end")
     sessions = spans.groupBy(*_IDENTITY).agg(F.max("span_end").alias("session_end"))
     by_day = sessions.select("*", days_between(start, end).alias("day"))
-    events = log.on_days(by_day, "day").join(by_day, ["customer_id", "day"])
+    logged = log.on_days(by_day, "day")
+    events = lookup(logged, by_day, ["customer_id", "day"], "inner", spread_by="order_id")
     counts = (
         events.where(F.col("order_ts").between(start, end))
         .groupBy(*sessions.columns)

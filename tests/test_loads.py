@@ -101,6 +101,14 @@ def test_a_silver_rebuild_leaves_no_date_of_an_earlier_run(spark, tmp_path):
     assert values(scan_layer(spark, path, SILVER)) == [tuple(row.values()) for row in expected]
 
 
+@pytest.mark.parametrize("content", ["bronze/part-0.parquet", "_spark_metadata/0"])
+def test_a_rebuild_does_not_replace_a_folder_that_is_no_batch_layer(spark, tmp_path, content):
+    write_rows(tmp_path / "lake" / content, BRONZE, [])
+    with pytest.raises(FileExistsError):
+        rebuild_silver(spark, stored(tmp_path, BRONZE, [landed("a")]), str(tmp_path / "lake"))
+    assert (tmp_path / "lake" / content).exists()
+
+
 def test_facts_share_a_key_exactly_when_they_share_the_member(spark, tables):
     facts = gold.silver_to_gold(spark, tables)
     builders = gold.build_dim_customer, gold.build_dim_product, gold.build_dim_date

@@ -80,6 +80,14 @@ def test_a_partition_lost_in_the_middle_of_a_rewrite_is_restored(spark, tmp_path
     assert restored == [("bystander", july(1)), ("changed", july(1, 8))]
 
 
+def test_a_merge_does_not_publish_what_a_killed_merge_left_uncommitted(spark, tmp_path):
+    silver = silver_with(spark, tmp_path, order("old", july(1)))
+    finished_task = tmp_path / "_temporary" / "0" / "task_202607020000_0001_m_000000"
+    write_rows(finished_task / "order_date=2026-07-02" / "part-0.parquet", SILVER, [order("new")])
+    merge_bronze(silver, frame(spark, BRONZE, [landed("new", july(2))]))
+    assert values(silver.read(), "order_id") == [("new",), ("old",)]
+
+
 def test_a_backfill_restates_its_range_only(spark, tmp_path):
     silver = silver_with(
         spark, tmp_path, order("outside", july(1)), order("undated", None), order("stale", july(3))
