@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas, scratch
+from orderlake.operators.constraints import enforce
 from orderlake.operators.inspection import counted, preview_layer
-from orderlake.orders.checkout import generate_checkouts
+from orderlake.orders.checkout import demo_catalogue, generate_checkouts
+from orderlake.orders.star import SPECS, Star
 from orderlake.plans.loads.gold import rebuild_gold
 from orderlake.plans.loads.publishing import publish_checkouts
 from orderlake.plans.loads.refresh import Retry, refresh, replay
@@ -24,8 +26,9 @@ from orderlake.plans.maintenance.incremental import follow_bronze
 from orderlake.plans.maintenance.salvage import republish
 from orderlake.plans.maintenance.silver import backfill_dates, merge_bronze
 from orderlake.plans.maintenance.star import upsert_sales
-from orderlake.queries import find_queries
+from orderlake.queries import find_queries, find_reports, required
 from orderlake.session import build_session, object_store_settings
+from orderlake.sources import files
 from orderlake.sources.database import Database
 from orderlake.sources.lake import scan_layer, silver_table
 from orderlake.sources.stars import (
@@ -53,6 +56,16 @@ _STREAMS = {
     "dead-letters": dead_letters.route_messages,
 }
 
+# The tables that reports take, by the name of their parameter.
+_REPORT_TABLES = {
+    "checkouts": schemas.CHECKOUT,
+    "catalogue": schemas.CATALOGUE,
+    "messages": schemas.MESSAGE,
+    "bronze": schemas.BRONZE,
+    "silver": schemas.SILVER,
+}
+_REPORTS = find_reports([*_REPORT_TABLES, "star", "cutoff"])
+
 Option = Callable[[ArgumentParser], object]
 Command = Callable[[SparkSession, Namespace], object]
 
@@ -156,6 +169,21 @@ def _target(spark: SparkSession, args: Namespace) -> StarTarget:
     return ParquetStar(spark, args.star) if args.star else DatabaseStar(_database(args))
 
 
+def _stored_star(spark: SparkSession, path: str) -> Star:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there is no star in {path}")
+    return ParquetStar(spark, path).read()
+
+
+def _shown_or_stored(rows: DataFrame, path: str | None) -> DataFrame | dict[str, int]:
+    if not path:
+        return rows
+    rows, written = counted(rows)
+    rows.write.parquet(path)
+    return {"rows": written()}
+
+
+_RESULT = _option("--output", metavar="PATH", help="a new folder for the whole result")
 _BRONZE, _SILVER, _CATALOGUE = _path("--bronze"), _path("--silver"), _path("--catalogue")
 _OUTPUT, _STAR, _NAME = _path("--output"), _path("--star"), _option("--name", required=True)
 
@@ -168,10 +196,16 @@ def _publish(spark, args):
     return {"delivered": publish_checkouts(checkouts, catalogue, _topic(args))}
 
 
-@_command("generate", _CATALOGUE, _option("--count", type=int, default=100), _topic_options)
+@_command(
+    "generate",
+    _option("--catalogue", metavar="PATH", help="a few invented products if left out"),
+    _option("--count", type=int, default=100),
+    _topic_options,
+)
 def _generate(spark, args):
     """Publish synthetic orders that start at the present time."""
-    catalogue = scan_layer(spark, args.catalogue, schemas.CATALOGUE)
+    path = args.catalogue
+    catalogue = scan_layer(spark, path, schemas.CATALOGUE) if path else demo_catalogue(spark)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     checkouts = generate_checkouts(catalogue, args.count, now)
     return {"delivered": publish_checkouts(checkouts, catalogue, _topic(args))}
@@ -258,6 +292,12 @@ def _load_version(spark, args):
     load_version(silver, VersionedStar(spark, args.star), args.name)
 
 
+@_command("check", _STAR)
+def _check(spark, args):
+    """Fail if a stored star breaks any declared constraint."""
+    enforce(_stored_star(spark, args.star), SPECS)
+
+
 @_command("merge", _BRONZE, _SILVER)
 def _merge(spark, args):
     """Merge bronze rows into stored silver."""
@@ -316,13 +356,29 @@ def _salvage(spark, args):
     "query",
     _option("name", choices=sorted(find_queries()), metavar="NAME", help="one of %(choices)s"),
     _path("--tables", "folder that holds the tables as <name>.parquet"),
-    _option("--output", metavar="PATH", help="a new folder for the whole result"),
+    _RESULT,
 )
 def _query(spark, args):
-    """Run an audit, report or model on a folder of tables."""
-    rows = find_queries()[args.name](spark, args.tables)
-    if not args.output:
-        return rows
-    rows, written = counted(rows)
-    rows.write.parquet(args.output)
-    return {"rows": written()}
+    """Run a query on a folder of tables."""
+    return _shown_or_stored(find_queries()[args.name](spark, args.tables), args.output)
+
+
+@_command(
+    "report",
+    _option("name", choices=sorted(_REPORTS), metavar="NAME", help="one of %(choices)s"),
+    *(_option(f"--{name}", metavar="PATH") for name in (*_REPORT_TABLES, "star")),
+    _option("--cutoff", type=date.fromisoformat, metavar="DATE", help="first date to predict"),
+    _RESULT,
+)
+def _report(spark, args):
+    """Run an audit, report or model on the lake's own layers."""
+    report = _REPORTS[args.name]
+    inputs = {name: getattr(args, name) for name in required(report)}
+    for name, given in inputs.items():
+        if given is None:
+            raise SystemExit(f"{args.name} needs --{name}")
+        if name in _REPORT_TABLES:
+            inputs[name] = scan_layer(spark, given, _REPORT_TABLES[name])
+        elif name == "star":
+            inputs[name] = _stored_star(spark, given)
+    return _shown_or_stored(report(**inputs), args.output)

@@ -70,8 +70,9 @@ def conform_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Text is never cut. ``check_bounds`` tells beforehand what would be lost or refused.
     """
-    present = [column for column in spec.schema if column.name in rows.columns]
-    return rows.withColumns({c.name: F.col(c.name).try_cast(c.dataType) for c in present})
+    types = {column.name: column.dataType for column in rows.schema}
+    differing = [c for c in spec.schema if types.get(c.name, c.dataType) != c.dataType]
+    return rows.withColumns({c.name: F.col(c.name).try_cast(c.dataType) for c in differing})
 
 
 def check_bounds(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:

@@ -2,24 +2,41 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.keys import draw, format_customer_id
 from orderlake.functions.money import order_total
 from orderlake.functions.payloads import encode_json
 from orderlake.functions.times import format_event_time, in_micros
+from orderlake.operators.frames import stack_rows
 from orderlake.operators.ordered import running
 from orderlake.operators.skew import lookup
-from orderlake.schemas import CHECKOUT, ORDER
+from orderlake.schemas import CATALOGUE, CHECKOUT, ORDER
 
 _MAX_QUANTITY = 5
 
+# Invented products: id, name, category and price.
+_DEMO_PRODUCTS = (
+    ("P001", "Touring bicycle", "Sports", 890),
+    ("P002", "Rain jacket", "Clothing", 120),
+    ("P003", "Reading lamp", "Home", 45),
+    ("P004", "Notebook", "Office", 6),
+)
 
-def price_checkouts(checkouts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The wire fields of every checkout whose product is listed, at its list price."""
-    prices = catalogue.select("product_id", "price")
-    return lookup(checkouts, prices, ["product_id"], "inner", spread_by="order_id").select(
+
+def demo_catalogue(spark: SparkSession) -> DataFrame:
+    """A small catalogue from which to generate orders when no real one is at hand."""
+    products = stack_rows(dict(zip(CATALOGUE.names, product)) for product in _DEMO_PRODUCTS)
+    return spark.range(1).select(products).to(CATALOGUE)
+
+
+def price_checkouts(
+    checkouts: DataFrame, catalogue: DataFrame, *, keep_unlisted: bool = False
+) -> DataFrame:
+    """The wire fields of checkouts at list price. Unlisted products are dropped or unpriced."""
+    prices, how = catalogue.select("product_id", "price"), "left" if keep_unlisted else "inner"
+    return lookup(checkouts, prices, ["product_id"], how, spread_by="order_id").select(
         "order_id",
         format_customer_id(F.col("customer_no")).alias("customer_id"),
         "product_id",

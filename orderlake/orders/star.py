@@ -102,14 +102,14 @@ def describe(facts: DataFrame, star: Star, *columns: str) -> DataFrame:
 def sales(star: Star, *columns: str) -> DataFrame:
     """The named fact and dimension columns, one row per order, of a star with repeated rows.
 
-    A name that the fact has is taken from the fact. Only the needed columns pass through the
-    shuffle that removes repeats.
+    A name that the fact has is taken from the fact, and money comes as decimals however it is
+    stored. Only the needed columns pass through the shuffle that removes repeats.
     """
     own = [name for name in columns if name in FACT_SPEC.schema.names]
     foreign = [name for name in columns if name not in own]
     keys = [dimension.key for dimension, _ in _by_dimension(star, foreign)]
     facts = star[FACT].select(*dict.fromkeys(["order_id", *keys, *own])).distinct()
-    return describe(facts, star, *foreign).select(*columns)
+    return describe(conform_types(facts, FACT_SPEC), star, *foreign).select(*columns)
 
 
 def member_sales(star: Star, attribute: str, *groups: str) -> DataFrame:

@@ -23,12 +23,13 @@ _SHRINKAGE_BUYERS = 5
 _RANKS_PER_CHUNK = 1_000
 
 
-def recommend(history: DataFrame, places: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(silver: DataFrame, places: int = 10, neighbours: int = 20) -> DataFrame:
     """For each customer, the best ``places`` products that they have not ordered, or all such.
 
     The model keeps the closest ``neighbours`` of each product. Every product that is no neighbour
     of a customer's own scores zero, and those follow in order of popularity.
     """
+    history = silver.where(F.isnotnull("product_id"))
     owned = scratch.materialize(history.groupBy(*_OWNERSHIP).count(), "owned")
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
     buyers = scratch.materialize(buyers, "buyers")
@@ -51,7 +52,7 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten new products for each customer, learned from silver's orders before ``cutoff``."""
     silver = read_table(spark, data_dir, "silver_orders")
-    return recommend(silver.where(F.isnotnull("product_id") & (F.col("order_date") < cutoff)))
+    return recommend(silver.where(F.col("order_date") < cutoff))
 
 
 def _neighbours(history: DataFrame, buyers: DataFrame, size: int) -> DataFrame:

@@ -226,3 +226,14 @@ FROM (
     FROM silver_orders ANTI JOIN product_catalog USING (product_id)
     WHERE product_id IS NOT NULL GROUP BY product_id
 ) sold"""
+
+CHECKOUT_FATES = f"""
+SELECT placed_at::DATE AS order_date,
+       CASE WHEN price IS NULL THEN 'unlisted'
+            WHEN customer_no IS NULL THEN 'no_customer_id'
+            WHEN coalesce(quantity, 0) <= 0 THEN 'bad_quantity'
+            WHEN price < 0 THEN 'bad_price'
+            WHEN placed_at IS NULL THEN 'no_time'
+            ELSE 'sale' END AS fate,
+       count(*) AS orders, {total("price::DECIMAL(24, 2) * quantity")} AS value
+FROM (SELECT DISTINCT * FROM checkouts) LEFT JOIN product_catalog USING (product_id) GROUP BY ALL"""

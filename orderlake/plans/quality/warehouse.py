@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import sum_money
 from orderlake.operators import constraints
 from orderlake.operators.dimensions import distinct_members
-from orderlake.orders.star import DIMENSIONS, FACT, SPECS, Star, as_orders, is_sale, typed_sales
-from orderlake.schemas import SILVER
+from orderlake.orders.star import DIMENSIONS, FACT, SPECS, Star, is_sale, sales, typed_sales
+from orderlake.schemas import ORDER, SILVER
 from orderlake.sources.tables import WAREHOUSE_COLUMNS, WAREHOUSE_PREFIX, read_table, read_warehouse
 
 
@@ -18,7 +18,8 @@ def reconcile(silver: DataFrame, star: Star) -> DataFrame:
     """
     order = F.struct(*(name for name in SILVER.names if name != "order_id"))
     ours = typed_sales(silver).select("order_id", order.alias("silver"))
-    theirs = as_orders(star[FACT].distinct(), star).select("order_id", order.alias("warehouse"))
+    facts = sales(star, *ORDER.names, "date").withColumnRenamed("date", "order_date")
+    theirs = facts.select("order_id", order.alias("warehouse"))
     left, right = F.col("silver"), F.col("warehouse")
     status = (
         F.when(right.isNull(), "only_silver")

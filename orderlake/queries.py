@@ -1,29 +1,50 @@
-"""Finding the library's queries by name."""
+"""Finding the library's queries and reports by name."""
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import plans, streaming
+from orderlake.plans import models, quality, reports
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function whose parameters begin with ``(spark, data_dir)``."""
+    """Every public function that needs exactly ``(spark, data_dir)``."""
+    functions = _public_functions(plans, streaming)
+    return {name: f for name, f in functions.items() if required(f) == ["spark", "data_dir"]}
+
+
+def find_reports(inputs: Collection[str]) -> dict[str, Callable[..., DataFrame]]:
+    """Every audit, report and model that needs only parameters named in ``inputs``."""
+    return {
+        name: function
+        for name, function in _public_functions(quality, reports, models).items()
+        if inspect.signature(function).return_annotation is DataFrame
+        and set(required(function)) <= set(inputs)
+    }
+
+
+def required(function: Callable) -> list[str]:
+    """The names of a function's parameters that have no default."""
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+def _public_functions(*packages: ModuleType) -> dict[str, Callable]:
     modules = [
         importlib.import_module(found.name)
-        for package in (plans, streaming)
+        for package in packages
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

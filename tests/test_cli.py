@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from orderlake import cli
+from orderlake.operators.constraints import ConstraintViolation
 from orderlake.schemas import BRONZE, CATALOGUE, CHECKOUT, MESSAGE, SILVER
 from orderlake.streaming.totals import read_hourly_sales
 from tests.support import NOON, july, landed, message, order, values, write_rows, write_tables
@@ -30,18 +31,19 @@ def test_checkouts_travel_to_the_star_and_later_ones_follow(spark, tmp_path, run
     write_rows(tmp_path / "history", BRONZE, [landed("old", july(1))])
     ingest = "ingest --topic-folder @topic --checkpoint @ingest --drain --bronze @bronze"
     layers = "--bronze @bronze --silver @silver --star @star"
-    to_topic = "--catalogue @catalogue --topic-folder @topic"
 
-    assert run(f"publish --checkouts @checkouts {to_topic}") == {"delivered": 2}
+    publish = "publish --checkouts @checkouts --catalogue @catalogue --topic-folder @topic"
+    assert run(publish) == {"delivered": 2}
     run("add-history --history @history --checkpoint @ingest --name archive")
     run(ingest)
     assert "C0007" in run("inspect --bronze @bronze")
     assert list(run(f"refresh {layers}").values()) == [3, 2, 2, 2, 2, 2]
 
-    assert run(f"generate --count 5 {to_topic}") == {"delivered": 5}
+    assert run("generate --count 5 --topic-folder @topic") == {"delivered": 5}
     run(ingest)
     run(f"advance {layers} --checkpoint @advance")
     assert spark.read.parquet(str(tmp_path / "star" / "fact_sales")).count() == 7
+    run("check --star @star")
     assert "files_after" in run("compact --bronze @bronze --output @compacted")
 
 
@@ -74,6 +76,20 @@ def test_a_dead_letter_is_salvaged_into_the_hourly_sales(spark, tmp_path, run):
     assert values(sales) == [(NOON, "Kitchen", 1, 2, Decimal("10.00"))]
 
 
+def test_reports_and_checks_read_the_star_that_the_pipeline_wrote(spark, tmp_path, run):
+    rows = [order("a", total_amount=1.005), order("b", total_amount=float("nan"))]
+    write_rows(tmp_path / "silver", SILVER, rows)
+    run("gold --silver @silver --star @star")
+    assert run("report calendar_rollup --star @star --output @rollup") == {"rows": 4}
+    rollup = spark.read.parquet(str(tmp_path / "rollup"))
+    assert values(rollup, "orders", "revenue") == [(2, Decimal("1.01"))] * 4
+    assert "|equal |2 " in run("report reconcile --silver @silver --star @star")
+    with pytest.raises(SystemExit, match="needs --catalogue"):
+        run("report best_sellers --star @star")
+    with pytest.raises(ConstraintViolation, match="total_amount fails check_bounds"):
+        run("check --star @star")
+
+
 def test_a_query_is_shown_or_stored(tmp_path, run):
     write_tables(tmp_path / "tables", silver_orders=[order("a", total_amount=99.0)])
     assert "mismatch" in run("query audit_order_totals --tables @tables")

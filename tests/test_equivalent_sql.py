@@ -59,6 +59,7 @@ SQL = {
     "audit_order_totals": quality.WRONG_TOTALS,
     "audit_order_dates": quality.DATE_DRIFT,
     "unlisted_products": quality.CATALOGUE_MISSES,
+    "audit_checkouts": quality.CHECKOUT_FATES,
     "payload_schema_drift": quality.FIELD_USAGE,
     "topic_partition_audit": quality.PARTITION_HEALTH,
     "audit_message_keys": quality.KEY_ROUTING,
