@@ -1,5 +1,7 @@
 """Why revenue moved from one month to the next: volume, price, or the range of products sold."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,13 @@ def monthly_bridge(star: Star, catalogue: DataFrame) -> DataFrame:
     """Per category and month, four effects that add up to the change from ``previous_revenue``.
 
     ``entered`` and ``exited`` come from products that sold in only one of the two months. For the
-    others, ``volume`` values the change in units at the earlier month's mean price, and ``price``
-    is the rest.
+    others, ``volume`` values the change in units at the earlier month's mean price, cut to whole
+    cents for each product, and ``price`` is the rest.
     """
     now, before = F.col("revenue"), F.col("revenue_before")
-    growth = F.try_divide(F.col("units") - F.col("units_before"), F.col("units_before"))
-    volume = sum_money(growth * before)
+    units_before = F.nullifzero("units_before")
+    cents = F.call_function("div", before * 100 * (F.col("units") - units_before), units_before)
+    volume = sum_money(cents * Decimal("0.01"))
     effects = {
         "previous_revenue": sum_money(before),
         "volume": volume,

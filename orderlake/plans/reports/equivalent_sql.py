@@ -258,8 +258,8 @@ WITH monthly AS (
 SELECT coalesce(b.category, a.category) AS category,
        coalesce(b.month_start, a.month_start) AS month_start,
        {total("a.revenue")} AS previous_revenue,
-       coalesce(sum((b.units - a.units) / nullif(a.units, 0) * a.revenue::DOUBLE), 0)
-           ::VARCHAR::DECIMAL(38, 2) AS volume,
+       {total("((a.revenue * 100)::HUGEINT * (b.units - a.units) // nullif(a.units, 0)) * 0.01")}
+           AS volume,
        {total("b.revenue - a.revenue")} - volume AS price,
        {total("if(a.revenue IS NULL, b.revenue, 0)")} AS entered,
        {total("if(b.revenue IS NULL, -a.revenue, 0)")} AS exited,

@@ -1,5 +1,6 @@
 """Spark sessions set up for the library's jobs."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,6 +35,9 @@ _LOCAL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Settings belong to the whole session, so one thread must not take back what another relies on.
+_changing_settings = threading.RLock()
+
 
 def build_session(
     app_name: str = "orderlake",
@@ -85,13 +89,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session has not chosen itself, for one block."""
-    applied = _set_where_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    """Apply those of ``settings`` that the session has not chosen itself, for a short block."""
+    with _changing_settings:
+        applied = _set_where_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL does: on given, dirty and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderlake.operators import skew
@@ -128,12 +130,26 @@ def data_dir(request, tables, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), **rows)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, a few at a time, since one small query leaves most cores idle."""
+    queries = find_queries()
+
+    def compare(name):
+        rows = queries[name](spark, data_dir)
+        if name in ASSIGN_KEYS:
+            rows = rows.drop("customer_key", "product_key", "date_key")
+        assert_matches_sql(rows, SQL[name], data_dir)
+
+    selected = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    rows = find_queries()[name](spark, data_dir)
-    if name in ASSIGN_KEYS:
-        rows = rows.drop("customer_key", "product_key", "date_key")
-    assert_matches_sql(rows, SQL[name], data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SPREAD_HOT_KEYS)
