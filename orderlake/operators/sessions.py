@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import floor_time, interval
-from orderlake.operators.frames import join_on, union_all
-from orderlake.operators.skew import separate_hot_groups
+from orderlake.operators.frames import union_all
+from orderlake.operators.skew import lookup, separate_hot_groups
 
 
 def activity_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
@@ -43,7 +43,10 @@ def summarise_sessions(
     instants = ordinary.withColumns({"span_start": F.col(time), "span_end": F.col(time)})
     hot_spans = merge_spans(activity_spans(hot, keys, time, gap), keys, gap)
     hot_events = hot.withColumn("period", floor_time(F.col(time), gap))
-    labelled = [merge_spans(instants, keys, gap), join_on(hot_events, hot_spans, [*keys, "period"])]
+    labelled = [
+        merge_spans(instants, keys, gap),
+        lookup(hot_events, hot_spans, [*keys, "period"], "inner", spread_by=time),
+    ]
     return union_all(
         part.groupBy(*keys, "session_start").agg(F.max(time).alias("session_end"), *measures)
         for part in labelled

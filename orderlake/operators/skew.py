@@ -40,9 +40,9 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key. Null matches null.
 
     A table under the session's broadcast threshold is left for Spark to broadcast. Beyond it, the
-    rows of a hot key are dealt into lanes by a hash of the column ``spread_by``, and only that
-    key's table rows are copied to every lane. Where ``rows`` is costly to compute, hot keys are
-    looked for in ``like``, a stored table with about the same keys.
+    rows of a hot key are dealt into lanes by the column ``spread_by``, and only that key's table
+    rows are copied to every lane. Where ``rows`` is costly to compute, hot keys are looked for in
+    ``like``, a stored table with about the same keys.
     """
     hot = None if _fits_broadcast(table) else _hot_groups(rows if like is None else like, keys)[0]
     if hot is None:
@@ -52,7 +52,8 @@ def lookup(
     def dealt(side: DataFrame, lane: Column) -> DataFrame:
         return join_on(side, hot, keys, "left").select(*side.columns, lane.alias("_lane"))
 
-    in_one_lane = dealt(rows, draw(lanes, spread_by))
+    # The input partition spreads even identical rows, and is the same when a task runs again.
+    in_one_lane = dealt(rows, draw(lanes, spread_by, F.spark_partition_id()))
     in_every_lane = dealt(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return join_on(in_one_lane, in_every_lane, [*keys, "_lane"], how).drop("_lane")
 

@@ -23,7 +23,6 @@ _STARTUP_SETTINGS = {
 }
 
 _DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every shuffled part of a dimension proves this small, facts join it without a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -52,13 +51,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_where_unset(spark, _DEFAULTS)
-    if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        _set_where_unset(spark, {**_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores})
+    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **recommended_settings(spark)})
     return spark
 
 
+def recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults that suit where this session runs, and that it can still take on."""
+    if not is_local(spark):
+        return dict(_DEFAULTS)
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {**_DEFAULTS, **_LOCAL_DEFAULTS, "spark.sql.shuffle.partitions": cores}
+
+
 def object_store_settings(
     endpoint: str, access_key: str | None = None, secret_key: str | None = None
 ) -> dict[str, str]:

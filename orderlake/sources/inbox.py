@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderlake.session import concurrently
 from orderlake.sources import files
 
 # The file source skips files that are older than this, a week by default.
@@ -43,16 +44,19 @@ class Inbox:
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Deliver ``rows``, or finish or skip the delivery if ``name`` was used before.
 
-        The files are written out of the stream's sight, once, and then moved in one by one.
+        The files are written out of the stream's sight, once, and then each is moved in whole.
         """
         staging = f"{self.path}/staged/{name}"
         if not files.exists(self.spark, f"{staging}/_STAGED"):
             rows.select(*self.schema.names).write.parquet(staging, mode="overwrite")
             files.mark(self.spark, f"{staging}/_STAGED")
         delivered = self._open()
-        for file in files.names(self.spark, staging):
+
+        def move_in(file: str) -> None:
             files.move(self.spark, f"{staging}/{file}", f"{delivered}/{file}")
 
+        concurrently(self.spark, move_in, files.names(self.spark, staging))
+
     def _open(self) -> str:
         delivered = f"{self.path}/delivered"
         files.make_folder(self.spark, delivered)

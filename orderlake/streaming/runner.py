@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake import scratch
-from orderlake.session import default_settings
+from orderlake.session import default_settings, recommended_settings
 from orderlake.sources import files
 
 DEFAULT_INTERVAL = "30 seconds"
@@ -37,7 +37,8 @@ class Run:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream, resuming from the checkpoint if there is one."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with default_settings(spark, _STATE_STORE):
+        # A stream keeps the settings that it starts with, so the session need not keep them.
+        with default_settings(spark, recommended_settings(spark) | _STATE_STORE):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -3,11 +3,12 @@
 import json
 import uuid
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import TimestampType
 
 from orderlake.operators.constraints import ConstraintViolation
 from orderlake.orders.bronze import bronze_orders
@@ -16,7 +17,7 @@ from orderlake.orders.star import DIMENSIONS, FACT, as_orders, build_star
 from orderlake.plans.loads import gold, publishing, refresh, typed, versioned
 from orderlake.plans.loads.refresh import Retry
 from orderlake.plans.loads.silver import rebuild_silver
-from orderlake.schemas import BRONZE, CATALOGUE, CHECKOUT, SILVER
+from orderlake.schemas import BRONZE, CATALOGUE, CHECKOUT, SILVER, record
 from orderlake.sources.database import Database, IncompleteLoad
 from orderlake.sources.lake import scan_layer
 from orderlake.sources.stars import CatalogStar, DatabaseStar, ParquetStar, VersionedStar
@@ -129,6 +130,15 @@ def test_a_star_rebuild_replaces_all_four_tables(spark, tmp_path):
     assert {table: rows.count() for table, rows in star.read().items()} == counts
 
 
+def test_silver_that_another_writer_stored_with_zoned_times_is_read_as_utc(spark, tmp_path):
+    zoned = record(SILVER, order_ts=TimestampType())
+    rows = frame(spark, zoned, [order("a", NOON.replace(tzinfo=timezone.utc))])
+    rows.write.partitionBy("order_date").parquet(str(tmp_path / "silver"))
+    star = ParquetStar(spark, str(tmp_path / "star"))
+    gold.rebuild_gold(spark, str(tmp_path / "silver"), star)
+    assert values(star.read_table(FACT), "order_id", "order_ts") == [("a", NOON)]
+
+
 def test_a_database_load_replaces_tables_and_cuts_no_text(spark, tmp_path, database):
     rows = [order("o" * 300, unit_price=NAN, total_amount=1e300), order("b", product_id=None)]
     silver_path = stored(tmp_path, SILVER, rows)

@@ -100,20 +100,35 @@ def test_sessions_of_ordinary_and_hot_keys(spark, skewed):
     assert Counter(map(tuple, result.collect())) == Counter(expected)
 
 
+@pytest.fixture
+def unaided(spark):
+    """Leave hot keys to the library: Spark neither broadcasts nor splits partitions by itself."""
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, off):
+        yield
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_in_a_large_table_spreads_hot_keys_over_tasks(spark, skewed, how):
+def test_a_lookup_in_a_large_table_spreads_hot_keys_over_tasks(spark, unaided, skewed, how):
     labels = {key: f"label of {key}" for key in ["hot", None, *(f"k{n}" for n in range(800))]}
     rows = frame(spark, "key string, at int, value int", skewed)
     table = frame(spark, "key string, label string", labels.items())
-    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, unaided):
-        joined = skew.lookup(rows, table, ["key"], how, spread_by="at")
-        found = values(joined.withColumn("task", F.spark_partition_id()), "at", "label", "task")
+    joined = skew.lookup(rows, table, ["key"], how, spread_by="at")
+    found = values(joined.withColumn("task", F.spark_partition_id()), "at", "label", "task")
     expected = [(at, labels.get(key)) for key, at, _ in skewed if how == "left" or key in labels]
     assert [(at, label) for at, label, _ in found] == sorted(expected)
     assert max(Counter(task for *_, task in found).values()) < len(skewed) / 5
 
 
+def test_a_lookup_spreads_identical_rows_too(spark, unaided):
+    copies = spark.range(6400, numPartitions=64).select(F.lit("hot").alias("key"))
+    table = frame(spark, "key string, label string", [("hot", "found")])
+    joined = skew.lookup(copies, table, ["key"], spread_by="key")
+    found = Counter(values(joined.withColumn("task", F.spark_partition_id()), "label", "task"))
+    assert {label for label, _ in found} == {"found"}
+    assert found.total() == 6400 and max(found.values()) < 6400 / 3
+
+
 def test_a_lookup_in_a_small_table_shuffles_nothing(spark, skewed):
     rows = frame(spark, "key string, at int, value int", skewed)
     table = frame(spark, "key string, label string", [("hot", "found")])
