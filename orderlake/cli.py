@@ -19,13 +19,16 @@ from orderlake.plans.loads.gold import rebuild_gold
 from orderlake.plans.loads.publishing import publish_checkouts
 from orderlake.plans.loads.refresh import Retry, refresh, replay
 from orderlake.plans.loads.silver import rebuild_silver
+from orderlake.plans.loads.snapshots import rebuild_snapshot
 from orderlake.plans.loads.typed import gated_load
 from orderlake.plans.loads.versioned import load_version
 from orderlake.plans.maintenance.compaction import TARGET_FILE_BYTES, compact_layer
 from orderlake.plans.maintenance.incremental import follow_bronze
 from orderlake.plans.maintenance.salvage import republish
 from orderlake.plans.maintenance.silver import backfill_dates, merge_bronze
-from orderlake.plans.maintenance.star import upsert_sales
+from orderlake.plans.maintenance.star import repair_star, upsert_sales
+from orderlake.plans.quality.bronze import quarantine_rejects
+from orderlake.plans.reports.sales import export_sales
 from orderlake.queries import find_queries, find_reports, required
 from orderlake.session import build_session, object_store_settings
 from orderlake.sources import files
@@ -298,6 +301,33 @@ def _check(spark, args):
     enforce(_stored_star(spark, args.star), SPECS)
 
 
+@_command("repair", _STAR, _OUTPUT)
+def _repair(spark, args):
+    """Write a sound copy of a star that retried loads have damaged to a new folder."""
+    if files.exists(spark, args.output):
+        raise FileExistsError(f"{args.output} exists already")
+    return repair_star(_stored_star(spark, args.star), ParquetStar(spark, args.output))
+
+
+@_command("export", _STAR, _CATALOGUE, _OUTPUT)
+def _export(spark, args):
+    """Replace a flat table of all sales for reporting tools."""
+    catalogue = scan_layer(spark, args.catalogue, schemas.CATALOGUE)
+    return {"rows": export_sales(_stored_star(spark, args.star), catalogue, args.output).count()}
+
+
+@_command("snapshot", _STAR, _OUTPUT)
+def _snapshot(spark, args):
+    """Replace the table of every customer as of every month."""
+    return {"rows": rebuild_snapshot(_stored_star(spark, args.star), args.output).count()}
+
+
+@_command("quarantine", _BRONZE, _OUTPUT)
+def _quarantine(spark, args):
+    """Replace the table of the bronze rows that validation drops."""
+    return {"rows": quarantine_rejects(ingest.read_bronze(spark, args.bronze), args.output)}
+
+
 @_command("merge", _BRONZE, _SILVER)
 def _merge(spark, args):
     """Merge bronze rows into stored silver."""

@@ -4,8 +4,10 @@ from orderlake.orders.equivalent_sql import (
     IS_SALE,
     VALID_BRONZE,
     VALID_MESSAGES,
+    WAREHOUSE_SALES,
     earliest_copies,
     money,
+    total,
 )
 
 
@@ -105,3 +107,17 @@ UNION ALL SELECT 'stopped', 'dim_customer', count(*) FROM wh_dim_customer
 UNION ALL SELECT 'stopped', 'dim_product', count(*) FROM wh_dim_product
 UNION ALL SELECT 'stopped', 'dim_date', count(*) FROM wh_dim_date
 UNION ALL SELECT 'stopped', 'fact_sales', count(*) FROM wh_fact_sales"""
+
+CUSTOMER_MONTHS = f"""
+WITH sold AS (
+    SELECT customer_id, total_amount, date_trunc('month', cal_date)::DATE AS sold_in
+    FROM ({WAREHOUSE_SALES}) WHERE customer_id IS NOT NULL AND cal_date IS NOT NULL
+), months AS (
+    SELECT unnest(generate_series(min(sold_in), max(sold_in), INTERVAL 1 MONTH))::DATE
+           AS month_start FROM sold
+)
+SELECT customer_id, month_start, count(*) FILTER (sold_in = month_start) AS orders,
+       {total("if(sold_in = month_start, total_amount, 0)")} AS revenue,
+       count(*) AS lifetime_orders, {total("total_amount")} AS lifetime_revenue,
+       date_diff('month', max(sold_in), month_start)::INT AS idle_months
+FROM months JOIN sold ON sold_in <= month_start GROUP BY customer_id, month_start"""

@@ -1,6 +1,6 @@
 """What the exact analyses return, as DuckDB SQL. Learned models are tested by their accuracy."""
 
-from orderlake.orders.equivalent_sql import CATEGORISED_ORDERS, components
+from orderlake.orders.equivalent_sql import CATEGORISED_ORDERS, IS_SALE, components
 
 _CLAIMS = """
 SELECT DISTINCT order_id, customer_id FROM bronze_orders
@@ -28,3 +28,21 @@ judged AS (
 )
 SELECT *, if(orders > baseline, 'spike', 'drop') AS kind FROM judged
 WHERE baseline >= 1 AND (orders > 2 * baseline OR 2 * orders < baseline)"""
+
+DROUGHTS = f"""
+WITH sold AS (SELECT product_id, order_date FROM silver_orders WHERE {IS_SALE}),
+shop AS (SELECT order_date, count(*) AS n FROM sold GROUP BY order_date),
+shares AS (
+    SELECT product_id, own / (SELECT sum(n) FROM shop WHERE order_date BETWEEN a AND b) AS share
+    FROM (SELECT product_id, count(*) AS own, min(order_date) AS a, max(order_date) AS b
+          FROM sold GROUP BY product_id)
+), gaps AS (
+    SELECT product_id, lag(order_date) OVER days AS last_sold, order_date AS sold_again
+    FROM (SELECT DISTINCT * FROM sold) WINDOW days AS (PARTITION BY product_id ORDER BY order_date)
+)
+SELECT * FROM (
+    SELECT gaps.*, share * (
+        SELECT sum(n) FROM shop WHERE order_date > last_sold AND order_date < sold_again
+    ) AS expected_orders
+    FROM gaps JOIN shares USING (product_id)
+) WHERE expected_orders >= 6"""

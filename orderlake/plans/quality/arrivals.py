@@ -1,14 +1,15 @@
-"""Audits of when orders arrive: how late, after which outages, and with what second thoughts."""
+"""Audits of when orders arrive: how late, after which outages, and with which corrections."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import scratch
 from orderlake.functions.counts import sum_or_zero
-from orderlake.functions.money import amount
+from orderlake.functions.money import amount, sum_money
 from orderlake.functions.times import floor_time, in_micros, interval, micros_between
+from orderlake.operators.dedup import deduplicate
 from orderlake.operators.frames import flatten_record
 from orderlake.operators.ordered import exact_percentiles, running, value_frequencies
 from orderlake.operators.sessions import activity_spans
@@ -45,11 +46,38 @@ def lateness(messages: DataFrame) -> DataFrame:
     )
 
 
-def silences(messages: DataFrame, longer_than: timedelta = timedelta(hours=1)) -> DataFrame:
+def completeness(messages: DataFrame) -> DataFrame:
+    """What was known of each date's sales at the end of every day that brought more of them.
+
+    An order counts from its first valid message. ``share`` is the part of the date's eventual
+    orders that was in after ``days_later`` days, which tells when its figures can be closed.
+    """
+    day = F.col("order_date")
+    firsts = deduplicate(valid_messages(messages), ["order_id"], ARRIVAL).where(day.isNotNull())
+    days_later = F.greatest(F.datediff(F.col("msg_ts").cast("date"), day), F.lit(0))
+    arrived = firsts.groupBy(day, days_later.alias("days_later")).agg(
+        F.count("*").alias("orders"), sum_money(amount(F.col("total_amount"))).alias("revenue")
+    )
+    eventually = Window.partitionBy(day)
+    so_far = eventually.orderBy("days_later")
+    return arrived.select(
+        day,
+        "days_later",
+        F.sum("orders").over(so_far).alias("known_orders"),
+        F.sum("revenue").over(so_far).alias("known_revenue"),
+        (F.sum("orders").over(so_far) / F.sum("orders").over(eventually)).alias("share"),
+    )
+
+
+def silences(
+    messages: DataFrame,
+    longer_than: timedelta = timedelta(hours=1),
+    normal_delay: timedelta = timedelta(minutes=5),
+) -> DataFrame:
     """The long stretches in which no message arrived, with the messages that were ``held_back``.
 
-    Those state an order time inside the stretch and arrived after it. A silence without any was
-    only a quiet spell in the shop.
+    Those state an order time inside the stretch and arrived after it with more than a normal delay.
+    A silence without any was only a quiet spell in the shop.
     """
     start, end = F.col("silence_start"), F.col("silence_end")
     spans = scratch.materialize(activity_spans(messages, [], "msg_ts", longer_than), "arrivals")
@@ -65,7 +93,9 @@ def silences(messages: DataFrame, longer_than: timedelta = timedelta(hours=1)) -
         "period", floor_time(F.col("order_ts"), longer_than)
     )
     nearby = lookup(placed, covered, ["period"], "inner", spread_by="msg_offset")
-    held = nearby.where(F.col("order_ts").between(start, end) & (F.col("msg_ts") >= end))
+    ordered, arrived = F.col("order_ts"), F.col("msg_ts")
+    is_delayed = (arrived >= end) & (arrived - ordered > interval(normal_delay))
+    held = nearby.where(ordered.between(start, end) & is_delayed)
     by_silence = held.unionByName(covered, allowMissingColumns=True).groupBy(start, end)
     return by_silence.agg(F.count("msg_ts").alias("held_back"))
 
@@ -96,6 +126,11 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(order_topic(data_dir).read_all(spark))
 
 
+def daily_sales_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each date's orders and revenue fill up as the topic's late messages come in."""
+    return completeness(order_topic(data_dir).read_all(spark))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of over an hour in the topic, and how many messages each one held back."""
     return silences(order_topic(data_dir).read_all(spark))

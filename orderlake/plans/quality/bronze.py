@@ -18,11 +18,11 @@ from orderlake.sources.tables import read_table
 REJECTED_ORDER = record(BRONZE, reasons=StringType())
 
 
-def quarantine_rejects(bronze: DataFrame, quarantine_path: str) -> None:
-    """Replace the quarantine by the rows that validation drops, with every rule each breaks."""
+def quarantine_rejects(bronze: DataFrame, quarantine_path: str) -> int:
+    """Replace the quarantine by the invalid rows, with every rule each breaks, and count them."""
     rules = order_rules()
     rejected = bronze.where(~passes(rules)).withColumn("reasons", all_faults(rules))
-    replace_layer(rejected.hint("rebalance"), quarantine_path)
+    return replace_layer(rejected.hint("rebalance"), quarantine_path)
 
 
 def row_fates(bronze: DataFrame) -> DataFrame:

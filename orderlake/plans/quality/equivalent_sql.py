@@ -10,8 +10,10 @@ from orderlake.orders.equivalent_sql import (
     ORDER_COLUMNS,
     TIMED_MESSAGES,
     TYPED_SALES,
+    VALID_BRONZE,
     VALID_MESSAGES,
     WAREHOUSE_SALES,
+    earliest_copies,
     money,
     total,
     whole_sum,
@@ -206,6 +208,7 @@ WITH pauses AS (
 SELECT silence_start, silence_end, count(msg_ts) AS held_back
 FROM pauses LEFT JOIN ({TIMED_MESSAGES})
     ON order_ts BETWEEN silence_start AND silence_end AND msg_ts >= silence_end
+    AND msg_ts > order_ts + INTERVAL 5 MINUTE
 GROUP BY ALL"""
 
 _CHANGED = ", ".join(f"if({n} IS DISTINCT FROM lag({n}) OVER sent, '{n}', NULL)" for n in _COMPARED)
@@ -237,3 +240,34 @@ SELECT placed_at::DATE AS order_date,
             ELSE 'sale' END AS fate,
        count(*) AS orders, {total("price::DECIMAL(24, 2) * quantity")} AS value
 FROM (SELECT DISTINCT * FROM checkouts) LEFT JOIN product_catalog USING (product_id) GROUP BY ALL"""
+
+COMPLETENESS = f"""
+WITH firsts AS (
+    SELECT *, greatest(msg_ts::DATE - order_date, 0)::INT AS days_later FROM ({VALID_MESSAGES})
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY msg_ts, msg_partition, msg_offset) = 1
+)
+SELECT DISTINCT order_date, days_later, count(*) OVER so_far AS known_orders,
+       (sum(coalesce({money("total_amount")}, 0)) OVER so_far)::DECIMAL(38, 2) AS known_revenue,
+       count(*) OVER so_far / count(*) OVER (PARTITION BY order_date) AS share
+FROM firsts WHERE order_date IS NOT NULL
+WINDOW so_far AS (PARTITION BY order_date ORDER BY days_later)"""
+
+DISTRIBUTION_DRIFT = f"""
+WITH starts AS (SELECT unnest([0, 1, 2, 3, 5, 10, 20, 50, 100, 200, 500, 1000, 10000]) AS edge),
+banded AS (
+    SELECT is_new, unnest(['quantity', 'unit_price', 'hour', 'weekday', 'category']) AS feature,
+           unnest([(SELECT max(edge) FROM starts WHERE edge <= quantity)::VARCHAR,
+                   (SELECT max(edge) FROM starts WHERE edge <= unit_price)::VARCHAR,
+                   hour(order_ts)::VARCHAR, isodow(order_date)::VARCHAR, category]) AS band
+    FROM (SELECT *, false AS is_new FROM silver_orders
+          UNION ALL SELECT *, true FROM ({earliest_copies(VALID_BRONZE)}))
+    LEFT JOIN product_catalog USING (product_id)
+), shares AS (
+    SELECT *, ("stored" + 0.5) / sum("stored" + 0.5) OVER (PARTITION BY feature) AS p,
+           (landed + 0.5) / sum(landed + 0.5) OVER (PARTITION BY feature) AS q
+    FROM (SELECT feature, band, count(*) FILTER (NOT is_new) AS "stored",
+                 count(*) FILTER (is_new) AS landed FROM banded GROUP BY ALL)
+)
+SELECT * EXCLUDE (p, q), round((q - p) * ln(q / p), 6) AS contribution,
+       round(sum((q - p) * ln(q / p)) OVER (PARTITION BY feature), 6) AS drift
+FROM shares"""

@@ -42,7 +42,7 @@ FROM ({WAREHOUSE_SALES}) GROUP BY ROLLUP (cal_year, cal_quarter, cal_month) HAVI
 WEEKEND_CUBE = f"""
 SELECT grouping(category) = 1 AS all_categories, grouping(is_weekend) = 1 AS all_days,
        category, is_weekend, count(*) AS orders, {_REVENUE} AS revenue,
-       avg(total_amount)::DOUBLE AS average_order
+       sum(total_amount)::DOUBLE / count(total_amount) AS average_order
 FROM ({WAREHOUSE_SALES}) GROUP BY CUBE (category, is_weekend) HAVING count(*) > 0"""
 
 DAILY_TREND = f"""
@@ -267,3 +267,18 @@ SELECT coalesce(b.category, a.category) AS category,
 FROM earlier a FULL JOIN monthly b
     ON a.product_id IS NOT DISTINCT FROM b.product_id AND a.month_start = b.month_start
 GROUP BY 1, 2"""
+
+REPURCHASE_CURVES = """
+WITH customers AS (
+    SELECT date_trunc('quarter', dates[1])::DATE AS cohort, dates[2] IS NOT NULL AS came_back,
+           (coalesce(dates[2], DATE '2026-04-30') - dates[1])::INT AS days
+    FROM (SELECT list_sort(list(DISTINCT order_date)) AS dates FROM silver_orders
+          WHERE order_date <= DATE '2026-04-30' GROUP BY customer_id)
+), exits AS (
+    SELECT cohort, days, count(*) FILTER (came_back) AS returned,
+           count(*) FILTER (NOT came_back) AS censored,
+           (SELECT count(*) FROM customers WHERE cohort = c.cohort AND days >= c.days) AS at_risk
+    FROM customers c GROUP BY cohort, days
+)
+SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY cohort ORDER BY days) AS waiting
+FROM exits"""

@@ -4,6 +4,8 @@ Orders are first reduced to one row per customer and month or day, so the calend
 window here, even that of the busiest customer.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +87,28 @@ def active_customers(silver: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) ->
     return report.where("traded").drop("traded")
 
 
+def repurchase_curves(silver: DataFrame, cutoff: date) -> DataFrame:
+    """Per quarter of first purchase, the share still ``waiting`` for a second one after ``days``.
+
+    This is the Kaplan-Meier estimate from the orders before ``cutoff``. A customer who has not come
+    back by then is ``censored``: counted for as long as they were watched, and not taken as lost.
+    """
+    day, second = F.col("order_date"), F.col("second")
+    in_order = Window.partitionBy("customer_id").orderBy(day)
+    purchases = silver.where(day < cutoff).select("customer_id", day).distinct()
+    firsts = purchases.withColumns(
+        {"number": F.row_number().over(in_order), "second": F.lead(day).over(in_order)}
+    ).where(F.col("number") == 1)
+    watched = F.datediff(F.coalesce(second, F.date_sub(F.lit(cutoff), 1)), day)
+    exits = firsts.groupBy(F.trunc(day, "quarter").alias("cohort"), watched.alias("days")).agg(
+        F.count(second).alias("returned"), F.count_if(second.isNull()).alias("censored")
+    )
+    cohort = Window.partitionBy("cohort")
+    at_risk = F.sum(F.col("returned") + F.col("censored")).over(cohort.orderBy(F.desc("days")))
+    waiting = F.product(1 - F.col("returned") / F.col("at_risk")).over(cohort.orderBy("days"))
+    return exits.withColumn("at_risk", at_risk).withColumn("waiting", waiting)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and spend of silver's monthly cohorts."""
     return cohorts(read_table(spark, data_dir, "silver_orders"))
@@ -100,5 +124,12 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_customers(read_table(spark, data_dir, "silver_orders"))
 
 
+def time_to_second_purchase(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 5, 1)
+) -> DataFrame:
+    """How soon silver's new customers order again, comparable between old and recent cohorts."""
+    return repurchase_curves(read_table(spark, data_dir, "silver_orders"), cutoff)
+
+
 def _dated(silver: DataFrame) -> DataFrame:
     return silver.where(F.isnotnull("order_date"))

@@ -51,6 +51,7 @@ def test_silver_is_rebuilt_merged_and_restated(spark, tmp_path, run):
     write_rows(tmp_path / "first", BRONZE, [landed("a", july(1)), landed(None)])
     write_rows(tmp_path / "second", BRONZE, [landed("b", july(2))])
     assert run("silver --bronze @first --silver @silver") == {"bronze": 2, "silver": 1}
+    assert run("quarantine --bronze @first --output @rejects") == {"rows": 1}
     assert run("merge --bronze @second --silver @silver") == {"changed": 1}
     run("restate --bronze @second --silver @silver --first 2026-07-01 --last 2026-07-01")
     assert values(spark.read.parquet(str(tmp_path / "silver")), "order_id") == [("b",)]
@@ -84,6 +85,11 @@ def test_reports_and_checks_read_the_star_that_the_pipeline_wrote(spark, tmp_pat
     rollup = spark.read.parquet(str(tmp_path / "rollup"))
     assert values(rollup, "orders", "revenue") == [(2, Decimal("1.01"))] * 4
     assert "|equal |2 " in run("report reconcile --silver @silver --star @star")
+    assert run("export --star @star --catalogue @catalogue --output @wide") == {"rows": 2}
+    assert run("snapshot --star @star --output @months") == {"rows": 1}
+    assert run("repair --star @star --output @repaired")["fact_sales"] == 2
+    with pytest.raises(FileExistsError):
+        run("repair --star @star --output @star")
     with pytest.raises(SystemExit, match="needs --catalogue"):
         run("report best_sellers --star @star")
     with pytest.raises(ConstraintViolation, match="total_amount fails check_bounds"):

@@ -42,6 +42,7 @@ SQL = {
     "conform_fact_types": loads.CONFORMED_SALES,
     "gated_star_load": loads.LOAD_OUTCOMES,
     "resume_star_load": loads.COUNTS_AROUND_RESTART,
+    "build_customer_snapshot": loads.CUSTOMER_MONTHS,
     "merge_bronze_into_silver": maintenance.MERGED_SILVER,
     "backfill_silver_dates": maintenance.RESTATED_VOLUME,
     "upsert_dim_customer": maintenance.UPSERTED_CUSTOMERS,
@@ -58,6 +59,7 @@ SQL = {
     "bronze_row_accounting": quality.ROW_FATES,
     "conflicting_order_copies": quality.CONFLICTING_COPIES,
     "approx_heavy_keys": quality.HEAVY_KEYS,
+    "order_distribution_drift": quality.DISTRIBUTION_DRIFT,
     "audit_order_totals": quality.WRONG_TOTALS,
     "audit_order_dates": quality.DATE_DRIFT,
     "unlisted_products": quality.CATALOGUE_MISSES,
@@ -66,6 +68,7 @@ SQL = {
     "topic_partition_audit": quality.PARTITION_HEALTH,
     "audit_message_keys": quality.KEY_ROUTING,
     "arrival_lateness": quality.LATENESS,
+    "daily_sales_completeness": quality.COMPLETENESS,
     "feed_outages": quality.SILENCES,
     "order_amendments": quality.AMENDMENTS,
     "sales_calendar_rollup": reports.CALENDAR_ROLLUP,
@@ -85,6 +88,7 @@ SQL = {
     "cohort_retention": reports.COHORTS,
     "customer_growth_accounting": reports.GROWTH_ACCOUNTING,
     "rolling_active_customers": reports.ACTIVE_CUSTOMERS,
+    "time_to_second_purchase": reports.REPURCHASE_CURVES,
     "customer_order_sequence": reports.ORDER_SEQUENCE,
     "shopping_sessions": reports.VISITS,
     "product_affinity": reports.AFFINITIES,
@@ -92,6 +96,7 @@ SQL = {
     "product_families": reports.FAMILIES,
     "linked_customer_ids": models.LINKED_CUSTOMERS,
     "daily_demand_anomalies": models.UNUSUAL_DAYS,
+    "product_sales_droughts": models.DROUGHTS,
 }
 
 # These queries assign keys, whose values SQL cannot state. Their own tests cover the keys.
