@@ -134,13 +134,14 @@ def _topic_options(parser: ArgumentParser) -> None:
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     source.add_argument("--topic-folder", metavar="PATH", help="a folder in place of Kafka")
     parser.add_argument("--topic", default=ORDER_TOPIC)
+    parser.add_argument("--files-per-batch", type=int, help="limit for a topic folder's batches")
     _pairs("--kafka-option", "an option of the Kafka connector")(parser)
 
 
 def _topic(args: Namespace) -> Topic:
     if args.kafka:
         return KafkaTopic(args.kafka, args.topic, dict(args.kafka_option))
-    return FolderTopic(args.topic_folder, args.topic)
+    return FolderTopic(args.topic_folder, args.topic, args.files_per_batch)
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -161,11 +162,14 @@ def _target_options(parser: ArgumentParser) -> None:
     target.add_argument("--jdbc-url", help=f"a database; its password is ${PASSWORD_VARIABLE}")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-driver", metavar="CLASS")
+    parser.add_argument("--jdbc-connections", type=int, default=Database.connections)
 
 
 def _database(args: Namespace) -> Database:
     password = os.environ.get(PASSWORD_VARIABLE)
-    return Database(args.jdbc_url, args.jdbc_user, password, args.jdbc_driver)
+    return Database(
+        args.jdbc_url, args.jdbc_user, password, args.jdbc_driver, args.jdbc_connections
+    )
 
 
 def _target(spark: SparkSession, args: Namespace) -> StarTarget:
