@@ -15,10 +15,10 @@ LABEL = "doc_id long, quality int"
 ONE_EXCHANGE = CoTraining(exchanges=1)
 
 
-def page(doc_id, source, suffix="", repeats=1):
-    """Made-up prose, which ``repeats`` or a ``suffix`` on every word turn into junk."""
-    body = text(word + suffix for word in prose(doc_id, 80 // repeats) * repeats)
-    return doc_id, body, "en", source, 500
+def page(doc_id, source, shouts=False, repeats=1):
+    """Made-up prose, which capitals or repeats turn into junk of the same layout."""
+    body = text(prose(doc_id, 60 // repeats) * repeats)
+    return doc_id, body.upper() if shouts else body, "en", source, 500
 
 
 def test_held_out_labels_of_the_given_documents(spark, tables):
@@ -34,7 +34,7 @@ def test_held_out_labels_of_the_given_documents(spark, tables):
 
 def test_the_metadata_view_teaches_the_content_view_junk_that_no_label_shows(spark):
     rows = [page(n, "library") for n in range(300)]
-    rows += [page(n, "farm", "!!") for n in range(300, 400)]
+    rows += [page(n, "farm", shouts=True) for n in range(300, 400)]
     rows += [page(n, "farm", repeats=2) for n in range(400, 600)]
     labels = [(n, 1) for n in range(100)] + [(n, 0) for n in range(300, 400)]
     corpus, labels = frame(spark, DOCUMENT, rows), frame(spark, LABEL, labels)
@@ -50,7 +50,7 @@ def test_the_metadata_view_teaches_the_content_view_junk_that_no_label_shows(spa
 
 
 def test_odd_rows_and_labels_in_any_partitioning(spark):
-    rows = [page(n, "site", "" if n % 2 else "###") for n in range(60)]
+    rows = [page(n, "site", shouts=n % 2 == 0) for n in range(60)]
     rows += [rows[1], (None, *rows[3][1:]), (70, None, None, None, None), (71, "", "en", "site", 0)]
     rows.append((72, text(prose(72, 40_000)), "en", "site", -5))
     labels = [(n, n % 2) for n in range(40)] * 2 + [(0, 1), (41, 0), (41, 1), (43, None)]
