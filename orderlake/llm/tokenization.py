@@ -18,7 +18,7 @@ from orderlake.llm.batches import text_portions
 ID_TYPE = np.dtype("<u4")
 
 _PORTION_BYTES = 4 << 20
-_REMEMBERED_BYTES = 8 << 20
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 4096
 
 
@@ -34,12 +34,15 @@ def tokenize_pieces(
     an id; other columns are ignored. ``tokenizer_file`` is a local file of the ``tokenizers``
     library, which is sent to the executors.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-    by_words = _splits_at_white_space(json.loads(definition.value))
+    definition = Path(tokenizer_file).read_bytes()
+    by_words = _is_word_by_word(json.loads(definition))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = _Encoder(Tokenizer.from_buffer(definition.value))
+        # A Python worker loads a broadcast value once, so an encoder kept there outlives the task.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         encode = encoder.word_by_word if by_words else encoder.whole
         for portion in text_portions(batches, _PORTION_BYTES):
             ids, bounds = encode(portion["text"].to_numpy(zero_copy_only=False))
@@ -51,14 +54,14 @@ def tokenize_pieces(
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _splits_at_white_space(definition: dict) -> bool:
-    """Whether a text's ids are those of its words, each with the white space before it.
+def _is_word_by_word(definition: dict) -> bool:
+    """Whether a text's ids are those of its parts between the ``_word_cuts``.
 
-    That holds for plain byte-level BPE, whose split pattern never runs on into white space.
+    That holds for plain byte-level BPE, whose split pattern cuts at all those places itself.
     """
     splitter = definition.get("pre_tokenizer") or {}
     reaching = (
-        token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n,.")
         for token in definition.get("added_tokens", [])
     )
     return (
@@ -74,12 +77,12 @@ def _splits_at_white_space(definition: dict) -> bool:
 class _Encoder:
     """Both methods give the ids of all texts end to end, and the bounds between the texts."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+    def __init__(self, definition: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def whole(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
@@ -93,39 +96,43 @@ class _Encoder:
         joined, origins = b"".join(texts), offsets(list(map(len, texts)))
         cuts = _word_cuts(np.frombuffer(joined, np.uint8), origins)
         words = _binary_array(cuts, joined).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        encoded = encoded.take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         bounds = offsets(pc.binary_length(encoded).to_numpy()) // ID_TYPE.itemsize
         ids = np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, bounds[-1])
         return ids, bounds[np.searchsorted(cuts, origins)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. New words are remembered for as long as there is room."""
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        new = np.delete(np.arange(len(words)), asked[known])
+        new_words = words.take(new)
+        calls = (new_words[at:][:_WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids.take(known), *map(self._tokenize, calls)])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, ids[len(known) :]])
+        return ids.take(np.argsort(np.append(asked[known], new)))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(encoding.word_ids, minlength=len(words))
-        bounds = (offsets(counts) * ID_TYPE.itemsize).tolist()
-        self._known.update((w, ids[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
-        self._known_bytes += sum(map(len, words))
+        return _binary_array(offsets(counts) * ID_TYPE.itemsize, np.array(encoding.ids, ID_TYPE))
 
 
 def _word_cuts(data: np.ndarray, origins: np.ndarray) -> np.ndarray:
-    """Where a text starts or ends, or a space or line feed follows what is surely not white space.
+    """The ends of texts, and of words before a space, a line feed, a comma or a full stop.
 
-    Unicode's other white space has the first byte C2, E1, E2 or E3 in UTF-8.
+    White space is cut only from what is surely none; Unicode's other white space has the first
+    byte C2, E1, E2 or E3 in UTF-8. A mark is cut only from a small ASCII letter.
     """
     cut = np.append((data == ord(" ")) | (data == ord("\n")), True)
     cut[1:] &= data > ord(" ")
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marks, letters = (data == ord(",")) | (data == ord(".")), data - ord("a") < 26
+    cut[1:-1] |= letters[:-1] & marks[1:]
     cut[origins] = True
     return np.flatnonzero(cut)
 
