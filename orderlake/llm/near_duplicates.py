@@ -2,9 +2,9 @@
 
 Exact copies are folded into one text first. Texts that share a band hash are candidates, but their
 pairs are never listed, since a crowd of near copies has quadratically many. Instead each text joins
-a *block* of bounded size with the texts that it is likely to resemble. Two blocks that meet in any
-bucket form a *tile*, and one matrix product per tile verifies its pairs on their full n-gram sets.
-Each pair lies in one tile, which returns only link counts and a spanning forest.
+a *block* of bounded size with the texts that it is likely to resemble. The texts of two blocks that
+have a candidate in the other form a *tile*, and one matrix product verifies the tile's pairs on
+their full n-gram sets. Each pair lies in one tile, which returns link counts and a spanning forest.
 """
 
 import math
@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.counts import ceil_div
-from orderlake.functions.keys import draw
 from orderlake.llm.arrays import changes, offsets, owners, ranges, scramble
 from orderlake.llm.batches import Columns, lists, map_text_groups, map_texts, store, utf8
 from orderlake.llm.words import LOWER_CASE, gram_hashes, split_words
 from orderlake.operators.graph import connected_components
-from orderlake.operators.skew import lookup, tiled_join
+from orderlake.operators.ordered import running
+from orderlake.operators.skew import lookup
 from orderlake.session import shuffle_partitions
 
 # A text weighs at least so many n-grams, which bounds the number of texts in a block as well.
@@ -113,9 +113,10 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     # The short tag only steers texts into blocks, where a collision costs nothing.
     texts = store(texts.withColumn("tag", F.xxhash64("digest")).drop("digest"), "texts")
 
-    members, tiles = _plan_tiles(texts, similarity.block_grams)
-    members = contents.join(members, "node").dropDuplicates(["node"])
-    dealt = members.join(tiles, "block").repartition(shuffle_partitions(texts.sparkSession), *_TILE)
+    members = contents.join(_plan_blocks(texts, similarity.block_grams), "node")
+    dealt = members.dropDuplicates(["node"]).withColumn("partners", F.explode("partners"))
+    tile = {"low": F.least("block", "partners"), "high": F.greatest("block", "partners")}
+    dealt = dealt.withColumns(tile).repartition(shuffle_partitions(texts.sparkSession), *_TILE)
     node = texts.schema["node"].dataType.simpleString()
     verified = map_text_groups(
         dealt, _TILE, partial(_verify_tile, similarity), f"node {node}, root {node}, links long"
@@ -133,29 +134,31 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return sketches.select("doc_id", "digest", "node"), classes
 
 
-def _plan_tiles(texts: DataFrame, block_grams: int) -> tuple[DataFrame, DataFrame]:
-    """The ``block`` of each text that has a candidate, and the tiles that each block is part of."""
+def _plan_blocks(texts: DataFrame, block_grams: int) -> DataFrame:
+    """Each text that has candidates, with its ``block`` and theirs, its ``partners``.
+
+    A connected region of candidates is laid out by home and cut into full blocks.
+    """
     entries = texts.select("tag", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("tag").alias("home"), F.count("*").alias("size"))
     shared = store(shared.where(F.col("size") > 1).drop("size"), "buckets")
     entries = store(lookup(entries, shared, ["bucket"], "inner", spread_by="tag"), "candidates")
 
-    # Near copies nearly all meet the same least text in some bucket, and so share a home.
+    # Near copies tend to meet the same least text, their home, and so end up side by side.
     homes = entries.groupBy("tag").agg(F.min("home").alias("home"))
     homes = store(homes.join(texts.drop("buckets"), "tag"), "homes")
-    weight = F.sum(F.greatest("grams", F.lit(_MIN_WEIGHT)))
-    parts = homes.groupBy("home").agg(ceil_div(weight, block_grams).alias("parts"))
-    crowded = store(parts.where(F.col("parts") > 1), "crowded-homes")
-    block = F.xxhash64("home", draw(F.coalesce("parts", F.lit(1)), "tag"))
-    members = lookup(homes, crowded, ["home"], spread_by="tag")
-    members = members.select("tag", "node", "copies", block.alias("block"))
-
-    present = entries.join(members, "tag").select("bucket", "block").distinct()
-    present = store(present, "bucket-blocks")
-    tiles = tiled_join(present.toDF("bucket", "low"), present.toDF("bucket", "high"), "bucket")
-    tiles = tiles.where(F.col("low") <= F.col("high")).select(*_TILE).distinct()
-    tiles = tiles.withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
-    return members.drop("tag"), store(tiles, "tiles")
+    regions = connected_components(homes.select("tag"), entries.select("tag", "home"))
+    members = store(homes.join(regions.drop("size").toDF("tag", "region"), "tag"), "regions")
+    weight = F.greatest("grams", F.lit(_MIN_WEIGHT))
+    members = running(members, ["region"], ["home", "tag", "node"], sums={"through": weight})
+    block = F.xxhash64("region", ceil_div(F.col("through"), block_grams)).alias("block")
+    members = store(members.select("tag", "node", "copies", block), "blocks")
+
+    present = entries.join(members, "tag").select("bucket", F.col("block").alias("partner"))
+    present = store(present.distinct(), "bucket-blocks")
+    partners = lookup(entries, present, ["bucket"], "inner", spread_by="tag").groupBy("tag")
+    partners = partners.agg(F.collect_set("partner").alias("partners"))
+    return store(members.join(partners, "tag").drop("tag"), "members")
 
 
 def _grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
