@@ -2,12 +2,12 @@
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import scratch
 from orderlake.functions.counts import sum_or_zero
+from orderlake.operators.skew import lookup
 from orderlake.orders.catalogue import daily_category_orders
 from orderlake.sources.tables import read_table
 
@@ -15,8 +15,9 @@ _WEEK = 7
 # A day is unusual when its orders are over this many times above or below what is normal for it.
 _UNUSUAL_FACTOR = 2
 _BASELINE_WEEKS = 5
-_TRAINING_DAYS = 26 * _WEEK
-_HALF_LIFE_DAYS = 21
+# The daily decay of a day's weight. The level of demand changes faster than its weekly pattern.
+_LEVEL_DECAY = 0.5 ** (1 / 21)
+_PATTERN_DECAY = 0.5 ** (1 / 91)
 
 
 def unusual_days(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -50,17 +51,18 @@ def forecast(silver: DataFrame, catalogue: DataFrame, cutoff: date, days: int =
     """Each category's predicted and actual orders for ``days`` days from ``cutoff``.
 
     A prediction is the category's recent level times the shop's weekday pattern, both learned only
-    from earlier dates. Sale days and outages do not count towards the level.
+    from earlier dates, all of which count with a weight that decays with their age. Sale days and
+    outages do not count towards the level.
     """
     counts = scratch.materialize(daily_category_orders(silver, catalogue), "daily-orders")
     counts = counts.withColumn("day", F.datediff("order_date", F.lit(cutoff)))
     day = F.col("day")
     history = counts.where(day < 0)
 
-    recent = history.where(day >= -_TRAINING_DAYS).groupBy(day).agg(F.sum("orders"))
-    weekday_factors, day_weights = _fit_calendar(dict(recent.collect()))
-    weight = F.try_element_at(F.lit(day_weights), day)
-    levels = history.groupBy("category").agg(sum_or_zero(weight * F.col("orders")).alias("level"))
+    weekday_factors, day_weights = _fit_calendar(history)
+    weighted = lookup(history, day_weights, ["day"], spread_by="category")
+    level = sum_or_zero(F.col("weight") * F.col("orders"))
+    levels = weighted.groupBy("category").agg(level.alias("level"))
 
     horizon = levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return horizon.join(counts, ["category", "day"], "left").select(
@@ -85,21 +87,30 @@ def demand_forecast(
     return forecast(read_table(spark, data_dir, "silver_orders"), catalogue, cutoff)
 
 
-def _fit_calendar(totals: dict[int, int]) -> tuple[list[float], list[float]]:
-    """Learn from the shop's total orders per day, with days counted back from -1.
+def _fit_calendar(history: DataFrame) -> tuple[list[float], DataFrame]:
+    """Learn from the shop's total orders on its trading days, which are counted back from -1.
 
-    Returns a factor for each ``day % 7``, and weights for the days, oldest first, whose product
-    with any category's counts is that category's level.
+    Returns a factor for each ``day % 7``, and each ``day`` with a ``weight`` such that the weighted
+    sum of any category's counts is that category's level.
     """
-    days = np.arange(min(totals, default=-1), 0)
-    orders = np.array([totals.get(day, 0) for day in days], dtype=float)
-    factors, regular = np.ones(_WEEK), np.ones(len(days), dtype=bool)
-    if len(days) >= _WEEK:
-        normal = np.array([np.median(orders[days % _WEEK == weekday]) for weekday in range(_WEEK)])
-        # Where a weekday usually has no orders, trade is too thin to show a pattern.
-        if normal.min() > 0:
-            factors = normal / normal.mean()
-            ratio = orders / normal[days % _WEEK]
-            regular = (ratio <= _UNUSUAL_FACTOR) & (ratio >= 1 / _UNUSUAL_FACTOR)
-    decay = regular * 0.5 ** (-days / _HALF_LIFE_DAYS)
-    return factors.tolist(), (decay / (decay @ factors[days % _WEEK])).tolist()
+    day, total, normal = F.col("day"), F.col("total"), F.col("normal")
+    decay = F.pow(_LEVEL_DECAY, -day)
+    votes = F.floor(F.pow(_PATTERN_DECAY, -day) * 2**40) + 1
+    days = history.groupBy(day, F.pmod(day, _WEEK).alias("weekday"))
+    median = F.percentile(total, 0.5, votes).over(Window.partitionBy("weekday"))
+    days = days.agg(F.sum("orders").alias("total")).withColumn("normal", median)
+    days = scratch.materialize(days, "trading-days")
+
+    regular = F.when((total / normal).between(1 / _UNUSUAL_FACTOR, _UNUSUAL_FACTOR), decay)
+    weekdays = days.groupBy("weekday", "normal").agg(
+        F.min(day).alias("first"), sum_or_zero(regular).alias("regular")
+    )
+    weekdays = sorted(weekdays.collect())
+    age = -min((weekday.first for weekday in weekdays), default=-1)
+    elapsed = _LEVEL_DECAY * (1 - _LEVEL_DECAY**age) / (1 - _LEVEL_DECAY)
+    # Unless each weekday is regular half the time, trade is too thin or erratic to show a pattern.
+    if sum(weekday.regular > elapsed / _WEEK / 2 for weekday in weekdays) < _WEEK:
+        return [1.0] * _WEEK, days.select(day, (decay / elapsed).alias("weight"))
+    factors = [weekday.normal for weekday in weekdays]
+    exposure = sum(weekday.normal * weekday.regular for weekday in weekdays)
+    return factors, days.select(day, (regular / exposure).alias("weight"))

@@ -1,7 +1,13 @@
-"""Product recommendations from an item-based nearest-neighbour model.
+"""Product recommendations from what customers buy directly before or after a product.
 
-Two products are similar when customers buy one directly after the other. That evidence grows in
-step with the orders, where pairs of everything a customer owns would grow with its square.
+That evidence grows in step with the orders, where pairs of everything a customer owns would grow
+with its square. Each product has a *chart* of all the products that its buyers went on to, and the
+shop has one of all its products. A product's score for a customer is its best chance on the shop's
+chart or on that of a product they own, the latter weighted by how often they bought it.
+
+Charts are read from the top, a few pages at a time, and a customer leaves a chart only once its
+entries can no longer displace any of their best so far (the threshold algorithm of Fagin, Lotem and
+Naor). So every link counts, and yet a best seller's buyers do not meet the whole catalogue.
 """
 
 from datetime import date
@@ -10,41 +16,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import scratch
+from orderlake.functions.counts import ceil_div
 from orderlake.operators.dedup import top_per_group
-from orderlake.operators.frames import stack_rows
+from orderlake.operators.frames import stack_rows, union_all
 from orderlake.operators.ordered import running
 from orderlake.operators.skew import lookup
 from orderlake.plans.models.networks import next_purchases
 from orderlake.sources.tables import read_table
 
 _OWNERSHIP = ["customer_id", "product_id"]
-# Added to a product's buyers, so that a link seen once for a rare product is not taken as certain.
+# Added to a chart's audience, so that a link seen once for a rare product is not taken as certain.
 _SHRINKAGE_BUYERS = 5
-_RANKS_PER_CHUNK = 1_000
+_PAGE_ENTRIES = 16
+_DEEPENING = 8
 
 
-def recommend(silver: DataFrame, places: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(silver: DataFrame, places: int = 10) -> DataFrame:
     """For each customer, the best ``places`` products that they have not ordered, or all such.
 
-    The model keeps the closest ``neighbours`` of each product. Every product that is no neighbour
-    of a customer's own scores zero, and those follow in order of popularity.
+    Equal scores go to the smaller product id.
     """
     history = silver.where(F.isnotnull("product_id"))
     owned = scratch.materialize(history.groupBy(*_OWNERSHIP).count(), "owned")
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    buyers = scratch.materialize(buyers, "buyers")
-    model = _neighbours(history, buyers, neighbours)
-
-    votes = lookup(owned, model, ["product_id"], "inner", spread_by="customer_id").groupBy(
-        "customer_id", F.col("neighbour").alias("product_id")
-    )
-    scores = votes.agg(F.sum(F.sqrt("count") * F.col("similarity")).alias("score"))
-    personal = scratch.materialize(_best_new(scores, owned, places), "personal")
-
-    popular = _popular_offers(owned, personal, buyers, places)
-    offers = popular.join(personal, _OWNERSHIP, "left_anti").join(owned, _OWNERSHIP, "left_anti")
-    ranked = _best(personal.drop("place").unionByName(offers), places)
-    return ranked.select("customer_id", "place", "product_id")
+    of_products = owned.select("customer_id", "product_id", F.sqrt("count"))
+    of_shop = owned.select("customer_id", F.lit(None), F.lit(1.0)).distinct()
+    readers = of_products.union(of_shop).toDF("customer_id", "chart", "weight")
+    readers = scratch.materialize(readers, "readers")
+    pages = _chart_pages(history, owned, readers)
+
+    found, first, last = [], 1, 1
+    while not found or not readers.isEmpty():
+        wanted = readers.withColumn("page", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        read = lookup(wanted, pages, ["chart", "page"], "inner", spread_by="customer_id")
+        read = scratch.materialize(read, "pages-read")
+        found = [scratch.materialize(_best(read, found, owned, places), "best")]
+        readers = _still_reading(read.where(F.col("page") == last), found[0], places)
+        first, last = last + 1, last * _DEEPENING
+    return found[0].select("customer_id", "place", "product_id")
 
 
 def product_recommendations(
@@ -55,48 +63,42 @@ def product_recommendations(
     return recommend(silver.where(F.col("order_date") < cutoff))
 
 
-def _neighbours(history: DataFrame, buyers: DataFrame, size: int) -> DataFrame:
-    """Each product's closest products, by the share of its buyers who bought them next to it."""
+def _chart_pages(history: DataFrame, owned: DataFrame, readers: DataFrame) -> DataFrame:
+    """The ``entries`` of each ``page`` of each ``chart``, best first. The shop's chart is null."""
     both_ways = [
-        {"product_id": F.col("source"), "neighbour": F.col("target")},
-        {"product_id": F.col("target"), "neighbour": F.col("source")},
+        {"chart": F.col("source"), "product_id": F.col("target")},
+        {"chart": F.col("target"), "product_id": F.col("source")},
     ]
-    links = (
-        next_purchases(history)
-        .select("customer_id", stack_rows(both_ways))
-        .groupBy("product_id", "neighbour")
-        .agg(F.count_distinct("customer_id").alias("customers"))
-    )
-    closest = top_per_group(links, ["product_id"], [F.desc("customers"), "neighbour"], size)
-    similarity = F.col("customers") / (F.col("buyers") + _SHRINKAGE_BUYERS)
-    model = closest.join(buyers, "product_id").withColumn("similarity", similarity)
-    return scratch.materialize(model.select("product_id", "neighbour", "similarity"), "neighbours")
-
-
-def _popular_offers(
-    owned: DataFrame, personal: DataFrame, buyers: DataFrame, places: int
-) -> DataFrame:
-    """Best sellers, scored below zero, for the customers whose personal list is short.
-
-    Of the first ``n + places`` best sellers, a customer who owns n products lacks enough.
-    """
-    by_popularity = buyers.select("product_id", (-F.col("buyers")).alias("descending"))
-    chart = running(by_popularity, [], ["descending", "product_id"], sums={"rank": F.lit(1)})
-    chart = scratch.materialize(chart.select("rank", "product_id"), "chart")
-    depths = owned.groupBy("customer_id").agg((F.count("*") + places).alias("depth"))
-    short = depths.join(personal.where(F.col("place") == places), "customer_id", "left_anti")
-    first, depth = F.col("first"), F.col("depth")
-    starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_CHUNK))
-    chunks = short.withColumn("first", F.explode(starts)).repartition("customer_id", "first")
-    ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_CHUNK - 1, depth)))
-    wanted = scratch.materialize(chunks.select("customer_id", ranks.alias("rank")), "ranks")
-    offers = lookup(wanted, chart, ["rank"], "inner", spread_by="customer_id")
-    return offers.select(*_OWNERSHIP, (-F.col("rank")).cast("double").alias("score"))
-
-
-def _best_new(scores: DataFrame, owned: DataFrame, places: int) -> DataFrame:
-    return _best(scores.join(owned, _OWNERSHIP, "left_anti"), places)
-
-
-def _best(scores: DataFrame, places: int) -> DataFrame:
-    return top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], places)
+    steps = next_purchases(history).select("customer_id", stack_rows(both_ways)).distinct()
+    votes = steps.unionByName(owned.select(*_OWNERSHIP), allowMissingColumns=True)
+    votes = votes.groupBy("chart", "product_id").agg((-F.count("*")).alias("descending"))
+    votes = scratch.materialize(votes, "votes")
+    audiences = readers.groupBy("chart").agg((F.count("*") + _SHRINKAGE_BUYERS).alias("audience"))
+    ranked = running(votes, ["chart"], ["descending", "product_id"], sums={"rank": F.lit(1)})
+    ranked = lookup(ranked, audiences, ["chart"], spread_by="product_id", like=votes)
+
+    chance = (-F.col("descending") / F.col("audience")).alias("chance")
+    entries = F.sort_array(F.collect_list(F.struct("rank", "product_id", chance)))
+    page = ceil_div(F.col("rank"), _PAGE_ENTRIES).cast("int").alias("page")
+    return scratch.materialize(ranked.groupBy("chart", page).agg(entries.alias("entries")), "pages")
+
+
+def _best(read: DataFrame, found: list[DataFrame], owned: DataFrame, places: int) -> DataFrame:
+    """Each customer's best new products, among those ``found`` before and those just ``read``."""
+    entries = read.select("customer_id", "weight", F.inline("entries"))
+    scored = entries.withColumn("score", F.col("weight") * F.col("chance"))
+    offers = union_all(rows.select(*_OWNERSHIP, "score") for rows in (scored, *found))
+    offers = offers.groupBy(*_OWNERSHIP).agg(F.max("score").alias("score"))
+    new = offers.join(owned, _OWNERSHIP, "left_anti")
+    return top_per_group(new, ["customer_id"], [F.desc("score"), "product_id"], places)
+
+
+def _still_reading(last_pages: DataFrame, best: DataFrame, places: int) -> DataFrame:
+    """The readers whose chart goes on, and whose last entry so far beats their own last place."""
+    bars = best.where(F.col("place") == places).drop("place")
+    full = last_pages.where(F.size("entries") == _PAGE_ENTRIES)
+    entry, bar = F.element_at("entries", -1), F.col("score")
+    score = F.col("weight") * entry["chance"]
+    beats = (score > bar) | (score == bar) & (entry["product_id"] < F.col("product_id"))
+    hopeful = lookup(full, bars, ["customer_id"], spread_by="chart").where(bar.isNull() | beats)
+    return scratch.materialize(hopeful.select("customer_id", "chart", "weight"), "readers")

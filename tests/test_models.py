@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from orderlake.plans.models import (
 from orderlake.plans.reports import estimates
 from orderlake.plans.reports.equivalent_sql import EXACT_BUYERS
 from orderlake.queries import find_queries
-from orderlake.schemas import SILVER
+from orderlake.schemas import CATALOGUE, SILVER
 from orderlake.sources.tables import read_table
 from tests.dirty_tables import dirty_tables
 from tests.support import data_folder, frame, july, order, run_sql, values, write_tables
@@ -205,18 +206,62 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
         "bulk": ("quantity", {"quantity": 400}),
         "mistyped": ("price", {"unit_price": 2000.0}),
         "free": ("price", {"unit_price": 0.0}),
-        "no number": ("price", {"unit_price": float("nan")}),
+        "no number": ("unusable_price", {"unit_price": float("nan")}),
         "at night": ("timing", {"order_ts": july(4, 3)}),
     }
     for n, (name, (_, odd)) in enumerate(planted.items()):
         rows.append(rows[n] | {"order_id": name} | odd)
     rows.append(rows[0] | {"order_id": "sparse", "product_id": None, "order_ts": None})
-    scored = anomalies.score_orders(frame(spark, SILVER, rows)).orderBy(F.desc("score")).collect()
+    scored = anomalies.score_orders(frame(spark, SILVER, rows))
+    scored = scored.orderBy(F.desc("unusable_price"), F.desc("score")).collect()
     assert len(scored) == len(rows)
     top = {row.order_id: row.reason for row in scored[: len(planted)]}
     assert top == {name: reason for name, (reason, _) in planted.items()}
 
 
+def test_the_wilder_a_price_the_higher_its_score(spark):
+    rows = [order(f"o{n}") for n in range(500)]
+    rows += [order(f"wild{digits}", unit_price=10.0**digits) for digits in (6, 7, 8)]
+    scored = anomalies.score_orders(frame(spark, SILVER, rows))
+    scores = dict(values(scored, "order_id", "price_score"))
+    assert 50 < scores["wild6"] < scores["wild7"] < scores["wild8"]
+
+
+def test_recommendations_equal_scoring_every_link(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PAGE_ENTRIES", 2)
+    rng = random.Random(3)
+    products, weights = [f"P{n}" for n in range(70)], [1 / (n + 1) for n in range(70)]
+    journeys = {f"C{n}": rng.choices(products, weights, k=1 + n % 9) for n in range(200)}
+    journeys["owns nearly all"] = products[:64]
+    buyers, links = Counter(), Counter()
+    for journey in journeys.values():
+        buyers.update(set(journey))
+        links.update({*zip(journey, journey[1:]), *zip(journey[1:], journey)})
+
+    def score(journey, product):
+        owned = Counter(journey).items()
+        chances = (math.sqrt(n) * (links[own, product] / (buyers[own] + 5)) for own, n in owned)
+        return max(buyers[product] / (len(journeys) + 5), *chances)
+
+    expected, rows = [], []
+    for name, journey in sorted(journeys.items()):
+        ranked = sorted(set(buyers) - set(journey), key=lambda p: (-score(journey, p), p))
+        expected += [(name, place, product) for place, product in enumerate(ranked[:10], 1)]
+        for n, product in enumerate(journey):
+            at = july(1) + timedelta(minutes=n)
+            rows.append(order(f"{name}-{n}", at, customer_id=name, product_id=product))
+    assert values(recommendations.recommend(frame(spark, SILVER, rows))) == expected
+
+
+def test_orders_of_any_age_count_in_the_forecast(spark):
+    catalogue = frame(spark, CATALOGUE, [(name, None, name, Decimal(1)) for name in ("P1", "old")])
+    rows = [order(f"o{day}", july(day)) for day in range(1, 29)]
+    rows.append(order("long ago", datetime(2023, 7, 1), product_id="old"))
+    predicted = demand.forecast(frame(spark, SILVER, rows), catalogue, date(2026, 7, 29), days=1)
+    levels = dict(values(predicted, "category", "forecast_orders"))
+    assert levels["P1"] == pytest.approx(1) and 0 < levels["old"] < 1e-9
+
+
 @pytest.mark.parametrize(
     "name, column",
     [
