@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake import scratch
 from orderlake.functions.bitmaps import bit_in_word, word_number
+from orderlake.functions.counts import ceil_div
 from orderlake.operators.frames import union_all
 from orderlake.operators.inspection import counted
 from orderlake.operators.ordered import running
@@ -72,7 +73,39 @@ class Baskets:
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Pairs ``item_a < item_b`` with shared ``baskets``, ``baskets_a`` and ``baskets_b``."""
-        pairs = self.frequent_sets(min_baskets, 2).select(*_pair_columns(), "baskets")
+        return self._with_own_baskets(self.frequent_sets(min_baskets, 2))
+
+    def strong_pairs(self, min_baskets: int, one_in: int) -> DataFrame:
+        """The ``frequent_pairs`` that share at least ``one_in`` so many of each item's baskets.
+
+        Large baskets are searched only for pairs that can pass. A pair that shares no small basket
+        needs that share of large ones on both sides, and any pair needs items of a like frequency.
+        """
+        small, large = self._split(min_baskets)
+        counts = _tally(_grow(_start(small)), "items")
+        larger = F.greatest("baskets_a", "baskets_b")
+        if large is not None:
+            counts = scratch.materialize(counts, "small-basket-pairs")
+            alike = self._with_own_baskets(counts)
+            alike = alike.where(F.least("baskets_a", "baskets_b") * one_in >= larger)
+            alike = alike.select(F.array("item_a", "item_b").alias("items"))
+
+            needed = F.greatest(ceil_div(F.col("baskets"), one_in), F.lit(min_baskets))
+            in_large = large.groupBy("item").count().join(self.items, "item")
+            reliant = in_large.where(F.col("count") >= needed)
+            reliant = scratch.materialize(large.join(reliant, "item", "left_semi"), "reliant")
+            others = _pairs_in_large(reliant, alike.limit(0), min_baskets)
+            parts = [
+                counts,
+                _sets_in_large(self._bitmaps(large), alike, 2),
+                others.join(counts, "items", "left_anti"),
+            ]
+            counts = union_all(parts).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        pairs = self._with_own_baskets(counts.where(F.col("baskets") >= min_baskets))
+        return pairs.where(F.col("baskets") * one_in >= larger)
+
+    def _with_own_baskets(self, counts: DataFrame) -> DataFrame:
+        pairs = counts.select(*_pair_columns(), "baskets")
         for side in "ab":
             pairs = pairs.join(self.items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
         return pairs

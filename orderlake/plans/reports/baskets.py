@@ -47,8 +47,7 @@ def families(silver: DataFrame, min_baskets: int = 2, at_least_one_in: int = 5)
     A link takes ``min_baskets`` shared baskets that are also a large share of each product's own.
     """
     baskets = day_baskets(silver)
-    pairs = baskets.frequent_pairs(min_baskets)
-    strong = pairs.where(F.col("baskets") * at_least_one_in >= F.greatest("baskets_a", "baskets_b"))
+    strong = baskets.strong_pairs(min_baskets, at_least_one_in)
     groups = connected_components(baskets.items.select("item"), strong.select("item_a", "item_b"))
     return groups.toDF("product_id", "family_id", "family_size")
 

@@ -14,6 +14,7 @@ from orderlake.operators.ordered import exact_percentiles, running, value_freque
 from orderlake.operators.sampling import stratified_sample
 from orderlake.operators.sessions import summarise_sessions
 from tests.support import NOON, executed_plan, frame, settings, values
+from tests.work import measured_work
 
 
 @pytest.fixture(autouse=True)
@@ -213,6 +214,35 @@ def test_huge_baskets_are_counted_without_listing_their_pairs(spark):
     assert mine(spark, contents, 3, 4) == expected
 
 
+def strong_pairs(spark, contents):
+    rows = frame(spark, "basket int, item int", [(n, i) for n, c in enumerate(contents) for i in c])
+    found = baskets.Baskets(rows, ["basket"], "item").strong_pairs(2, 5)
+    return values(found, "item_a", "item_b", "baskets")
+
+
+def test_strong_pairs_over_small_and_large_baskets(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "SMALL_BASKET_ITEMS", 4)
+    monkeypatch.setattr(baskets, "RARE_ITEM_BASKETS", 5)
+    rng = random.Random(8)
+    weights = [1 / (item + 1) ** 1.5 for item in range(50)]
+    contents = [sorted(set(rng.choices(range(50), weights, k=4))) for _ in range(300)]
+    contents += [sorted(rng.sample(range(50), 15)) for _ in range(18)]
+    own = Counter(item for items in contents for item in items)
+    shared = Counter(pair for items in contents for pair in combinations(items, 2))
+    expected = [(*p, n) for p, n in shared.items() if n >= 2 and 5 * n >= max(map(own.get, p))]
+    assert strong_pairs(spark, contents) == sorted(expected) and len(expected) > 100
+
+
+def test_doubling_hot_baskets_that_link_nothing_about_doubles_the_work(spark, tmp_path):
+    shuffled = []
+    for size in (250, 500):
+        contents = [range(size)] * 20 + [[item] for item in range(size)] * 81
+        with measured_work(spark, tmp_path) as work:
+            assert strong_pairs(spark, contents) == []
+        shuffled.append(work["rows_shuffled"])
+    assert shuffled[1] < 2.1 * shuffled[0]
+
+
 def test_connected_components_of_a_chain_a_star_and_strays(spark):
     chain = list(range(100, 700))
     random.Random(4).shuffle(chain)
