@@ -13,16 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake import schemas, scratch
 from orderlake.operators.constraints import enforce
 from orderlake.operators.inspection import counted, preview_layer
+from orderlake.orders.added_fields import AddedFields
 from orderlake.orders.checkout import demo_catalogue, generate_checkouts
+from orderlake.orders.silver import ARRIVAL
 from orderlake.orders.star import SPECS, Star
 from orderlake.plans.loads.gold import rebuild_gold
 from orderlake.plans.loads.publishing import publish_checkouts
-from orderlake.plans.loads.refresh import Retry, refresh, replay
+from orderlake.plans.loads.refresh import Retry, refresh, refresh_typed, replay
 from orderlake.plans.loads.silver import rebuild_silver
 from orderlake.plans.loads.snapshots import rebuild_snapshot
 from orderlake.plans.loads.typed import gated_load
 from orderlake.plans.loads.versioned import load_version
-from orderlake.plans.maintenance.compaction import TARGET_FILE_BYTES, compact_layer
+from orderlake.plans.maintenance.compaction import TARGET_FILE_BYTES, compact_landed, compact_layer
+from orderlake.plans.maintenance.erasure import erase
 from orderlake.plans.maintenance.incremental import follow_bronze
 from orderlake.plans.maintenance.salvage import republish
 from orderlake.plans.maintenance.silver import backfill_dates, merge_bronze
@@ -33,7 +36,8 @@ from orderlake.queries import find_queries, find_reports, required
 from orderlake.session import build_session, object_store_settings
 from orderlake.sources import files
 from orderlake.sources.database import Database
-from orderlake.sources.lake import scan_layer, silver_table
+from orderlake.sources.lake import PartitionedTable, scan_layer, silver_table
+from orderlake.sources.landed import LandedLayer
 from orderlake.sources.stars import (
     CatalogStar,
     DatabaseStar,
@@ -163,6 +167,7 @@ def _target_options(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-driver", metavar="CLASS")
     parser.add_argument("--jdbc-connections", type=int, default=Database.connections)
+    parser.add_argument("--catalog-database", default="warehouse", help="holds a typed --star")
 
 
 def _database(args: Namespace) -> Database:
@@ -173,7 +178,32 @@ def _database(args: Namespace) -> Database:
 
 
 def _target(spark: SparkSession, args: Namespace) -> StarTarget:
-    return ParquetStar(spark, args.star) if args.star else DatabaseStar(_database(args))
+    if not args.star:
+        return DatabaseStar(_database(args))
+    return ParquetStar(spark, args.star, added=_added(args))
+
+
+def _typed_target(spark: SparkSession, args: Namespace) -> StarTarget:
+    if not args.star:
+        return DatabaseStar(_database(args), typed=True)
+    target = CatalogStar(spark, args.catalog_database, args.star)
+    target.create_tables()
+    return target
+
+
+def _field_options(parser: ArgumentParser) -> None:
+    for flag, place in ("--dimension", "a dimension of its own"), ("--field", "the fact"):
+        meaning = f"an added text field that is kept in {place}"
+        parser.add_argument(flag, action="append", default=[], metavar="NAME", help=meaning)
+
+
+def _added(args: Namespace) -> AddedFields:
+    return AddedFields(tuple(args.dimension), tuple(args.field))
+
+
+def _date_range(parser: ArgumentParser) -> None:
+    for flag in ("--first", "--last"):
+        parser.add_argument(flag, type=date.fromisoformat, required=True, metavar="DATE")
 
 
 def _stored_star(spark: SparkSession, path: str) -> Star:
@@ -218,10 +248,10 @@ def _generate(spark, args):
     return {"delivered": publish_checkouts(checkouts, catalogue, _topic(args))}
 
 
-@_command("ingest", _stream_options, _BRONZE)
+@_command("ingest", _stream_options, _BRONZE, _field_options)
 def _ingest(spark, args):
     """Land the topic in bronze."""
-    return ingest.land_orders(spark, _topic(args), args.bronze, _run(args))
+    return ingest.land_orders(spark, _topic(args), args.bronze, _run(args), _added(args))
 
 
 @_command("add-history", _path("--history"), _path("--checkpoint"), _NAME)
@@ -236,16 +266,16 @@ def _inspect(spark, args):
     return preview_layer(ingest.read_bronze(spark, args.bronze))
 
 
-@_command("silver", _BRONZE, _SILVER)
+@_command("silver", _BRONZE, _SILVER, _field_options)
 def _silver(spark, args):
     """Rebuild silver from all of bronze."""
-    return rebuild_silver(spark, args.bronze, args.silver)
+    return rebuild_silver(spark, args.bronze, args.silver, _added(args))
 
 
-@_command("gold", _SILVER, _target_options)
+@_command("gold", _SILVER, _target_options, _field_options)
 def _gold(spark, args):
     """Rebuild the star from silver."""
-    return rebuild_gold(spark, args.silver, _target(spark, args))
+    return rebuild_gold(spark, args.silver, _target(spark, args), _added(args))
 
 
 @_command(
@@ -253,13 +283,19 @@ def _gold(spark, args):
     _BRONZE,
     _SILVER,
     _target_options,
+    _field_options,
+    _option("--typed", metavar="QUARANTINE", help="keep the declared tables, as gated-load does"),
     _option("--retries", type=int, default=Retry.times),
     _option("--retry-delay", type=float, default=Retry.delay_seconds, metavar="SECONDS"),
 )
 def _refresh(spark, args):
     """Rebuild silver and then the star; the job to schedule hourly."""
-    retry = Retry(args.retries, args.retry_delay)
-    return refresh(spark, args.bronze, args.silver, _target(spark, args), retry)
+    paths, retry = (args.bronze, args.silver), Retry(args.retries, args.retry_delay)
+    if not args.typed:
+        return refresh(spark, *paths, _target(spark, args), retry, _added(args))
+    if _added(args).names:
+        raise SystemExit("the declared tables have no place for added fields")
+    return refresh_typed(spark, *paths, _typed_target(spark, args), args.typed, retry)
 
 
 @_command("advance", _BRONZE, _SILVER, _STAR, _path("--checkpoint", "remembers what was taken"))
@@ -269,27 +305,17 @@ def _advance(spark, args):
     return follow_bronze(args.bronze, silver, star, Run(args.checkpoint))
 
 
-@_command("replay", _topic_options, _path("--lake", "holds bronze and silver"), _target_options)
+@_command("replay", _topic_options, _path("--lake"), _target_options, _field_options)
 def _replay(spark, args):
-    """Run the topic through bronze and silver into the star."""
-    return replay(spark, _topic(args), args.lake, _target(spark, args))
+    """Run the topic through bronze and silver, both kept in the lake folder, into the star."""
+    return replay(spark, _topic(args), args.lake, _target(spark, args), _added(args))
 
 
-@_command(
-    "gated-load",
-    _SILVER,
-    _path("--quarantine"),
-    _target_options,
-    _option("--catalog-database", default="warehouse", help="where --star's tables are declared"),
-)
+@_command("gated-load", _SILVER, _path("--quarantine"), _target_options)
 def _gated_load(spark, args):
     """Load a typed star that meets every constraint, and quarantine the orders that do not fit."""
-    if args.star:
-        target = CatalogStar(spark, args.catalog_database, args.star)
-        target.create_tables()
-    else:
-        target = DatabaseStar(_database(args), typed=True)
-    return gated_load(scan_layer(spark, args.silver, schemas.SILVER), target, args.quarantine)
+    silver = scan_layer(spark, args.silver, schemas.SILVER)
+    return gated_load(silver, _typed_target(spark, args), args.quarantine)
 
 
 @_command("load-version", _SILVER, _STAR, _NAME)
@@ -320,10 +346,11 @@ def _export(spark, args):
     return {"rows": export_sales(_stored_star(spark, args.star), catalogue, args.output).count()}
 
 
-@_command("snapshot", _STAR, _OUTPUT)
+@_command("snapshot", _STAR, _OUTPUT, _date_range)
 def _snapshot(spark, args):
-    """Replace the table of every customer as of every month."""
-    return {"rows": rebuild_snapshot(_stored_star(spark, args.star), args.output).count()}
+    """Replace the table of every customer as of every month of a range."""
+    star = _stored_star(spark, args.star)
+    return {"rows": rebuild_snapshot(star, args.output, args.first, args.last).count()}
 
 
 @_command("quarantine", _BRONZE, _OUTPUT)
@@ -339,13 +366,7 @@ def _merge(spark, args):
     return {"changed": changes.count()}
 
 
-@_command(
-    "restate",
-    _BRONZE,
-    _SILVER,
-    _option("--first", type=date.fromisoformat, required=True, metavar="DATE"),
-    _option("--last", type=date.fromisoformat, required=True, metavar="DATE"),
-)
+@_command("restate", _BRONZE, _SILVER, _date_range)
 def _restate(spark, args):
     """Fill or restate a range of silver's dates from bronze."""
     bronze = ingest.read_bronze(spark, args.bronze)
@@ -359,11 +380,28 @@ def _upsert(spark, args):
     return {"changed": upsert_sales(ParquetStar(spark, args.star), silver).count()}
 
 
-@_command("compact", _BRONZE, _OUTPUT, _option("--file-bytes", type=int, default=TARGET_FILE_BYTES))
+@_command(
+    "compact",
+    _BRONZE,
+    _option("--output", metavar="PATH", help="a new folder for a copy that no stream writes"),
+    _option("--file-bytes", type=int, default=TARGET_FILE_BYTES),
+)
 def _compact(spark, args):
-    """Copy bronze into a new folder of few large files."""
-    layout = schemas.BRONZE, "order_date"
-    return compact_layer(spark, args.bronze, args.output, *layout, args.file_bytes)
+    """Gather bronze's small files in large ones, while the ingest stream runs on."""
+    layout = "order_date", args.file_bytes
+    if args.output:
+        return compact_layer(spark, args.bronze, args.output, schemas.BRONZE, *layout)
+    return compact_landed(LandedLayer(spark, args.bronze, schemas.BRONZE), *layout)
+
+
+@_command("erase", _BRONZE, _SILVER, _STAR, _field_options, _option("customer_id", nargs="+"))
+def _erase(spark, args):
+    """Erase customers' ids from bronze, silver and the star, and keep their sales."""
+    bronze, silver = (
+        PartitionedTable(spark, path, _added(args).widen(schema), "order_date")
+        for path, schema in ((args.bronze, schemas.BRONZE), (args.silver, schemas.SILVER))
+    )
+    erase(bronze, silver, _target(spark, args), args.customer_id)
 
 
 @_command("stream", _option("job", choices=list(_STREAMS)), _stream_options, _OUTPUT)
@@ -383,7 +421,8 @@ def _hourly_sales(spark, args):
 def _salvage(spark, args):
     """Publish the dead letters whose orders can be recovered, as well-formed messages."""
     dead = dead_letters.read_dead_letters(spark, args.routed)
-    return {"delivered": republish(dead, _topic(args))}
+    accepted = dead_letters.read_accepted(spark, args.routed, keep=ARRIVAL)
+    return {"delivered": republish(dead, accepted, _topic(args))}
 
 
 @_command(

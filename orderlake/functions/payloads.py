@@ -1,19 +1,22 @@
-"""JSON payloads of messages."""
+"""JSON payloads of messages. A bare ``NaN`` is the only departure from JSON that is accepted."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType, VariantType
 
+from orderlake.functions.money import is_finite
+from orderlake.operators.frames import all_of
 from orderlake.schemas import record
 
-# How Spark's name for a variant's type begins, and the JSON type it stands for.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
+_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# The parser takes NaN only along with INF and Infinity, the sole bare words with a capital I.
+_NO_BARE_INFINITY = rf'\A(?:[^"I]++|"{_STRING_CONTENT}")*+\z'
+
+# The first character of a value whose strings are marked with an s, and its JSON type.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def payload_text(value: Column) -> Column:
@@ -21,15 +24,34 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def decode_json(text: Column, schema: StructType | MapType) -> Column:
+def decode_json(text: Column, schema: StructType) -> Column:
     """Decode text that is exactly one JSON object; anything else gives null.
 
-    A field of the wrong type is null by itself and leaves the other fields intact.
+    A field of the wrong type is null by itself and leaves the other fields intact. A complete
+    message is parsed once. Only one with a null field or a non-finite number is looked at again,
+    since the parser treats some syntax errors as wrong types and reads ``"NaN"`` as a number.
     """
-    # from_json stops after the first value. Inside an envelope, trailing text is a syntax error.
-    envelope = F.concat(F.lit('[{"body":'), text, F.lit("}]"))
-    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    return F.get(F.from_json(envelope, ArrayType(record(body=schema)), options), 0)["body"]
+    doubles = [field.name for field in schema if isinstance(field.dataType, DoubleType)]
+
+    def decode(text: Column) -> Column:
+        return _once(_sole_object(text, schema), lambda parsed: checked(text, parsed))
+
+    def checked(text: Column, parsed: Column) -> Column:
+        sound = ((is_finite if n in doubles else F.isnotnull)(parsed[n]) for n in schema.names)
+        ordinary = all_of(sound) & ~text.contains("INF") & ~text.contains("Infinity")
+        fields = corrected = parsed.dropFields("_seal")
+        for name in doubles:
+            token = F.from_json(text, record(**{name: VariantType()}), _OPTIONS)[name]
+            unquoted = is_finite(parsed[name]) | (F.schema_of_variant(token) != "STRING")
+            corrected = corrected.withField(name, F.when(unquoted, parsed[name]))
+        return F.when(ordinary, fields).when(is_json_object(text), corrected)
+
+    return _once(text, decode)
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether text is exactly one JSON object. With no field to convert, no error is forgiven."""
+    return _sole_object(text, record()).isNotNull() & text.rlike(_NO_BARE_INFINITY)
 
 
 def encode_json(*columns: Column | str) -> Column:
@@ -37,18 +59,47 @@ def encode_json(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def json_fields(text: Column) -> Column:
+    """The ``key`` and the ``value``, as text, of each top-level field; null for no JSON object."""
+    return F.when(is_json_object(text), _entries(text))
+
+
 def json_shape(text: Column) -> Column:
-    """The ``name`` and ``kind`` of each top-level field of a JSON object, repeated names too."""
+    """The ``name`` and ``kind`` of each top-level field of a JSON object, repeated names too.
+
+    A kind is string, number, boolean, null, object or array.
+    """
+    kinds = F.create_map(*(F.lit(part) for pair in _JSON_TYPES.items() for part in pair))
 
     def describe(entry: Column) -> Column:
-        kind = F.substring_index(F.schema_of_variant(entry["value"]), "<", 1)
-        return F.struct(entry["key"].alias("name"), kind.alias("kind"))
+        known = F.try_element_at(kinds, F.left(entry["value"], F.lit(1)))
+        kind = F.when(entry["value"].isNull(), "null").otherwise(F.coalesce(known, F.lit("number")))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), kind.alias("kind"))
+
+    marked = F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
+    return F.when(is_json_object(text), F.transform(_entries(marked), describe))
+
+
+def _entries(text: Column) -> Column:
+    return F.map_entries(F.from_json(text, "map<string, string>", _OPTIONS))
+
+
+def _sole_object(text: Column, schema: StructType) -> Column:
+    """Parse an object and make sure that nothing follows it, which the parser does not check.
+
+    The text is put in an array before its own hash. It can neither close that array nor add to it
+    without displacing the hash from the second and last place.
+    """
+    seal = F.xxhash64(text)
+    envelope = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+
+    def opened(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)["_seal"] == seal), F.get(values, 0))
 
-    fields = decode_json(text, MapType(StringType(), VariantType()))
-    return F.transform(F.map_entries(fields), describe)
+    sealed = ArrayType(record(schema, _seal=LongType()))
+    return _once(F.from_json(envelope, sealed, _OPTIONS), opened)
 
 
-def json_type(kind: Column) -> Column:
-    """A field's ``kind`` as a JSON type: string, number, boolean, null, object or array."""
-    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -10,7 +10,7 @@ from orderlake import scratch
 from orderlake.functions.keys import KEYS_PER_HASH, key_block, surrogate_key
 from orderlake.operators.frames import join_on
 from orderlake.operators.inspection import layer_counts
-from orderlake.operators.skew import lookup
+from orderlake.operators.skew import HotKeys, lookup
 
 # The most members that ``derive_keys`` sends to every executor.
 _BROADCAST_MEMBERS = 100_000
@@ -99,10 +99,10 @@ def lookup_keys(
     A member under several keys gives the smallest, and rows without a member are dropped. The
     column ``row_id`` tells rows apart, so that those of a hot member can be spread out.
     """
-    keyed = rows
+    keyed, hot = rows, HotKeys(rows, *(dimension.sources for dimension in dimensions))
     for dimension in dimensions:
         keys = _keys_by_source(smallest_keys(tables[dimension.name], dimension), dimension)
-        keyed = lookup(keyed, keys, dimension.sources, "inner", spread_by=row_id, like=rows)
+        keyed = lookup(keyed, keys, dimension.sources, "inner", spread_by=row_id, like=hot)
     return keyed
 
 

@@ -6,6 +6,7 @@ one. Sampling only decides which way a group is processed; every row is always p
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake import scratch
 from orderlake.functions.counts import ceil_div
 from orderlake.functions.keys import draw
-from orderlake.operators.frames import empty_frame, join_on
+from orderlake.operators.frames import empty_frame, join_on, stack_rows
 from orderlake.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -28,6 +29,50 @@ _SAMPLED_ROWS_PER_SLICE = 200
 _LANES_PER_SLICE = 4
 
 
+class HotKeys:
+    """The hot groups of a table under each of several keys, found together when first needed."""
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows, self._keys = rows, [list(key) for key in keys]
+
+    def groups(self, key: Sequence[str]) -> tuple[DataFrame | None, float]:
+        """The hot groups, if any, with their sizes in ``_slices``, and about their number of rows.
+
+        There is at most about one hot group per slice however large the input is, so they are
+        marked for broadcast.
+        """
+        hot, hot_rows = self._found
+        number = self._keys.index(list(key))
+        if not hot_rows[number]:
+            return None, 0
+        groups = hot.where(F.col("_key") == number).select(*key, "_slices")
+        return F.broadcast(groups), hot_rows[number]
+
+    @cached_property
+    def _found(self) -> tuple[DataFrame | None, list[float]]:
+        total = self._rows.count()
+        limit = max(total / _slice_count(self._rows), MIN_HOT_ROWS)
+        if total <= limit:
+            return None, [0] * len(self._keys)
+        fraction = min(_SAMPLED_ROWS_PER_SLICE / limit, 1.0)
+        names = list(dict.fromkeys(name for key in self._keys for name in key))
+        under_each_key = stack_rows(
+            {"_key": number, **{name: F.when(F.lit(name in key), F.col(name)) for name in names}}
+            for number, key in enumerate(self._keys)
+        )
+        sampled = self._rows.select(*names).sample(fraction=fraction, seed=0).select(under_each_key)
+        slices = F.count("*") / (fraction * limit)
+        sizes = sampled.groupBy(*sampled.columns).agg(slices.alias("_slices"))
+        rows_by_key = {
+            str(number): F.sum(F.when(F.col("_key") == number, F.col("_slices") * limit))
+            for number in range(len(self._keys))
+        }
+        hot, measured = scratch.materialize_measured(
+            sizes.where(F.col("_slices") > 1), "hot-groups", **rows_by_key
+        )
+        return hot, [measured[name] or 0 for name in rows_by_key]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,16 +80,18 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str,
-    like: DataFrame | None = None,
+    like: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key. Null matches null.
 
     A table under the session's broadcast threshold is left for Spark to broadcast. Beyond it, the
     rows of a hot key are dealt into lanes by the column ``spread_by``, and only that key's table
     rows are copied to every lane. Where ``rows`` is costly to compute, hot keys are looked for in
-    ``like``, a stored table with about the same keys.
+    ``like``, a stored table with about the same keys. Several lookups can share its ``HotKeys``.
     """
-    hot = None if _fits_broadcast(table) else _hot_groups(rows if like is None else like, keys)[0]
+    if not isinstance(like, HotKeys):
+        like = HotKeys(rows if like is None else like, keys)
+    hot = None if _fits_broadcast(table) else like.groups(keys)[0]
     if hot is None:
         return join_on(rows, table, keys, how)
     lanes = F.coalesce(F.ceil(F.col("_slices") * _LANES_PER_SLICE), F.lit(1))
@@ -134,31 +181,12 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, float]:
-    """The hot groups, if any, with their sizes in ``_slices``, and about how many rows they hold.
-
-    There is at most about one hot group per slice however large the input is, so they are marked
-    for broadcast.
-    """
-    total = rows.count()
-    limit = max(total / _slice_count(rows), MIN_HOT_ROWS)
-    if total <= limit:
-        return None, 0
-    fraction = min(_SAMPLED_ROWS_PER_SLICE / limit, 1.0)
-    sampled = rows.select(*keys).sample(fraction=fraction, seed=0)
-    sizes = sampled.groupBy(*keys).agg((F.count("*") / (fraction * limit)).alias("_slices"))
-    hot, measured = scratch.materialize_measured(
-        sizes.where(F.col("_slices") > 1), "hot-groups", slices=F.sum("_slices")
-    )
-    return (F.broadcast(hot), measured["slices"] * limit) if measured["slices"] else (None, 0)
-
-
 def _separate(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, float]:
     """The ordinary rows, the hot rows and about how many of those there are."""
     nothing = empty_frame(rows.sparkSession, rows.schema)
     if not keys:
         return nothing, rows, rows.count()
-    hot, hot_rows = _hot_groups(rows, keys)
+    hot, hot_rows = HotKeys(rows, keys).groups(keys)
     if hot is None:
         return rows, nothing, 0
     return join_on(rows, hot, keys, "left_anti"), join_on(rows, hot, keys, "left_semi"), hot_rows

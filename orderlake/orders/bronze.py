@@ -9,16 +9,19 @@ from orderlake.functions.counts import sum_or_zero
 from orderlake.functions.payloads import decode_json, payload_text
 from orderlake.functions.times import event_date
 from orderlake.operators.frames import any_of, flatten_record
+from orderlake.orders.added_fields import NO_FIELDS, AddedFields
 from orderlake.schemas import ORDER
 
 
-def bronze_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def bronze_orders(
+    messages: DataFrame, keep: Sequence[str] = (), added: AddedFields = NO_FIELDS
+) -> DataFrame:
     """Decode a batch or a stream of messages; the ``keep`` columns of the message come first.
 
     An unreadable message gives a row of nulls. ``order_date`` is the date as the sender wrote it,
     which need not be the UTC date.
     """
-    order = decode_json(payload_text(F.col("msg_value")), ORDER)
+    order = decode_json(payload_text(F.col("msg_value")), added.widen(ORDER))
     decoded = flatten_record(messages, order, keep)
     return decoded.withColumn("order_date", event_date(F.col("order_ts")))
 

@@ -47,8 +47,11 @@ CASE WHEN regexp_matches(trim(order_ts), '^{_LOCAL_TIME}(?:Z?$|{_OFFSET})')
             + TRY_CAST(regexp_extract(trim(order_ts), '{_OFFSET}', 3) AS INT)), 0))
 END"""
 
-MESSAGE_OBJECTS = """
-SELECT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN body END AS doc
+# DuckDB would take a bare Infinity as JSON.
+MESSAGE_OBJECTS = r"""
+SELECT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+                AND regexp_replace(body, '"([^"\\]|\\.)*"', '', 'g') NOT ILIKE '%inf%'
+               THEN body END AS doc
 FROM (SELECT *, try(decode(msg_value)) AS body FROM order_messages)"""
 
 DECODED_MESSAGES = rf"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import event_time
 from orderlake.operators.dedup import deduplicate, preference
 from orderlake.operators.rules import Rules, apply_rules
+from orderlake.orders.added_fields import NO_FIELDS, AddedFields
 from orderlake.orders.bronze import bronze_orders
 
 # The order in which messages count as having arrived.
@@ -49,12 +50,18 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return valid_orders(bronze_orders(messages, keep=ARRIVAL))
 
 
-def silver_orders(bronze: DataFrame) -> DataFrame:
+def timed_orders(messages: DataFrame, *columns: str) -> DataFrame:
+    """``order_id``, ``order_ts`` and ``columns`` of the valid messages that have a time."""
+    orders = valid_messages(messages).where(F.isnotnull("order_ts"))
+    return orders.select("order_id", "order_ts", *columns)
+
+
+def silver_orders(bronze: DataFrame, added: AddedFields = NO_FIELDS) -> DataFrame:
     """The earliest valid copy of every order, over all dates.
 
     Validation comes first, so an invalid copy never displaces a valid one.
     """
-    return deduplicate(valid_orders(bronze), ["order_id"], COPY_ORDER)
+    return deduplicate(valid_orders(bronze), ["order_id"], [*COPY_ORDER, *added.names])
 
 
 def is_earlier_copy(copy: Column, other: Column) -> Column:

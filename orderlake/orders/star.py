@@ -12,7 +12,8 @@ from orderlake import schemas, scratch
 from orderlake.functions.calendar import calendar_attributes, month_start
 from orderlake.operators.constraints import TableSpec, conform_types
 from orderlake.operators.dimensions import Dimension, build_dimension, derive_keys
-from orderlake.operators.skew import lookup
+from orderlake.operators.skew import HotKeys, lookup
+from orderlake.orders.added_fields import NO_FIELDS, AddedFields
 from orderlake.session import concurrently
 
 Star = Mapping[str, DataFrame]
@@ -70,20 +71,22 @@ def typed_sales(silver: DataFrame) -> DataFrame:
     return conform_types(silver.where(is_sale()), FACT_SPEC)
 
 
-def fact_sales(silver: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def fact_sales(
+    silver: DataFrame, dimensions: Mapping[str, DataFrame], added: AddedFields = NO_FIELDS
+) -> DataFrame:
     """One fact per sale, keyed into stored ``dimensions`` that hold all of its members."""
-    keyed = derive_keys(silver.where(is_sale()), DIMENSIONS, dimensions)
-    return keyed.select(*FACT_SPEC.schema.names)
+    keyed = derive_keys(silver.where(is_sale()), [*DIMENSIONS, *added.dimensions], dimensions)
+    return keyed.select(*added.fact_schema().names)
 
 
-def build_star(silver: DataFrame) -> Star:
+def build_star(silver: DataFrame, added: AddedFields = NO_FIELDS) -> Star:
     """The star of a silver layer. The dimensions are computed at once and kept in scratch space."""
 
     def build(dimension: Dimension) -> tuple[str, DataFrame]:
         return dimension.name, scratch.materialize(build_dimension(silver, dimension), "dimension")
 
-    dimensions = dict(concurrently(silver.sparkSession, build, DIMENSIONS))
-    return dimensions | {FACT: fact_sales(silver, dimensions)}
+    dimensions = dict(concurrently(silver.sparkSession, build, [*DIMENSIONS, *added.dimensions]))
+    return dimensions | {FACT: fact_sales(silver, dimensions, added)}
 
 
 def members(star: Star, dimension: Dimension, *columns: str) -> DataFrame:
@@ -91,11 +94,15 @@ def members(star: Star, dimension: Dimension, *columns: str) -> DataFrame:
     return star[dimension.name].select(dimension.key, *columns).distinct()
 
 
-def describe(facts: DataFrame, star: Star, *columns: str) -> DataFrame:
+def describe(
+    facts: DataFrame, star: Star, *columns: str, added: AddedFields = NO_FIELDS
+) -> DataFrame:
     """Add dimension ``columns`` to some of a star's facts; null where a key finds no member."""
-    for dimension, wanted in _by_dimension(star, columns):
+    sources = _by_dimension(star, columns, added)
+    hot = HotKeys(star[FACT], *([dimension.key] for dimension, _ in sources))
+    for dimension, wanted in sources:
         table = members(star, dimension, *wanted)
-        facts = lookup(facts, table, [dimension.key], spread_by="order_id", like=star[FACT])
+        facts = lookup(facts, table, [dimension.key], spread_by="order_id", like=hot)
     return facts
 
 
@@ -131,13 +138,19 @@ def member_sales(star: Star, attribute: str, *groups: str) -> DataFrame:
     return sums.join(members(star, dimension, attribute), dimension.key, "left")
 
 
-def as_orders(facts: DataFrame, star: Star, *more: str) -> DataFrame:
-    """Look up each fact's ``customer_id``, ``product_id``, ``order_date`` and ``more`` columns."""
-    described = describe(facts, star, "customer_id", "product_id", "date", *more)
+def as_orders(
+    facts: DataFrame, star: Star, *more: str, added: AddedFields = NO_FIELDS
+) -> DataFrame:
+    """Look up each fact's customer, product, ``order_date``, added fields and ``more`` columns."""
+    more = (*added.dimensional, *more)
+    described = describe(facts, star, "customer_id", "product_id", "date", *more, added=added)
     order_date = F.col("date").alias("order_date")
     return described.select(*facts.columns, "customer_id", "product_id", order_date, *more)
 
 
-def _by_dimension(star: Star, columns: Sequence[str]) -> list[tuple[Dimension, list[str]]]:
-    held = [(d, [name for name in columns if name in star[d.name].columns]) for d in DIMENSIONS]
+def _by_dimension(
+    star: Star, columns: Sequence[str], added: AddedFields = NO_FIELDS
+) -> list[tuple[Dimension, list[str]]]:
+    dimensions = [*DIMENSIONS, *added.dimensions]
+    held = [(d, [name for name in columns if name in star[d.name].columns]) for d in dimensions]
     return [(dimension, names) for dimension, names in held if names]

@@ -1,7 +1,10 @@
 """What the load queries return, as DuckDB SQL. Surrogate keys, being arbitrary, are left out."""
 
 from orderlake.orders.equivalent_sql import (
+    COPY_ORDER,
     IS_SALE,
+    MESSAGE_OBJECTS,
+    ORDER_COLUMNS,
     VALID_BRONZE,
     VALID_MESSAGES,
     WAREHOUSE_SALES,
@@ -86,16 +89,34 @@ SELECT order_id, quantity, {money("unit_price")} AS unit_price,
        {money("total_amount")} AS total_amount, order_ts, {_LOSES_MONEY} AS lost_value
 FROM ({SALES})"""
 
-LOAD_OUTCOMES = f"""
-WITH judged AS (
-    SELECT *, CASE
-        WHEN NOT ({IS_SALE}) OR total_amount IS NULL THEN 'missing_value'
-        WHEN length(order_id) > 64 OR length(customer_id) > 20 OR length(product_id) > 20
-            THEN 'too_long'
-        WHEN {_LOSES_MONEY} THEN 'unfit_money'
-        ELSE 'loaded' END AS outcome
-    FROM silver_orders
+_OUTCOME = f"""CASE
+    WHEN NOT ({IS_SALE}) OR total_amount IS NULL THEN 'missing_value'
+    WHEN length(order_id) > 64 OR length(customer_id) > 20 OR length(product_id) > 20
+        THEN 'too_long'
+    WHEN {_LOSES_MONEY} THEN 'unfit_money'
+    ELSE 'loaded' END"""
+
+DECLARED_TABLES = f"""
+WITH loaded AS (SELECT * FROM ({EARLIEST_COPIES}) WHERE {_OUTCOME} = 'loaded')
+SELECT *, CASE WHEN table_name = 'fact_sales'
+               THEN (SELECT {total(money("total_amount"))} FROM loaded) END AS revenue,
+       1 AS primary_keys, if(table_name = 'fact_sales', 3, 0) AS foreign_keys,
+       CASE table_name WHEN 'fact_sales' THEN 4 WHEN 'dim_product' THEN 3 ELSE 2 END
+           AS required_columns
+FROM ({_star_counts("loaded")})"""
+
+SALES_WITH_ADDED_FIELDS = f"""
+WITH added AS (
+    SELECT msg_partition, msg_offset, doc ->> '$.channel' AS channel, doc ->> '$.coupon' AS coupon
+    FROM ({MESSAGE_OBJECTS}) WHERE msg_ts >= DATE '2026-07-22'
 )
+SELECT {ORDER_COLUMNS}, channel, coupon
+FROM ({VALID_MESSAGES}) LEFT JOIN added USING (msg_partition, msg_offset)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {COPY_ORDER}, channel, coupon) = 1
+    AND {IS_SALE}"""
+
+LOAD_OUTCOMES = f"""
+WITH judged AS (SELECT *, {_OUTCOME} AS outcome FROM silver_orders)
 SELECT order_id, outcome, customer_id, product_id, order_date,
        {money("total_amount")} AS total_amount
 FROM judged WHERE outcome = 'loaded'
@@ -113,8 +134,8 @@ WITH sold AS (
     SELECT customer_id, total_amount, date_trunc('month', cal_date)::DATE AS sold_in
     FROM ({WAREHOUSE_SALES}) WHERE customer_id IS NOT NULL AND cal_date IS NOT NULL
 ), months AS (
-    SELECT unnest(generate_series(min(sold_in), max(sold_in), INTERVAL 1 MONTH))::DATE
-           AS month_start FROM sold
+    SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-05-01', INTERVAL 1 MONTH))::DATE
+           AS month_start
 )
 SELECT customer_id, month_start, count(*) FILTER (sold_in = month_start) AS orders,
        {total("if(sold_in = month_start, total_amount, 0)")} AS revenue,

@@ -1,14 +1,13 @@
 """Publishing checkouts to the order topic."""
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import scratch
 from orderlake.orders.bronze import bronze_orders
-from orderlake.orders.checkout import generate_checkouts, order_messages, price_checkouts
+from orderlake.orders.checkout import order_messages, price_checkouts
 from orderlake.schemas import ORDER
 from orderlake.sources.tables import read_table
 from orderlake.sources.topic import FolderTopic, Topic
@@ -26,24 +25,7 @@ def publish_checkouts(checkouts: DataFrame, catalogue: DataFrame, topic: Topic)
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the waiting checkouts and return each message's key and fields as read back."""
     catalogue = read_table(spark, data_dir, "product_catalog")
-    return _through_topic(read_table(spark, data_dir, "checkouts"), catalogue)
-
-
-def generate_orders(
-    spark: SparkSession,
-    data_dir: str,
-    orders_per_product: int = 25,
-    start: datetime = datetime(2026, 8, 3),
-) -> DataFrame:
-    """Publish a repeatable synthetic load over the whole catalogue and return it as read back."""
-    catalogue = read_table(spark, data_dir, "product_catalog")
-    checkouts = generate_checkouts(catalogue, orders_per_product * catalogue.count(), start)
-    return _through_topic(checkouts, catalogue)
-
-
-def _through_topic(checkouts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    spark = checkouts.sparkSession
     topic = FolderTopic(scratch.new_folder(spark, "topic"))
-    publish_checkouts(checkouts, catalogue, topic)
+    publish_checkouts(read_table(spark, data_dir, "checkouts"), catalogue, topic)
     decoded = bronze_orders(topic.read_all(spark), keep=["msg_key"])
     return decoded.select(F.col("msg_key").cast("string"), *ORDER.names)

@@ -1,5 +1,7 @@
 """A periodic snapshot beside the sales fact: every customer as of the end of every month."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,31 +14,34 @@ from orderlake.sources.lake import replace_layer, scan_layer
 from orderlake.sources.tables import read_warehouse
 
 
-def customer_months(star: Star) -> DataFrame:
-    """A row per customer and month, from their first purchase to the star's last month of sales.
+def customer_months(star: Star, first: date, last: date) -> DataFrame:
+    """A row per customer and month since their first purchase, from ``first`` through ``last``.
 
     Months without orders have rows too, so "who had been idle for three months in March" is a
-    filter on one partition rather than a pass over all sales.
+    filter on one partition rather than a pass over all sales. The months are given, not taken from
+    the data, where one wrong clock could add years to everybody. Earlier orders count towards the
+    lifetime figures, and later ones have not happened yet as of any of these months.
     """
     month = month_number("month_start")
-    active, measured = scratch.materialize_measured(
+    start, end = month_number(F.lit(first)), month_number(F.lit(last)) + 1
+    active = (
         member_sales(star, "customer_id", "month_start")
         .dropna(subset=["customer_id", "month_start"])
         .groupBy("customer_id", "month_start")
-        .agg(F.sum("orders").alias("orders"), sum_money("revenue").alias("revenue")),
-        "active-months",
-        end=F.max(month) + 1,
+        .agg(F.sum("orders").alias("orders"), sum_money("revenue").alias("revenue"))
     )
     history = Window.partitionBy("customer_id").orderBy("month_start")
     standing = active.withColumns(
         {
             "lifetime_orders": F.sum("orders").over(history),
             "lifetime_revenue": F.sum("revenue").over(history),
-            "lasts": F.coalesce(F.lead(month).over(history), F.lit(measured["end"])) - month,
+            "least_idle": F.greatest(start - month, F.lit(0)),
+            "most_idle": F.least(F.lead(month).over(history), end) - month - 1,
         }
     )
     idle = F.col("idle_months")
-    filled = standing.withColumn("idle_months", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+    shown = standing.where(F.col("least_idle") <= F.col("most_idle"))
+    filled = shown.withColumn("idle_months", F.explode(F.sequence("least_idle", "most_idle")))
     return filled.select(
         "customer_id",
         F.add_months("month_start", idle).alias("month_start"),
@@ -48,13 +53,19 @@ def customer_months(star: Star) -> DataFrame:
     )
 
 
-def rebuild_snapshot(star: Star, path: str) -> DataFrame:
+def rebuild_snapshot(star: Star, path: str, first: date, last: date) -> DataFrame:
     """Replace ``path`` by the star's ``customer_months``, a folder per month; return its scan."""
-    months = customer_months(star)
+    months = customer_months(star, first, last)
     replace_layer(months, path, "month_start")
     return scan_layer(months.sparkSession, path, months.schema)
 
 
-def build_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the monthly customer snapshot of the warehouse, and return it as stored."""
-    return rebuild_snapshot(read_warehouse(spark, data_dir), scratch.new_folder(spark, "snapshot"))
+def build_customer_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 1, 1),
+    last: date = date(2025, 5, 1),
+) -> DataFrame:
+    """Store the warehouse's customer snapshot for the months it covers; return it as stored."""
+    path = scratch.new_folder(spark, "snapshot")
+    return rebuild_snapshot(read_warehouse(spark, data_dir), path, first, last)

@@ -1,5 +1,8 @@
 """Rewriting the many small files of a layer into few large ones."""
 
+from dataclasses import replace
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +13,8 @@ from orderlake.functions.keys import draw
 from orderlake.operators.frames import join_on
 from orderlake.operators.ordered import running
 from orderlake.operators.skew import lookup
-from orderlake.sources.lake import scan_layer
+from orderlake.sources.lake import scan_layer, with_stored_columns
+from orderlake.sources.landed import LandedLayer, written_at
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -32,7 +36,33 @@ def compact_layer(
     The source is left as it is, so its readers are undisturbed until they switch to the target.
     Returns each partition's ``row_count``, ``files_before`` and ``files_after``.
     """
-    source = scan_layer(spark, source_path, schema)
+    source = scan_layer(spark, source_path, with_stored_columns(spark, schema, source_path))
+    return _compact(source, target_path, partition_by, file_bytes)
+
+
+def compact_landed(
+    layer: LandedLayer, partition_by: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Seal what has landed since the last time as a new generation, while the stream runs on.
+
+    The very newest files wait for the next time, as a file still to come could be of the same
+    instant. One compaction may run at a time. Returns the same report as ``compact_layer``.
+    """
+    stamps = layer.unsealed().select(F.struct(written_at(), "_metadata.file_path").alias("stamp"))
+    cut, newest = stamps.agg(F.max("stamp")).first()[0] or (0, None)
+    if newest:
+        # Fields are only ever added, so the newest file has them all.
+        schema = with_stored_columns(layer.spark, layer.schema, unquote(newest))
+        layer = replace(layer, schema=schema)
+    generation = layer.new_generation(cut)
+    older = layer.unsealed().where(written_at() < cut)
+    report = _compact(older, layer.folder(generation), partition_by, file_bytes)
+    layer.seal(generation)
+    return report
+
+
+def _compact(source: DataFrame, target_path: str, partition_by: str, file_bytes: int) -> DataFrame:
+    spark, schema = source.sparkSession, source.schema
     planned = _inventory(source, partition_by).withColumn(
         "planned", ceil_div(F.col("bytes"), file_bytes)
     )

@@ -8,6 +8,7 @@ from orderlake.orders.equivalent_sql import (
     VALID_BRONZE,
     WAREHOUSE_SALES,
     earliest_copies,
+    whole_sum,
 )
 
 _SALE = "customer_id, product_id, order_date, quantity, unit_price, total_amount, order_ts"
@@ -59,3 +60,15 @@ LEFT JOIN ({_redirects("wh_dim_date", "date_key", "cal_date")}) d USING (date_ke
 LEFT JOIN ({_redirects("wh_dim_customer", "customer_key", "customer_id")}) c USING (customer_key)
 LEFT JOIN ({_redirects("wh_dim_product", "product_key", "product_id", "unit_price")}) p
     USING (product_key)"""
+
+CUSTOMERS_AFTER_ERASURE = f"""
+WITH stored AS (
+    SELECT 'bronze' AS layer, customer_id AS id, quantity FROM bronze_orders
+    UNION ALL SELECT 'silver', customer_id, quantity FROM silver_orders
+    UNION ALL SELECT 'dim_customer', customer_id, 0 FROM (SELECT DISTINCT * FROM wh_dim_customer)
+    UNION ALL SELECT 'fact_sales', customer_id, quantity FROM ({WAREHOUSE_SALES})
+)
+SELECT layer,
+       if(regexp_full_match(id, ' *[Cc]09(0[1-9]|1[0-9]|2[0-5]) *'), 'ERASED', id) AS customer_id,
+       count(*) AS row_count, {whole_sum("quantity")} AS units
+FROM stored GROUP BY ALL"""

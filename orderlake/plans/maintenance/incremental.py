@@ -1,20 +1,23 @@
 """Refreshing silver and the star from only what has landed since the last refresh.
 
-A full refresh shuffles and rewrites all history every hour. This one reads the stored order ids,
-and rewrites only the dates and months in which a stored order is displaced by an earlier copy.
+A full refresh shuffles and rewrites all history every hour. This one reads silver's order ids
+once, and rewrites only the days on which a stored order is displaced by an earlier copy. The
+displaced row tells where its fact lies, so the fact is not searched at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import scratch
-from orderlake.orders.star import FACT, as_orders, build_star, is_sale
+from orderlake.operators.changes import STORED
+from orderlake.orders.star import FACT, as_orders, build_star
 from orderlake.plans.maintenance.silver import merge_bronze, working_copy
-from orderlake.plans.maintenance.star import upsert_sales
+from orderlake.plans.maintenance.star import incoming_sales, with_stored_keys
 from orderlake.schemas import BRONZE, SILVER
 from orderlake.sources import files
 from orderlake.sources.inbox import stream_files
-from orderlake.sources.lake import PartitionedTable
+from orderlake.sources.lake import PartitionedTable, partitions_of
 from orderlake.sources.stars import ParquetStar
 from orderlake.sources.tables import read_table, table_path
 from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
@@ -25,20 +28,25 @@ def follow_bronze(
 ) -> StreamingQuery:
     """Carry the bronze files that the checkpoint has not seen into silver and then the star.
 
-    Silver and the facts end up as a full refresh would leave them. Members keep their keys, and
-    those whose last order has gone stay in their dimension.
+    The star must have been built from this silver. Both end up as a full refresh would leave them,
+    except that members keep their keys and stay when their last order has gone.
     """
     spark = silver.spark
     if not files.exists(spark, bronze_path):
         raise FileNotFoundError(f"nothing has landed in {bronze_path} yet")
 
     def advance(batch: Batch) -> None:
-        orders = merge_bronze(silver, batch.rows).select(*SILVER.names)
+        star.recover()
+        orders, facts = merge_bronze(silver, batch.rows), star.fact_table()
         if batch.maybe_replayed:
             # An earlier attempt may have changed silver without getting as far as the star.
-            orders = silver.read_matching(batch.rows, ["order_id"])
-        upsert_sales(star, orders)
-        star.fact_table().remove(orders.where(~is_sale()), ["order_id"])
+            orders = outgoing = silver.read_matching(batch.rows, ["order_id"])
+            stale = facts.partitions_holding(orders, ["order_id"])
+        else:
+            outgoing = orders.where(F.isnotnull(STORED))
+            stale = partitions_of(outgoing, star.period_start(f"{STORED}.order_ts"))
+        sales = with_stored_keys(star, incoming_sales(star, orders))
+        facts.exchange(stale, outgoing, ["order_id"], sales)
 
     return for_each_batch(stream_files(spark, bronze_path, BRONZE), advance, run)
 
@@ -47,7 +55,7 @@ def refresh_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance a copy of silver and its star by the bronze table, and return the stored sales."""
     history = read_table(spark, data_dir, "silver_orders")
     store = ParquetStar(spark, scratch.new_folder(spark, "star"))
-    store.publish(build_star(history))
+    store.publish(build_star(history), rebalance=True)
     bronze_path = table_path(data_dir, "bronze_orders")
     follow_bronze(bronze_path, working_copy(history), store, one_off_run(spark)).awaitTermination()
     star = store.read()

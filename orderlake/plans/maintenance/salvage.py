@@ -4,13 +4,14 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
-from orderlake.functions.payloads import decode_json, payload_text
-from orderlake.operators.frames import flatten_record, named
+from orderlake import scratch
+from orderlake.functions.payloads import json_fields, payload_text
+from orderlake.operators.frames import flatten_record, named, union_all
 from orderlake.operators.rules import apply_rules
+from orderlake.operators.skew import lookup
 from orderlake.orders.checkout import order_messages
-from orderlake.orders.silver import order_rules
+from orderlake.orders.silver import ARRIVAL, order_rules
 from orderlake.schemas import ORDER
 from orderlake.sources.tables import order_topic
 from orderlake.sources.topic import Topic
@@ -18,7 +19,6 @@ from orderlake.streaming.dead_letters import judge_messages
 
 log = logging.getLogger(__name__)
 
-_POSITION = ("msg_partition", "msg_offset")
 _HALF_A_CENT = 0.005
 
 
@@ -39,34 +39,47 @@ def salvage(dead_letters: DataFrame) -> DataFrame:
     return apply_rules(sound.withColumns({**numbers, "derived": derived}), order_rules())
 
 
-def republish(dead_letters: DataFrame, topic: Topic) -> int:
+def mark_superseded(salvaged: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add whether each salvaged order is ``superseded`` by a later accepted or salvaged message."""
+    arrival = F.struct(*ARRIVAL)
+    rivals = accepted.join(salvaged.select("order_id").distinct(), "order_id", "left_semi")
+    messages = union_all(rows.select("order_id", *ARRIVAL) for rows in (salvaged, rivals))
+    latest = messages.groupBy("order_id").agg(F.max(arrival).alias("latest"))
+    compared = lookup(salvaged, latest, ["order_id"], spread_by="msg_offset")
+    return compared.withColumn("superseded", arrival < F.col("latest")).drop("latest")
+
+
+def republish(dead_letters: DataFrame, accepted: DataFrame, topic: Topic) -> int:
     """Publish the salvaged orders as well-formed messages, and return how many there are.
 
-    They keep their order ids, so publishing them twice adds no order to silver.
+    A republished message arrives after all others and would undo a correction, so superseded ones
+    are left out. Once it is among the ``accepted`` messages itself, it is not published again.
     """
-    delivered = topic.write(order_messages(salvage(dead_letters)))
+    salvaged = scratch.materialize(salvage(dead_letters), "salvaged")
+    current = mark_superseded(salvaged, accepted).where(~F.col("superseded"))
+    delivered = topic.write(order_messages(current))
     log.info("republished %d dead letters", delivered)
     return delivered
 
 
 def salvage_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that can be recovered from the topic's unusable messages."""
+    """The orders that can be recovered from unusable messages, and whether they are superseded."""
     judged = judge_messages(order_topic(data_dir).read_all(spark))
-    return salvage(judged.where(F.isnotnull("reason")))
+    salvaged = scratch.materialize(salvage(judged.where(F.isnotnull("reason"))), "salvaged")
+    return mark_superseded(salvaged, judged.where(F.isnull("reason")))
 
 
 def _read_leniently(messages: DataFrame) -> DataFrame:
-    """Each message's position and order fields, all as text. Of a repeated name the last counts."""
+    """Each message's arrival and order fields, all as text. Of a repeated name the last counts."""
     text = F.regexp_replace(payload_text(F.col("msg_value")), r"(?s)^\s*\[(.*)\]\s*\z", "$1")
-    entries = F.map_entries(decode_json(text, MapType(StringType(), StringType())))
-    parsed = flatten_record(messages, F.struct(entries.alias("entries")), _POSITION)
+    parsed = flatten_record(messages, F.struct(json_fields(text).alias("entries")), ARRIVAL)
 
     def field(name: str) -> Column:
         spellings = F.filter("entries", lambda entry: F.lower(entry["key"]) == name)
         return F.try_element_at(spellings, F.lit(-1))["value"]
 
     order = F.struct(*named({name: field(name) for name in ORDER.names}))
-    return flatten_record(parsed, order, _POSITION)
+    return flatten_record(parsed, order, ARRIVAL)
 
 
 def _number(name: str) -> Column:

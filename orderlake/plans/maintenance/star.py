@@ -1,6 +1,6 @@
 """Upserting into a stored star, and repairing one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import scratch
@@ -8,7 +8,7 @@ from orderlake.operators.changes import find_changes, with_action
 from orderlake.operators.constraints import check_references, check_unique, enforce
 from orderlake.operators.dimensions import Dimension, lookup_keys, smallest_keys
 from orderlake.operators.frames import all_of, join_on
-from orderlake.operators.skew import lookup
+from orderlake.operators.skew import HotKeys, lookup
 from orderlake.orders.star import CUSTOMER, DIMENSIONS, FACT, SPECS, Star, as_orders, is_sale
 from orderlake.schemas import MONEY
 from orderlake.session import concurrently
@@ -35,21 +35,29 @@ def upsert_sales(store: ParquetStar, silver: DataFrame) -> DataFrame:
     Missing members are added first and stored members keep their keys, so a stop at any point
     leaves a star whose keys all resolve, and a second run completes it.
     """
-    facts = store.fact_table()
-    facts.recover()
-    money = {name: F.col(name).try_cast(store.money) for name in ("unit_price", "total_amount")}
-    incoming = silver.where(is_sale()).withColumns({**money, PERIOD: store.period_start()})
+    store.recover()
+    facts, incoming = store.fact_table(), incoming_sales(store, silver)
     concerned = {**store.read_dimensions(), FACT: facts.read_matching(incoming, ["order_id"])}
     described = as_orders(concerned[FACT].distinct(), concerned)
     stored = described.select("order_id", *SALE_VALUES, PERIOD)
-    changes = scratch.materialize(find_changes(stored, incoming, ["order_id"]), "changes")
-
-    store.add_all_members(changes)
-    keyed = lookup_keys(changes, DIMENSIONS, store.read_dimensions(), "order_id")
-    facts.apply(changes, ["order_id"], keyed)
+    changes = find_changes(stored, incoming, ["order_id"], _says_otherwise)
+    changes = scratch.materialize(changes, "changes")
+    facts.apply(changes, ["order_id"], with_stored_keys(store, changes))
     return changes
 
 
+def incoming_sales(store: ParquetStar, silver: DataFrame) -> DataFrame:
+    """The sales among silver's orders, with the star's type of money and their period."""
+    money = {name: F.col(name).try_cast(store.money) for name in ("unit_price", "total_amount")}
+    return silver.where(is_sale()).withColumns({**money, PERIOD: store.period_start()})
+
+
+def with_stored_keys(store: ParquetStar, sales: DataFrame) -> DataFrame:
+    """Store the members that ``incoming_sales`` lack, and give the sales their keys."""
+    store.add_all_members(sales)
+    return lookup_keys(sales, DIMENSIONS, store.read_dimensions(), "order_id")
+
+
 def repair_star(star: Star, target: ParquetStar) -> dict[str, int]:
     """Write a sound copy of a star that retried loads have damaged, and return its row counts.
 
@@ -58,15 +66,16 @@ def repair_star(star: Star, target: ParquetStar) -> dict[str, int]:
     """
     redirects = concurrently(target.spark, lambda d: _redirects(star[d.name], d), DIMENSIONS)
     repaired, fact = {}, star[FACT].distinct()
+    hot = HotKeys(star[FACT], *([dimension.key] for dimension in DIMENSIONS))
     for dimension, redirect in zip(DIMENSIONS, redirects):
         key, kept_key = dimension.key, F.col("kept_key")
         unknown = target.spark.range(UNKNOWN_KEY, UNKNOWN_KEY + 1).toDF(key)
         members = redirect.where(F.col(key) == kept_key).drop("kept_key")
         repaired[dimension.name] = members.unionByName(unknown, allowMissingColumns=True)
         keys = redirect.select(key, kept_key)
-        fact = lookup(fact, keys, [key], spread_by="order_id", like=star[FACT])
+        fact = lookup(fact, keys, [key], spread_by="order_id", like=hot)
         fact = fact.withColumn(key, F.coalesce(kept_key, F.lit(UNKNOWN_KEY))).drop("kept_key")
-    counts = target.publish({**repaired, FACT: fact})
+    counts = target.publish({**repaired, FACT: fact}, rebalance=True)
     enforce(target.read(), SPECS, [check_unique, check_references])
     return counts
 
@@ -87,7 +96,7 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert silver into a copy of the warehouse; return its sales with each one's ``action``."""
     store = ParquetStar(spark, scratch.new_folder(spark, "star"), MONEY)
     warehouse = read_warehouse(spark, data_dir)
-    store.publish({**warehouse, FACT: warehouse[FACT].distinct()})
+    store.publish({**warehouse, FACT: warehouse[FACT].distinct()}, rebalance=True)
     changes = upsert_sales(store, read_table(spark, data_dir, "silver_orders"))
     star = store.read()
     sales = as_orders(star[FACT], star).select("order_id", *SALE_VALUES)
@@ -96,11 +105,15 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repaired copy of the warehouse and return its fact."""
-    target = ParquetStar(spark, scratch.new_folder(spark, "star"), MONEY)
+    target = ParquetStar(spark, scratch.new_folder(spark, "star"), MONEY, period="month")
     repair_star(read_warehouse(spark, data_dir), target)
     return target.read_table(FACT)
 
 
+def _says_otherwise(incoming: Column, stored: Column) -> Column:
+    return ~all_of(incoming[name].eqNullSafe(stored[name]) for name in SALE_VALUES)
+
+
 def _redirects(table: DataFrame, dimension: Dimension) -> DataFrame:
     """Each member that has a complete identity, with the ``kept_key`` of that identity."""
     identity = list(dimension.identity)

@@ -16,22 +16,27 @@ def droughts(silver: DataFrame, min_expected: float = 6.0) -> DataFrame:
     Time is measured in the shop's orders rather than in days, so a closed shop raises no alarm and
     a missed sale day weighs much. A product is due its share of all orders from its first sale to
     its last. By chance, about one gap in ``exp(min_expected)`` is that long.
+
+    A gap that is still going on has a null ``sold_again``. For it the share is taken up to the
+    shop's last order, so that a product which sold just once or twice is not missed for ever after.
     """
     sold = silver.where(is_sale()).groupBy("product_id", "order_date").count()
     sold = scratch.materialize(sold, "product-days")
     shop = sold.groupBy("order_date").agg(F.sum("count").alias("on_day"))
     clock = running(shop, [], ["order_date"], sums={"at_close": F.col("on_day")})
-    clock = scratch.materialize(clock, "clock")
+    clock, measured = scratch.materialize_measured(clock, "clock", now=F.max("at_close"))
     timed = lookup(sold, clock, ["order_date"], spread_by="product_id")
 
     life = Window.partitionBy("product_id")
     days, at_open = life.orderBy("order_date"), F.col("at_close") - F.col("on_day")
-    share = F.sum("count").over(life) / (F.max("at_close").over(life) - F.min(at_open).over(life))
+    reopened = F.lead(at_open).over(days)
+    end = F.when(reopened.isNull(), measured["now"]).otherwise(F.max("at_close").over(life))
+    share = F.sum("count").over(life) / (end - F.min(at_open).over(life))
     gaps = timed.select(
         "product_id",
-        F.lag("order_date").over(days).alias("last_sold"),
-        F.col("order_date").alias("sold_again"),
-        (share * (at_open - F.lag("at_close").over(days))).alias("expected_orders"),
+        F.col("order_date").alias("last_sold"),
+        F.lead("order_date").over(days).alias("sold_again"),
+        (share * (F.coalesce(reopened, end) - F.col("at_close"))).alias("expected_orders"),
     )
     return gaps.where(F.col("expected_orders") >= min_expected)
 

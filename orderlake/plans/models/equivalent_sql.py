@@ -33,16 +33,18 @@ DROUGHTS = f"""
 WITH sold AS (SELECT product_id, order_date FROM silver_orders WHERE {IS_SALE}),
 shop AS (SELECT order_date, count(*) AS n FROM sold GROUP BY order_date),
 shares AS (
-    SELECT product_id, own / (SELECT sum(n) FROM shop WHERE order_date BETWEEN a AND b) AS share
+    SELECT product_id, own / (SELECT sum(n) FROM shop WHERE order_date BETWEEN a AND b) AS share,
+           own / (SELECT sum(n) FROM shop WHERE order_date >= a) AS share_until_now
     FROM (SELECT product_id, count(*) AS own, min(order_date) AS a, max(order_date) AS b
           FROM sold GROUP BY product_id)
 ), gaps AS (
-    SELECT product_id, lag(order_date) OVER days AS last_sold, order_date AS sold_again
+    SELECT product_id, order_date AS last_sold, lead(order_date) OVER days AS sold_again
     FROM (SELECT DISTINCT * FROM sold) WINDOW days AS (PARTITION BY product_id ORDER BY order_date)
 )
 SELECT * FROM (
-    SELECT gaps.*, share * (
-        SELECT sum(n) FROM shop WHERE order_date > last_sold AND order_date < sold_again
+    SELECT gaps.*, if(sold_again IS NULL, share_until_now, share) * (
+        SELECT sum(n) FROM shop
+        WHERE order_date > last_sold AND (order_date < sold_again) IS NOT FALSE
     ) AS expected_orders
     FROM gaps JOIN shares USING (product_id)
 ) WHERE expected_orders >= 6"""

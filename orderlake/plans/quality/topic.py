@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.bitmaps import bit_in_word, word_number
 from orderlake.functions.counts import sum_or_zero
-from orderlake.functions.payloads import json_shape, json_type, payload_text
+from orderlake.functions.payloads import json_shape, payload_text
 from orderlake.operators.frames import stack_rows
 from orderlake.orders.bronze import bronze_orders
 from orderlake.schemas import ORDER
@@ -29,7 +29,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
     name = F.col("field.name")
     last_of_name = fields.where(F.array_position("shape.name", name) == F.col("position") + 1)
     usage = last_of_name.groupBy(
-        name.alias("field_name"), json_type(F.col("field.kind")).alias("json_type")
+        name.alias("field_name"), F.col("field.kind").alias("json_type")
     ).agg(
         F.sum("n").alias("messages"),
         F.min("first").alias("first_seen"),

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import sum_money
@@ -18,7 +18,8 @@ def monthly_bridge(star: Star, catalogue: DataFrame) -> DataFrame:
 
     ``entered`` and ``exited`` come from products that sold in only one of the two months. For the
     others, ``volume`` values the change in units at the earlier month's mean price, cut to whole
-    cents for each product, and ``price`` is the rest.
+    cents for each product, and ``price`` is the rest. Only months in which the star has facts are
+    reported: one without any has not been loaded, and says nothing about the shop.
     """
     now, before = F.col("revenue"), F.col("revenue_before")
     units_before = F.nullifzero("units_before")
@@ -33,7 +34,10 @@ def monthly_bridge(star: Star, catalogue: DataFrame) -> DataFrame:
         "revenue": sum_money(now),
     }
     products = with_catalogue(_beside_month_before(star), catalogue, "category")
-    return products.groupBy("category", "month_start").agg(*named(effects))
+    selling = F.count(now).alias("selling")
+    bridge = products.groupBy("category", "month_start").agg(*named(effects), selling)
+    loaded = F.max("selling").over(Window.partitionBy("month_start")) > 0
+    return bridge.withColumn("loaded", loaded).where("loaded").drop("selling", "loaded")
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

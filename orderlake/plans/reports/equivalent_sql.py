@@ -254,6 +254,7 @@ WITH monthly AS (
     FROM ({WAREHOUSE_SALES}) WHERE cal_date IS NOT NULL GROUP BY ALL
 ), earlier AS (
     SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM monthly
+    WHERE monthly.month_start + INTERVAL 1 MONTH IN (SELECT m.month_start FROM monthly m)
 )
 SELECT coalesce(b.category, a.category) AS category,
        coalesce(b.month_start, a.month_start) AS month_start,

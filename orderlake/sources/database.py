@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.orderlake.jdbc."
 
-_EMBEDDED_URL = "jdbc:derby:memory:orderlake;create=true"
 _LOAD_ATTEMPTS = 3
 
 
@@ -46,7 +46,7 @@ class Database:
         return cls(url, user, password, "org.postgresql.Driver")
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
+    def from_session(cls, spark: SparkSession, embedded_name: str = "orderlake") -> "Database":
         """The database named by ``spark.orderlake.jdbc.{url,user,password,driver}``.
 
         Without a URL, a local session gets a database inside its own process. Executors in other
@@ -57,7 +57,7 @@ class Database:
         if settings["url"]:
             return cls(**settings)
         if is_local(spark):
-            return cls(_EMBEDDED_URL)
+            return cls(f"jdbc:derby:memory:{embedded_name};create=true")
         raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
 
     def options(self) -> dict[str, str]:
@@ -65,35 +65,73 @@ class Database:
         given = dict(url=self.url, user=self.user, password=self.password, driver=self.driver)
         return {name: value for name, value in given.items() if value is not None}
 
-    def replace(
-        self, tables: Mapping[str, DataFrame], specs: Sequence[TableSpec] = ()
-    ) -> dict[str, int]:
-        """Replace the named tables together, and return their row counts as the database has them.
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace the named tables by ones that take any row, and return their row counts.
 
         The new tables are loaded beside the old ones and swapped in by one transaction, so a failed
-        load leaves readers what they had. A table must come after those that it refers to. With a
-        spec it gets the declared text lengths and constraints, and without one it takes any row.
+        load leaves readers what they had. A table must come after those that it refers to.
         """
         spark = next(iter(tables.values())).sparkSession
-        declared = {spec.name: spec for spec in specs}
         for table, rows in tables.items():
-            self._load(_staged(table), rows, declared.get(table))
+            self._load(_staged(table), rows, None)
         with self._transaction(spark) as connection:
-            old = [table for table in tables if _exists(connection, table)]
-            statements = [
-                *(f"ALTER TABLE {_staged(s.name)} {rule}" for s in specs for rule in _own_rules(s)),
-                *(f"DROP TABLE {table}" for table in reversed(old)),
-                *(self._rename(_staged(table), table) for table in tables),
-                *(f"ALTER TABLE {s.name} {rule}" for s in specs for rule in _references(s)),
-            ]
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            old = [table for table in tables if _described(connection, "getColumns", table)]
+            _execute(connection, *(f"DROP TABLE {table}" for table in reversed(old)))
+            _execute(connection, *(self._rename(_staged(table), table) for table in tables))
         return {table: self.count(spark, table) for table in tables}
 
+    def refill(self, tables: Mapping[str, DataFrame], specs: Sequence[TableSpec]) -> dict[str, int]:
+        """Replace all rows of declared tables in one transaction, and return their row counts.
+
+        The tables themselves stay, and with them their types, constraints, grants and views. They
+        are created where they are absent, or where ``replace`` has left one without a key.
+        """
+        spark = next(iter(tables.values())).sparkSession
+        for spec in specs:
+            self._load(_staged(spec.name), tables[spec.name], spec)
+        with self._transaction(spark) as connection:
+            absent = [s for s in specs if not _described(connection, "getPrimaryKeys", s.name)]
+            for spec in reversed(specs):
+                if spec not in absent:
+                    _execute(connection, f"DELETE FROM {spec.name}")
+                elif _described(connection, "getColumns", spec.name):
+                    _execute(connection, f"DROP TABLE {spec.name}")
+            for spec in specs:
+                if spec in absent:
+                    _execute(connection, *_declaration(spec, _ignores_trailing_spaces(connection)))
+                columns = _quoted(*spec.schema.names)
+                staged = f"SELECT {columns} FROM {_staged(spec.name)}"
+                _execute(connection, f"INSERT INTO {spec.name} ({columns}) {staged}")
+                _execute(connection, f"DROP TABLE {_staged(spec.name)}")
+        return {spec.name: self.count(spark, spec.name) for spec in specs}
+
     def count(self, spark: SparkSession, table: str) -> int:
         """Let the database count a table's rows."""
-        query = f"SELECT COUNT(*) AS row_count FROM {table}"
-        return int(spark.read.load(format="jdbc", query=query, **self.options()).first()[0])
+        return int(self._ask(spark, f"SELECT COUNT(*) AS answer FROM {table}"))
+
+    def total(self, spark: SparkSession, table: str, column: str) -> Decimal:
+        """Let the database add up a column of money."""
+        money = f"CAST({_quoted(column)} AS DECIMAL(31, 2))"
+        return self._ask(spark, f"SELECT SUM({money}) AS answer FROM {table}") or Decimal(0)
+
+    def declarations(self, spark: SparkSession, table: str) -> dict[str, int]:
+        """How many ``primary_keys``, ``foreign_keys`` and ``required_columns`` a table declares.
+
+        Columns that the database computes itself are not counted.
+        """
+        with self._transaction(spark) as connection:
+            primary = _described(connection, "getPrimaryKeys", table, "PK_NAME")
+            foreign = _described(connection, "getImportedKeys", table, "FK_NAME")
+            exemptions = "IS_NULLABLE", "IS_GENERATEDCOLUMN"
+            columns = _described(connection, "getColumns", table, *exemptions)
+        return {
+            "primary_keys": len(set(primary)),
+            "foreign_keys": len(set(foreign)),
+            "required_columns": sum("YES" not in answers for answers in columns),
+        }
+
+    def _ask(self, spark: SparkSession, query: str) -> object:
+        return spark.read.load(format="jdbc", query=query, **self.options()).first()[0]
 
     def _load(self, table: str, rows: DataFrame, spec: TableSpec | None) -> None:
         """Fill a table anew. NaN and infinity, which not every database can hold, become null.
@@ -141,26 +179,51 @@ def _staged(table: str) -> str:
     return f"{table}_loading"
 
 
-def _exists(connection: JavaObject, table: str) -> bool:
+def _quoted(*columns: str) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _execute(connection: JavaObject, *statements: str) -> None:
+    with closing(connection.createStatement()) as runner:
+        for statement in statements:
+            runner.executeUpdate(statement)
+
+
+def _described(connection: JavaObject, question: str, table: str, *fields: str) -> list[tuple]:
+    """Some fields of each row with which a method of JDBC's metadata describes a table."""
     catalog = connection.getMetaData()
     name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-    found = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
-    with closing(found):
-        return found.next()
+    any_column = [None] if question == "getColumns" else []
+    subject = connection.getCatalog(), connection.getSchema(), name, *any_column
+    with closing(getattr(catalog, question)(*subject)) as found:
+        return [tuple(map(found.getString, fields)) for _ in iter(found.next, False)]
 
 
-def _own_rules(spec: TableSpec) -> list[str]:
-    """The clauses that declare a table's required columns and keys."""
-    return [
-        *(f'ALTER COLUMN "{name}" SET NOT NULL' for name in (spec.primary_key, *spec.not_null)),
-        f'ADD PRIMARY KEY ("{spec.primary_key}")',
-        *(f'ADD UNIQUE ("{name}")' for name in spec.unique),
-    ]
+def _ignores_trailing_spaces(connection: JavaObject) -> bool:
+    with closing(connection.createStatement()) as runner:
+        return runner.executeQuery("SELECT n FROM (VALUES (1)) AS one (n) WHERE 'a' = 'a '").next()
+
 
+def _declaration(spec: TableSpec, pads_text: bool) -> list[str]:
+    """The statements that create a table with the types of its staged rows and its constraints.
 
-def _references(spec: TableSpec) -> list[str]:
-    """The clauses that declare a table's foreign keys."""
-    return [
-        f'ADD FOREIGN KEY ("{name}") REFERENCES {parent} ("{name}")'
-        for name, parent in spec.foreign_keys.items()
+    A database that ``pads_text`` takes ids that differ in trailing spaces for the same. There, a
+    text key also covers a computed column with the text's length.
+    """
+    keys = {spec.primary_key: "PRIMARY KEY"} | dict.fromkeys(spec.unique, "UNIQUE")
+    required = (spec.primary_key, *spec.not_null)
+    rules = [
+        f'ALTER COLUMN "{name}" {"SET" if name in required else "DROP"} NOT NULL'
+        for name in spec.schema.names
     ]
+    for name, kind in keys.items():
+        columns = [name]
+        if pads_text and name in spec.max_length:
+            columns.append(f"{name}_length")
+            computed = f'GENERATED ALWAYS AS (LENGTH("{name}"))'
+            rules.append(f'ADD COLUMN "{name}_length" INT {computed} NOT NULL')
+        rules.append(f"ADD {kind} ({_quoted(*columns)})")
+    for name, parent in spec.foreign_keys.items():
+        rules.append(f'ADD FOREIGN KEY ("{name}") REFERENCES {parent} ("{name}")')
+    create = f"CREATE TABLE {spec.name} AS SELECT * FROM {_staged(spec.name)} WITH NO DATA"
+    return [create, *(f"ALTER TABLE {spec.name} {rule}" for rule in rules)]

@@ -22,12 +22,6 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return filesystem.isDirectory(path)
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    """The bytes of the one file at the location; zero if a folder or nothing lies there."""
-    filesystem, path = resolve(spark, location)
-    return filesystem.getFileStatus(path).getLen() if filesystem.isFile(path) else 0
-
-
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; empty if the folder is missing."""
     filesystem, path = resolve(spark, folder)

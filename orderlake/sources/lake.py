@@ -1,20 +1,22 @@
 """Layers of the lake: partitioned Parquet folders that any Parquet reader can use."""
 
 import secrets
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from orderlake import scratch
 from orderlake.operators.changes import STORED, find_changes
 from orderlake.operators.frames import empty_frame
 from orderlake.operators.inspection import counted
-from orderlake.schemas import SILVER
+from orderlake.schemas import SILVER, record
 from orderlake.session import default_settings, shuffle_partitions
 from orderlake.sources import files
+from orderlake.sources.journal import Journal
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,6 +30,24 @@ def scan_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _scan(spark, schema, path)
 
 
+def scan_folders(
+    spark: SparkSession, schema: StructType, root: str, folders: Sequence[str]
+) -> DataFrame:
+    """Read some partition folders of the layer at ``root``, without listing the others."""
+    return _scan(spark, schema, *folders, basePath=root) if folders else empty_frame(spark, schema)
+
+
+def with_stored_columns(spark: SparkSession, schema: StructType, *paths: str) -> StructType:
+    """The schema, followed by any further column that a file under one of the paths has."""
+    stored = spark.read.option("mergeSchema", True).parquet(*paths).schema
+    return record(schema, **{f.name: f.dataType for f in stored if f.name not in schema.names})
+
+
+def is_streamed(spark: SparkSession, path: str) -> bool:
+    """Whether a stream's commit log decides which files of a folder count."""
+    return files.exists(spark, f"{path}/_spark_metadata")
+
+
 def scan_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like ``scan_layer``, for a layer that counts as empty until something is written to it."""
     if files.exists(spark, path):
@@ -60,15 +80,15 @@ def append_files(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
 
 
-def partition_name(value: Column) -> Column:
-    """A date as it is spelled in the name of its partition's folder."""
-    return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+def partition_name(*values: Column) -> Column:
+    """A date, and any slice of it, as they are spelled in the names of a partition's folders."""
+    return F.concat_ws("/", *(F.coalesce(v.cast("string"), F.lit(_NULL_PARTITION)) for v in values))
 
 
 def partitions_of(rows: DataFrame, value: Column | str) -> list[str]:
-    """The names of the distinct partition values in ``rows``; ``value`` may be a generator.
+    """The names of the distinct partitions in ``rows``; ``value`` may be a generator.
 
-    Tables are partitioned by date, so the calendar bounds this list.
+    Tables are partitioned by date, so the dates that really occur bound this list.
     """
     values = rows.select(value).toDF("value").distinct()
     return sorted(name for (name,) in values.select(partition_name(F.col("value"))).collect())
@@ -78,26 +98,24 @@ def partitions_of(rows: DataFrame, value: Column | str) -> list[str]:
 class PartitionedTable:
     """A layer that one writer changes in place, a partition at a time.
 
-    It is partitioned by a date column. Replacing a partition is not atomic, so the new content goes
-    to a journal inside the folder first. A writer that finds an unfinished journal applies it
-    before anything else, and a stop at any point therefore loses no row.
+    It is partitioned by a date column, and each date may be ``sliced_by`` another. Replacing a
+    partition is not atomic, so the new content goes through a journal, which is empty otherwise. A
+    writer finishes what it finds there before anything else, so a stop at any point loses no row.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str
+    sliced_by: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions, whose files alone are listed."""
-        folders = self._folders(partitions)
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return _scan(self.spark, self.schema, *folders, basePath=self.path)
+        return scan_folders(self.spark, self.schema, self.path, self._folders(partitions))
 
-    def read_touched(self, rows: DataFrame, value: Column | str) -> DataFrame:
-        """The stored rows of the partitions that ``value`` names for any of ``rows``."""
-        return self.read(partitions_of(rows, value) if self._folders(None) else ())
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions to which ``rows`` belong."""
+        return partitions_of(rows, self._partition())
 
     def partitions_holding(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
         """At least the partitions that hold a key of ``rows``.
@@ -106,9 +124,9 @@ class PartitionedTable:
         then read those alone, however long the table's history is.
         """
         digest = F.xxhash64(*keys).alias("_digest")
-        stored = self.read().select(self.partition_by, digest)
+        stored = self.read().select(*self._levels, digest)
         matches = stored.join(rows.select(digest).distinct(), "_digest", "left_semi")
-        return partitions_of(matches, self.partition_by)
+        return self.partitions_of(matches)
 
     def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows that have a key of ``rows``, copied to scratch space."""
@@ -124,44 +142,39 @@ class PartitionedTable:
         """Make ``rows``, which may read this table, the whole content of the named partitions."""
         if not partitions:
             return
-        if not self._folders(partitions):
+        if not (folders := self._folders(partitions)):
             # No stored row is at stake, so there is nothing that a journal could save.
             self.append(rows)
             return
-        scope = self.spark.range(1).select(F.explode(F.lit(list(partitions))).alias("_scope"))
-        entries = rows.select(*self.schema.names).unionByName(scope, allowMissingColumns=True)
-        entries.write.parquet(self._journal, mode="overwrite")
-        files.mark(self.spark, f"{self._journal}/_READY")
+        if lost := with_stored_columns(self.spark, self.schema, *folders).names[len(self.schema) :]:
+            raise ValueError(f"a rewrite of {self.path} would lose its columns {', '.join(lost)}")
+        names = F.explode(F.split(F.lit(" ".join(partitions)), " ")).alias("_scope")
+        scope = self.spark.range(1, numPartitions=1).select(names)
+        self._journal.prepare(rows.unionByName(scope, allowMissingColumns=True))
         self.recover()
 
     def recover(self) -> None:
         """Finish the last rewrite if it was cut short. Call it before planning a change."""
-        ready, applied = f"{self._journal}/_READY", f"{self._journal}/_APPLIED"
-        if not files.exists(self.spark, ready) or files.exists(self.spark, applied):
-            return
-        schema = StructType([*self.schema]).add("_scope", "string")
-        entries = self.spark.read.schema(schema).parquet(self._journal)
-        is_row = F.col("_scope").isNull()
-        filled = F.collect_set(F.when(is_row, partition_name(F.col(self.partition_by))))
-        emptied = entries.agg(F.array_except(F.collect_set("_scope"), filled)).first()[0]
-        self._writer(entries.where(is_row)).parquet(self.path, mode="overwrite")
-        for folder in self._folders(emptied):
-            replace_layer(empty_frame(self.spark, self.schema), folder, self.partition_by)
-        files.mark(self.spark, applied)
+        self._journal.finish(self._overwrite)
 
-    def apply(self, changes: DataFrame, keys: Sequence[str], rows: DataFrame | None = None) -> None:
-        """Store materialized ``find_changes`` output, or in its place ``rows`` made from it.
+    def exchange(
+        self, stale: Collection[str], outgoing: DataFrame, keys: Sequence[str], rows: DataFrame
+    ) -> None:
+        """Take the keys of ``outgoing`` out of the ``stale`` partitions, and add ``rows``.
 
-        Only partitions that hold a replaced row are rewritten; the others just gain files.
+        Those partitions are rewritten once; the others just gain files.
         """
-        replacing = changes.where(F.col(STORED).isNotNull())
-        stale = partitions_of(replacing, F.col(STORED)[self.partition_by])
-        rows = (changes if rows is None else rows).select(*self.schema.names)
-        in_stale = self._is_in(stale)
-        kept = self.read(stale).join(replacing, list(keys), "left_anti")
+        rows, in_stale = rows.select(*self.schema.names), self._partition().isin(list(stale))
+        kept = self.read(stale).join(outgoing, list(keys), "left_anti")
         self.rewrite(stale, kept.unionByName(rows.where(in_stale)))
         self.append(rows.where(~in_stale))
 
+    def apply(self, changes: DataFrame, keys: Sequence[str], rows: DataFrame | None = None) -> None:
+        """Store materialized ``find_changes`` output, or in its place ``rows`` made from it."""
+        replaced = changes.where(F.col(STORED).isNotNull()).select(f"{STORED}.*")
+        rows = changes if rows is None else rows
+        self.exchange(self.partitions_of(replaced), replaced, keys, rows)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], within: Collection[str]) -> None:
         """Insert or replace rows by key. ``within`` names the partitions that may hold the keys."""
         self.recover()
@@ -171,33 +184,44 @@ class PartitionedTable:
         else:
             self.append(rows)
 
-    def remove(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Rewrite the partitions that hold a key of ``rows`` without the rows under those keys."""
-        self.recover()
-        stale = self.partitions_holding(rows, keys)
-        self.rewrite(stale, self.read(stale).join(rows, list(keys), "left_anti"))
+    @property
+    def _levels(self) -> list[str]:
+        return [self.partition_by, self.sliced_by] if self.sliced_by else [self.partition_by]
 
     @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/rewrite"
+    def _journal(self) -> Journal:
+        """Its entries are the new rows, and the name of each rewritten partition as ``_scope``."""
+        entry = record(self.schema, _scope=StringType())
+        return Journal(self.spark, f"{self.path}/_journal", entry)
+
+    def _overwrite(self, entries: DataFrame) -> None:
+        is_row = F.col("_scope").isNull()
+        filled = F.collect_set(F.when(is_row, self._partition()))
+        emptied = entries.agg(F.array_except(F.collect_set("_scope"), filled)).first()[0]
+        self._writer(entries.where(is_row)).parquet(self.path, mode="overwrite")
+        for folder in self._folders(emptied):
+            replace_layer(empty_frame(self.spark, self.schema), folder, self.partition_by)
 
-    def _is_in(self, partitions: Collection[str]) -> Column:
-        """Whether a row belongs to one of the named partitions, in a form that prunes scans."""
-        value = F.col(self.partition_by)
-        dates = [F.lit(name).cast("date") for name in partitions if name != _NULL_PARTITION]
-        listed = value.isNotNull() & value.isin(dates)
-        return listed | value.isNull() if _NULL_PARTITION in partitions else listed
+    def _partition(self) -> Column:
+        return partition_name(*map(F.col, self._levels))
 
     def _folders(self, partitions: Collection[str] | None) -> list[str]:
-        stored = files.names(self.spark, self.path)
         if partitions is None:
-            return [self.path] if stored else []
-        wanted = {f"{self.partition_by}={name}" for name in partitions}
-        return [f"{self.path}/{name}" for name in stored if name in wanted]
+            return [self.path] if files.names(self.spark, self.path) else []
+        wanted = defaultdict(set)
+        for name in partitions:
+            *parents, leaf = map("=".join, zip(self._levels, name.split("/")))
+            wanted["/".join([self.path, *parents])].add(leaf)
+        return [
+            f"{parent}/{leaf}"
+            for parent, leaves in wanted.items()
+            for leaf in files.names(self.spark, parent)
+            if leaf in leaves
+        ]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
-        writer = balanced.write.partitionBy(self.partition_by)
+        balanced = rows.select(*self.schema.names).hint("rebalance", *self._levels)
+        writer = balanced.write.partitionBy(*self._levels)
         return writer.option("partitionOverwriteMode", "dynamic")
 
 
@@ -211,7 +235,7 @@ def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[st
     own = ("part-", *(f"{column}=" for column in partition_by))
     if foreign := [name for name in files.names(spark, path) if not name.startswith(own)]:
         raise FileExistsError(f"{path} is not replaced, because it holds {foreign[0]}")
-    if files.exists(spark, f"{path}/_spark_metadata"):
+    if is_streamed(spark, path):
         raise FileExistsError(f"{path} is not replaced, because a stream writes it")
 
 

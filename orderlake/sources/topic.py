@@ -4,22 +4,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake import scratch
 from orderlake.functions.keys import draw
 from orderlake.functions.times import utc_wall_time
 from orderlake.operators.inspection import counted
 from orderlake.schemas import MESSAGE
-from orderlake.sources import files
 from orderlake.sources.inbox import stream_files
-from orderlake.sources.lake import append_files
+from orderlake.sources.lake import append_files, scan_if_present
 
 ORDER_TOPIC = "orders"
 
-# Decoding this many bytes of stored messages is worth a task of its own.
-_BYTES_PER_DECODER = 1024 * 1024
-
 
 class Topic(Protocol):
     """A log of keyed binary messages."""
@@ -59,8 +56,9 @@ class KafkaTopic:
 
     def write(self, messages: DataFrame) -> int:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        records, count = scratch.materialize_counted(records, "outbox")
         records.write.save(format="kafka", **self.write_options())
-        return records.count()
+        return count
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
@@ -76,48 +74,43 @@ class FolderTopic:
     partitions: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(stream_files(spark, self.path, MESSAGE, self.files_per_batch))
+        return stream_files(spark, self.path, MESSAGE, self.files_per_batch)
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a batch."""
-        return self._spread(self._scan(spark))
+        return spark.read.schema(MESSAGE).parquet(self.path)
 
     def write(self, messages: DataFrame) -> int:
-        first_offset = self._next_offset(messages.sparkSession)
-        placed = messages.withColumns(
+        """Each partition's offsets run on without a gap.
+
+        Every task numbers its own messages partition by partition, and these runs of numbers are
+        then shifted end to end, so no partition has to pass through one task.
+        """
+        placed = messages.withColumn("msg_partition", draw(self.partitions, "msg_key").cast("int"))
+        numbered = placed.sortWithinPartitions("msg_partition").withColumns(
+            {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+        )
+        numbered = scratch.materialize(numbered, "outbox")
+        stamped = numbered.join(self._shifts(numbered), ["msg_partition", "task"]).withColumns(
             {
                 "topic": F.lit(self.name),
-                "msg_partition": draw(self.partitions, "msg_key").cast("int"),
-                "msg_offset": first_offset + F.monotonically_increasing_id(),
+                "msg_offset": F.col("number") + F.col("shift"),
                 "msg_ts": utc_wall_time(F.current_timestamp()),
             }
         )
-        placed, written = counted(placed.select(*MESSAGE.names))
-        append_files(placed.write, self.path)
+        stamped, written = counted(stamped.select(*MESSAGE.names))
+        append_files(stamped.write, self.path)
         return written()
 
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE).parquet(self.path)
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal out the messages of a lone file whose few row groups would leave cores idle.
-
-        Decoding a message costs several times as much as shuffling it.
-        """
-        spark = messages.sparkSession
-        worthwhile = files.file_size(spark, self.path) // _BYTES_PER_DECODER
-        decoders = min(worthwhile, spark.sparkContext.defaultParallelism)
-        if decoders <= 2:
-            return messages
-        readers = self._scan(spark).select(F.spark_partition_id()).distinct().count()
-        if decoders <= 2 * readers:
-            return messages
-        return messages.repartition(decoders, "msg_partition", "msg_offset")
-
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not files.exists(spark, self.path):
-            return 0
-        return self._scan(spark).agg(F.max("msg_offset") + 1).first()[0] or 0
+    def _shifts(self, numbered: DataFrame) -> DataFrame:
+        """What turns each task's numbers into offsets. The stored offsets go first, as task -1."""
+        runs = numbered.groupBy("msg_partition", "task").agg(
+            F.count("*").alias("size"), F.min("number").alias("first")
+        )
+        stored = scan_if_present(numbered.sparkSession, self.path, MESSAGE).groupBy("msg_partition")
+        runs = runs.union(stored.agg(F.lit(-1), F.max("msg_offset") + 1, F.lit(0)))
+        end = F.sum("size").over(Window.partitionBy("msg_partition").orderBy("task"))
+        return runs.withColumn("shift", end - F.col("size") - F.col("first"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

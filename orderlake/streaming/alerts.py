@@ -2,9 +2,9 @@
 
 More messages can only strengthen an alert, never withdraw it. Each job therefore appends to a log
 of alerts, and its reader keeps the strongest version of each, which also makes replays harmless.
+What a job must remember is keyed state, so a batch looks up only its own keys, however late it is.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from orderlake import scratch
-from orderlake.functions.times import in_micros, micros_between
-from orderlake.operators.ordered import running
+from orderlake.functions.arrays import adjacent_pairs
+from orderlake.functions.keys import draw
+from orderlake.functions.times import floor_time, in_micros, interval, micros_between
+from orderlake.orders.silver import timed_orders
 from orderlake.schemas import record
 from orderlake.sources.lake import append_files, scan_if_present
 from orderlake.sources.tables import order_topic
 from orderlake.sources.topic import Topic
-from orderlake.streaming.event_log import EventLog, timed_orders
 from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
 
 VELOCITY_ALERT = record(
@@ -29,6 +30,7 @@ DOUBLE_SUBMIT = record(order_id=StringType(), customer_id=StringType(), gap_micr
 
 # Orders that agree in these columns are the same purchase.
 _PURCHASE = ("customer_id", "product_id", "quantity", "unit_price")
+_LANES = 64
 
 
 def watch_order_velocity(
@@ -42,43 +44,34 @@ def watch_order_velocity(
 ) -> StreamingQuery:
     """Alert on each sliding window of order time in which a customer places many orders."""
     window = F.window("order_ts", *(f"{in_micros(span)} microseconds" for span in (length, slide)))
-
-    def detect(events: DataFrame) -> DataFrame:
-        counts = events.groupBy("customer_id", window["start"].alias("window_start")).agg(
-            F.count_distinct("order_id").alias("orders"), F.bool_or("is_new").alias("is_new")
-        )
-        alerts = counts.where(F.col("is_new") & (F.col("orders") >= min_orders))
-        return alerts.select(*VELOCITY_ALERT.names)
-
-    orders = timed_orders(topic.read(spark), "customer_id")
-    return _watch(orders, ["customer_id"], length, detect, path, run)
+    orders = timed_orders(topic.read(spark), "customer_id", "msg_offset")
+    # Dropping duplicates has no stage before its shuffle, so lanes first thin out a hot order.
+    in_lanes = orders.withColumn("lane", draw(_LANES, "msg_offset")).drop("msg_offset").distinct()
+    entries = in_lanes.select("customer_id", window["start"].alias("window_start"), "order_id")
+    counts = entries.distinct().groupBy("customer_id", "window_start").count()
+    alerts = counts.toDF(*VELOCITY_ALERT.names).where(F.col("orders") >= min_orders)
+    return _log_alerts(alerts, path, run)
 
 
 def watch_double_submits(
     spark: SparkSession, topic: Topic, path: str, run: Run, within: timedelta = timedelta(minutes=1)
 ) -> StreamingQuery:
-    """Alert on each order that repeats an equal purchase shortly after it, under another id."""
-
-    def detect(events: DataFrame) -> DataFrame:
-        by_time = ["order_ts", "order_id"]
-        distinct = events.groupBy(*_PURCHASE, *by_time).agg(F.bool_or("is_new").alias("is_new"))
-        # An order is closest to another id where that id comes directly before it, so no pairs of
-        # orders need to be formed.
-        neighbours = running(
-            scratch.materialize(distinct, "purchases"),
-            _PURCHASE,
-            by_time,
-            previous={"last_ts": "order_ts", "last_id": "order_id", "last_is_new": "is_new"},
-        ).withColumn("gap_micros", micros_between(F.col("last_ts"), F.col("order_ts")))
-        repeats = neighbours.where(
-            (F.col("last_id") != F.col("order_id"))
-            & (F.col("gap_micros") <= in_micros(within))
-            & (F.col("is_new") | F.col("last_is_new"))
-        )
-        return repeats.select(*DOUBLE_SUBMIT.names)
+    """Alert on each order that repeats an equal purchase shortly after it, under another id.
 
+    The state holds a purchase's distinct messages for each two successive ``within``-long periods.
+    """
     orders = timed_orders(topic.read(spark), *_PURCHASE).where(F.isnotnull("product_id"))
-    return _watch(orders, _PURCHASE, within, detect, path, run)
+    period = floor_time(F.col("order_ts"), within)
+    keyed = orders.withColumn("period", F.explode(F.array(period - interval(within), period)))
+    messages = F.collect_set(F.struct("order_ts", "order_id")).alias("messages")
+    state = keyed.groupBy(*_PURCHASE, "period").agg(messages)
+    # An order is closest to another id where that id comes directly before it, so no other pairs
+    # need to be formed.
+    pairs = state.select("customer_id", F.inline(adjacent_pairs(F.sort_array("messages"))))
+    gap = micros_between(F.col("earlier.order_ts"), F.col("later.order_ts"))
+    repeats = (F.col("earlier.order_id") != F.col("later.order_id")) & (gap <= in_micros(within))
+    alerts = pairs.where(repeats).select("later.order_id", "customer_id", gap.alias("gap_micros"))
+    return _log_alerts(alerts, path, run)
 
 
 def read_velocity_alerts(spark: SparkSession, path: str) -> DataFrame:
@@ -107,21 +100,8 @@ def stream_double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_double_submits(spark, path)
 
 
-def _watch(
-    orders: DataFrame,
-    keys: Sequence[str],
-    reach: timedelta,
-    detect: Callable[[DataFrame], DataFrame],
-    path: str,
-    run: Run,
-) -> StreamingQuery:
-    """Run ``detect`` on each batch's orders, marked ``is_new``, and the earlier ones near them."""
-    log = EventLog(orders, f"{path}/events")
-
-    def inspect(batch: Batch) -> None:
-        earlier = log.near(batch.rows, keys, reach).withColumn("is_new", F.lit(False))
-        alerts = detect(batch.rows.withColumn("is_new", F.lit(True)).unionByName(earlier))
-        append_files(alerts.hint("rebalance").write, f"{path}/alerts")
-        log.add(batch.rows)
+def _log_alerts(alerts: DataFrame, path: str, run: Run) -> StreamingQuery:
+    def append(batch: Batch) -> None:
+        append_files(batch.rows.hint("rebalance").write, f"{path}/alerts")
 
-    return for_each_batch(orders, inspect, run)
+    return for_each_batch(alerts, append, run)

@@ -1,5 +1,7 @@
 """Splitting the topic into usable orders and dead letters that can be replayed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,9 +50,10 @@ def route_messages(spark: SparkSession, topic: Topic, path: str, run: Run) -> St
     return land_stream(routed, path, "route", run)
 
 
-def read_accepted(spark: SparkSession, path: str) -> DataFrame:
-    """The usable messages that ``route_messages`` has committed, as bronze rows."""
-    return _read_route(spark, path, _ACCEPTED, BRONZE)
+def read_accepted(spark: SparkSession, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The committed usable messages as bronze rows, followed by their ``keep`` columns."""
+    kept = {name: MESSAGE[name].dataType for name in keep}
+    return _read_route(spark, path, _ACCEPTED, record(BRONZE, **kept))
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:

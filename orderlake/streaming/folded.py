@@ -4,13 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.frames import empty_frame
+from orderlake.operators.frames import any_of, empty_frame
 from orderlake.sources import files
 
 # How many folders are folded into one. This is fixed for the life of a table.
 FOLD_EVERY = 16
+PAGE_ROWS = 1000
+# Of a longer list, Parquet would compare only the least and the greatest value with a page.
+_VALUES_PER_FILTER = 10
 
 
 @dataclass(frozen=True)
@@ -20,12 +24,16 @@ class FoldedTable:
     A batch writes one folder and never touches another, so a replay changes nothing twice and
     readers see whole batches. Every 16th batch folds the 15 before it into its own folder, every
     256th the 255 before it, and so on, which leaves a reader a few dozen folders at most.
+
+    Rows are stored in small pages in the order of ``clustered_by``, so that a reader who asks for
+    a few values of its first column skips the pages of all others.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     fold: Callable[[DataFrame], DataFrame]
+    clustered_by: Sequence[str] = ()
 
     def add(self, number: int, changes: DataFrame) -> DataFrame:
         """Store a batch's changes, unless an earlier attempt has, and return its folder's rows."""
@@ -33,7 +41,10 @@ class FoldedTable:
             rows = changes.select(*self.schema.names)
             if earlier := self._cover(_first_folded_into(number), number - 1):
                 rows = self.fold(rows.unionByName(self._scan(earlier)))
-            rows.write.parquet(self._folder(number), mode="overwrite")
+            if self.clustered_by:
+                rows = (rows.orderBy if earlier else rows.sortWithinPartitions)(*self.clustered_by)
+            writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.parquet(self._folder(number), mode="overwrite")
             files.mark(self.spark, f"{self._folder(number)}/_STORED")
         return self._scan([number])
 
@@ -44,6 +55,13 @@ class FoldedTable:
         numbers = self._cover(0, through)
         return self.fold(self._scan(numbers)) if len(numbers) > 1 else self._scan(numbers)
 
+    def read_clusters(self, through: int, values: Sequence[int]) -> DataFrame:
+        """The part of the table that has one of a few ``values`` in its first cluster column."""
+        starts = range(0, len(values), _VALUES_PER_FILTER)
+        lists = (values[start : start + _VALUES_PER_FILTER] for start in starts)
+        wanted = any_of(F.col(self.clustered_by[0]).isin(*some) for some in lists)
+        return self.fold(self._scan(self._cover(0, through)).where(wanted))
+
     def _cover(self, first: int, last: int) -> list[int]:
         """The fewest batches whose folders hold the changes from ``first`` through ``last``."""
         numbers = []

@@ -14,13 +14,14 @@ from orderlake.sources.stars import PERIOD, ParquetStar
 from orderlake.sources.tables import order_topic
 from orderlake.sources.topic import Topic
 from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
-from orderlake.streaming.winners import store_winners, winning_messages
+from orderlake.streaming.winners import slice_of, store_winners, winning_messages
 
 
 def maintain_silver(spark: SparkSession, topic: Topic, path: str, run: Run) -> StreamingQuery:
     """Keep the first valid message of every order in a silver folder that this stream owns."""
     table = silver_table(spark, path)
-    winners = winning_messages(valid_messages(topic.read(spark)), F.min, F.col("order_date"))
+    orders = valid_messages(topic.read(spark))
+    winners = winning_messages(orders, F.min, slice_of(F.col("order_date")))
 
     def store(batch: Batch) -> None:
         store_winners(table, batch.rows, batch.maybe_replayed)
@@ -28,17 +29,12 @@ def maintain_silver(spark: SparkSession, topic: Topic, path: str, run: Run) -> S
     return for_each_batch(winners, store, run)
 
 
-def live_star(spark: SparkSession, path: str) -> ParquetStar:
-    """The star that ``maintain_star`` writes. A correction rewrites a day of it, not a month."""
-    return ParquetStar(spark, path, period="day")
-
-
 def maintain_star(spark: SparkSession, topic: Topic, path: str, run: Run) -> StreamingQuery:
     """Keep a star that this stream owns, in which an order's latest message corrects earlier ones.
 
     Members are added before the facts that use them, so every stored key resolves at all times.
     """
-    star = live_star(spark, path)
+    star = ParquetStar(spark, path)
     orders = valid_messages(topic.read(spark)).where(is_sale())
 
     def store(batch: Batch) -> None:
@@ -47,7 +43,8 @@ def maintain_star(spark: SparkSession, topic: Topic, path: str, run: Run) -> Str
         facts = derive_keys(dated, DIMENSIONS, star.read_dimensions())
         store_winners(star.fact_table(), facts, batch.maybe_replayed)
 
-    return for_each_batch(winning_messages(orders, F.max, star.period_start()), store, run)
+    winners = winning_messages(orders, F.max, slice_of(star.period_start()))
+    return for_each_batch(winners, store, run)
 
 
 def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +58,5 @@ def stream_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a star and return its facts as orders, through the dimensions."""
     path = scratch.new_folder(spark, "star")
     maintain_star(spark, order_topic(data_dir), path, one_off_run(spark)).awaitTermination()
-    star = live_star(spark, path).read()
+    star = ParquetStar(spark, path).read()
     return as_orders(star[FACT], star).select(*SILVER.names)

@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake import scratch
@@ -51,6 +52,11 @@ class Batch:
     maybe_replayed: bool
 
 
+def batch_time() -> Column:
+    """When the current micro-batch was planned, in microseconds. A replay sees the same value."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def one_off_run(spark: SparkSession) -> Run:
     """A run that drains the input from its beginning, with a checkpoint in scratch space."""
     return Run(scratch.new_folder(spark, "checkpoint"))

@@ -1,24 +1,32 @@
-"""Shopping sessions kept current as orders stream in, late ones included."""
+"""Shopping sessions kept current as orders stream in, late ones included.
+
+Time is cut into periods as long as the gap, so a customer's orders in one period share a session.
+A session's distinct orders are then a sum: one for each order and period, less one for each *link*
+between two successive periods of an order that both lie in the session. The state store knows each
+order's periods. A batch therefore only writes what it adds to the spans, counts and links, and
+reads no history. Folding these changes joins spans into sessions and settles the links inside.
+"""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from orderlake import scratch
-from orderlake.functions.calendar import days_between
-from orderlake.functions.times import interval
-from orderlake.operators.sessions import activity_spans, merge_spans
-from orderlake.operators.skew import lookup
+from orderlake.functions.arrays import adjacent_pairs
+from orderlake.functions.times import floor_time, interval
+from orderlake.operators.frames import stack_rows
+from orderlake.orders.silver import timed_orders
 from orderlake.schemas import record
-from orderlake.sources.lake import PartitionedTable, partitions_of, scan_if_present
 from orderlake.sources.tables import order_topic
 from orderlake.sources.topic import Topic
-from orderlake.streaming.event_log import EventLog, timed_orders
-from orderlake.streaming.runner import Batch, Run, for_each_batch, one_off_run
+from orderlake.streaming.folded import FoldedTable
+from orderlake.streaming.runner import Batch, Run, batch_time, for_each_batch, one_off_run
 
+SESSION_GAP = timedelta(minutes=30)
 SESSION = record(
     customer_id=StringType(),
     session_start=TimestampNTZType(),
@@ -26,37 +34,38 @@ SESSION = record(
     orders=LongType(),
 )
 
-_IDENTITY = ["customer_id", "session_start"]
+# A link runs from the start of one period to the start of another.
+_CHANGE = record(SESSION, is_link=BooleanType())
+_ORDER = ["customer_id", "order_id"]
 
 
 def maintain_sessions(
-    spark: SparkSession, topic: Topic, path: str, run: Run, gap: timedelta = timedelta(minutes=30)
+    spark: SparkSession, topic: Topic, path: str, run: Run, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep each customer's sessions. A late order extends or joins the sessions that it reaches.
-
-    Sessions are stored by the day on which they end, and a batch counts again only those that its
-    orders touch. Applying a batch twice gives the same sessions.
-    """
-    orders = timed_orders(topic.read(spark), "customer_id")
-    log = EventLog(orders, f"{path}/events")
-    schema = record(SESSION, end_day=DateType())
-    table = PartitionedTable(spark, f"{path}/sessions", schema, "end_day")
+    """Keep each customer's sessions. A late order extends or joins the sessions that it reaches."""
+    period = floor_time(F.col("order_ts"), gap)
+    orders = timed_orders(topic.read(spark), "customer_id").withColumns(
+        {"own_period": period, "batch_time": batch_time()}
+    )
+    # An order has a state for each of its periods, and under a null period one that lists them.
+    keyed = orders.withColumn("period", F.explode(F.array("own_period", F.lit(None))))
+    state = keyed.groupBy(*_ORDER, "period").agg(
+        F.min("order_ts").alias("first"),
+        F.max("order_ts").alias("last"),
+        F.collect_set("own_period").alias("periods"),
+        F.min("batch_time").alias("first_seen"),
+    )
 
     def update(batch: Batch) -> None:
-        table.recover()
-        log.add(batch.rows)
-        spans = scratch.materialize(_touched_spans(table, batch.rows, gap), "spans")
-        absorbed = spans.where(~F.col("is_new")).select("customer_id", "span_start")
-        days = partitions_of(spans, F.col("span_end").cast("date"))
-        kept = table.read(days).join(absorbed.toDF(*_IDENTITY), _IDENTITY, "left_anti")
-        table.rewrite(days, kept.unionByName(_count_sessions(spans, log)))
+        _table(spark, path, gap).add(batch.number, _fold(gap, _changes(batch.rows)))
 
-    return for_each_batch(orders, update, run)
+    updates = state.withColumn("is_new", F.col("first_seen") == batch_time())
+    return for_each_batch(updates, update, run)
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """The sessions that ``maintain_sessions`` keeps, those still open included."""
-    return scan_if_present(spark, f"{path}/sessions", SESSION)
+def read_sessions(spark: SparkSession, path: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions that ``maintain_sessions`` keeps with this gap, those still open included."""
+    return _table(spark, path, gap).read().where(~F.col("is_link")).select(*SESSION.names)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,45 +75,55 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sessions(spark, path)
 
 
-def _touched_spans(table: PartitionedTable, events: DataFrame, gap: timedelta) -> DataFrame:
-    """The new activity and the stored sessions that it reaches, each with its new session start."""
-
-    def reachable_days(start: str, end: str) -> Column:
-        return days_between(F.col(start) - interval(gap), F.col(end) + interval(gap)).alias("day")
-
-    active_days = events.select("customer_id", F.col("order_ts").cast("date").alias("day"))
-    earliest = events.select((F.min("order_ts") - interval(gap)).cast("date")).scalar()
-    stored = table.read().where(F.col("end_day") >= earliest)
-    nearby = (
-        stored.select(*SESSION.names, reachable_days("session_start", "session_end"))
-        .join(active_days.distinct(), ["customer_id", "day"], "left_semi")
-        .select(
-            "customer_id",
-            F.col("session_start").alias("span_start"),
-            F.col("session_end").alias("span_end"),
-            F.lit(False).alias("is_new"),
-        )
+def _table(spark: SparkSession, path: str, gap: timedelta) -> FoldedTable:
+    return FoldedTable(spark, f"{path}/sessions", _CHANGE, partial(_fold, gap))
+
+
+def _changes(updates: DataFrame) -> DataFrame:
+    """The spans that a batch touches with their new orders, and the links it makes and breaks."""
+    in_period = updates.where(F.isnotnull("period"))
+    spans = in_period.groupBy("customer_id", "period").agg(
+        F.min("first"), F.max("last"), F.count_if("is_new"), F.lit(False)
+    )
+
+    spread = updates.where(F.size("periods") > 1).select(*_ORDER, "periods")
+    entered = in_period.where("is_new").join(spread, _ORDER, "left_semi").groupBy(*_ORDER)
+    now = F.sort_array("periods")
+    before = F.array_except(now, "entered")
+    chains = spread.join(entered.agg(F.collect_list("period").alias("entered")), _ORDER).select(
+        "customer_id", stack_rows([{"chain": now, "orders": -1}, {"chain": before, "orders": 1}])
     )
-    fresh = activity_spans(events, ["customer_id"], "order_ts", gap).drop("period")
-    spans = nearby.unionByName(fresh.withColumn("is_new", F.lit(True)))
-    merged = merge_spans(spans, ["customer_id"], gap)
-    touched = F.bool_or("is_new").over(Window.partitionBy(*_IDENTITY))
-    return merged.withColumn("touched", touched).where("touched").drop("touched")
+    pairs = F.inline(adjacent_pairs(F.col("chain")))
+    links = chains.select("customer_id", pairs, "orders", F.lit(True))
+    return spans.drop("period").union(links).toDF(*_CHANGE.names)
 
 
-def _count_sessions(spans: DataFrame, log: EventLog) -> DataFrame:
-    """The sessions that the spans form, with their distinct orders counted from the log.
+def _fold(gap: timedelta, changes: DataFrame) -> DataFrame:
+    """Join spans into sessions and add in the links inside them; other links wait for a bridge.
 
-    Events meet sessions by customer and day, and the gap bounds how many sessions a day can hold.
+    Sessions only grow, so the changes of any run of batches can be folded by themselves. A
+    customer's rows are bounded by the calendar, however many orders they stand for.
     """
-    start, end = F.col("session_start"), F.col("session_end")
-    sessions = spans.groupBy(*_IDENTITY).agg(F.max("span_end").alias("session_end"))
-    by_day = sessions.select("*", days_between(start, end).alias("day"))
-    logged = log.on_days(by_day, "day")
-    events = lookup(logged, by_day, ["customer_id", "day"], "inner", spread_by="order_id")
-    counts = (
-        events.where(F.col("order_ts").between(start, end))
-        .groupBy(*sessions.columns)
-        .agg(F.count_distinct("order_id").alias("orders"))
+    start, end, is_link = F.col("session_start"), F.col("session_end"), F.col("is_link")
+    orders = F.sum("orders").alias("orders")
+    summed = changes.groupBy("customer_id", start, end, is_link).agg(orders)
+    summed = summed.where(~is_link | (F.col("orders") != 0))
+
+    period = floor_time(start, gap)
+    by_start = Window.partitionBy("customer_id").orderBy(period, is_link, start, end)
+    last_order = F.max(F.when(~is_link, end))
+    reach = last_order.over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    continues = (start - reach <= interval(gap)).eqNullSafe(True)
+    opened = summed.withColumn("opens", ~is_link & ~continues)
+    numbered = opened.withColumn("number", F.count_if("opens").over(by_start))
+    inside = end <= last_order.over(Window.partitionBy("customer_id", "number"))
+    placed = numbered.withColumn("waits", is_link & ~inside.eqNullSafe(True))
+
+    waits = F.col("waits")
+    own_extent, waiting_link = waits | ~is_link, F.when(waits, F.struct(start, end))
+    folded = placed.groupBy("customer_id", "number", waits, waiting_link).agg(
+        F.min(F.when(own_extent, start)).alias("session_start"),
+        F.max(F.when(own_extent, end)).alias("session_end"),
+        orders,
     )
-    return counts.withColumn("end_day", end.cast("date"))
+    return folded.select(*SESSION.names, waits.alias("is_link"))

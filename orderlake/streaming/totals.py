@@ -1,7 +1,8 @@
 """Running sales totals that count each order once, by its first valid message.
 
 Every batch books its orders in a ledger and adds them to the stored totals. When an earlier message
-of a booked order turns up, the old entry is booked again with the opposite sign.
+of a booked order turns up, the old entry is booked again with the opposite sign. Only then is
+anything read, and only from the few buckets of the ledger that the displaced orders fall into.
 """
 
 from datetime import timedelta
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from orderlake import scratch
+from orderlake.functions.keys import draw
 from orderlake.functions.money import amount, sum_money
 from orderlake.functions.times import floor_time
 from orderlake.operators.dedup import top_per_group
@@ -30,7 +32,10 @@ HOURLY_SALES = record(hour_start=TimestampNTZType(), category=StringType(), **_M
 CUSTOMER_TOTALS = record(customer_id=StringType(), **_MEASURES, last_order_ts=TimestampNTZType())
 
 # A ``restated`` latest order time overrules the times of all earlier batches.
-_CUSTOMER_CHANGE = record(CUSTOMER_TOTALS, restated=BooleanType(), batch=LongType())
+_CUSTOMER_CHANGE = record(
+    CUSTOMER_TOTALS, restated=BooleanType(), batch=LongType(), bucket=LongType()
+)
+_BUCKETS = 1024
 
 
 def maintain_hourly_sales(
@@ -44,7 +49,8 @@ def maintain_hourly_sales(
         timed = entries.where(F.isnotnull("order_ts")).withColumn("hour_start", hour)
         _hourly_table(spark, path).add(batch.number, _add_up_hours(timed))
 
-    return for_each_batch(_first_messages(topic.read(spark), "product_id"), update, run)
+    winners = _first_messages(topic.read(spark), "product_id", bucket_by="order_id")
+    return for_each_batch(winners, update, run)
 
 
 def maintain_customer_totals(
@@ -54,15 +60,15 @@ def maintain_customer_totals(
 
     def update(batch: Batch) -> None:
         entries = _book(path, batch.rows, batch.number)
-        changes = entries.groupBy("customer_id", "batch").agg(
+        changes = entries.groupBy("customer_id", "bucket", "batch").agg(
             *_sums(), F.max("order_ts").alias("last_order_ts"), F.lit(False).alias("restated")
         )
         if not entries.where(F.col("orders") < 0).isEmpty():
-            ledger = _ledger(path, entries).read(batch.number)
-            changes = _restate_last_order(changes, entries, ledger)
+            changes = _restate_last_order(path, changes, entries, batch.number)
         _customer_table(spark, path).add(batch.number, changes)
 
-    return for_each_batch(_first_messages(topic.read(spark), "customer_id"), update, run)
+    winners = _first_messages(topic.read(spark), "customer_id", bucket_by="customer_id")
+    return for_each_batch(winners, update, run)
 
 
 def read_hourly_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +97,7 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_customer_totals(spark, path)
 
 
-def _first_messages(messages: DataFrame, group: str) -> DataFrame:
+def _first_messages(messages: DataFrame, group: str, bucket_by: str) -> DataFrame:
     """Each order's first valid message. The state keeps only what the totals need."""
     orders = valid_messages(messages).select(
         *ARRIVAL,
@@ -100,8 +106,9 @@ def _first_messages(messages: DataFrame, group: str) -> DataFrame:
         group,
         F.col("quantity").alias("units"),
         amount(F.col("total_amount")).alias("revenue"),
+        draw(_BUCKETS, bucket_by).alias("bucket"),
     )
-    return winning_messages(orders, F.min)
+    return winning_messages(orders, F.min, F.col("bucket"))
 
 
 def _hourly_table(spark: SparkSession, path: str) -> FoldedTable:
@@ -109,12 +116,13 @@ def _hourly_table(spark: SparkSession, path: str) -> FoldedTable:
 
 
 def _customer_table(spark: SparkSession, path: str) -> FoldedTable:
-    return FoldedTable(spark, f"{path}/totals", _CUSTOMER_CHANGE, _add_up_customers)
+    return FoldedTable(spark, f"{path}/totals", _CUSTOMER_CHANGE, _add_up_customers, ["bucket"])
 
 
 def _ledger(path: str, entries: DataFrame) -> FoldedTable:
     """The ledger of rows like ``entries``. Folding only gathers it in fewer files."""
-    return FoldedTable(entries.sparkSession, f"{path}/ledger", entries.schema, lambda rows: rows)
+    spark, order = entries.sparkSession, ["bucket", "batch_time"]
+    return FoldedTable(spark, f"{path}/ledger", entries.schema, lambda rows: rows, order)
 
 
 def _sums() -> list[Column]:
@@ -133,7 +141,7 @@ def _add_up_customers(changes: DataFrame) -> DataFrame:
     still_holds = batch >= F.max(restatement).over(Window.partitionBy("customer_id"))
     current = changes.withColumn("last_order_ts", F.when(still_holds, F.col("last_order_ts")))
     latest = (F.max(name).alias(name) for name in ("last_order_ts", "restated", "batch"))
-    return current.groupBy("customer_id").agg(*_sums(), *latest)
+    return current.groupBy("customer_id", "bucket").agg(*_sums(), *latest)
 
 
 def _book(path: str, winners: DataFrame, number: int) -> DataFrame:
@@ -142,13 +150,14 @@ def _book(path: str, winners: DataFrame, number: int) -> DataFrame:
     The ledger is read only if something is superseded, and only back to when it was first seen.
     """
     batch = F.lit(number).cast("long")
-    entries = winners.drop("supersedes", "first_seen")
+    entries = winners.drop("supersedes", "first_seen", "places")
     entries = entries.withColumns({"orders": F.lit(1), "batch": batch})
     ledger = _ledger(path, entries)
     superseding = winners.where("supersedes")
     if not superseding.isEmpty():
-        since = F.lit(superseding.agg(F.unix_micros(F.min("first_seen"))).first()[0])
-        recent = ledger.read(number - 1).where(F.col("batch_time") >= F.timestamp_micros(since))
+        places = superseding.select("first_seen", F.explode("places").alias("bucket"))
+        since, buckets = places.agg(F.min("first_seen"), F.collect_set("bucket")).first()
+        recent = ledger.read_clusters(number - 1, buckets).where(F.col("batch_time") >= since)
         booked = recent.where(F.col("orders") == 1).join(superseding, "order_id", "left_semi")
         standing = top_per_group(booked, ["order_id"], [F.desc("batch")], 1).drop("place")
         reversed_measures = {name: -F.col(name) for name in _MEASURES}
@@ -156,16 +165,25 @@ def _book(path: str, winners: DataFrame, number: int) -> DataFrame:
     return ledger.add(number, entries).where(F.col("batch") == number)
 
 
-def _restate_last_order(changes: DataFrame, entries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Take the latest time from the ledger for customers who lost a time; no sum can undo it."""
+def _restate_last_order(
+    path: str, changes: DataFrame, entries: DataFrame, number: int
+) -> DataFrame:
+    """Take the latest time from the ledger for customers who lost just that; no sum can undo it."""
 
     def net_orders(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id", "order_ts").agg(F.sum("orders").alias("net"))
+        return rows.groupBy("customer_id", "bucket", "order_ts").agg(F.sum("orders").alias("net"))
 
-    losers = net_orders(entries).where(F.col("net") < 0).select("customer_id").distinct()
-    losers, how_many = scratch.materialize_counted(losers, "losers")
-    if not how_many:
+    def with_buckets(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        rows = scratch.materialize(rows, "losses")
+        return rows, rows.agg(F.collect_set("bucket")).first()[0]
+
+    losses = net_orders(entries).where(F.col("net") < 0).groupBy("customer_id", "bucket")
+    losses, buckets = with_buckets(losses.agg(F.max("order_ts").alias("last_order_ts")))
+    stored = _customer_table(entries.sparkSession, path).read_clusters(number - 1, buckets)
+    losers, buckets = with_buckets(losses.join(stored, losses.columns, "left_semi"))
+    if not buckets:
         return changes
+    ledger = _ledger(path, entries).read_clusters(number, buckets)
     standing_ts = F.when(F.col("net") > 0, F.col("order_ts"))
     theirs = net_orders(ledger.join(losers, "customer_id", "left_semi")).groupBy("customer_id")
     latest = theirs.agg(F.max(standing_ts).alias("standing_ts"), F.lit(True).alias("lost"))

@@ -5,67 +5,72 @@ state store remembers each order's best message so far, and the stream reports e
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from orderlake.functions.calendar import days_between
-from orderlake.operators.frames import named
+from orderlake.functions.times import in_micros
 from orderlake.orders.silver import ARRIVAL
-from orderlake.sources.lake import PartitionedTable, partitions_of
+from orderlake.schemas import record
+from orderlake.sources.lake import PartitionedTable, partition_name, partitions_of
+from orderlake.streaming.runner import batch_time
+
+# A date's rows are stored in slices by the time of day at which their batch ran. A batch then
+# writes no more files than without them, and a correction rewrites a slice instead of a date.
+SLICE_LENGTH = timedelta(minutes=15)
+_SLICE = "landing"
 
 
 def winning_messages(
-    orders: DataFrame, pick: Callable[[Column], Column], partition: Column | None = None
+    orders: DataFrame, pick: Callable[[Column], Column], place: Column
 ) -> DataFrame:
     """A row whenever an order gets a new winner: ``F.min`` picks the first, ``F.max`` the last.
 
     ``batch_time`` is the time of the current micro-batch and ``first_seen`` that of the batch which
-    first brought the order; ``supersedes`` is true where they differ. Given a ``partition`` date,
-    ``first_date``, ``last_date`` and ``undated`` tell where an earlier winner may have been stored.
+    first brought the order; ``supersedes`` is true where they differ. ``places`` has the ``place``
+    at which each of the order's messages would be stored, and so that of any earlier winner.
 
-    Being an aggregation, this reduces an order's copies within each task before the shuffle, and
-    an order's state has the same size however many copies it has.
+    Being an aggregation, this reduces an order's copies within each task before the shuffle.
     """
     fields = [name for name in orders.columns if name not in (*ARRIVAL, "order_id")]
-    # In a stream this is the time logged for the micro-batch, and a replay sees the same value.
-    batch_time = F.current_timestamp()
-    remembered = {"first_seen": F.min("batch_time")}
-    if partition is not None:
-        remembered |= {
-            "first_date": F.min(partition),
-            "last_date": F.max(partition),
-            "undated": F.bool_or(partition.isNull()),
-        }
     state = (
-        orders.withColumn("batch_time", batch_time)
+        orders.withColumn("batch_time", batch_time())
         .groupBy("order_id")
         .agg(
             pick(F.struct(*ARRIVAL, "batch_time", *fields)).alias("winner"),
-            (F.min("batch_time") != F.max("batch_time")).alias("supersedes"),
-            *named(remembered),
+            F.min("batch_time").alias("first_seen"),
+            F.collect_set(place).alias("places"),
         )
     )
-    changed = state.where(F.col("winner.batch_time") == batch_time)
-    return changed.select("order_id", "winner.*", "supersedes", *remembered).drop(*ARRIVAL)
+    changed = state.where(F.col("winner.batch_time") == batch_time())
+    winners = changed.select("order_id", "winner.*", "first_seen", "places").drop(*ARRIVAL)
+    return winners.withColumn("supersedes", F.col("first_seen") != F.col("batch_time"))
+
+
+def slice_of(date: Column) -> Column:
+    """The ``place`` at which ``store_winners`` stores a message with this partition date."""
+    return partition_name(date, _slice_number())
 
 
 def store_winners(table: PartitionedTable, winners: DataFrame, maybe_replayed: bool) -> None:
-    """Keep one row per order in ``table``, given a batch of winners with their range of dates.
+    """Keep one row per order in the slices of ``table``, given a batch of winners.
 
     New orders are appended without reading the table. Only winners that supersede another, or that
-    a failed attempt may have stored, are compared with the partitions that could hold them.
+    a failed attempt may have stored, are compared with the slices that their messages name.
     """
+    table = replace(table, schema=record(table.schema, **{_SLICE: IntegerType()}), sliced_by=_SLICE)
+    winners = winners.withColumn(_SLICE, _slice_number())
     may_be_stored = F.col("supersedes") | F.lit(maybe_replayed)
     known = winners.where(may_be_stored)
     if not known.isEmpty():
-        table.upsert(known, ["order_id"], _possible_partitions(known))
+        table.upsert(known, ["order_id"], partitions_of(known, F.explode("places")))
     if not maybe_replayed:
         table.append(winners.where(~may_be_stored))
 
 
-def _possible_partitions(winners: DataFrame) -> list[str]:
-    ranges = winners.select("first_date", "last_date", "undated").distinct()
-    dates = ranges.select(days_between(F.col("first_date"), F.col("last_date")).alias("date"))
-    no_date = ranges.where("undated").select(F.lit(None).alias("date"))
-    return partitions_of(dates.union(no_date), "date")
+def _slice_number() -> Column:
+    time_of_day = F.col("batch_time") % in_micros(timedelta(days=1))
+    return (time_of_day / in_micros(SLICE_LENGTH)).cast("int")

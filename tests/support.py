@@ -22,6 +22,8 @@ NOON = datetime(2026, 7, 4, 12)
 
 def data_folder(name: str) -> str:
     """One of the given folders of tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds {name}")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -9,8 +9,23 @@ import pytest
 from orderlake import cli
 from orderlake.operators.constraints import ConstraintViolation
 from orderlake.schemas import BRONZE, CATALOGUE, CHECKOUT, MESSAGE, SILVER
+from orderlake.sources.database import Database
+from orderlake.streaming.ingest import read_bronze
 from orderlake.streaming.totals import read_hourly_sales
-from tests.support import NOON, july, landed, message, order, values, write_rows, write_tables
+from tests.support import (
+    NOON,
+    data_files,
+    july,
+    landed,
+    message,
+    order,
+    values,
+    write_rows,
+    write_tables,
+)
+
+JULY = "--first 2026-07-01 --last 2026-07-31"
+INGEST = "ingest --topic-folder @topic --checkpoint @ingest --drain --bronze"
 
 
 @pytest.fixture
@@ -29,7 +44,7 @@ def run(spark, tmp_path, capsys):
 def test_checkouts_travel_to_the_star_and_later_ones_follow(spark, tmp_path, run):
     write_rows(tmp_path / "checkouts", CHECKOUT, [("a", 7, "P1", 2, NOON)] * 2)
     write_rows(tmp_path / "history", BRONZE, [landed("old", july(1))])
-    ingest = "ingest --topic-folder @topic --checkpoint @ingest --drain --bronze @bronze"
+    ingest = f"{INGEST} @bronze"
     layers = "--bronze @bronze --silver @silver --star @star"
 
     publish = "publish --checkouts @checkouts --catalogue @catalogue --topic-folder @topic"
@@ -45,6 +60,76 @@ def test_checkouts_travel_to_the_star_and_later_ones_follow(spark, tmp_path, run
     assert spark.read.parquet(str(tmp_path / "star" / "fact_sales")).count() == 7
     run("check --star @star")
     assert "files_after" in run("compact --bronze @bronze --output @compacted")
+    with pytest.raises(FileExistsError, match="add them as history"):
+        run(f"{INGEST} @compacted")
+
+    with pytest.raises(ValueError, match="a stream writes it"):
+        run(f"erase {layers} C0007")
+    run("erase --bronze @compacted --silver @silver --star @star C0007")
+    silver = spark.read.parquet(str(tmp_path / "silver"))
+    assert ("a", "ERASED") in values(silver, "order_id", "customer_id")
+
+
+def send(tmp_path, offset, value):
+    write_rows(tmp_path / "topic" / f"{offset}.parquet", MESSAGE, [message(offset, value)])
+
+
+def test_compaction_between_ingests_leaves_each_message_readable_once(spark, tmp_path, run):
+    bronze = tmp_path / "bronze"
+    for offset in range(6):
+        send(tmp_path, offset, landed(f"o{offset}"))
+        run(f"{INGEST} @bronze")
+        if offset in (2, 4):
+            run("compact --bronze @bronze")
+    run("compact --bronze @bronze")
+    expected = [(f"o{offset}",) for offset in range(6)]
+    assert values(spark.read.parquet(str(bronze)), "order_id") == expected
+    assert len(data_files(tmp_path / "bronze.compacted")) == 3
+
+    small_files = data_files(bronze)
+    for name in sorted(small_files, key=small_files.get)[:-1]:
+        (bronze / name).unlink()
+    run("compact --bronze @bronze")
+    assert values(read_bronze(spark, str(bronze)), "order_id") == expected
+    assert run("silver --bronze @bronze --silver @silver") == {"bronze": 6, "silver": 6}
+
+
+def test_fields_are_added_to_a_running_lake(spark, tmp_path, run):
+    refresh = "refresh --bronze @bronze --silver @silver --star @star --retries 0"
+    fields = "--dimension channel --field coupon"
+    for offset, name in enumerate(["old", "again"]):
+        send(tmp_path, offset, landed(name, channel="unseen", coupon="unseen"))
+    run(f"{INGEST} @bronze")
+    run(refresh)
+    old_files = data_files(tmp_path / "bronze")
+    for offset, (channel, coupon) in enumerate([("web", "A"), ("app", None), ("app", 7)], 2):
+        send(tmp_path, offset, landed("again", channel=channel, coupon=coupon))
+    run(f"{INGEST} @bronze {fields}")
+    send(tmp_path, 5, landed("new", channel="Web"))
+    run(f"{INGEST} @bronze {fields}")
+    run("compact --bronze @bronze")
+
+    assert run(f"{refresh} {fields}")["dim_channel"] == 3
+    assert old_files.items() < data_files(tmp_path / "bronze").items()
+    fact = spark.read.parquet(str(tmp_path / "star" / "fact_sales"))
+    channels = spark.read.parquet(str(tmp_path / "star" / "dim_channel"))
+    sales = values(fact.join(channels, "channel_key"), "order_id", "channel", "coupon")
+    assert sales == [("again", "app", "7"), ("new", "Web", None), ("old", None, None)]
+    with pytest.raises(ValueError, match="would lose its columns channel, coupon"):
+        run(f"restate --bronze @bronze --silver @silver {JULY}")
+
+
+def test_a_typed_refresh_keeps_the_declared_database(spark, tmp_path, run):
+    write_rows(tmp_path / "bronze", BRONZE, [landed("a"), landed("a "), landed("o" * 65)])
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    refresh = f"refresh --bronze @bronze --silver @silver --jdbc-url {database.url} --retries 0"
+    assert run(refresh)["fact_sales"] == 3
+    assert run(f"{refresh} --typed @refused")["fact_sales"] == 2
+    with database._transaction(spark) as connection:
+        connection.createStatement().executeUpdate("CREATE VIEW sold AS SELECT * FROM fact_sales")
+    assert run(f"{refresh} --typed @refused")["fact_sales"] == database.count(spark, "sold") == 2
+    assert list(database.declarations(spark, "fact_sales").values()) == [1, 3, 4]
+    assert values(spark.read.parquet(str(tmp_path / "refused")), "outcome") == [("too_long",)]
 
 
 def test_silver_is_rebuilt_merged_and_restated(spark, tmp_path, run):
@@ -72,6 +157,8 @@ def test_a_dead_letter_is_salvaged_into_the_hourly_sales(spark, tmp_path, run):
     drain = "--topic-folder @topic --drain"
     run(f"stream dead-letters {drain} --checkpoint @routing --output @routed")
     assert run("salvage --routed @routed --topic-folder @topic") == {"delivered": 1}
+    run(f"stream dead-letters {drain} --checkpoint @routing --output @routed")
+    assert run("salvage --routed @routed --topic-folder @topic") == {"delivered": 0}
     run(f"hourly-sales {drain} --checkpoint @summing --catalogue @catalogue --output @sales")
     sales = read_hourly_sales(spark, str(tmp_path / "sales"))
     assert values(sales) == [(NOON, "Kitchen", 1, 2, Decimal("10.00"))]
@@ -86,7 +173,7 @@ def test_reports_and_checks_read_the_star_that_the_pipeline_wrote(spark, tmp_pat
     assert values(rollup, "orders", "revenue") == [(2, Decimal("1.01"))] * 4
     assert "|equal |2 " in run("report reconcile --silver @silver --star @star")
     assert run("export --star @star --catalogue @catalogue --output @wide") == {"rows": 2}
-    assert run("snapshot --star @star --output @months") == {"rows": 1}
+    assert run(f"snapshot --star @star --output @months {JULY}") == {"rows": 1}
     assert run("repair --star @star --output @repaired")["fact_sales"] == 2
     with pytest.raises(FileExistsError):
         run("repair --star @star --output @star")

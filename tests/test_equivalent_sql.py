@@ -37,6 +37,8 @@ SQL = {
     "build_dim_date": loads.DATE_MEMBERS,
     "load_star_to_database": loads.STAR_COUNTS,
     "refresh_warehouse": loads.LAYER_COUNTS,
+    "refresh_declared_database": loads.DECLARED_TABLES,
+    "evolve_order_schema": loads.SALES_WITH_ADDED_FIELDS,
     "messages_to_gold": loads.REPLAYED_SALES,
     "create_star_tables": loads.MIGRATED_COLUMNS,
     "conform_fact_types": loads.CONFORMED_SALES,
@@ -49,6 +51,7 @@ SQL = {
     "upsert_fact_sales": maintenance.UPSERTED_SALES,
     "repair_warehouse": maintenance.REPAIRED_FACTS,
     "refresh_incrementally": maintenance.MERGED_SALES,
+    "erase_customers": maintenance.CUSTOMERS_AFTER_ERASURE,
     "check_bounds": quality.BOUND_VIOLATIONS,
     "check_not_null": quality.NULL_VIOLATIONS,
     "check_unique": quality.UNIQUE_VIOLATIONS,

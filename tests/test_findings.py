@@ -50,6 +50,14 @@ def test_a_stock_out_is_a_drought_and_a_closed_shop_is_not(spark):
     assert values(droughts(frame(spark, SILVER, rows))) == [expected]
 
 
+def test_a_stock_out_that_still_lasts_is_a_drought_and_a_single_sale_is_not(spark):
+    rows = [order(f"s{day}", july(day), product_id="steady") for day in range(1, 29)]
+    rows += [order(f"g{n}", july(1 + n // 2), product_id="gone") for n in range(28)]
+    rows.append(order("only", july(1), product_id="sold once"))
+    expected = ("gone", date(2026, 7, 14), None, pytest.approx(28 / 57 * 14))
+    assert values(droughts(frame(spark, SILVER, rows))) == [expected]
+
+
 def test_a_recent_customer_counts_only_while_they_were_watched(spark):
     days = {"quick": [1, 1, 3], "slow": [1, 9, 10], "gone": [1, 11], "recent": [6]}
     rows = [
@@ -70,12 +78,24 @@ def test_the_bridge_splits_a_change_into_volume_price_and_range(spark):
         order("d", product_id="launched", total_amount=5.0),
     ]
     bridge = monthly_bridge(build_star(frame(spark, SILVER, rows)), frame(spark, CATALOGUE, []))
-    assert values(bridge)[1] == (None, date(2026, 7, 1), *map(Decimal, (27, 10, 6, 5, -7, 41)))
+    assert values(bridge) == [
+        (None, date(2026, 6, 1), *map(Decimal, (0, 0, 0, 27, 0, 27))),
+        (None, date(2026, 7, 1), *map(Decimal, (27, 10, 6, 5, -7, 41))),
+    ]
 
 
 def test_the_snapshot_carries_a_customer_through_idle_months(spark):
     rows = [order("a", JUNE), order("b", NOON + timedelta(days=31))]
     star = build_star(frame(spark, SILVER, [*rows, order("c", SEPTEMBER, customer_id="new")]))
-    months = values(customer_months(star), "customer_id", "lifetime_orders", "idle_months")
+    months = customer_months(star, JUNE.date(), SEPTEMBER.date())
+    months = values(months, "customer_id", "lifetime_orders", "idle_months")
     regular = [("C0001", orders, idle) for orders in (1, 2) for idle in (0, 1)]
     assert months == [*regular, ("new", 1, 0)]
+
+
+def test_wrong_clocks_add_no_months_to_the_snapshot(spark):
+    times = {"ancient": NOON.replace(year=1926), "right": JUNE, "future": NOON.replace(year=9999)}
+    rows = [order(name, at, customer_id=name) for name, at in times.items()]
+    months = customer_months(build_star(frame(spark, SILVER, rows)), JUNE.date(), NOON.date())
+    expected = [("ancient", 1199), ("ancient", 1200), ("right", 0), ("right", 1)]
+    assert values(months, "customer_id", "idle_months") == expected

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from orderlake.functions import calendar, counts, keys, money, payloads, times
 from orderlake.orders.bronze import bronze_orders
 from orderlake.schemas import MESSAGE
-from tests.support import frame, message, settings
+from tests.support import frame, landed, message, settings
 
 NAN, INFINITY = float("nan"), float("inf")
+WHOLE = message(0, landed("a"))["msg_value"]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
@@ -132,10 +133,57 @@ def test_anything_but_one_json_object_decodes_to_a_row_of_nulls(spark):
         b'{"order_id": "a"}{"order_id": "b"}',
         b'{"order_id": "a"},{"order_id": "b"}',
         b"{'order_id': 'a'}",
+        b'{"order_id": "a\\q, "quantity": 2}',
+        b'{"order_id": [1,, 2], "quantity": 2}',
+        WHOLE + b',"x":1',
+        WHOLE + b"}] junk",
+        WHOLE + b"] junk",
+        WHOLE + b',{"_seal":0}]',
+        b'7,"body":' + WHOLE,
+        WHOLE.replace(b"10.0", b"Infinity", 1),
+        WHOLE.replace(b'"P1"', b"-INF"),
+        WHOLE.replace(b"}", b', "note": [Infinity]}'),
     ]
     assert decode(spark, *broken) == [{}] * len(broken)
 
 
+def test_quoted_words_are_no_prices(spark):
+    # These payloads are made up for the test.
+    quoted = [b'"Infinity"', b'"+INF"', b'"-Infinity"', b'"NaN"', b'"\\u004eaN"']
+    expected = landed("a", unit_price=None, total_amount=None)
+    expected = {name: value for name, value in expected.items() if value is not None}
+    assert decode(spark, *(WHOLE.replace(b"10.0", word) for word in quoted)) == [expected] * 5
+    words_and_overflow = WHOLE.replace(b"P1", b'\\"INF Infinity').replace(b"10.0", b"1e999", 1)
+    expected = landed("a", product_id='"INF Infinity', unit_price=INFINITY)
+    assert decode(spark, words_and_overflow) == [expected]
+
+
+def test_a_complete_message_is_not_looked_at_again(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "is_json_object", lambda text: F.raise_error(text).isNull())
+    assert decode(spark, WHOLE) == [landed("a")]
+
+
+def test_the_shape_of_an_object_ignores_what_is_nested_in_it(evaluate):
+    cases = {
+        '{"order_id":"a","box":{"x":1,"x":2}}': [("order_id", "string"), ("box", "object")],
+        '{"a":"1","a":NaN,"":"","\\"":null}': [
+            ("a", "string"),
+            ("a", "number"),
+            ("", "string"),
+            ('"', "null"),
+        ],
+        '{"a": [{"b": 1, "b": 1}], "c": false, "d": -1e999}': [
+            ("a", "array"),
+            ("c", "boolean"),
+            ("d", "number"),
+        ],
+        '{"a":1},"x":1': None,
+        '{"a":Infinity}': None,
+        "[{}]": None,
+    }
+    assert evaluate(payloads.json_shape, "string", cases) == list(cases.values())
+
+
 def test_a_field_of_the_wrong_type_is_null_by_itself(spark):
     wrong = ['"quantity": "2"', '"quantity": 2.5', '"quantity": 3000000000', '"unit_price": "1.5"']
     wrong += ['"quantity": [1]', '"QUANTITY": 1', '"parcel": {"quantity": 9, "order_id": "inner"}']

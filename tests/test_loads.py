@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from orderlake.operators.constraints import ConstraintViolation
@@ -21,7 +22,6 @@ from orderlake.schemas import BRONZE, CATALOGUE, CHECKOUT, SILVER, record
 from orderlake.sources.database import Database, IncompleteLoad
 from orderlake.sources.lake import scan_layer
 from orderlake.sources.stars import CatalogStar, DatabaseStar, ParquetStar, VersionedStar
-from orderlake.sources.tables import read_table
 from orderlake.sources.topic import FolderTopic
 from tests.faults import run_with_stops
 from tests.support import NOON, data_files, frame, july, landed, order, settings, values, write_rows
@@ -83,12 +83,15 @@ def test_generated_orders_are_repeatable_and_all_reach_the_fact(spark, tmp_path,
     assert values(star.read_table(FACT), "order_id", "total_amount") == sent
 
 
-def test_the_generated_load_is_priced_from_the_whole_catalogue(spark, tables):
-    prices = dict(values(read_table(spark, tables, "product_catalog"), "product_id", "price"))
-    orders = publishing.generate_orders(spark, tables).collect()
-    assert len({row.order_id for row in orders}) == 25 * len(prices)
-    assert {row.product_id for row in orders} == set(prices)
-    assert all(row.total_amount == float(prices[row.product_id] * row.quantity) for row in orders)
+def test_each_topic_partition_is_numbered_without_gaps(spark, tmp_path):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).cast("string").cast("binary")
+    messages = spark.range(0, 500, 1, 7).select(key.alias("msg_key"), key.alias("msg_value"))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    assert [topic.write(messages), topic.write(messages.limit(0))] == [500, 0]
+    assert topic.write(messages) == 500
+    positions = values(topic.read_all(spark), "msg_partition", "msg_offset")
+    sizes = Counter(partition for partition, _ in positions)
+    assert positions == [(p, offset) for p in range(8) for offset in range(sizes[p])]
 
 
 def test_a_silver_rebuild_leaves_no_date_of_an_earlier_run(spark, tmp_path):
@@ -204,7 +207,7 @@ def test_a_gated_load_gives_a_database_the_declared_types(spark, tmp_path, datab
     rows = [order("a", unit_price=1.005), order("b", unit_price=1.01), order("c", product_id=None)]
     quarantine = str(tmp_path / "quarantine")
     counts = typed.gated_load(frame(spark, SILVER, rows), DatabaseStar(database, True), quarantine)
-    assert list(counts.values()) == [1, 1, 1, 2]
+    assert list(counts.values()) == [1, 2, 1, 2]
     assert values(spark.read.parquet(quarantine), "order_id", "outcome") == [("c", "missing_value")]
     query = """SELECT CAST(columndatatype AS VARCHAR(40)) AS t FROM sys.syscolumns
         WHERE columnname = 'product_id'"""

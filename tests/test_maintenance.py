@@ -3,9 +3,11 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import scratch
 from orderlake.orders.silver import silver_orders
 from orderlake.orders.star import CUSTOMER, DIMENSIONS, FACT, as_orders, build_star, is_sale
 from orderlake.plans.maintenance import compaction
@@ -26,6 +28,7 @@ from tests.support import (
     july,
     landed,
     order,
+    settings,
     values,
     write_rows,
     write_tables,
@@ -61,6 +64,7 @@ def test_a_merge_moves_rows_between_dates_and_leaves_other_files_alone(spark, tm
     ]
     assert files_of(tmp_path, date(2026, 7, 1)) == untouched
     assert not files_of(tmp_path, date(2026, 7, 5))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 5
     before = data_files(tmp_path)
     assert merge_bronze(silver, bronze).isEmpty() and data_files(tmp_path) == before
 
@@ -206,3 +210,39 @@ def test_repairing_twice_equals_repairing_once(spark, tmp_path):
         assert [unknown, *members] == values(twice.read_table(dimension.name))
         assert unknown[0] == -1 and set(unknown[1:]) == {None}
         assert len({member[1:] for member in members}) == len(members)
+
+
+def test_a_repaired_fact_has_one_file_per_small_period(spark, tables, tmp_path):
+    target = ParquetStar(spark, str(tmp_path), MONEY, period="month")
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks | {"spark.sql.shuffle.partitions": "32"}):
+        repair_star(read_warehouse(spark, tables), target)
+    folders = [Path(name).parent for name in data_files(tmp_path / FACT)]
+    assert len(folders) == len(set(folders)) > 1
+
+
+def test_the_hot_keys_of_a_fact_are_found_once_for_all_dimensions(spark, tables, monkeypatch):
+    labels, new_folder = [], scratch.new_folder
+    monkeypatch.setattr(scratch, "new_folder", lambda s, to: labels.append(to) or new_folder(s, to))
+    star = read_warehouse(spark, tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        as_orders(star[FACT], star)
+    assert labels == ["hot-groups"]
+
+
+@pytest.mark.parametrize("incrementally", [True, False])
+def test_one_changed_order_rewrites_only_its_old_and_new_day(spark, tmp_path, incrementally):
+    rows = [order(f"o{day}", july(day)) for day in range(1, 6)]
+    silver = silver_with(spark, tmp_path / "silver", *rows)
+    store = ParquetStar(spark, str(tmp_path / "star"))
+    store.publish(build_star(silver.read()))
+    before = data_files(tmp_path / "star" / FACT)
+    if incrementally:
+        write_rows(tmp_path / "bronze" / "0.parquet", BRONZE, [landed("o4", july(2))])
+        run = Run(str(tmp_path / "checkpoint"))
+        follow_bronze(str(tmp_path / "bronze"), silver, store, run).awaitTermination()
+    else:
+        upsert_sales(store, frame(spark, SILVER, [order("o4", july(2))]))
+    changed = before.items() ^ data_files(tmp_path / "star" / FACT).items()
+    assert {Path(name).parent.name[-2:] for name, _ in changed} == {"02", "04"}
+    assert store.read_table(FACT).count() == 5

@@ -11,7 +11,8 @@ from tests.support import executed_plan, settings
 
 def test_a_message_is_parsed_once_and_not_shuffled(spark, tables):
     plan = executed_plan(valid_messages(read_table(spark, tables, "order_messages")))
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
+    assert plan.count("from_json(ArrayType(StructType(StructField(order_id") == 1
+    assert "Exchange" not in plan
 
 
 def test_silver_filters_in_the_scan_and_drops_copies_before_its_one_shuffle(spark, tables):

@@ -52,9 +52,22 @@ def test_nothing_is_guessed(spark):
 
 
 def test_republished_orders_are_all_accepted_unchanged(spark, tables, tmp_path):
-    dead = judge_messages(read_table(spark, tables, "order_messages")).where(F.isnotnull("reason"))
+    judged = judge_messages(read_table(spark, tables, "order_messages"))
+    dead, accepted = judged.where(F.isnotnull("reason")), judged.where(F.isnull("reason"))
     topic = FolderTopic(str(tmp_path / "topic"))
-    assert 0 < republish(dead, topic) < dead.count()
+    assert 0 < republish(dead, accepted, topic) < dead.count()
     again = judge_messages(topic.read_all(spark))
     assert again.where(F.isnotnull("reason")).isEmpty()
-    assert values(again, *ORDER.names) == values(salvage_dead_letters(spark, tables), *ORDER.names)
+    current = salvage_dead_letters(spark, tables).where(~F.col("superseded"))
+    assert values(again, *ORDER.names) == values(current, *ORDER.names)
+
+
+def test_a_salvaged_order_never_undoes_a_later_message(spark, tmp_path):
+    sent = [("corrected", "2"), ("corrected", 3), ("amended", 1), ("amended", "4")]
+    sent += [("twice", "5"), ("twice", "6")]
+    messages = [message(at, landed(name, quantity=n)) for at, (name, n) in enumerate(sent)]
+    judged = judge_messages(frame(spark, MESSAGE, messages))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    republish(judged.where(F.isnotnull("reason")), judged.where(F.isnull("reason")), topic)
+    again = values(judge_messages(topic.read_all(spark)), "order_id", "quantity")
+    assert again == [("amended", 4), ("twice", 6)]

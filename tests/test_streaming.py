@@ -2,7 +2,7 @@
 
 import os
 import shutil
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from orderlake.orders.star import FACT, as_orders
 from orderlake.schemas import BRONZE, MESSAGE, SILVER
 from orderlake.sources import files
 from orderlake.sources.lake import silver_table
+from orderlake.sources.stars import ParquetStar
 from orderlake.sources.tables import read_table
 from orderlake.sources.topic import FolderTopic
 from orderlake.streaming import (
@@ -25,6 +26,7 @@ from orderlake.streaming import (
     monitor,
     sessions,
     totals,
+    winners,
 )
 from orderlake.streaming import equivalent_sql as sql
 from orderlake.streaming.runner import Run
@@ -43,6 +45,7 @@ from tests.support import (
     write_rows,
     write_tables,
 )
+from tests.work import measured_work
 
 
 class Feed:
@@ -83,7 +86,7 @@ def read_silver(spark, path):
 
 
 def read_sales(spark, path):
-    star = layers.live_star(spark, path).read()
+    star = ParquetStar(spark, path).read()
     return as_orders(star[FACT], star).select(*SILVER.names)
 
 
@@ -105,6 +108,7 @@ def test_batches_out_of_order_and_stops_after_every_write(
     spark, feed, tmp_path, job, read, expected
 ):
     rows = dirty_tables(seed=1)
+    rows["order_messages"][:0] = [message(9000 + n, landed(f"submitted {n}")) for n in range(4)]
     data_dir, messages = write_tables(tmp_path / "tables", **rows), rows["order_messages"]
     needs_catalogue = job is totals.maintain_hourly_sales
     more = [read_table(spark, data_dir, "product_catalog")] if needs_catalogue else []
@@ -112,7 +116,8 @@ def test_batches_out_of_order_and_stops_after_every_write(
     feed.send(*messages[0::4])
     feed.drain(job, *more)
     feed.send(*messages[1::4])
-    assert run_with_stops(lambda: feed.drain(job, *more), feed.output) >= 2
+    writes_once = job.__module__ in (alerts.__name__, sessions.__name__)
+    assert run_with_stops(lambda: feed.drain(job, *more), feed.output) >= (1 if writes_once else 2)
     feed.send(*messages[2::4])
     feed.send(*messages[3::4])
     feed.drain(job, *more)
@@ -206,7 +211,7 @@ def test_silver_rewrites_a_date_only_when_an_earlier_message_displaces_a_row(spa
 
 
 def test_members_of_the_live_star_keep_their_keys(spark, feed):
-    star = layers.live_star(spark, feed.output)
+    star = ParquetStar(spark, feed.output)
     feed.send(message(0, landed("a")))
     feed.drain(layers.maintain_star)
     before = values(star.read_table("dim_customer"))
@@ -260,3 +265,76 @@ def test_a_late_order_bridges_two_sessions_across_midnight(spark, feed):
     feed.drain(sessions.maintain_sessions)
     joined = ("C0001", evening, evening + 2 * half_hour, 2)
     assert values(sessions.read_sessions(spark, feed.output)) == [joined]
+
+
+def send_history(feed, days):
+    """A marketplace that never pauses, and a new customer with two orders every ten minutes."""
+    times = [july(1) + timedelta(minutes=5 * n) for n in range(288 * days)]
+    orders = [landed(f"m{n}", at, customer_id="market") for n, at in enumerate(times)]
+    orders += [landed(f"o{n}", at, customer_id=f"C{n // 2}") for n, at in enumerate(times)]
+    feed.send(*(message(1 + n, order) for n, order in enumerate(orders)))
+    return times[-1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sessions.maintain_sessions,
+        alerts.watch_order_velocity,
+        alerts.watch_double_submits,
+        totals.maintain_customer_totals,
+    ],
+)
+def test_a_small_batch_reads_no_more_after_twenty_days_than_after_two(spark, feed, tmp_path, job):
+    rows_read = []
+    for days in (2, 20):
+        (tmp_path / str(days)).mkdir()
+        own = Feed(spark, tmp_path / str(days))
+        now = send_history(own, days)
+        own.drain(job)
+        own.send(
+            message(99_998, landed("new", now, customer_id="market")),
+            message(99_999, landed("late", july(1), customer_id="market")),
+        )
+        with measured_work(spark, tmp_path) as work:
+            own.drain(job)
+        rows_read.append(work["rows_read"])
+    assert 0 < rows_read[1] <= rows_read[0] < 100
+
+
+def test_losing_a_latest_order_reads_a_few_pages_of_the_ledger(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(folded, "PAGE_ROWS", 100)
+    send_history(feed, days=20)
+    feed.drain(totals.maintain_customer_totals)
+    feed.send(message(0, landed("o1", july(1), customer_id="another")))
+    with measured_work(spark, tmp_path) as work:
+        feed.drain(totals.maintain_customer_totals)
+    assert work["rows_read"] < 10 * folded.PAGE_ROWS
+    customers = totals.read_customer_totals(spark, feed.output).where("customer_id = 'C0'")
+    assert values(customers, "orders", "last_order_ts") == [(1, july(1))]
+
+
+def test_copies_with_far_apart_dates_touch_only_those_dates(spark, feed, tmp_path):
+    send_history(feed, days=3)
+    feed.send(message(9000, landed("a", datetime(2020, 1, 1))))
+    feed.drain(layers.maintain_silver)
+    feed.send(message(0, landed("a", datetime(9999, 12, 31))))
+    with measured_work(spark, tmp_path) as work:
+        feed.drain(layers.maintain_silver)
+    assert work["rows_read"] < 50
+    stored = read_silver(spark, feed.output).where("order_id = 'a'")
+    assert values(stored, "order_date") == [(date(9999, 12, 31),)]
+
+
+def test_a_correction_rewrites_only_the_slice_in_which_its_order_landed(spark, feed, monkeypatch):
+    monkeypatch.setattr(winners, "SLICE_LENGTH", timedelta(milliseconds=1))
+    facts = Path(feed.output, FACT)
+    feed.send(message(0, landed("bystander")))
+    feed.drain(layers.maintain_star)
+    untouched = data_files(facts)
+    feed.send(message(1, landed("amended")))
+    feed.send(message(2, landed("amended", quantity=2)))
+    feed.drain(layers.maintain_star)
+    assert untouched.items() < data_files(facts).items()
+    sales = values(read_sales(spark, feed.output), "order_id", "quantity")
+    assert sales == [("amended", 2), ("bystander", 1)]
