@@ -31,6 +31,8 @@ from orderlake.operators.skew import lookup
 
 # An automaton tries a state's transitions one by one, so many small ones beat a large one.
 _SHARD_BYTES = 1 << 18
+# Each leaves about a hundredth of a window's copies, so even a trillion end up fitting one shard.
+_SEARCHES_IN_LANES = 5
 
 # A stretch is the text of a document from its word ``start``. The ``version`` tells apart the
 # different texts of one id.
@@ -39,7 +41,7 @@ _STRETCH_COLUMNS = "doc_id long, version long, start long"
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 50, lane_bytes: int = 1 << 18
+    documents: DataFrame, window: int = 50, lane_bytes: int = 1 << 15
 ) -> DataFrame:
     """Cut from each ``text`` the words inside any ``window`` that a smaller ``doc_id`` has too.
 
@@ -58,8 +60,8 @@ def remove_repeated_passages(
 
     stretches = texts.where(F.isnotnull("doc_id")).withColumn("start", F.lit(0).cast("long"))
     repeats = []
-    # Two searches in lanes leave about a millionth of a window's copies, which one shard can take.
-    for anchor_words, limit in (window // 3 + 1, lane_bytes), (window, lane_bytes), (window, None):
+    for limit in [lane_bytes] * _SEARCHES_IN_LANES + [None]:
+        anchor_words = window if repeats else window // 3 + 1
         outcome = store(_search(stretches, window, anchor_words, limit), "repeats")
         repeats.append(outcome.where(F.isnull("text")))
         stretches = outcome.where(F.isnotnull("text")).drop("end")
