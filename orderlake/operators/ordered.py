@@ -32,7 +32,9 @@ def running(
     sums, previous = sums or {}, previous or {}
     ordinary, hot = slice_hot_groups(rows, keys, order)
 
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    # Without hot groups the result is partitioned by the keys alone, which a later step can reuse.
+    parts = keys if keys and hot.isEmpty() else [*keys, SLICE]
+    in_slice = Window.partitionBy(*parts).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
