@@ -19,6 +19,11 @@ from orderlake.session import default_settings
 # The arrays made from so much text fit a processor's cache. A longer text is a portion by itself.
 PORTION_BYTES = 1 << 19
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 Columns = Mapping[str, object]
 
 
@@ -29,20 +34,20 @@ def utf8(text: Column) -> Column:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Materialize ``rows`` and free their shuffle files, which the stored table makes needless."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with default_settings(rows.sparkSession, cleanup):
+    with default_settings(rows.sparkSession, _WHILE_STORING):
         return scratch.materialize(rows, label)
 
 
 def text_function(
-    work: Callable[[pa.Array], pa.Array], result: str, portion_bytes: int = PORTION_BYTES
-) -> Callable[[Column], Column]:
-    """A column function that applies ``work`` to portions of non-null texts."""
+    work: Callable[..., pa.Array], result: str, portion_bytes: int = PORTION_BYTES
+) -> Callable[..., Column]:
+    """A column function that applies ``work`` to portions of non-null texts and other arguments."""
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
-    def apply(texts: pa.Array) -> pa.Array:
-        cuts = _cuts(texts, np.arange(len(texts)), portion_bytes)
-        parts = [work(texts[start:end]).cast(arrow_type) for start, end in pairwise(cuts)]
+    def apply(*arguments: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(arguments), ["text", *map(str, range(1, len(arguments)))])
+        portions = text_portions([batch], portion_bytes)
+        parts = [work(*portion.columns).cast(arrow_type) for portion in portions]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Otherwise the optimizer would copy the call into every filter on its result.
@@ -64,6 +69,8 @@ def text_portions(
 ) -> Iterator[pa.RecordBatch]:
     """Slices of batches with about so many bytes in their non-null ``text``."""
     for batch in batches:
+        # Workers outlive their tasks, and Arrow would keep the most that any task ever needed.
+        pa.default_memory_pool().release_unused()
         cuts = _cuts(batch["text"], np.arange(len(batch)), portion_bytes)
         yield from (batch[start:end] for start, end in pairwise(cuts))
 

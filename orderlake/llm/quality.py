@@ -32,6 +32,7 @@ _WORD_SLOTS = 48
 _LONG_WORD = 14
 _METADATA_SLOTS = 128
 _DRAWS = 1 << 40
+_LOG_ODDS = "content double, metadata double"
 
 # Characters are counted by class: small letters, capitals, digits, white space, each mark, others.
 _CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace]
@@ -70,14 +71,9 @@ class QualityModel:
     prior: float
     learned: dict[str, int]
 
-    def log_odds(self, features: Column) -> Column:
-        """A struct with each view's log-odds that a document is good."""
-
-        def evaluate(batch: pa.Array) -> pa.Array:
-            return records({view: self.views[view](_matrix(batch, view)) for view in VIEWS})
-
-        result = ", ".join(f"{view} double" for view in VIEWS)
-        return F.arrow_udf(evaluate, result).asNondeterministic()(features)
+    def log_odds(self, features: pa.Array) -> pa.Array:
+        """For each document, a struct with each view's log-odds that it is good."""
+        return records({view: self.views[view](_matrix(features, view)) for view in VIEWS})
 
     def probability(self, log_odds: Column) -> Column:
         """The views combined as independent evidence."""
@@ -97,7 +93,7 @@ def score_quality(
     """
     features = store(_feature_table(documents, training), "views")
     model = _co_train(features, labels, training)
-    scored = features.select("doc_id", model.log_odds(F.col("features")).alias("log_odds"))
+    scored = features.select("doc_id", _log_odds(model))
     by_view = (_probability(F.col("log_odds")[view]).alias(f"{view}_score") for view in VIEWS)
     score = model.probability(F.col("log_odds"))
     return scored.select("doc_id", *by_view, score.alias("score"), (score >= cut).alias("keep"))
@@ -112,7 +108,11 @@ def train_quality_model(
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, cut: float = 0.5) -> DataFrame:
     """The rows that score at least ``cut``, with all their columns and without a shuffle."""
-    log_odds = model.log_odds(_features(documents, model.metadata))
+
+    def judge(texts: pa.Array, stated: pa.Array) -> pa.Array:
+        return model.log_odds(_features(texts, stated))
+
+    log_odds = text_function(judge, _LOG_ODDS)(*_inputs(documents, model.metadata))
     scored = documents.select(F.struct("*").alias("row"), log_odds.alias("log_odds"))
     return scored.where(model.probability(F.col("log_odds")) >= cut).select("row.*")
 
@@ -145,7 +145,7 @@ def _confident_documents(
 ) -> pa.Table:
     """A draw of the unlabelled documents that a ``teacher`` view is sure are ``good`` or not."""
     key = F.xxhash64("doc_id", "features").alias("key")
-    scored = features.select("doc_id", key, model.log_odds(F.col("features")).alias("log_odds"))
+    scored = features.select("doc_id", key, _log_odds(model))
     opinions = stack_rows({"teacher": view, "odds": F.col("log_odds")[view]} for view in VIEWS)
     sure = scored.join(votes, "doc_id", "left_anti").select("key", opinions)
     sure = sure.where(_probability(F.abs("odds")) >= training.confidence)
@@ -184,12 +184,21 @@ def _probability(log_odds: Column) -> Column:
     return (1 + F.tanh(log_odds / 2)) / 2
 
 
+def _log_odds(model: QualityModel) -> Column:
+    def evaluate(features: pa.Array) -> pa.Array:
+        return model.log_odds(features)
+
+    return F.arrow_udf(evaluate, _LOG_ODDS).asNondeterministic()("features").alias("log_odds")
+
+
 def _feature_table(documents: DataFrame, training: CoTraining) -> DataFrame:
-    return documents.select("doc_id", _features(documents, training.metadata).alias("features"))
+    measure = text_function(_features, "content array<float>, metadata array<int>")
+    features = measure(*_inputs(documents, training.metadata))
+    return documents.select("doc_id", features.alias("features"))
 
 
-def _features(documents: DataFrame, metadata: tuple[str, ...]) -> Column:
-    """What is ``measured`` in the text, and the hashed slots of the ``stated`` metadata."""
+def _inputs(documents: DataFrame, metadata: tuple[str, ...]) -> tuple[Column, Column]:
+    """The text, and a hashed slot for the value of each ``metadata`` column."""
 
     def slot(name: str) -> Column:
         value = F.col(name)
@@ -197,25 +206,24 @@ def _features(documents: DataFrame, metadata: tuple[str, ...]) -> Column:
             value = F.rint(F.log2(F.abs(value.cast("double")) + 1))
         return draw(_METADATA_SLOTS, F.lit(name), value)
 
-    measure = text_function(_measure, "struct<content: array<float>, layout: array<int>>")
-    stated = F.array(*map(slot, metadata)).cast("array<int>")
-    return F.struct(measure(utf8(F.col("text"))).alias("measured"), stated.alias("stated"))
+    return utf8(F.col("text")), F.array(*map(slot, metadata)).cast("array<int>")
 
 
 def _matrix(features: pa.StructArray, view: str) -> np.ndarray:
     """A row of numbers for each document, as one view sees it."""
-    measured, stated = features.flatten()
-    content, layout = measured.flatten()
+    seen = features.field(view)
     if view == "content":
-        return content.flatten().to_numpy().reshape(len(features), _CONTENT_FEATURES)
+        return seen.flatten().to_numpy().reshape(len(features), _CONTENT_FEATURES)
     matrix = np.zeros((len(features), _METADATA_SLOTS), np.float32)
-    for slots in (stated, layout):
-        matrix[owners(slots.value_lengths().to_numpy()), slots.flatten().to_numpy()] = 1
+    matrix[owners(seen.value_lengths().to_numpy()), seen.flatten().to_numpy()] = 1
     return matrix
 
 
-def _measure(texts: pa.Array) -> pa.Array:
-    """The content features of whole texts, and slots for their numbers and lengths of lines."""
+def _features(texts: pa.Array, stated: pa.Array) -> pa.Array:
+    """The ``content`` features of whole texts, and the slots of their ``metadata``.
+
+    These are the ``stated`` ones and two for the layout: the number and the length of the lines.
+    """
     words, size = split_words(texts, LOWER_CASE), len(texts)
     hashes, text = words.hashes(), owners(words.counts)
     raw = texts.to_numpy(zero_copy_only=False)
@@ -242,9 +250,10 @@ def _measure(texts: pa.Array) -> pa.Array:
     lines = np.array([one.count(b"\n") + 1 for one in raw])
     scales = np.rint(np.log2(np.column_stack([lines, np.diff(words.origins) / lines])))
     layout = scramble(2 * scales + [0, 1]).astype(np.uint32) % _METADATA_SLOTS
+    slots = np.column_stack([stated.flatten().to_numpy().reshape(size, -1), layout])
     return records(
         {
             "content": lists(content.ravel(), np.full(size, _CONTENT_FEATURES)),
-            "layout": lists(layout.ravel(), np.full(size, 2)),
+            "metadata": lists(slots.ravel(), np.full(size, slots.shape[1])),
         }
     )

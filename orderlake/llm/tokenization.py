@@ -17,8 +17,8 @@ from orderlake.llm.batches import text_portions
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 4 << 20
-_REMEMBERED_BYTES = 48 << 20
+_PORTION_BYTES = 3 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 4096
 
 
