@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import store
 from orderlake.session import shuffle_partitions
 
-_SAMPLED_KEYS_PER_RANGE = 32
+_SAMPLED_KEYS_PER_RANGE = 100
+_MAX_SAMPLED_KEYS = 1_000_000
 # No UTF-8 text has this byte, so a prefix followed by it lies beyond all keys with that prefix.
 _BEYOND = b"\xff"
 
@@ -48,7 +49,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ending = F.concat("path", F.lit("#"), F.hex(F.xxhash64("row").bitwiseAND(0xFFFFF)))
     entries = entries.select(_key(F.col("labels"), ending).alias("key"), "row")
 
-    fits = _range_join(entries, intervals.select("key", "rule"), urls.count() + intervals.count())
+    most_keys = urls.count() * (1 + len(depths)) + intervals.count()
+    fits = _range_join(entries, intervals.select("key", "rule"), most_keys)
     best = fits.groupBy("row").agg(F.max("rule").alias("best"))
     return urls.join(best, "row", "left").select(
         *["page_id", "url", "host", "path"],
@@ -103,14 +105,15 @@ def _intervals(rules: DataFrame) -> DataFrame:
     return intervals.distinct()
 
 
-def _range_join(entries: DataFrame, intervals: DataFrame, size: int) -> DataFrame:
+def _range_join(entries: DataFrame, intervals: DataFrame, most_keys: int) -> DataFrame:
     """For each entry inside any interval, its ``row`` and the best ``rule`` around it.
 
     Keys are cut into ranges at sampled bounds. An interval goes to each range that it overlaps.
     """
     partitions = shuffle_partitions(entries.sparkSession)
     keys = entries.select("key").unionByName(intervals.select("key"))
-    fraction = min(_SAMPLED_KEYS_PER_RANGE * partitions / max(size, 1), 1.0)
+    wanted = min(_SAMPLED_KEYS_PER_RANGE * partitions, _MAX_SAMPLED_KEYS)
+    fraction = wanted / max(most_keys, wanted)
     sample = sorted(bytes(key) for [key] in keys.sample(fraction=fraction, seed=0).collect())
     bounds = [sample[len(sample) * n // partitions] for n in range(1, partitions) if sample]
 
