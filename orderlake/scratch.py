@@ -3,6 +3,8 @@
 Intermediate results are written there as tables, so they outlive any executor.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -72,6 +74,8 @@ def _shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+        own_folder = tempfile.mkdtemp(prefix="orderlake-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        spark.sparkContext.setCheckpointDir(own_folder)
         root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/orderlake-{spark.sparkContext.applicationId}"

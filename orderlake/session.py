@@ -51,7 +51,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **recommended_settings(spark)})
+    set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **recommended_settings(spark)})
     return spark
 
 
@@ -95,7 +95,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``settings`` that the session has not chosen itself, for a short block."""
     with _changing_settings:
-        applied = _set_where_unset(spark, settings)
+        applied = set_where_unset(spark, settings)
         try:
             yield
         finally:
@@ -113,7 +113,8 @@ def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T])
         return [run.result() for run in runs]
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session has not chosen itself, and name them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
