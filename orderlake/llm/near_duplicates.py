@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.counts import ceil_div
 from orderlake.llm.arrays import changes, offsets, owners, ranges, scramble
 from orderlake.llm.batches import Columns, lists, map_text_groups, map_texts, store, utf8
+from orderlake.llm.sifting import drop_followers, sift
 from orderlake.llm.words import LOWER_CASE, gram_hashes, split_words
 from orderlake.operators.graph import connected_components
 from orderlake.operators.ordered import running
@@ -76,14 +77,13 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row with the smallest id of each of the ``similarity_classes``, with all its columns.
 
-    Rows that are linked to nothing stay, once for each id and text.
+    Rows that are linked to nothing all stay.
     """
     rows, classes = _classify(documents, similarity)
-    labelled = lookup(rows, classes, ["digest"], spread_by="doc_id")
-    leaders = labelled.where(F.coalesce("component", "node") == F.col("node")).select("node")
+    linked = lookup(rows, classes, ["digest"], "inner", spread_by="doc_id")
+    roles = linked.select("node", (F.col("node") == F.col("component")).alias("leads"))
     keyed = documents.select(_node().alias("node"), F.struct("*").alias("row"))
-    kept = keyed.join(store(leaders, "leaders"), "node", "left_semi")
-    return kept.dropDuplicates(["node"]).select("row.*")
+    return drop_followers(keyed, roles, "node").select("row.*")
 
 
 def _node() -> Column:
@@ -113,7 +113,8 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     # The short tag only steers texts into blocks, where a collision costs nothing.
     texts = store(texts.withColumn("tag", F.xxhash64("digest")).drop("digest"), "texts")
 
-    members = contents.join(_plan_blocks(texts, similarity.block_grams), "node")
+    members = _plan_blocks(texts, similarity.block_grams)
+    members = sift(contents, members, "node.doc_id")[0].join(members.hint("merge"), "node")
     dealt = members.dropDuplicates(["node"]).withColumn("partners", F.explode("partners"))
     tile = {"low": F.least("block", "partners"), "high": F.greatest("block", "partners")}
     dealt = dealt.withColumns(tile).repartition(shuffle_partitions(texts.sparkSession), *_TILE)
