@@ -67,8 +67,11 @@ WITH stored AS (
     UNION ALL SELECT 'silver', customer_id, quantity FROM silver_orders
     UNION ALL SELECT 'dim_customer', customer_id, 0 FROM (SELECT DISTINCT * FROM wh_dim_customer)
     UNION ALL SELECT 'fact_sales', customer_id, quantity FROM ({WAREHOUSE_SALES})
+), judged AS (
+    SELECT *, regexp_full_match(id, ' *[Cc]09(0[1-9]|1[0-9]|2[0-5]) *') IS TRUE AS listed
+    FROM stored
 )
-SELECT layer,
-       if(regexp_full_match(id, ' *[Cc]09(0[1-9]|1[0-9]|2[0-5]) *'), 'ERASED', id) AS customer_id,
-       count(*) AS row_count, {whole_sum("quantity")} AS units
-FROM stored GROUP BY ALL"""
+SELECT layer, if(listed, 'ERASED', id) AS customer_id,
+       if(layer = 'dim_customer', greatest(count(*) FILTER (NOT listed), 1), count(*)) AS row_count,
+       {whole_sum("quantity")} AS units
+FROM judged GROUP BY 1, 2"""

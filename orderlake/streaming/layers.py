@@ -24,7 +24,7 @@ def maintain_silver(spark: SparkSession, topic: Topic, path: str, run: Run) -> S
     winners = winning_messages(orders, F.min, slice_of(F.col("order_date")))
 
     def store(batch: Batch) -> None:
-        store_winners(table, batch.rows, batch.maybe_replayed)
+        store_winners(table, batch.rows, batch, run)
 
     return for_each_batch(winners, store, run)
 
@@ -41,7 +41,7 @@ def maintain_star(spark: SparkSession, topic: Topic, path: str, run: Run) -> Str
         star.add_all_members(batch.rows)
         dated = batch.rows.withColumn(PERIOD, star.period_start())
         facts = derive_keys(dated, DIMENSIONS, star.read_dimensions())
-        store_winners(star.fact_table(), facts, batch.maybe_replayed)
+        store_winners(star.fact_table(), facts, batch, run)
 
     winners = winning_messages(orders, F.max, slice_of(star.period_start()))
     return for_each_batch(winners, store, run)

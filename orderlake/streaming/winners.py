@@ -10,18 +10,22 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 from orderlake.functions.times import in_micros
+from orderlake.operators.dedup import top_per_group
 from orderlake.orders.silver import ARRIVAL
 from orderlake.schemas import record
 from orderlake.sources.lake import PartitionedTable, partition_name, partitions_of
-from orderlake.streaming.runner import batch_time
+from orderlake.streaming.folded import FoldedTable
+from orderlake.streaming.runner import Batch, Run, batch_time
 
 # A date's rows are stored in slices by the time of day at which their batch ran. A batch then
 # writes no more files than without them, and a correction rewrites a slice instead of a date.
 SLICE_LENGTH = timedelta(minutes=15)
 _SLICE = "landing"
+_FEW_PLACES = 4
+_NOTE = record(order_id=StringType(), last=StringType(), batch=IntegerType())
 
 
 def winning_messages(
@@ -55,22 +59,41 @@ def slice_of(date: Column) -> Column:
     return partition_name(date, _slice_number())
 
 
-def store_winners(table: PartitionedTable, winners: DataFrame, maybe_replayed: bool) -> None:
-    """Keep one row per order in the slices of ``table``, given a batch of winners.
+def store_winners(table: PartitionedTable, winners: DataFrame, batch: Batch, run: Run) -> None:
+    """Keep one row per order in the slices of ``table``, given the winners of a batch.
 
     New orders are appended without reading the table. Only winners that supersede another, or that
-    a failed attempt may have stored, are compared with the slices that their messages name.
+    a failed attempt may have stored, are compared with the slices that may hold them.
     """
     table = replace(table, schema=record(table.schema, **{_SLICE: IntegerType()}), sliced_by=_SLICE)
-    winners = winners.withColumn(_SLICE, _slice_number())
-    may_be_stored = F.col("supersedes") | F.lit(maybe_replayed)
+    place = slice_of(F.col(table.partition_by))
+    winners = winners.withColumns({_SLICE: _slice_number(), "place": place})
+    may_be_stored = F.col("supersedes") | F.lit(batch.maybe_replayed)
     known = winners.where(may_be_stored)
     if not known.isEmpty():
-        table.upsert(known, ["order_id"], partitions_of(known, F.explode("places")))
-    if not maybe_replayed:
+        table.upsert(known, ["order_id"], _slices_to_search(known, batch.number, run))
+    if not batch.maybe_replayed:
         table.append(winners.where(~may_be_stored))
 
 
+def _slices_to_search(winners: DataFrame, number: int, run: Run) -> list[str]:
+    """All ``places`` of an ordinary order; of one that keeps changing, just its last and next.
+
+    The place of each winner of such an order is noted beside the checkpoint.
+    """
+
+    def latest(notes: DataFrame) -> DataFrame:
+        return top_per_group(notes, ["order_id"], [F.desc("batch")], 1).select(*_NOTE.names)
+
+    restless = winners.where(F.size("places") > _FEW_PLACES)
+    if restless.isEmpty():
+        return partitions_of(winners, F.explode("places"))
+    notes = FoldedTable(winners.sparkSession, f"{run.checkpoint}/whereabouts", _NOTE, latest)
+    notes.add(number, restless.withColumns({"last": F.col("place"), "batch": F.lit(number)}))
+    traced = winners.join(notes.read(number - 1), "order_id", "left")
+    return partitions_of(traced, F.explode(F.nvl2("last", F.array("last", "place"), "places")))
+
+
 def _slice_number() -> Column:
     time_of_day = F.col("batch_time") % in_micros(timedelta(days=1))
     return (time_of_day / in_micros(SLICE_LENGTH)).cast("int")

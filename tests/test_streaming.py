@@ -338,3 +338,19 @@ def test_a_correction_rewrites_only_the_slice_in_which_its_order_landed(spark, f
     assert untouched.items() < data_files(facts).items()
     sales = values(read_sales(spark, feed.output), "order_id", "quantity")
     assert sales == [("amended", 2), ("bystander", 1)]
+
+
+def test_an_order_that_moves_every_day_is_looked_for_only_where_it_is(spark, feed, tmp_path):
+    send_history(feed, days=8)
+    feed.send(*(message(9000 + day, landed("standing", july(day))) for day in range(1, 9)))
+    feed.send(message(9020, landed("standing", july(20))))
+    feed.drain(layers.maintain_star)
+    feed.send(message(9021, landed("standing", july(21))))
+    assert run_with_stops(lambda: feed.drain(layers.maintain_star), f"{feed.output}/{FACT}") >= 2
+
+    feed.send(message(9022, landed("standing", july(22))))
+    with measured_work(spark, tmp_path) as work:
+        feed.drain(layers.maintain_star)
+    sales = read_sales(spark, feed.output)
+    assert work["rows_read"] < sales.count()
+    assert values(sales.where("order_id = 'standing'"), "order_ts") == [(july(22),)]
