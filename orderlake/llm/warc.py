@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.llm import warc_format
 from orderlake.llm.batches import PORTION_BYTES, Columns, map_texts, store, utf8
+from orderlake.llm.sifting import drop_followers
 from orderlake.operators.skew import lookup
 from orderlake.session import concurrently
 from orderlake.sources import files
@@ -59,18 +60,14 @@ def write_archives(
     captures = pages.select(header.alias("header"), payload.alias("text"))
     shared = _shared_payloads(captures.select("header"), min_payload_bytes)
 
-    is_original = F.col("header") == F.col("original")
-    marks = shared.select("header", is_original.alias("is_original")).distinct()
-    marked = captures.join(store(marks, "shared-payloads"), "header", "left")
-    responses = marked.where(F.isnull("is_original")).unionByName(
-        marked.where("is_original").dropDuplicates(["header"])
-    )
+    roles = shared.select("header", (F.col("header") == F.col("original")).alias("leads"))
+    responses = drop_followers(captures, roles, "header")
     revisits = shared.where(F.col("row") != F.col("original_row")).withColumn("text", F.lit(b""))
     records = responses.unionByName(revisits, allowMissingColumns=True)
 
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = map_texts(
-        records.select("header", "original", "is_original", "text"),
+        records.select("header", "original", "leads", "text"),
         partial(_encode, uuid.uuid4(), date),
         "member binary",
     )
@@ -172,7 +169,7 @@ def _encode(run: uuid.UUID, date: str, records: pa.RecordBatch) -> Columns:
         header, original = record["header"], record["original"]
         fields = {
             "WARC-Type": "revisit" if original else "response",
-            "WARC-Record-ID": record_id(header if record["is_original"] else None),
+            "WARC-Record-ID": record_id(header if record["leads"] else None),
             "WARC-Date": date,
             "WARC-Target-URI": target(header),
             "WARC-Payload-Digest": f"sha1:{warc_format.base32(header['digest'])}",
