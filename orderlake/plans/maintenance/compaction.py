@@ -13,7 +13,7 @@ from orderlake.functions.keys import draw
 from orderlake.operators.frames import join_on
 from orderlake.operators.ordered import running
 from orderlake.operators.skew import lookup
-from orderlake.sources.lake import scan_layer, with_stored_columns
+from orderlake.sources.lake import is_streamed, scan_layer, with_stored_columns
 from orderlake.sources.landed import LandedLayer, written_at
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -48,6 +48,8 @@ def compact_landed(
     The very newest files wait for the next time, as a file still to come could be of the same
     instant. One compaction may run at a time. Returns the same report as ``compact_layer``.
     """
+    if not is_streamed(layer.spark, layer.path):
+        raise ValueError(f"no stream writes {layer.path}; compact it into a new folder instead")
     stamps = layer.unsealed().select(F.struct(written_at(), "_metadata.file_path").alias("stamp"))
     cut, newest = stamps.agg(F.max("stamp")).first()[0] or (0, None)
     if newest:

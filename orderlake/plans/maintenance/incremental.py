@@ -2,7 +2,7 @@
 
 A full refresh shuffles and rewrites all history every hour. This one reads silver's order ids
 once, and rewrites only the days on which a stored order is displaced by an earlier copy. The
-displaced row tells where its fact lies, so the fact is not searched at all.
+displaced row tells where its fact lies, so no other day of the fact is searched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,10 @@ def follow_bronze(
             stale = facts.partitions_holding(orders, ["order_id"])
         else:
             outgoing = orders.where(F.isnotnull(STORED))
-            stale = partitions_of(outgoing, star.period_start(f"{STORED}.order_ts"))
+            day = F.col(f"{STORED}.order_ts").cast("date")
+            # The fact may have been written by either period.
+            periods = partitions_of(outgoing, F.explode(F.array(day, F.trunc(day, "month"))))
+            stale = facts.partitions_of(facts.read(periods).join(outgoing, "order_id", "left_semi"))
         sales = with_stored_keys(star, incoming_sales(star, orders))
         facts.exchange(stale, outgoing, ["order_id"], sales)
 
