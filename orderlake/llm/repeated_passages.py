@@ -25,6 +25,7 @@ from orderlake.functions.counts import ceil_div
 from orderlake.functions.keys import draw
 from orderlake.llm.arrays import covered, owners, runs, scramble
 from orderlake.llm.batches import Columns, lists, map_text_groups, map_texts, records, store, utf8
+from orderlake.llm.sifting import sift
 from orderlake.llm.words import VERBATIM, Words, gram_hashes, split_words
 from orderlake.operators.frames import union_all
 from orderlake.operators.skew import lookup
@@ -69,9 +70,11 @@ def remove_repeated_passages(
             break
 
     spans = union_all(repeats).groupBy("doc_id", "version")
-    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = store(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+    affected, untouched = sift(texts, spans, "doc_id")
+    affected = affected.join(spans.hint("merge"), ["doc_id", "version"], "left")
     cut = map_texts(
-        texts.join(spans, ["doc_id", "version"], "left"),
+        affected.unionByName(untouched, allowMissingColumns=True),
         _cut_spans,
         "doc_id long, text binary, n_words long, n_removed long,"
         "removed array<struct<start: long, end: long>>",
@@ -99,7 +102,7 @@ def _search(
     place = F.struct("anchor", "lanes", "first_word", "first_byte", "bytes")
     wanted = store(wanted.groupBy(*_STRETCH).agg(F.collect_set(place).alias("places")), "places")
     excerpts = map_texts(
-        stretches.join(wanted, _STRETCH),
+        sift(stretches, wanted, "doc_id")[0].join(wanted.hint("merge"), _STRETCH),
         _cut_excerpts,
         f"{_STRETCH_COLUMNS}, anchor long, lanes long, text binary",
     )
