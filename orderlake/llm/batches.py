@@ -19,10 +19,14 @@ from orderlake.session import default_settings
 # The arrays made from so much text fit a processor's cache. A longer text is a portion by itself.
 PORTION_BYTES = 1 << 19
 
-_WHILE_STORING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+# Spark's defaults suit narrow rows. A vectored read gains nothing on one wide column, and leaves
+# each of its threads holding a buffer of that column's size.
+SMALL_BUFFERS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.hadoop.vectored.io.enabled": "false",
 }
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Mapping[str, object]
 
@@ -34,7 +38,7 @@ def utf8(text: Column) -> Column:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Materialize ``rows`` and free their shuffle files, which the stored table makes needless."""
-    with default_settings(rows.sparkSession, _WHILE_STORING):
+    with default_settings(rows.sparkSession, SMALL_BUFFERS | _FREE_SHUFFLE_FILES):
         return scratch.materialize(rows, label)
 
 
@@ -69,8 +73,9 @@ def text_portions(
 ) -> Iterator[pa.RecordBatch]:
     """Slices of batches with about so many bytes in their non-null ``text``."""
     for batch in batches:
-        # Workers outlive their tasks, and Arrow would keep the most that any task ever needed.
-        pa.default_memory_pool().release_unused()
+        # Workers outlive their tasks, and allocators keep the most that any task ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         cuts = _cuts(batch["text"], np.arange(len(batch)), portion_bytes)
         yield from (batch[start:end] for start, end in pairwise(cuts))
 

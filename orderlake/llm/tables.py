@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.llm.batches import SMALL_BUFFERS
+from orderlake.session import set_where_unset
 from orderlake.sources.tables import table_path
 
 TABLES = ("documents", "labels", "benchmark", "embeddings", "pages", "conversations")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the ``TABLES`` with the columns that it is stored with."""
+    """Scan one of the ``TABLES`` as stored, and fit the session's buffers to rows so wide."""
+    set_where_unset(spark, SMALL_BUFFERS)
     return spark.read.parquet(table_path(data_dir, name))
