@@ -7,12 +7,14 @@ so the loss of an executor costs no more than part of one stage.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import scratch
-from orderlake.llm.batches import store
+from orderlake.llm.batches import SMALL_BUFFERS, store
 from orderlake.llm.decontamination import drop_contaminated
 from orderlake.llm.near_duplicates import drop_near_duplicates
 from orderlake.llm.packing import assemble_sequences, pack_pieces
@@ -20,9 +22,23 @@ from orderlake.llm.quality import drop_low_quality, train_quality_model
 from orderlake.llm.queries import SEQUENCE_TOKENS, tokenized_documents
 from orderlake.llm.secret_scan import redact_secrets
 from orderlake.llm.tables import read_corpus_table
-from orderlake.session import build_session
+from orderlake.session import build_session, set_where_unset
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _with_small_buffers(stage: Stage) -> Stage:
+    """The settings stay in the session, since a stage's result is computed after it returns."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        set_where_unset(spark, SMALL_BUFFERS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_with_small_buffers
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier, co-trained on these and their labels, accepts.
 
@@ -32,14 +48,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return drop_low_quality(docs, model)
 
 
+@_with_small_buffers
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact or near copies.
 
-    A repeated row stays once. Documents without words or without an id belong to no group.
+    A repeated row is a copy too. Rows without words or without an id belong to no group and stay.
     """
     return drop_near_duplicates(docs)
 
 
+@_with_small_buffers
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that quotes ten words of a benchmark item, or a whole shorter item.
 
@@ -48,6 +66,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@_with_small_buffers
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder, and move ``n_chars`` by the change in length.
 
@@ -58,6 +77,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
+@_with_small_buffers
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and return its pieces with their ids and their places in the sequences.
 
