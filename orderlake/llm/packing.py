@@ -18,9 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import draw
 from orderlake.llm.batches import store
-from orderlake.session import shuffle_partitions
 
 
 class Run(NamedTuple):
@@ -47,13 +45,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
-    # Many pieces have the same length, so they are ranked in lanes. Stored draws never change.
-    rows = rows.withColumn("ticket", F.monotonically_increasing_id())
-    rows = store(rows.withColumn("lane", draw(shuffle_partitions(spark), "ticket")), "pieces")
+    # Each task numbers its pieces length by length. Shifting these numbers gives the ranks.
+    numbers = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    rows = store(rows.sortWithinPartitions("length").withColumns(numbers), "pieces")
+    lots = rows.groupBy("length", "task")
+    lots = lots.agg(F.count("*").alias("count"), F.max("number").alias("last"))
+    end = F.sum("count").over(Window.partitionBy("length").orderBy("task"))
+    lots = store(lots.withColumn("shift", end - 1 - F.col("last")), "lots")
 
-    lanes = store(rows.groupBy("length", "lane").count(), "lanes")
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(lanes.groupBy(length).agg(F.sum("count")).collect())
+    histogram = dict(lots.groupBy(length).agg(F.sum("count")).collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     layout = pa.Table.from_pylist(
@@ -61,12 +62,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         pa.schema(dict.fromkeys(Run._fields, pa.int64())),
     )
 
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("ticket"))
-    ranked = rows.withColumn("in_lane", in_lane - 1).join(
-        lanes.withColumn("before", before), ["length", "lane"]
-    )
-    rank = F.col("before") + F.col("in_lane")
+    # Full pieces have only one lot in a task, so Spark can place them without a shuffle.
+    full, lot = F.col("length") == capacity, ["length", "task"]
+    short_pieces = rows.where(~full).join(lots.hint("merge"), lot)
+    ranked = short_pieces.union(rows.where(full).join(store(lots.where(full), "full-lots"), lot))
+    rank = F.col("number") + F.col("shift")
     placed = ranked.join(F.broadcast(spark.createDataFrame(layout)), "length")
     placed = placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
     in_run, each = rank - F.col("first_rank"), F.col("each")
