@@ -26,8 +26,7 @@ from orderlake.operators.ordered import running
 from orderlake.operators.skew import lookup
 from orderlake.session import shuffle_partitions
 
-# A text weighs at least so many n-grams, which bounds the number of texts in a block as well.
-_MIN_WEIGHT = 512
+_MIN_BLOCK_TEXTS, _MAX_BLOCK_TEXTS = 64, 1024
 _MATRIX_COLUMNS = 4096
 _TILE = ["low", "high"]
 
@@ -138,7 +137,8 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 def _plan_blocks(texts: DataFrame, block_grams: int) -> DataFrame:
     """Each text that has candidates, with its ``block`` and theirs, its ``partners``.
 
-    A connected region of candidates is laid out by home and cut into full blocks.
+    A connected region of candidates is laid out by home and cut into full blocks. Large blocks mean
+    fewer copies of each text, so they are only as small as gives a crowd two tiles for each task.
     """
     entries = texts.select("tag", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("tag").alias("home"), F.count("*").alias("size"))
@@ -149,16 +149,18 @@ def _plan_blocks(texts: DataFrame, block_grams: int) -> DataFrame:
     homes = entries.groupBy("tag").agg(F.min("home").alias("home"))
     homes = store(homes.join(texts.drop("buckets"), "tag"), "homes")
     regions = connected_components(homes.select("tag"), entries.select("tag", "home"))
-    members = store(homes.join(regions.drop("size").toDF("tag", "region"), "tag"), "regions")
-    weight = F.greatest("grams", F.lit(_MIN_WEIGHT))
+    members = store(homes.join(regions.toDF("tag", "region", "size"), "tag"), "regions")
+    even = ceil_div(F.col("size"), math.isqrt(4 * shuffle_partitions(texts.sparkSession)))
+    per_block = F.least(F.greatest(even, F.lit(_MIN_BLOCK_TEXTS)), F.lit(_MAX_BLOCK_TEXTS))
+    weight = F.greatest("grams", F.ceil(block_grams / per_block))
     members = running(members, ["region"], ["home", "tag", "node"], sums={"through": weight})
     block = F.xxhash64("region", ceil_div(F.col("through"), block_grams)).alias("block")
     members = store(members.select("tag", "node", "copies", block), "blocks")
 
-    present = entries.join(members, "tag").select("bucket", F.col("block").alias("partner"))
-    present = store(present.distinct(), "bucket-blocks")
+    present = entries.join(members, "tag").groupBy("bucket")
+    present = store(present.agg(F.collect_set("block").alias("blocks")), "bucket-blocks")
     partners = lookup(entries, present, ["bucket"], "inner", spread_by="tag").groupBy("tag")
-    partners = partners.agg(F.collect_set("partner").alias("partners"))
+    partners = partners.agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
     return store(members.join(partners, "tag").drop("tag"), "members")
 
 
