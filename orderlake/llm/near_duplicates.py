@@ -21,12 +21,14 @@ from orderlake.llm.arrays import changes, offsets, owners, ranges, scramble
 from orderlake.llm.batches import Columns, lists, map_text_groups, map_texts, store, utf8
 from orderlake.llm.sifting import drop_followers, sift
 from orderlake.llm.words import LOWER_CASE, gram_hashes, split_words
+from orderlake.operators.frames import union_all
 from orderlake.operators.graph import connected_components
 from orderlake.operators.ordered import running
 from orderlake.operators.skew import lookup
 from orderlake.session import shuffle_partitions
 
 _MIN_BLOCK_TEXTS, _MAX_BLOCK_TEXTS = 64, 1024
+_CROWD_TEXTS = 8 * _MAX_BLOCK_TEXTS
 _MATRIX_COLUMNS = 4096
 _TILE = ["low", "high"]
 
@@ -64,7 +66,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     without an id. Other columns are ignored. Exact counts take work in proportion to the pairs of
     *different* texts in a crowd of near copies, which is spread over tasks of a bounded size.
     """
-    rows, classes = _classify(documents, similarity)
+    rows, classes = _classify(documents, similarity, count_links=True)
     labelled = lookup(rows, classes, ["digest"], spread_by="doc_id")
     return labelled.select(
         "doc_id",
@@ -76,9 +78,10 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row with the smallest id of each of the ``similarity_classes``, with all its columns.
 
-    Rows that are linked to nothing all stay.
+    Rows that are linked to nothing all stay. As no links are counted, a crowd of near copies takes
+    work in proportion to its size, times the blocks of outsiders that share its buckets.
     """
-    rows, classes = _classify(documents, similarity)
+    rows, classes = _classify(documents, similarity, count_links=False)
     linked = lookup(rows, classes, ["digest"], "inner", spread_by="doc_id")
     roles = linked.select("node", (F.col("node") == F.col("component")).alias("leads"))
     keyed = documents.select(_node().alias("node"), F.struct("*").alias("row"))
@@ -91,8 +94,14 @@ def _node() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The rows with the ``digest`` of their text if they take part, and each digest's class."""
+def _classify(
+    documents: DataFrame, similarity: Similarity, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``digest`` of their text if they take part, and each linked digest's class.
+
+    Unless it must ``count_links``, it first connects a crowd through neighbouring blocks, and then
+    skips the pairs that are in one class already.
+    """
     contents = documents.select(_node().alias("node"), utf8(F.col("text")).alias("text"))
     sketches = map_texts(
         contents,
@@ -112,17 +121,17 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     # The short tag only steers texts into blocks, where a collision costs nothing.
     texts = store(texts.withColumn("tag", F.xxhash64("digest")).drop("digest"), "texts")
 
-    members = _plan_blocks(texts, similarity.block_grams)
-    members = sift(contents, members, "node.doc_id")[0].join(members.hint("merge"), "node")
-    dealt = members.dropDuplicates(["node"]).withColumn("partners", F.explode("partners"))
-    tile = {"low": F.least("block", "partners"), "high": F.greatest("block", "partners")}
-    dealt = dealt.withColumns(tile).repartition(shuffle_partitions(texts.sparkSession), *_TILE)
-    node = texts.schema["node"].dataType.simpleString()
-    verified = map_text_groups(
-        dealt, _TILE, partial(_verify_tile, similarity), f"node {node}, root {node}, links long"
-    )
-    verified = store(verified, "links")
-
+    members, entries = _candidates(texts)
+    verify = partial(_verify, contents, similarity)
+    crowds = members.where(F.col("size") > _CROWD_TEXTS)
+    found = []
+    if not count_links and not crowds.isEmpty():
+        neighbours = F.sequence(F.col("block") - 1, F.col("block") + 1)
+        found.append(verify(_cut_blocks(crowds, similarity).withColumn("partners", neighbours)))
+        members = _with_known_classes(members, found[0])
+    found.append(verify(_with_partners(_cut_blocks(members, similarity), entries)))
+
+    verified = union_all(found)
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(links.select("node"), verified.select("node", "root"))
     classes = texts.join(links.join(components, "node"), "node", "left").select(
@@ -134,11 +143,10 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return sketches.select("doc_id", "digest", "node"), classes
 
 
-def _plan_blocks(texts: DataFrame, block_grams: int) -> DataFrame:
-    """Each text that has candidates, with its ``block`` and theirs, its ``partners``.
+def _candidates(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that share a bucket, and an entry for each such ``tag`` and ``bucket``.
 
-    A connected region of candidates is laid out by home and cut into full blocks. Large blocks mean
-    fewer copies of each text, so they are only as small as gives a crowd two tiles for each task.
+    The texts come with their ``home``, their connected ``region`` of candidates and its ``size``.
     """
     entries = texts.select("tag", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("tag").alias("home"), F.count("*").alias("size"))
@@ -150,18 +158,50 @@ def _plan_blocks(texts: DataFrame, block_grams: int) -> DataFrame:
     homes = store(homes.join(texts.drop("buckets"), "tag"), "homes")
     regions = connected_components(homes.select("tag"), entries.select("tag", "home"))
     members = store(homes.join(regions.toDF("tag", "region", "size"), "tag"), "regions")
-    even = ceil_div(F.col("size"), math.isqrt(4 * shuffle_partitions(texts.sparkSession)))
+    return members.withColumn("known", F.lit(None).cast("long")), entries.drop("home")
+
+
+def _with_known_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark the texts that the ``links`` so far put in a large class with that ``known`` class."""
+    classes = connected_components(members.select("node"), links.select("node", "root"))
+    known = F.when(F.col("size") > _MIN_BLOCK_TEXTS, F.xxhash64("component")).alias("known")
+    return store(members.drop("known").join(classes.select("node", known), "node"), "known")
+
+
+def _cut_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Lay each region out by known class and home, and number its consecutive blocks.
+
+    Large blocks mean fewer copies of each text, so they are only as small as gives a region two
+    tiles for each task.
+    """
+    even = ceil_div(F.col("size"), math.isqrt(4 * shuffle_partitions(members.sparkSession)))
     per_block = F.least(F.greatest(even, F.lit(_MIN_BLOCK_TEXTS)), F.lit(_MAX_BLOCK_TEXTS))
-    weight = F.greatest("grams", F.ceil(block_grams / per_block))
-    members = running(members, ["region"], ["home", "tag", "node"], sums={"through": weight})
-    block = F.xxhash64("region", ceil_div(F.col("through"), block_grams)).alias("block")
-    members = store(members.select("tag", "node", "copies", block), "blocks")
-
-    present = entries.join(members, "tag").groupBy("bucket")
-    present = store(present.agg(F.collect_set("block").alias("blocks")), "bucket-blocks")
-    partners = lookup(entries, present, ["bucket"], "inner", spread_by="tag").groupBy("tag")
-    partners = partners.agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
-    return store(members.join(partners, "tag").drop("tag"), "members")
+    weight = F.greatest("grams", F.ceil(similarity.block_grams / per_block))
+    laid_out = running(members, ["region"], ["known", "home", "node"], sums={"through": weight})
+    block = F.shiftright("region", 1) + ceil_div(F.col("through"), similarity.block_grams)
+    return store(laid_out.select("tag", "node", "copies", "known", block.alias("block")), "blocks")
+
+
+def _with_partners(members: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the ``partners``: the blocks with a candidate that is not known to be of one's class."""
+    present = F.collect_set(F.struct("block", "known")).alias("present")
+    buckets = store(entries.join(members, "tag").groupBy("bucket").agg(present), "bucket-blocks")
+    met = lookup(entries, buckets, ["bucket"], "inner", spread_by="tag").groupBy("tag")
+    met = met.agg(F.flatten(F.collect_list("present")).alias("met"))
+    strangers = F.filter("met", lambda other: ~(other["known"] == F.col("known")).eqNullSafe(True))
+    partners = members.join(met, "tag").withColumn("partners", F.array_distinct(strangers["block"]))
+    return store(partners.drop("met"), "members")
+
+
+def _verify(contents: DataFrame, similarity: Similarity, members: DataFrame) -> DataFrame:
+    """Send each member's text to the tile of its block with each of its partners."""
+    texts = sift(contents, members, "node.doc_id")[0].join(members.hint("merge"), "node")
+    dealt = texts.dropDuplicates(["node"]).withColumn("partners", F.explode("partners"))
+    tile = {"low": F.least("block", "partners"), "high": F.greatest("block", "partners")}
+    dealt = dealt.withColumns(tile).repartition(shuffle_partitions(texts.sparkSession), *_TILE)
+    node = texts.schema["node"].dataType.simpleString()
+    result = f"node {node}, root {node}, links long"
+    return store(map_text_groups(dealt, _TILE, partial(_verify_tile, similarity), result), "links")
 
 
 def _grams(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.llm import near_duplicates
 from orderlake.llm.near_duplicates import Similarity, drop_near_duplicates, similarity_classes
 from orderlake.llm.queries import near_duplicate_classes
 from tests.llm.support import (
@@ -109,6 +111,22 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     assert unordered(kept.select("doc_id").collect()) == unordered(zip(ids))
 
 
+def test_dropping_a_crowd_takes_linear_work_and_loses_no_class(spark, monkeypatch):
+    for name, texts in {"_MIN_BLOCK_TEXTS": 8, "_MAX_BLOCK_TEXTS": 8, "_CROWD_TEXTS": 64}.items():
+        monkeypatch.setattr(near_duplicates, name, texts)
+    verify, copies_sent = near_duplicates._verify, []
+
+    def counting_verify(contents, similarity, members):
+        copies_sent.append(members.select(F.sum(F.size("partners"))).first()[0])
+        return verify(contents, similarity, members)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting_verify)
+    rows = [(n, edited(BASE, n, 1 if n % 25 else 2 + n % 3)) for n in range(400)]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert {row.doc_id for row in kept} == {class_id for _, class_id, _ in brute_force(rows)}
+    assert 1 < len(kept) < 17 and sum(copies_sent) < 8 * len(rows)
+
+
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from orderlake.llm import top_k
+from orderlake.llm.queries import nearest_embeddings
 from orderlake.llm.top_k import top_k_search
 from tests.llm.support import unordered, with_clashes
 from tests.support import frame
@@ -59,6 +60,13 @@ def test_integers_beyond_a_double_stay_exact(spark):
     ]
 
 
+def test_quantizing_rounds_down_and_survives_huge_components(spark, tmp_path):
+    rows = [(0, [1.0, -0.001]), (1, [0.999, 1.0]), (2, [1e30, 0.0]), (3, [math.inf, 0.0])]
+    vectors(spark, rows, "float").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = unordered(nearest_embeddings(spark, str(tmp_path)).collect())
+    assert found == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 64 * 63 - 64)]
+
+
 def test_empty_tables(spark):
     nothing, one = vectors(spark, []), vectors(spark, [(1, [1])])
     for queries, candidates in (nothing, one), (one, nothing), (one, one):
