@@ -177,7 +177,7 @@ def _cut_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     even = ceil_div(F.col("size"), math.isqrt(4 * shuffle_partitions(members.sparkSession)))
     per_block = F.least(F.greatest(even, F.lit(_MIN_BLOCK_TEXTS)), F.lit(_MAX_BLOCK_TEXTS))
     weight = F.greatest("grams", F.ceil(similarity.block_grams / per_block))
-    laid_out = running(members, ["region"], ["known", "home", "node"], sums={"through": weight})
+    laid_out = running(members, [], ["region", "known", "home", "node"], sums={"through": weight})
     block = F.shiftright("region", 1) + ceil_div(F.col("through"), similarity.block_grams)
     return store(laid_out.select("tag", "node", "copies", "known", block.alias("block")), "blocks")
 
