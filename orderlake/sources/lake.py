@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -39,7 +40,12 @@ def scan_folders(
 
 def with_stored_columns(spark: SparkSession, schema: StructType, *paths: str) -> StructType:
     """The schema, followed by any further column that a file under one of the paths has."""
-    stored = spark.read.option("mergeSchema", True).parquet(*paths).schema
+    try:
+        stored = spark.read.option("mergeSchema", True).parquet(*paths).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return schema
     return record(schema, **{f.name: f.dataType for f in stored if f.name not in schema.names})
 
 
