@@ -183,14 +183,25 @@ def _cut_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_partners(members: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the ``partners``: the blocks with a candidate that is not known to be of one's class."""
-    present = F.collect_set(F.struct("block", "known")).alias("present")
-    buckets = store(entries.join(members, "tag").groupBy("bucket").agg(present), "bucket-blocks")
-    met = lookup(entries, buckets, ["bucket"], "inner", spread_by="tag").groupBy("tag")
-    met = met.agg(F.flatten(F.collect_list("present")).alias("met"))
-    strangers = F.filter("met", lambda other: ~(other["known"] == F.col("known")).eqNullSafe(True))
-    partners = members.join(met, "tag").withColumn("partners", F.array_distinct(strangers["block"]))
-    return store(partners.drop("met"), "members")
+    """The members that have ``partners``: blocks with a candidate not known to be of their class.
+
+    A bucket lists such blocks apart for each class in it, so a crowd's texts never receive the
+    crowd's own blocks, which would take quadratic work.
+    """
+
+    def is_stranger(other: Column) -> Column:
+        return ~(other["known"] == F.col("known")).eqNullSafe(True)
+
+    entries = store(entries.join(members.select("tag", "block", "known"), "tag"), "entries")
+    buckets = entries.groupBy("bucket").agg(F.collect_set(F.struct("block", "known")).alias("all"))
+    by_class = buckets.withColumn("known", F.explode(F.array_distinct("all.known")))
+    blocks = F.array_distinct(F.filter("all", is_stranger)["block"]).alias("blocks")
+    strangers = by_class.select("bucket", "known", blocks).where(F.size("blocks") > 0)
+    strangers = store(strangers, "bucket-blocks")
+
+    met = lookup(entries, strangers, ["bucket", "known"], "inner", spread_by="tag")
+    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
+    return store(members.join(met.groupBy("tag").agg(partners), "tag"), "members")
 
 
 def _verify(contents: DataFrame, similarity: Similarity, members: DataFrame) -> DataFrame:

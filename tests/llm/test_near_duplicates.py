@@ -19,7 +19,7 @@ from tests.llm.support import (
     unordered,
     with_clashes,
 )
-from tests.support import settings
+from tests.support import frame, settings
 
 BASE = prose(1, 104)
 LONG = prose(2, 25_000)
@@ -127,6 +127,28 @@ def test_dropping_a_crowd_takes_linear_work_and_loses_no_class(spark, monkeypatc
     assert 1 < len(kept) < 17 and sum(copies_sent) < 8 * len(rows)
 
 
+def test_a_crowd_is_told_only_the_blocks_of_outsiders(spark, monkeypatch):
+    lookup, blocks_sent = near_duplicates.lookup, []
+
+    def counting_lookup(*arguments, **options):
+        met = lookup(*arguments, **options)
+        blocks_sent.append(met.select(F.sum(F.size("blocks"))).first()[0])
+        return met
+
+    monkeypatch.setattr(near_duplicates, "lookup", counting_lookup)
+    # Each text is a block. Text 0, the only outsider, shares a bucket with the even texts.
+    members = [(n, n, 7 if n else None) for n in range(1000)]
+    entries = [(n, bucket) for n in range(1000) for bucket in ((n % 2, 2) if n else (0,))]
+    partners = near_duplicates._with_partners(
+        frame(spark, "tag long, block long, known long", members),
+        frame(spark, "tag long, bucket long", entries),
+    )
+    even = list(range(0, 1000, 2))
+    expected = dict.fromkeys(even, [0]) | {0: even}
+    assert {row.tag: sorted(row.partners) for row in partners.collect()} == expected
+    assert sum(blocks_sent) < len(members)
+
+
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
