@@ -49,18 +49,22 @@ _LAST_STEP = 64 * _STEPS_PER_HALVING
 Thresholds = dict[tuple[str, int], int]
 
 
-def find_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` and the ``secrets`` in its ``text``, as ``kind``, ``start``, ``end``.
 
     Places are code points and the end is exclusive. Secrets are listed by start and then in the
     order of ``KINDS``. Known kinds may overlap; a random token is listed unless one of them holds
     it whole. A null text has none, every row is scanned whether repeated or without an id, and
     other columns are ignored. ``rate`` is the false discovery rate among cleared tokens.
+
+    The span of an assignment is its value, or with ``whole_matches`` starts at its keyword.
     """
     thresholds = _thresholds(documents, rate)
 
     def scan(texts: pa.Array) -> pa.Array:
-        found = [_secrets(thresholds, text) for text in texts.to_pylist()]
+        found = [_secrets(thresholds, text, whole_matches) for text in texts.to_pylist()]
         return pa.array([[dict(kind=KINDS[k], start=a, end=b) for a, k, b in f] for f in found])
 
     secrets = text_function(scan, "array<struct<kind: string, start: long, end: long>>")
@@ -142,23 +146,28 @@ def _test_tokens(text: str, tokens: list[tuple[int, int]]) -> Iterator[tuple]:
             yield start, end, stratum, min(int(halvings * _STEPS_PER_HALVING), _LAST_STEP)
 
 
-def _matches(text: str, kind: str, start: int, end: int) -> list[tuple[int, int, int]]:
+def _matches(text: str, kind: str, start: int, end: int) -> list[tuple[int, int, int, int]]:
+    """The kind's number and the start of each match, and the start and end of its secret."""
     pattern, shortest = PATTERNS[kind]
-    spans = (m.span(m.lastindex or 0) for m in re.compile(pattern).finditer(text, start, end))
-    return [(first, KINDS.index(kind), last) for first, last in spans if last - first >= shortest]
+    matches = re.compile(pattern).finditer(text, start, end)
+    places = ((m.start(), *m.span(m.lastindex or 0)) for m in matches)
+    return [(KINDS.index(kind), at, a, b) for at, a, b in places if b - a >= shortest]
 
 
-def _secrets(thresholds: Thresholds, text: str) -> list[tuple[int, int, int]]:
+def _secrets(
+    thresholds: Thresholds, text: str, whole_matches: bool = False
+) -> list[tuple[int, int, int]]:
     """The start, the kind's number and the end of each secret, in order."""
     plain, matches = _one_byte_each(text), partial(_matches, text)
     tokens, lowered = _long_tokens(plain), plain.lower()
     # Keys of these two kinds can only lie inside a long token.
-    found = [span for at in tokens for kind in ("access", "hex") for span in matches(kind, *at)]
+    matched = [span for at in tokens for kind in ("access", "hex") for span in matches(kind, *at)]
     if any(stem in lowered for stem in _KEYWORD_STEMS):
-        found += matches("assign", 0, len(text))
+        matched += matches("assign", 0, len(text))
 
-    known = bytearray(len(text))
-    for start, _, end in found:
+    found, known = [], bytearray(len(text))
+    for kind, match_start, start, end in matched:
+        found.append((match_start if whole_matches else start, kind, end))
         known[start:end] = b"\1" * (end - start)
     for start, end, stratum, step in _test_tokens(text, tokens):
         if step < thresholds.get(stratum, math.inf) and 0 in known[start:end]:

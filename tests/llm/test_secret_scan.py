@@ -30,14 +30,14 @@ ROWS = [
 ]
 
 
-def known_secrets(body):
+def known_secrets(body, assign_group=2):
     body = body or ""
-    spans = [
-        ("assign", 6, [m.span(2) for m in re.finditer(ASSIGN, body, re.ASCII | re.IGNORECASE)]),
-        ("access", 20, [m.span() for m in re.finditer("AKIA[A-Z0-9]+", body)]),
-        ("hex", 24, [m.span() for m in re.finditer("[0-9a-f]+", body)]),
+    assignments = re.finditer(ASSIGN, body, re.ASCII | re.IGNORECASE)
+    found = [
+        *(("assign", *m.span(assign_group)) for m in assignments if len(m[2]) >= 6),
+        *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", body) if len(m[0]) >= 20),
+        *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", body) if len(m[0]) >= 24),
     ]
-    found = [(kind, a, b) for kind, least, all_ in spans for a, b in all_ if b - a >= least]
     return sorted(found, key=lambda secret: secret[1])
 
 
@@ -93,10 +93,26 @@ def test_empty_table(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = [
+        ("😀é Secret: 123456", (1, 0, 0), "assign:3:17"),
+        (f'token = "{"0f" * 12}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"my_api_key=AKIA{'Z' * 16}", (1, 1, 0), "assign:3:31,access:11:31"),
+        (f"{'0' * 23}apikey=abcdef", (1, 0, 1), "hex:0:24,assign:23:36"),
+        ("password = 12345", (0, 0, 0), ""),
+        ("password = token = abcdef", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    corpus = documents(spark, [(n, body) for n, (body, _, _) in enumerate(cases)])
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, *counts, sha256(spans), spans) for n, (_, counts, spans) in enumerate(cases)]
+    assert unordered(document_secrets(spark, str(tmp_path)).collect()) == unordered(expected)
+
+
 def test_the_given_documents(spark, tables):
     expected = []
     for doc_id, body in given_rows(tables, "documents", "doc_id", "text"):
-        found = known_secrets(body)
+        found = known_secrets(body, assign_group=0)
         counts = (sum(s[0] == kind for s in found) for kind in ("assign", "access", "hex"))
         expected.append((doc_id, *counts, sha256(",".join("%s:%d:%d" % s for s in found))))
     got = document_secrets(spark, tables).collect()
