Count velocity windows in blocks to shuffle less

Symptom: stream_order_velocity shuffled 207 MB for 800,000 messages, over four times its input.
Evidence: 130 MB was each order id going separately to the tasks of its four windows, and 34 MB a count per customer and window.
Fix: Eight successive windows share a state row, and an order's entries in such a block travel together and compress. Times are cut to the window grid first. The state's layout changes, so a running stream needs a new checkpoint; its alert log can stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 870 s, shuffle 2.36 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 107 -> 102 MB; at 6 GB of input CPU 10962 -> 7902 s, shuffle 29.59 -> 11.55 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.24 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 185 -> 117 MB; with hot keys, at 1 GB of input CPU 953 -> 956 s, shuffle 2.37 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 107 -> 102 MB.

@@ -43,6 +43,11 @@ def utc_wall_time(instant: Column) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds from 1970-01-01 to a time."""
+    return micros_between(F.expr(_EPOCH), time)
+
+
 def from_epoch_micros(micros: Column) -> Column:
     """The time that lies a number of microseconds after 1970-01-01."""
     return F.expr(_EPOCH) + micros * interval(_MICROSECOND)

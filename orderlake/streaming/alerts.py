@@ -5,6 +5,7 @@ of alerts, and its reader keeps the strongest version of each, which also makes
 What a job must remember is keyed state, so a batch looks up only its own keys, however late it is.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,15 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 from orderlake import scratch
 from orderlake.functions.arrays import adjacent_pairs
 from orderlake.functions.keys import draw
-from orderlake.functions.times import floor_time, in_micros, interval, micros_between
+from orderlake.functions.times import (
+    epoch_micros,
+    floor_time,
+    from_epoch_micros,
+    in_micros,
+    interval,
+    micros_between,
+)
+from orderlake.operators.frames import stack_rows
 from orderlake.orders.silver import timed_orders
 from orderlake.schemas import record
 from orderlake.sources.lake import append_files, scan_if_present
@@ -31,6 +40,8 @@ DOUBLE_SUBMIT = record(order_id=StringType(), customer_id=StringType(), gap_micr
 # Orders that agree in these columns are the same purchase.
 _PURCHASE = ("customer_id", "product_id", "quantity", "unit_price")
 _LANES = 64
+# In a longer block fewer orders reach into the next one, but every row is wider.
+_WINDOWS_PER_BLOCK = 8
 
 
 def watch_order_velocity(
@@ -42,14 +53,19 @@ def watch_order_velocity(
     length: timedelta = timedelta(hours=1),
     slide: timedelta = timedelta(minutes=15),
 ) -> StreamingQuery:
-    """Alert on each sliding window of order time in which a customer places many orders."""
+    """Alert on each sliding window of order time in which a customer places many orders.
+
+    Neighbouring windows share their state, so a new order may log one of their alerts again.
+    """
     window = F.window("order_ts", *(f"{in_micros(span)} microseconds" for span in (length, slide)))
     orders = timed_orders(topic.read(spark), "customer_id", "msg_offset")
+    # No window starts or ends within a step, so a more exact time tells nothing.
+    step = timedelta(microseconds=math.gcd(in_micros(length), in_micros(slide)))
+    orders = orders.withColumn("order_ts", floor_time(F.col("order_ts"), step))
     # Dropping duplicates has no stage before its shuffle, so lanes first thin out a hot order.
     in_lanes = orders.withColumn("lane", draw(_LANES, "msg_offset")).drop("msg_offset").distinct()
-    entries = in_lanes.select("customer_id", window["start"].alias("window_start"), "order_id")
-    counts = entries.distinct().groupBy("customer_id", "window_start").count()
-    alerts = counts.toDF(*VELOCITY_ALERT.names).where(F.col("orders") >= min_orders)
+    entries = in_lanes.select("customer_id", "order_id", epoch_micros(window["start"]).alias("at"))
+    alerts = _orders_per_window(entries, slide).where(F.col("orders") >= min_orders)
     return _log_alerts(alerts, path, run)
 
 
@@ -100,6 +116,26 @@ def stream_double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_double_submits(spark, path)
 
 
+def _orders_per_window(entries: DataFrame, slide: timedelta) -> DataFrame:
+    """Count each customer's distinct orders in the windows that start ``at`` an epoch microsecond.
+
+    A *block* of successive windows is counted in one row, and an entry marks its window as true
+    among nulls. Spark's shuffle hash skips the nulls of a struct, so an order's entries in a block
+    travel side by side and their long ids compress, while a busy customer's orders still spread.
+    """
+    offsets = {f"window_{n}": n * in_micros(slide) for n in range(_WINDOWS_PER_BLOCK)}
+    in_block = F.pmod("at", F.lit(_WINDOWS_PER_BLOCK * in_micros(slide)))
+    marks = (F.when(in_block == offset, True).alias(name) for name, offset in offsets.items())
+    marked = entries.withColumns({"block": F.col("at") - in_block, "marks": F.struct(*marks)})
+    blocks = marked.drop("at").distinct().groupBy("customer_id", "block")
+    counts = blocks.agg(*(F.count(f"marks.{name}").alias(name) for name in offsets))
+    windows = stack_rows(
+        {"window_start": from_epoch_micros(F.col("block") + offset), "orders": F.col(name)}
+        for name, offset in offsets.items()
+    )
+    return counts.select("customer_id", windows).where(F.col("orders") > 0)
+
+
 def _log_alerts(alerts: DataFrame, path: str, run: Run) -> StreamingQuery:
     def append(batch: Batch) -> None:
         append_files(batch.rows.hint("rebalance").write, f"{path}/alerts")

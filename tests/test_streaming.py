@@ -1,7 +1,9 @@
 """Streams end with the same result however they are batched, stopped and restarted."""
 
 import os
+import random
 import shutil
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -267,6 +269,43 @@ def test_a_late_order_bridges_two_sessions_across_midnight(spark, feed):
     assert values(sessions.read_sessions(spark, feed.output)) == [joined]
 
 
+def test_velocity_does_not_shuffle_an_order_id_once_for_each_window(spark, feed, tmp_path):
+    ids = [random.Random(n).randbytes(100).hex() for n in range(2000)]
+    orders = (landed(name, july(1) + timedelta(minutes=n)) for n, name in enumerate(ids))
+    feed.send(*(message(n, order) for n, order in enumerate(orders)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        with measured_work(spark, tmp_path) as work:
+            feed.drain(alerts.watch_order_velocity)
+    assert 0 < work["bytes_shuffled"] < 3.5 * sum(map(len, ids))
+
+
+@pytest.mark.parametrize("length, slide, min_orders", [(60, 15, 5), (50, 4, 0)])
+def test_velocity_counts_repeated_and_odd_orders_once_per_window(
+    spark, feed, length, slide, min_orders
+):
+    epoch, minute, pick = datetime(1970, 1, 1), timedelta(minutes=1), random.Random(0).choice
+    sent = [
+        (pick(["C1", "c1", "", None]), pick([*"abcdefgA", "", None]), pick(range(-150, 150)))
+        for _ in range(300)
+    ]
+    edges = [timedelta(0), minute - timedelta(microseconds=1)]
+    orders = [landed(o, epoch + at * minute + pick(edges), customer_id=c) for c, o, at in sent]
+    messages = [message(n, order) for n, order in enumerate([*orders, landed("z", None), None] * 2)]
+    feed.send(*messages[:150])
+    feed.send(*messages[150:])
+    feed.drain(alerts.watch_order_velocity, min_orders, length * minute, slide * minute)
+
+    entries = {
+        (customer, epoch + start * minute, order)
+        for customer, order, at in sent
+        for start in range(at - length + 1, at + 1)
+        if start % slide == 0 and None not in (customer, order)
+    }
+    counts = Counter(entry[:2] for entry in entries)
+    expected = sorted((*window, n) for window, n in counts.items() if n >= min_orders)
+    assert expected and values(alerts.read_velocity_alerts(spark, feed.output)) == expected
+
+
 def send_history(feed, days):
     """A marketplace that never pauses, and a new customer with two orders every ten minutes."""
     times = [july(1) + timedelta(minutes=5 * n) for n in range(288 * days)]

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block, the counter has its ``jobs``, ``rows_read`` and ``rows_shuffled``."""
+    """Count the block's ``jobs``, ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled``."""
     context, jvm, log = spark.sparkContext._jsc.sc(), spark._jvm, folder / uuid.uuid4().hex
     plain = context.getConf().set("spark.eventLog.compress", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -36,3 +36,4 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         if metrics := event.get("Task Metrics"):
             work["rows_read"] += metrics["Input Metrics"]["Records Read"]
             work["rows_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
