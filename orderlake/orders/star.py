@@ -8,13 +8,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake import schemas, scratch
+from orderlake import schemas
 from orderlake.functions.calendar import calendar_attributes, month_start
 from orderlake.operators.constraints import TableSpec, conform_types
-from orderlake.operators.dimensions import Dimension, build_dimension, derive_keys
+from orderlake.operators.dimensions import Dimension, build_dimensions, derive_keys
 from orderlake.operators.skew import HotKeys, lookup
 from orderlake.orders.added_fields import NO_FIELDS, AddedFields
-from orderlake.session import concurrently
 
 Star = Mapping[str, DataFrame]
 
@@ -74,19 +73,17 @@ def typed_sales(silver: DataFrame) -> DataFrame:
 def fact_sales(
     silver: DataFrame, dimensions: Mapping[str, DataFrame], added: AddedFields = NO_FIELDS
 ) -> DataFrame:
-    """One fact per sale, keyed into stored ``dimensions`` that hold all of its members."""
+    """One keyed fact per sale. Of the ``dimensions``, only members that share a hash are used."""
     keyed = derive_keys(silver.where(is_sale()), [*DIMENSIONS, *added.dimensions], dimensions)
     return keyed.select(*added.fact_schema().names)
 
 
 def build_star(silver: DataFrame, added: AddedFields = NO_FIELDS) -> Star:
     """The star of a silver layer. The dimensions are computed at once and kept in scratch space."""
-
-    def build(dimension: Dimension) -> tuple[str, DataFrame]:
-        return dimension.name, scratch.materialize(build_dimension(silver, dimension), "dimension")
-
-    dimensions = dict(concurrently(silver.sparkSession, build, [*DIMENSIONS, *added.dimensions]))
-    return dimensions | {FACT: fact_sales(silver, dimensions, added)}
+    dimensions, collided = build_dimensions(silver, [*DIMENSIONS, *added.dimensions])
+    # Without a collision every key follows from its row, and no table has to be searched.
+    to_search = {name: table if collided else table.limit(0) for name, table in dimensions.items()}
+    return dimensions | {FACT: fact_sales(silver, to_search, added)}
 
 
 def members(star: Star, dimension: Dimension, *columns: str) -> DataFrame:

@@ -5,14 +5,27 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.keys import KEYS_PER_HASH
+from orderlake.functions.keys import KEYS_PER_HASH, draw
 from orderlake.operators import constraints, dimensions
 from orderlake.operators.constraints import ConstraintViolation, TableSpec
 from orderlake.operators.dimensions import Dimension
-from tests.support import frame, values
+from orderlake.orders.added_fields import AddedFields
+from orderlake.orders.star import DIMENSIONS, FACT, build_star, fact_sales
+from orderlake.schemas import SILVER
+from tests.support import frame, july, order, values, write_rows
+from tests.work import measured_work
 
 COLOUR = Dimension("dim_colour", "colour_key", {"name": "colour"}, lambda: {"n": F.length("name")})
 
+CHANNEL = AddedFields(dimensional=("channel",))
+ODD_ORDERS = [
+    *[order("twice", customer_id="web", channel="web")] * 2,
+    *(order("priced", unit_price=price) for price in (0.0, -0.0, float("nan"), None)),
+    *(order("named", july(1), customer_id=name, channel=name) for name in ("Web", "", None)),
+    order(None, None, product_id=None),
+    {},
+]
+
 
 def colours(spark, *names):
     return frame(spark, "colour string", [(name,) for name in names])
@@ -56,6 +69,29 @@ def test_members_that_share_a_hash_get_their_own_keys(spark, colliding_hash):
     assert values(keyed, "colour_key", "colour") == sorted([*expected, (48, "red")])
 
 
+@pytest.mark.parametrize("rows, collide", [(ODD_ORDERS, False), (ODD_ORDERS, True), ([], False)])
+def test_a_star_has_the_keys_of_dimensions_built_one_by_one(spark, monkeypatch, rows, collide):
+    if collide:
+        monkeypatch.setattr(dimensions, "surrogate_key", lambda *c: draw(2, *c) * KEYS_PER_HASH)
+    silver = frame(spark, CHANNEL.widen(SILVER), rows)
+    wanted = [*DIMENSIONS, *CHANNEL.dimensions]
+    expected = {d.name: dimensions.build_dimension(silver, d) for d in wanted}
+    expected[FACT] = fact_sales(silver, expected, CHANNEL)
+    star = build_star(silver, CHANNEL)
+    assert list(star) == list(expected)
+    for name, table in expected.items():
+        assert star[name].dtypes == table.dtypes
+        assert repr(values(star[name])) == repr(values(table))
+
+
+def test_the_dimensions_of_a_star_come_from_one_scan(spark, tmp_path):
+    path, orders = tmp_path / "silver.parquet", [order(str(n)) for n in range(1000)]
+    write_rows(path, CHANNEL.widen(SILVER), orders)
+    with measured_work(spark, tmp_path) as work:
+        build_star(spark.read.parquet(str(path)), CHANNEL)
+    assert len(orders) <= work["rows_read"] < 2 * len(orders)
+
+
 def test_new_members_step_past_stored_keys(spark, colliding_hash):
     stored = frame(spark, "colour_key long, name string", [(48, None), (50, "blue"), (50, "blue")])
     added = dimensions.missing_members(colours(spark, "red", "tan", "blue", None), COLOUR, stored)
