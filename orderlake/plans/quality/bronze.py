Compare an order's copies after one shuffle

Symptom: conflicting_order_copies shuffled 115 MB for 600,000 bronze rows, five times its input.
Evidence: Nearly every row was shuffled twice: 47 MB by all its fields, then 69 MB by order id with a minimum and a maximum of each field.
Fix: Ordinary orders are shuffled once by id, and those with a single copy are dropped before fields are compared. Only hot orders keep the two steps, so none lands in one task.
Effect: at 1 GB of input CPU 186 -> 169 s, shuffle 1.14 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.74 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 558 -> 382 s, shuffle 7.05 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 4.47 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 1 GB of input CPU 204 -> 178 s, shuffle 1.15 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.74 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -1,6 +1,6 @@
 """Audits of bronze: what it holds, and what cleaning does to it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -8,7 +8,7 @@ from orderlake import scratch
 from orderlake.functions.counts import sum_or_zero
 from orderlake.operators.inspection import preview_layer, profile_columns
 from orderlake.operators.rules import all_faults, apply_rules, passes
-from orderlake.operators.skew import heavy_hitters
+from orderlake.operators.skew import heavy_hitters, separate_hot_groups
 from orderlake.orders.silver import order_rules, silver_orders
 from orderlake.orders.star import is_sale
 from orderlake.schemas import BRONZE, ORDER, record
@@ -47,19 +47,32 @@ def row_fates(bronze: DataFrame) -> DataFrame:
 
 
 def conflicting_copies(bronze: DataFrame) -> DataFrame:
-    """The orders whose valid copies disagree, with the names of the ``differing`` fields."""
+    """The orders whose valid copies disagree, with the names of the ``differing`` fields.
+
+    One shuffle brings an ordinary order's copies together. A hot order is too large for one task,
+    so a shuffle of its own first reduces it to its versions.
+    """
     fields = [name for name in ORDER.names if name != "order_id"]
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    versions = apply_rules(bronze, order_rules()).groupBy(*ORDER.names).count()
-    orders = versions.groupBy("order_id").agg(
-        F.sum("count").alias("copies"),
-        F.count("*").alias("versions"),
-        F.concat_ws(",", *(F.when(varies(name), name) for name in fields)).alias("differing"),
+    def compare(rows: DataFrame, copies: Column, versions: Column) -> DataFrame:
+        return rows.groupBy("order_id").agg(
+            copies.alias("copies"),
+            versions.cast("long").alias("versions"),
+            F.concat_ws(",", *(F.when(varies(name), name) for name in fields)).alias("differing"),
+        )
+
+    ordinary, hot = separate_hot_groups(apply_rules(bronze, order_rules()), ["order_id"])
+    by_version = Window.partitionBy("order_id").orderBy(*fields)
+    all_copies = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = ordinary.withColumns(
+        {"version": F.dense_rank().over(by_version), "copies": F.count("*").over(all_copies)}
     )
-    return orders.where(F.col("versions") > 1)
+    orders = compare(numbered.where(F.col("copies") > 1), F.count("*"), F.max("version"))
+    hot_orders = compare(hot.groupBy(*ORDER.names).count(), F.sum("count"), F.count("*"))
+    return orders.unionByName(hot_orders).where(F.col("versions") > 1)
 
 
 def inspect_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import re
 
+import pytest
+
+from orderlake.operators import skew
 from orderlake.orders.silver import silver_orders, valid_messages
 from orderlake.orders.star import FACT, build_star
+from orderlake.plans.quality.bronze import conflicting_copies, conflicting_order_copies
 from orderlake.plans.reports.sales import weekend_cube
+from orderlake.schemas import BRONZE
 from orderlake.sources.tables import read_table, read_warehouse
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, frame, landed, settings, values
 
 
 def test_a_message_is_parsed_once_and_not_shuffled(spark, tables):
@@ -28,6 +33,35 @@ def test_the_fact_gets_its_keys_without_a_join_or_a_shuffle(spark, tables):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_copies_are_compared_after_one_shuffle_and_one_sort(spark, tables):
+    plan = executed_plan(conflicting_order_copies(spark, tables))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_odd_copies_compare_alike_whether_or_not_their_order_is_spread(spark, monkeypatch, hot):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2 if hot else 100)
+    nan = float("nan")
+    rows = [
+        *(landed("equal", unit_price=zero, total_amount=nan) for zero in (0.0, -0.0, 0.0)),
+        *(landed("", product_id=product) for product in (None, None, "P1", "p1")),
+        *(landed("totals", total_amount=total) for total in (nan, -nan, None, 0.0, -0.0)),
+        *(landed(None, quantity=quantity) for quantity in (1, 2, 3)),
+        *(landed("one valid", quantity=quantity) for quantity in (None, 0, 1)),
+        landed("moved"),
+        landed("moved", None, customer_id="C0001 "),
+        {},
+    ]
+    conflicts = conflicting_copies(frame(spark, BRONZE, rows))
+    assert values(conflicts) == [
+        ("", 4, 3, "product_id"),
+        ("moved", 2, 2, "customer_id,order_ts"),
+        ("totals", 5, 3, "total_amount"),
+    ]
+    by_version = re.search(r"hashpartitioning\(order_id#\d+, customer_id", executed_plan(conflicts))
+    assert bool(by_version) == hot
+
+
 def test_a_report_forces_no_broadcast_of_a_table_that_grows(spark, tables):
     star, catalogue = read_warehouse(spark, tables), read_table(spark, tables, "product_catalog")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
